@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyard.sources.schemas import TABLE_SCHEMAS
 
 # How much of a backlog a stream takes into one micro-batch; the rest follows in later ones.
-DEFAULT_BATCH_SIZE = "256g"
+DEFAULT_BATCH_BYTES = 256 * 2**30
 
 
 @dataclass(frozen=True)
@@ -29,9 +29,9 @@ class Dataset:
     def __getitem__(self, table: str) -> DataFrame:
         return self.spark.read.schema(TABLE_SCHEMAS[table]).parquet(self.path(table))
 
-    def stream(self, table: str, batch_size: str = DEFAULT_BATCH_SIZE) -> DataFrame:
-        """A table as a stream of its files; a backlog is worked off ``batch_size`` at a time."""
+    def stream(self, table: str, batch_bytes: int = DEFAULT_BATCH_BYTES) -> DataFrame:
+        """A table as a stream of its files; a backlog is worked off ``batch_bytes`` at a time."""
         # A stream refuses the path of a single file, but takes a pattern that matches it.
         pattern = f"{self.folder}/{{{table}.parquet}}"
         reader = self.spark.readStream.schema(TABLE_SCHEMAS[table])
-        return reader.option("maxBytesPerTrigger", batch_size).parquet(pattern)
+        return reader.option("maxBytesPerTrigger", batch_bytes).parquet(pattern)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from tallyard.functions.money import total
-from tallyard.sources.dataset import DEFAULT_BATCH_SIZE
+from tallyard.sources.dataset import DEFAULT_BATCH_BYTES
 from tallyard.sources.depot_csv import BAD_NUMBER, BAD_SHAPE, OK, parse_depot_lines
 from tallyard.sources.schemas import BIGINT, SALE_TYPES, TEXT, schema_of
 from tallyard.sources.tables import Batch, StoredTable
@@ -20,14 +20,14 @@ _FILE_AMOUNT = DecimalType(38, 12)
 
 
 def watch_landing_folder(
-    spark: SparkSession, folder: str, batch_size: str = DEFAULT_BATCH_SIZE
+    spark: SparkSession, folder: str, batch_bytes: int = DEFAULT_BATCH_BYTES
 ) -> DataFrame:
     """The lines of the files that land in or below ``folder``, as a stream.
 
     Each has its ``file_path`` (a URI), ``file_name`` and ``line_text``. Only a line feed ends a
     line, so Spark can split a large file over many tasks. Files must be moved in when complete.
     """
-    reader = spark.readStream.option("maxBytesPerTrigger", batch_size)
+    reader = spark.readStream.option("maxBytesPerTrigger", batch_bytes)
     encoded_name = F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))
     return reader.text(folder, lineSep="\n", recursiveFileLookup=True).select(
         "_metadata.file_path",

@@ -31,11 +31,11 @@ def follow_latest_transactions(runner: StreamRunner, feed: DataFrame) -> LiveVie
         schema_of(**SALE_TYPES, delivery_id=BIGINT),
         partition_by=month_label_of_text(F.col("date")),
     )
-    versions = F.struct("received_at", "delivery_id", *SALE_COLUMNS[1:])
+    versions = F.struct("received_at", "delivery_id", *SALE_COLUMNS)
     latest = valid_lines(feed).groupBy("transaction_id").agg(F.max(versions).alias("latest"))
 
     def upsert(rows: DataFrame, batch: Batch) -> None:
         table.merge(rows, ["transaction_id"], batch=batch)
 
-    runner.each_batch("latest_transactions", latest.select("transaction_id", "latest.*"), upsert)
+    runner.each_batch("latest_transactions", latest.select("latest.*"), upsert)
     return table.read

@@ -49,13 +49,13 @@ class StreamRunner:
         spark = self.warehouse.spark
 
         def run(changes: DataFrame, batch_id: int) -> None:
-            # Counting runs the stateful step exactly once, whether the handler then reads the rows
-            # several times or, for a batch that is already stored, not at all.
-            with cached(changes):
-                if changes.count():
-                    # A stateful stream's own session has adaptive execution turned off. The union
-                    # moves the rows to the caller's, where skewed joins and writes are split.
-                    handle(no_rows(spark, changes.schema).union(changes), Batch(name, batch_id))
+            # A stateful stream's own session has adaptive execution turned off. The union moves
+            # the rows to the caller's, where skewed joins and writes are split.
+            with cached(no_rows(spark, changes.schema).union(changes)) as rows:
+                # Counting runs the stateful step exactly once, whether the handler then reads the
+                # rows several times or, for a batch that is already stored, not at all.
+                if rows.count():
+                    handle(rows, Batch(name, batch_id))
 
         self._start(name, stream.writeStream.outputMode("update").foreachBatch(run))
 
