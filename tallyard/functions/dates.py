@@ -20,8 +20,13 @@ BASE_SEASON = "base"
 _ISO_DAY = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
+def is_iso_day(text: Column) -> Column:
+    """Whether text is a real day written exactly ``yyyy-MM-dd``; a cast alone accepts much more."""
+    return text.rlike(_ISO_DAY) & text.try_cast("date").isNotNull()
+
+
 def parse_day(text: Column) -> Column:
-    """The date of text that is a real day written exactly ``yyyy-MM-dd``, else null."""
+    """The date of text that passes :func:`is_iso_day`, else null."""
     return F.when(text.rlike(_ISO_DAY), text.try_cast("date"))
 
 
@@ -51,8 +56,8 @@ def month_label(month_no: Column) -> Column:
 
 
 def month_label_of_text(text: Column) -> Column:
-    """``yyyy-MM`` label of text that is a real day written exactly ``yyyy-MM-dd``, else null."""
-    return F.when(parse_day(text).isNotNull(), text.substr(1, 7))
+    """``yyyy-MM`` label of text that passes :func:`is_iso_day`, else null."""
+    return F.when(is_iso_day(text), text.substr(1, 7))
 
 
 def season(month_no: Column) -> Column:

@@ -1,8 +1,11 @@
 """Exact arithmetic on amounts.
 
 Amounts are stored as doubles, and a sum of doubles depends on the order in which Spark happens
-to add them. They are therefore turned into decimals first, added and rounded as decimals, and
-turned back into doubles last, so every figure is the same on any cluster and any partitioning.
+to add them. Inside the library an amount is therefore a whole number of cents, which becomes a
+double again last, so every figure is the same on any cluster and any partitioning.
+
+Cents are bigints, because Spark adds those many times faster than decimals. That is room for
+9e16 currency units per product or customer. Totals over many of them use :func:`wide_sum`.
 """
 
 from __future__ import annotations
@@ -12,20 +15,29 @@ from decimal import Decimal
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Below this size, scaling a double to whole cents cannot land on the wrong cent.
-_SAFELY_SCALED = 1e12
+# A wide sum adds this many low bits of its values apart from the high ones.
+_LOW_BITS = 16
 
 
-def exact(value: Column, places: int = 2) -> Column:
-    """The decimal that a double with at most ``places`` decimals stands for.
+def to_cents(amount: Column) -> Column:
+    """The cents that a double with at most two decimals stands for."""
+    return _scaled(amount, 100)
+
+
+def to_units(cents: Column | str) -> Column:
+    """Cents as a double in currency units."""
+    return _column(cents).cast("double") / 100
 
-    Spark casts a double to a decimal by printing and parsing it. Going through a whole number
-    is several times faster, so the cast is kept for the sizes where that would not be exact.
-    """
-    scaled = F.rint(value * 10**places).cast("bigint") * F.lit(Decimal(1).scaleb(-places))
-    return F.when(F.abs(value) < _SAFELY_SCALED, scaled).otherwise(
-        value.cast(f"decimal(26,{places})")
-    )
+
+def rounded_units(cents: Column | str) -> Column:
+    """Cents as a bigint of whole currency units, halves away from zero."""
+    half = F.when(_column(cents) < 0, -50).otherwise(50)
+    return whole_quotient(_column(cents) + half, F.lit(100))
+
+
+def whole_units(cents: Column | str) -> Column:
+    """:func:`rounded_units` as the double that reports show."""
+    return rounded_units(cents).cast("double")
 
 
 def total(value: Column | str) -> Column:
@@ -33,9 +45,20 @@ def total(value: Column | str) -> Column:
     return F.coalesce(F.sum(value), F.lit(0))
 
 
-def whole_units(amount: Column | str) -> Column:
-    """A decimal amount rounded to whole units, halves away from zero, as a double."""
-    return F.round(amount, 0).cast("double")
+def wide_sum(value: Column | str) -> Column:
+    """Sum of bigints that may itself be too large for one, as a decimal.
+
+    High and low bits are added as two bigints and put together once per group, which is nearly
+    as fast as a plain sum.
+    """
+    high = F.sum(F.shiftright(value, _LOW_BITS))
+    low = F.sum(_column(value).bitwiseAND(2**_LOW_BITS - 1))
+    return high.cast("decimal(19,0)") * 2**_LOW_BITS + low
+
+
+def wide_total(value: Column | str) -> Column:
+    """:func:`wide_sum` that is 0, not null, when there is nothing to add."""
+    return F.coalesce(wide_sum(value), F.lit(0))
 
 
 def ratio(numerator: Column, denominator: Column) -> Column:
@@ -74,4 +97,14 @@ def extended(unit_amount: Column, quantity: Column) -> Column:
 
 def discounted(gross: Column, discount_pct: Column) -> Column:
     """A decimal amount less a discount in percent (one decimal at most), exact and unrounded."""
-    return gross * (100 - exact(discount_pct, places=1)) * F.lit(Decimal("0.01"))
+    return gross * (1000 - _scaled(discount_pct, 10)) * F.lit(Decimal("0.001"))
+
+
+def _scaled(value: Column, factor: int) -> Column:
+    # Only the fraction is scaled as a double, so a large value cannot land on the wrong cent.
+    whole = value.cast("bigint")
+    return whole * factor + F.rint((value - whole) * factor).cast("bigint")
+
+
+def _column(value: Column | str) -> Column:
+    return F.col(value) if isinstance(value, str) else value

@@ -11,11 +11,11 @@ from tallyard.functions.money import ratio, rounded_ratio
 
 @dataclass(frozen=True)
 class LineFit:
-    """Least-squares line through ``length`` values y at positions x = 0, 1, 2, ...
+    """Least-squares line through ``length`` whole numbers y at positions x = 0, 1, 2, ...
 
     A value of 0 adds nothing to either sum, so a series with empty months can be fitted without
-    filling them in. The sums are integers or decimals and stay exact until the one final
-    division: a series that is a line is continued exactly. One value gives no line, hence null.
+    filling them in. There is only one division, at the very end, so a series that is a line is
+    continued exactly. One value gives no line, hence null.
     """
 
     length: Column
@@ -24,15 +24,14 @@ class LineFit:
 
     def at(self, position: Column) -> Column:
         """Unrounded value of the line at ``position``."""
-        return ratio(*self._fraction_at(position))
+        return ratio(*self._fraction_at(position, "double"))
 
     def rounded_at(self, position: Column) -> Column:
-        """Value of the line at ``position`` in whole units, halves to even."""
-        return rounded_ratio(*self._fraction_at(position), half_even=True)
+        """Value of the line at ``position`` as a whole number, halves to even."""
+        return rounded_ratio(*self._fraction_at(position, "decimal(38,0)"), half_even=True)
 
-    def _fraction_at(self, position: Column) -> tuple[Column, Column]:
+    def _fraction_at(self, position: Column, number_type: str) -> tuple[Column, Column]:
         # mean(y) + slope * (position - mean(x)), brought onto the denominator n * (n^2 - 1).
-        n = self.length.cast("decimal(9,0)")
-        tilt = 2 * self.sum_xy - (n - 1) * self.sum_y
-        numerator = self.sum_y * (n * n - 1) + 3 * (2 * position - (n - 1)) * tilt
-        return numerator, n * (n * n - 1)
+        n, sum_y = self.length.cast(number_type), self.sum_y.cast(number_type)
+        tilt = 2 * self.sum_xy.cast(number_type) - (n - 1) * sum_y
+        return sum_y * (n * n - 1) + 3 * (2 * position - (n - 1)) * tilt, n * (n * n - 1)

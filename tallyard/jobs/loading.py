@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
-from tallyard.functions.money import exact, total
+from tallyard.functions.money import to_cents, to_units, total, wide_total
 from tallyard.plans.concurrency import side_by_side
 from tallyard.plans.joins import stack
 from tallyard.plans.reuse import cached
@@ -68,14 +68,14 @@ def ingest_depot_lines(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
 def _column_figures(field: StructField) -> Column:
     value = F.col(field.name)
     if field.dataType == TEXT:
-        amount = F.length(value)
+        amount = total(F.length(value))
     elif field.dataType == DOUBLE:
-        amount = exact(value)
+        amount = to_units(wide_total(to_cents(value)))
     else:
-        amount = value.cast("decimal(19,0)")
+        amount = wide_total(value)
     return F.struct(
         F.lit(field.name).alias("column_name"),
         F.count("*").alias("row_count"),
         F.count_if(value.isNull()).alias("null_count"),
-        total(amount).cast("double").alias("total"),
+        amount.cast("double").alias("total"),
     )

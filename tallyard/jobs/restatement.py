@@ -11,22 +11,24 @@ from tallyard.operators.cleaning import clean_sales, unseen_lines
 from tallyard.operators.reports import monthly_totals
 from tallyard.plans.joins import lookup
 from tallyard.plans.reuse import cached
-from tallyard.sources.schemas import BIGINT, EXACT_AMOUNT, TEXT, schema_of
+from tallyard.sources.schemas import BIGINT, TEXT, TOTAL_CENTS, schema_of
 from tallyard.sources.tables import Batch, StoredTable
 from tallyard.sources.warehouse import Warehouse
 
 
 def monthly_revenue(warehouse: Warehouse) -> StoredTable:
-    """The table: per month, exact revenue as exported, lines added since, and revenue now."""
-    schema = schema_of(month=TEXT, exported=EXACT_AMOUNT, new_lines=BIGINT, revenue=EXACT_AMOUNT)
+    """The table: per month, revenue as exported, lines added since, and revenue now."""
+    schema = schema_of(
+        month=TEXT, exported_cents=TOTAL_CENTS, new_lines=BIGINT, revenue_cents=TOTAL_CENTS
+    )
     return warehouse.table("monthly_revenue", schema)
 
 
 def store_monthly_revenue(warehouse: Warehouse, raw: DataFrame, export_no: int = 0) -> None:
     """Start the table over from an export, unless it already rests on this or a later one."""
-    revenue = F.zeroifnull("revenue")
+    revenue = F.zeroifnull("revenue_cents")
     months = monthly_totals(clean_sales(raw)).withColumns(
-        {"exported": revenue, "new_lines": F.lit(0), "revenue": revenue}
+        {"exported_cents": revenue, "new_lines": F.lit(0), "revenue_cents": revenue}
     )
     monthly_revenue(warehouse).replace(months, Batch("export", export_no))
 
@@ -42,12 +44,13 @@ def restate_monthly_revenue(warehouse: Warehouse, raw: DataFrame, feed: DataFram
     added = monthly_totals(unseen_lines(feed, raw.where(month.isin(feed_months))))
 
     table = monthly_revenue(warehouse)
-    exported = F.zeroifnull("exported")
-    restated = lookup(added, table.read().select("month", "exported"), ["month"], "left").select(
+    exported = F.zeroifnull("exported_cents")
+    stored = table.read().select("month", "exported_cents")
+    restated = lookup(added, stored, ["month"], "left").select(
         "month",
-        exported.alias("exported"),
+        exported.alias("exported_cents"),
         F.col("line_count").alias("new_lines"),
-        (exported + F.zeroifnull("revenue")).alias("revenue"),
+        (exported + F.zeroifnull("revenue_cents")).alias("revenue_cents"),
     )
     with cached(restated):
         table.merge(restated, ["month"])
@@ -57,7 +60,7 @@ def restate_monthly_revenue(warehouse: Warehouse, raw: DataFrame, feed: DataFram
         .select(
             "month",
             "new_lines",
-            whole_units("exported").alias("revenue_before"),
-            whole_units("revenue").alias("revenue_after"),
+            whole_units("exported_cents").alias("revenue_before"),
+            whole_units("revenue_cents").alias("revenue_after"),
         )
     )

@@ -28,8 +28,11 @@ sheet_rows AS (
     FROM ${customer_segment}
     UNION ALL
     SELECT
-        'City_Summary', row_number() OVER (ORDER BY revenue DESC NULLS LAST, city NULLS FIRST), city,
-        ['Revenue', 'Transactions'], [revenue, transactions]
+        'City_Summary',
+        row_number() OVER (ORDER BY revenue DESC NULLS LAST, city NULLS FIRST),
+        city,
+        ['Revenue', 'Transactions'],
+        [revenue, transactions]
     FROM ${city_performance}
     UNION ALL
     SELECT 'Top10_Products', row_no, product_name, ['Units Sold', 'Revenue'], [units_sold, revenue]
@@ -43,5 +46,9 @@ sheet_rows AS (
     FROM ${kpi_summary}
 )
 SELECT
-    sheet, row_no, unnest(headings) AS heading, nullif(label, '') AS label, unnest(amounts) AS amount
+    sheet,
+    row_no,
+    unnest(headings) AS heading,
+    nullif(label, '') AS label,
+    unnest(amounts) AS amount
 FROM sheet_rows

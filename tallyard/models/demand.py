@@ -16,7 +16,7 @@ from tallyard.functions.missing import at_least_zero
 from tallyard.functions.money import total
 from tallyard.models.evaluation import ModelRun, absolute_error
 from tallyard.models.training import PREDICTION_DIGITS, RIDGE, feature_vector
-from tallyard.operators.lines import dated_lines, first_and_last
+from tallyard.operators.lines import dated_lines, sales_span
 from tallyard.plans.joins import lookup
 from tallyard.plans.reuse import checkpointed
 
@@ -57,7 +57,7 @@ def product_demand_model(clean: DataFrame, products: DataFrame) -> ModelRun:
 
 def _monthly_sales(dated: DataFrame, products: DataFrame) -> DataFrame:
     """Per product and month: lines, units, and ``usual_units`` with mistyped quantities damped."""
-    _, last = first_and_last(dated)
+    _, last = sales_span(dated)
     known = F.col("month_no") < F.col("held_out_from")
 
     def over_known_months(name: str) -> Column:

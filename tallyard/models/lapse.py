@@ -10,7 +10,7 @@ from tallyard.functions.money import total
 from tallyard.models.evaluation import ModelRun, area_under_roc
 from tallyard.models.training import feature_vector, with_risk
 from tallyard.operators.customers import LAPSE_MONTHS
-from tallyard.operators.lines import dated_lines, first_and_last
+from tallyard.operators.lines import dated_lines, sales_span
 from tallyard.plans.reuse import checkpointed
 
 # The model learns from this many periods before the held-out one: a year, so every season counts.
@@ -39,7 +39,7 @@ def customer_lapse_model(clean: DataFrame, customers: DataFrame) -> ModelRun:
 
 def _examples(dated: DataFrame, customers: DataFrame) -> DataFrame:
     """Per customer and period: features from before the period, and whether it passed unused."""
-    _, last = first_and_last(dated)
+    _, last = sales_span(dated)
     # A month's age is 1 just before the period, and 0 or less from its start on.
     age = F.col("period_start") - F.col("month_no")
 

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyard.functions.missing import at_least_zero
-from tallyard.functions.money import total
+from tallyard.functions.money import to_units, total
 from tallyard.models.evaluation import ModelRun, accuracy
 from tallyard.models.training import RIDGE, feature_vector
 from tallyard.operators.lines import with_amounts
@@ -62,7 +62,7 @@ def customer_clusters(
         .agg(
             F.count("*").alias("line_count"),
             F.sum("quantity").alias("units"),
-            total("revenue").cast("double").alias("revenue"),
+            to_units(total("revenue_cents")).alias("revenue"),
         )
         .join(customers.select("customer_id"), "customer_id")
         # Starting centres are drawn by position, so a fixed order makes the draw repeatable.

@@ -8,15 +8,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyard.functions.missing import is_missing
-from tallyard.functions.money import discounted, exact, extended, rounded_ratio
+from tallyard.functions.money import discounted, extended, rounded_ratio, to_cents, to_units
 from tallyard.operators.cleaning import clean_sales, valid_lines
 from tallyard.operators.lines import with_amounts
 from tallyard.operators.quality import duplicate_transactions
 from tallyard.plans.joins import lookup
 from tallyard.sources.schemas import SALE_COLUMNS
 
-# A stated amount may be off by a cent, because tills round it.
-AMOUNT_TOLERANCE = Decimal("0.01")
+_CENT = Decimal("0.01")
+# A few operations on doubles are off by far less than this share of their largest operand.
+_DOUBLE_ERROR = 1e-13
 
 
 def conflicting_transactions(raw: DataFrame) -> DataFrame:
@@ -33,14 +34,14 @@ def conflicting_transactions(raw: DataFrame) -> DataFrame:
     repeated = duplicate_transactions(valid_lines(raw))
     versions = with_amounts(clean_sales(lookup(raw, repeated, ["transaction_id"], "left_semi")))
     differing = [F.when(differs(name), name) for name in SALE_COLUMNS[1:]]
-    revenue = F.coalesce("revenue", F.lit(0))
+    revenue = F.zeroifnull("revenue_cents")
     return (
         versions.groupBy("transaction_id")
         .agg(
             F.count("*").alias("versions"),
             F.concat_ws(",", *differing).alias("differing_columns"),
-            F.sum(revenue).cast("double").alias("revenue"),
-            (F.sum(revenue) - F.max(revenue)).cast("double").alias("excess_revenue"),
+            to_units(F.sum(revenue)).alias("revenue"),
+            to_units(F.sum(revenue) - F.max(revenue)).alias("excess_revenue"),
         )
         .where(F.col("versions") > 1)
     )
@@ -49,27 +50,33 @@ def conflicting_transactions(raw: DataFrame) -> DataFrame:
 def line_amount_audit(clean: DataFrame) -> DataFrame:
     """One row per line and amount that disagrees with the line's own price, quantity and discount.
 
-    A check is skipped if a value it needs is null. Spark moves the filter in front of cleaning's
-    shuffle, so only failing lines are shuffled.
+    An amount may be off by a cent, because tills round it. A check is skipped if a value it needs
+    is null. Spark drops the lines that are plainly right in front of cleaning's shuffle, so only
+    the few doubtful ones are shuffled and worked out exactly.
     """
     quantity = F.col("quantity")
+    billed = to_cents(F.col("net_revenue")) * F.lit(_CENT)
     gross = extended(F.col("unit_price"), quantity)
     stated_and_expected = {
-        "net_revenue": (exact(F.col("net_revenue")), discounted(gross, F.col("discount_pct"))),
+        "net_revenue": (billed, discounted(gross, F.col("discount_pct"))),
         "total_cost": (F.col("total_cost"), extended(F.col("unit_cost"), quantity)),
     }
-    failures, findings = [], []
-    for name, (stated, expected) in stated_and_expected.items():
-        failed = F.abs(expected - stated).cast("decimal(38,3)") > F.lit(AMOUNT_TOLERANCE)
-        finding = F.struct(
-            F.lit(name).alias("amount_column"),
-            F.col(name).cast("double").alias("stated"),
-            expected.cast("double").alias("expected"),
+    findings = [
+        F.when(
+            F.abs(expected - stated).cast("decimal(38,3)") > F.lit(_CENT),
+            F.struct(
+                F.lit(name).alias("amount_column"),
+                F.col(name).cast("double").alias("stated"),
+                expected.cast("double").alias("expected"),
+            ),
         )
-        failures.append(failed)
-        findings.append(F.when(failed, finding))
-    failing = clean.where(F.greatest(*failures))
-    return failing.select("transaction_id", F.inline(F.array_compact(F.array(*findings))))
+        for name, (stated, expected) in stated_and_expected.items()
+    ]
+    doubtful = clean.where(
+        _may_be_off("net_revenue", "unit_price", F.col("discount_pct"))
+        | _may_be_off("total_cost", "unit_cost", F.lit(0))
+    )
+    return doubtful.select("transaction_id", F.inline(F.array_compact(F.array(*findings))))
 
 
 def missing_discount_recovery(raw: DataFrame) -> DataFrame:
@@ -79,10 +86,10 @@ def missing_discount_recovery(raw: DataFrame) -> DataFrame:
     """
     lines = with_amounts(clean_sales(raw.where(is_missing(F.col("discount_pct")))))
     gross = F.when(F.col("unit_price") > 0, extended(F.col("unit_price"), F.col("quantity")))
-    given = F.col("gross") - F.col("revenue")
+    given_cents = 100 * F.col("gross") - F.col("revenue_cents")
     # Amounts far from the list price are ruled out first: their percentage may not fit a bigint.
-    plausible = F.abs(given) <= 2 * F.col("gross")
-    percent = F.when(plausible, rounded_ratio(100 * given, F.col("gross"), places=1))
+    plausible = F.abs(given_cents) <= 200 * F.col("gross")
+    percent = F.when(plausible, rounded_ratio(given_cents, F.col("gross"), places=1))
     implied = F.when(F.col("percent").between(0, 100), F.col("percent"))
     return (
         lines.withColumn("gross", gross)
@@ -126,3 +133,10 @@ def quantity_outliers(clean: DataFrame, factor: int = 20, min_lines: int = 10) -
         .where(F.col("quantity") > factor * F.col("median_quantity"))
         .select("transaction_id", "product_id", "quantity", "median_quantity")
     )
+
+
+def _may_be_off(stated: str, per_unit: str, discount_pct: Column) -> Column:
+    """A quick test in doubles that holds for every amount that is off by a cent or more."""
+    gross = F.col(per_unit).cast("double") * F.col("quantity")
+    difference = F.abs(gross * (1 - discount_pct / 100) - F.col(stated))
+    return difference + _DOUBLE_ERROR * (F.abs(gross) + F.abs(stated)) >= float(_CENT)

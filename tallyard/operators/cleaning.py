@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyard.functions.missing import missing_as_zero
-from tallyard.plans.joins import stack
+from tallyard.plans.joins import fits_broadcast, lookup, stack
 from tallyard.sources.schemas import SALE_COLUMNS
 
 REPLACE = "replace"
@@ -37,8 +37,11 @@ def unseen_lines(raw: DataFrame, known: DataFrame) -> DataFrame:
     """The clean lines of ``raw`` that are not clean lines of ``known``.
 
     One aggregation cleans both sides and compares them, where an anti-join would shuffle each
-    side twice.
+    side twice. If ``raw`` is small, only the known lines of its own transactions are shuffled.
     """
+    ids = raw.select("transaction_id")
+    if fits_broadcast(ids):
+        known = lookup(known, F.broadcast(ids), ids.columns, "left_semi")
     sides = [
         valid_lines(rows).select(*SALE_COLUMNS, F.lit(is_known).alias("known"))
         for rows, is_known in ((raw, False), (known, True))

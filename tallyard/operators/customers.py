@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyard.functions.dates import month_label
-from tallyard.functions.money import ratio, total
-from tallyard.operators.lines import dated_lines, first_and_last
+from tallyard.functions.money import ratio, to_units, total, wide_sum
+from tallyard.operators.lines import AMOUNTS, dated_lines, sales_span
 from tallyard.plans.joins import lookup
 from tallyard.plans.ordering import with_running_totals
 from tallyard.plans.reuse import checkpointed
@@ -18,29 +18,28 @@ LAPSE_MONTHS = 3
 
 
 def customer_months(clean: DataFrame, customers: DataFrame) -> DataFrame:
-    """One row per listed customer and month with purchases: exact revenue and master attributes."""
+    """One row per listed customer and month with purchases: its revenue and master attributes."""
     return (
         dated_lines(clean)
         .groupBy("customer_id", "month_no")
-        .agg(total("revenue").alias("revenue"))
+        .agg(total("revenue_cents").alias("revenue_cents"))
         .join(customers, "customer_id")
     )
 
 
 def segment_share_by_month(clean: DataFrame, customers: DataFrame) -> DataFrame:
     """Each customer type's buyers, revenue and fraction of all revenue, month by month."""
-    month_revenue = F.sum("revenue").over(Window.partitionBy("month_no"))
+    cents = F.col("revenue_cents")
     return (
         customer_months(clean, customers)
         .groupBy("month_no", "customer_type")
-        .agg(F.count("*").alias("num_customers"), F.sum("revenue").alias("revenue"))
-        .withColumn("revenue_share", ratio(F.col("revenue"), month_revenue))
+        .agg(F.count("*").alias("num_customers"), wide_sum(cents).alias("revenue_cents"))
         .select(
             month_label(F.col("month_no")).alias("month"),
             "customer_type",
             "num_customers",
-            F.col("revenue").cast("double"),
-            "revenue_share",
+            to_units(cents).alias("revenue"),
+            ratio(cents, F.sum(cents).over(Window.partitionBy("month_no"))).alias("revenue_share"),
         )
     )
 
@@ -50,6 +49,7 @@ def active_customers_by_month(clean: DataFrame, customers: DataFrame) -> DataFra
 
     Each month with purchases speaks for the following months until the customer buys again or
     lapses. A customer then has one row per month at most, and plain counts are distinct counts.
+    Copies of a line change nothing, so valid lines serve as well as ``clean`` ones.
     """
     month_no, idle = F.col("month_no"), F.col("idle_months")
     in_order = Window.partitionBy("customer_id").orderBy(month_no)
@@ -80,30 +80,31 @@ def customer_scorecard(clean: DataFrame, customers: DataFrame) -> DataFrame:
     types, so ranks come from a distributed running count over the different revenues.
     """
     dated = dated_lines(clean)
-    _, last_day = first_and_last(dated, "sale_day")
+    _, last_day_no = sales_span(dated, step=F.unix_date)
     purchases = dated.groupBy("customer_id").agg(
         F.max("sale_day").alias("last_sale"),
         F.count_distinct("transaction_id").alias("transactions"),
-        F.sum("revenue").alias("revenue"),
-        F.sum("margin").alias("margin"),
+        *[F.sum(name).alias(name) for name in AMOUNTS],
     )
     cards = checkpointed(
-        customers.join(purchases, "customer_id", "left").select(
-            "customer_id",
-            "customer_type",
-            "last_sale",
-            F.datediff(last_day, "last_sale").cast("bigint").alias("days_idle"),
-            F.zeroifnull("transactions").alias("transactions"),
-            F.zeroifnull("revenue").alias("revenue"),
-            F.zeroifnull("margin").cast("double").alias("gross_margin"),
-        )
+        customers.select("customer_id", "customer_type")
+        .join(purchases, "customer_id", "left")
+        .withColumns({name: F.zeroifnull(name) for name in ("transactions", *AMOUNTS)})
     )
-    level = ["customer_type", "revenue"]
+    level = ["customer_type", "revenue_cents"]
     ranks = with_running_totals(
         cards.groupBy(*level).count(),
-        order=[F.desc("revenue")],
+        order=[F.desc("revenue_cents")],
         totals={"at_or_above": F.col("count")},
         group=["customer_type"],
-    ).select(*level, (F.col("at_or_above") - F.col("count") + 1).alias("segment_rank"))
-    ranked = lookup(cards, ranks, level, "left")
-    return ranked.withColumn("revenue", F.col("revenue").cast("double"))
+    )
+    return lookup(cards, ranks, level, "left").select(
+        "customer_id",
+        "customer_type",
+        "last_sale",
+        (last_day_no - F.unix_date("last_sale")).cast("bigint").alias("days_idle"),
+        "transactions",
+        to_units("revenue_cents").alias("revenue"),
+        to_units("margin_cents").alias("gross_margin"),
+        (F.col("at_or_above") - F.col("count") + 1).alias("segment_rank"),
+    )

@@ -7,31 +7,24 @@ seller's series is no larger than any other.
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyard.functions.dates import month_label
 from tallyard.functions.money import total
 from tallyard.functions.regression import LineFit
+from tallyard.functions.series_fits import exponential_smoothing, least_absolute_line
 from tallyard.operators.forecasts import DEFAULT_HORIZON
-from tallyard.operators.lines import dated_lines, first_and_last
+from tallyard.operators.lines import dated_lines, sales_span
 from tallyard.plans.series import steps_ahead
 
-SMOOTHING_WEIGHTS = tuple(step / 20 for step in range(1, 20))
-# Smoothing weights whose errors are this close, relatively, count as equally good.
-_SMOOTHING_TIE = 1e-9
-# Enough halvings to narrow any range of slopes down to the precision of a double.
-_SLOPE_HALVINGS = 64
-# Series are expanded to full length in blocks of about this many values, to bound memory.
-_BLOCK_VALUES = 1_000_000
+BACKTEST_METHODS = ("moving_avg_3m", "linear_trend", "last_year")
 
 
 def monthly_demand(clean: DataFrame, products: DataFrame) -> DataFrame:
-    """``units`` per listed product and month with sales; ``age`` counts back from ``last_month``."""
+    """``units`` per listed product and month with sales; ``age`` is 0 in the ``last_month``."""
     dated = dated_lines(clean)
-    _, last = first_and_last(dated)
+    _, last = sales_span(dated)
     return (
         dated.groupBy("product_id", "month_no")
         .agg(F.sum("quantity").alias("units"))
@@ -95,7 +88,7 @@ def forecast_backtest(clean: DataFrame, products: DataFrame, test_months: int =
     known_months = F.col("history_months") - 1 - F.col("age")
     errors = [
         F.struct(F.lit(method).alias("method"), (F.col(method) - F.col("actual")).alias("error"))
-        for method in ("moving_avg_3m", "linear_trend", "last_year")
+        for method in BACKTEST_METHODS
     ]
     return (
         per_product.select("product_id", "history_months", F.inline("trials"))
@@ -112,54 +105,17 @@ def demand_smoothing_fit(clean: DataFrame, products: DataFrame) -> DataFrame:
     The level starts at the first value and moves by ``alpha`` times each later error. Of equally
     good weights the smallest wins. The final level is the forecast for the next month.
     """
-    fits = F.transform(F.lit(list(SMOOTHING_WEIGHTS)), _smoothed)
-    near_best = F.filter("fits", lambda fit: fit["squared_error"] <= F.col("good_enough"))
-    return (
-        _series(clean, products, min_months=3)
-        .withColumn("fits", fits)
-        .withColumn("good_enough", F.array_min("fits.squared_error") * (1 + _SMOOTHING_TIE))
-        .select("product_id", F.inline(F.slice(near_best, 1, 1)))
-    )
+    fit = exponential_smoothing(F.col("history_months"), F.col("points"))
+    fitted = _series(clean, products, min_months=3).withColumn("fit", fit)
+    return fitted.select("product_id", "fit.*").withColumnRenamed("level", "forecast_units")
 
 
 def robust_demand_trend(clean: DataFrame, products: DataFrame) -> DataFrame:
     """Per product, the line with the least sum of absolute errors, which bulk orders barely move.
 
-    For a given slope the best intercept is the median residual, and the error left is convex in
-    the slope, so the slope is found by halving. Tasks do this for many products at a time.
+    Months are numbered from 0 at the product's first sale.
     """
-
-    # Both functions are nested so that Spark ships them to executors that lack this package.
-    def best_lines(values: np.ndarray) -> np.ndarray:
-        months = np.arange(values.shape[1])
-        half = len(months) // 2
-        high = values.max(axis=1)
-        low = -high
-        for _ in range(_SLOPE_HALVINGS):
-            slope = (low + high) / 2
-            by_residual = np.argpartition(values - np.outer(slope, months), half, axis=1)
-            # The line is too flat while the months above it are later than those below it.
-            lean = by_residual[:, -half:].sum(axis=1) - by_residual[:, :half].sum(axis=1)
-            low, high = np.where(lean >= 0, slope, low), np.where(lean <= 0, slope, high)
-        residuals = values - np.outer(slope, months)
-        intercept = np.median(residuals, axis=1)
-        abs_error = np.abs(residuals - intercept[:, None]).sum(axis=1)
-        return np.column_stack([intercept, slope, abs_error])
-
-    @F.pandas_udf("intercept double, slope double, abs_error double")
-    def fit(lengths: pd.Series, positions: pd.Series, units: pd.Series) -> pd.DataFrame:
-        lines = np.empty((len(lengths), 3))
-        for length, members in lengths.groupby(lengths).indices.items():
-            block_rows = max(1, _BLOCK_VALUES // length)
-            for start in range(0, len(members), block_rows):
-                block = members[start : start + block_rows]
-                values = np.zeros((len(block), length))
-                for row, member in enumerate(block):
-                    values[row, positions.iat[member]] = units.iat[member]
-                lines[block] = best_lines(values)
-        return pd.DataFrame(lines, columns=["intercept", "slope", "abs_error"])
-
-    line = fit("history_months", "points.position", "points.units")
+    line = least_absolute_line(F.col("history_months"), F.col("points"))
     fitted = _series(clean, products, min_months=6).withColumn("line", line)
     return fitted.select("product_id", "history_months", "line.*")
 
@@ -171,62 +127,21 @@ def _history_months() -> Column:
 def _sums_before(age: int) -> Column:
     """Aggregate the months older than ``age`` into what :func:`_line` needs."""
     units = F.when(F.col("age") > age, F.col("units"))
-    months_back = (F.col("age") - age - 1).cast("decimal(9,0)")
+    months_back = F.col("age") - age - 1
     return F.struct(total(units).alias("units"), total(months_back * units).alias("aged_units"))
 
 
 def _line(months: Column, sums: Column) -> LineFit:
     """The line through ``months`` values; ages count back from the end, positions forward."""
-    units = sums["units"].cast("decimal(19,0)")
-    return LineFit(months, units, (months - 1) * units - sums["aged_units"])
+    return LineFit(months, sums["units"], (months - 1) * sums["units"] - sums["aged_units"])
 
 
 def _series(clean: DataFrame, products: DataFrame, min_months: int) -> DataFrame:
-    """One row per product: ``history_months``, and its months with sales as ordered ``points``."""
-    oldest_first = F.sort_array(F.collect_list(F.struct("age", "units")), asc=False)
-    points = F.transform(
-        "points",
-        lambda point: F.struct(
-            (F.col("history_months") - 1 - point["age"]).alias("position"),
-            point["units"].cast("double").alias("units"),
-        ),
-    )
+    """One row per product: ``history_months``, and one of its ``points`` per month with sales."""
     return (
         monthly_demand(clean, products)
         .repartition("product_id")
         .groupBy("product_id")
-        .agg(_history_months(), oldest_first.alias("points"))
+        .agg(_history_months(), F.collect_list(F.struct("age", "units")).alias("points"))
         .where(F.col("history_months") >= min_months)
-        .withColumn("points", points)
     )
-
-
-def _smoothed(alpha: Column) -> Column:
-    """Smooth the ``points`` of a series with one weight.
-
-    Over empty months the level decays geometrically, so a gap of any length is a single step.
-    """
-
-    def state(position: Column, level: Column, error: Column) -> Column:
-        return F.struct(position.alias("position"), level.alias("level"), error.alias("error"))
-
-    def coast(start: Column, until: Column) -> tuple[Column, Column]:
-        """Level and squared error just before month ``until``, if nothing sold in between."""
-        decay = F.pow(1 - alpha, until - start["position"] - 1)
-        added = start["level"] * start["level"] * (1 - decay * decay) / (alpha * (2 - alpha))
-        return start["level"] * decay, start["error"] + added
-
-    def step(before: Column, point: Column) -> Column:
-        level, error = coast(before, point["position"])
-        miss = point["units"] - level
-        return state(point["position"], level + alpha * miss, error + miss * miss)
-
-    def finish(last: Column) -> Column:
-        level, error = coast(last, F.col("history_months"))
-        return F.struct(
-            alpha.alias("alpha"), error.alias("squared_error"), level.alias("forecast_units")
-        )
-
-    first = F.col("points")[0]
-    later = F.slice("points", 2, F.size("points"))
-    return F.aggregate(later, state(first["position"], first["units"], F.lit(0.0)), step, finish)

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyard.functions.dates import month_label
-from tallyard.functions.money import ratio, total
-from tallyard.operators.lines import dated_lines, with_amounts, with_customer, with_product
+from tallyard.functions.money import ratio, to_units, total, wide_sum
+from tallyard.operators.lines import AMOUNTS, dated_lines, with_customer, with_product
+from tallyard.operators.reports import product_totals
 from tallyard.plans.cubes import grouping_label
 from tallyard.plans.ordering import top_per_group, with_running_totals
 from tallyard.plans.reuse import checkpointed
@@ -24,12 +25,10 @@ def sales_cube(clean: DataFrame, products: DataFrame, customers: DataFrame) -> D
     one city and one type, and can only be counted twice across months or categories. So one cell
     of each customer is marked per month, per category and overall, and the marks are just added.
     """
-    sums = [total(name).alias(name) for name in ("line_count", "revenue", "margin")]
     cells = (
         with_product(dated_lines(clean), products, "category")
-        .withColumn("line_count", F.lit(1))
         .groupBy("customer_id", "month_no", "category")
-        .agg(*sums)
+        .agg(F.count("*").alias("line_count"), *[total(name).alias(name) for name in AMOUNTS])
         .join(customers, "customer_id")
     )
     customer = Window.partitionBy("customer_id")
@@ -43,7 +42,11 @@ def sales_cube(clean: DataFrame, products: DataFrame, customers: DataFrame) -> D
     finest = (
         cells.withColumns(marks)
         .groupBy("month_no", "category", "city", "customer_type")
-        .agg(*sums, *[F.count_if(mark).alias(mark) for mark in marks])
+        .agg(
+            F.sum("line_count").alias("line_count"),
+            *[wide_sum(name).alias(name) for name in AMOUNTS],
+            *[F.count_if(mark).alias(mark) for mark in marks],
+        )
         .withColumn("month", month_label(F.col("month_no")))
     )
     has_month, has_category = F.grouping("month") == 0, F.grouping("category") == 0
@@ -56,8 +59,8 @@ def sales_cube(clean: DataFrame, products: DataFrame, customers: DataFrame) -> D
     figures = {
         "line_count": F.sum("line_count"),
         "num_customers": buyers,
-        "revenue": F.sum("revenue").cast("double"),
-        "gross_margin": F.sum("margin").cast("double"),
+        "revenue": to_units(F.sum("revenue_cents")),
+        "gross_margin": to_units(F.sum("margin_cents")),
     }
     cube = finest.cube(*CUBE_DIMENSIONS).agg(
         grouping_label(CUBE_DIMENSIONS), *[value.alias(name) for name, value in figures.items()]
@@ -72,11 +75,11 @@ def top_products_by_city(
     totals = (
         with_customer(dated_lines(clean), customers, "city")
         .groupBy("city", "month_no", "product_id")
-        .agg(F.sum("quantity").alias("units_sold"), total("revenue").alias("revenue"))
+        .agg(F.sum("quantity").alias("units_sold"), total("revenue_cents").alias("cents"))
         .join(products.select("product_id", "product_name"), "product_id")
     )
     leaders = top_per_group(
-        totals, ["city", "month_no"], [F.desc("revenue")], ["product_id"], limit, "revenue_rank"
+        totals, ["city", "month_no"], [F.desc("cents")], ["product_id"], limit, "revenue_rank"
     )
     return leaders.select(
         "city",
@@ -85,7 +88,7 @@ def top_products_by_city(
         "product_id",
         "product_name",
         "units_sold",
-        F.col("revenue").cast("double"),
+        to_units("cents").alias("revenue"),
     )
 
 
@@ -97,19 +100,14 @@ def product_abc_classes(
     A product is ``A`` while those before it hold under ``a_percent`` of all revenue, ``B`` while
     they hold under ``b_percent``, and ``C`` after that.
     """
-    revenue = F.col("revenue")
-    earners = checkpointed(
-        with_amounts(clean)
-        .groupBy("product_id")
-        .agg(F.sum(revenue).alias("revenue"))
-        .where(revenue > 0)
-        .join(products.select("product_id"), "product_id")
-    )
+    revenue = F.col("revenue_cents")
+    listed = product_totals(clean).join(products, "product_id")
+    earners = checkpointed(listed.where(revenue > 0).select("product_id", revenue))
     ranked = with_running_totals(
         earners,
         order=[revenue.desc(), F.col("product_id")],
-        totals={"revenue_rank": F.lit(1), "so_far": revenue},
-    ).withColumn("overall", earners.agg(F.sum(revenue)).scalar())
+        totals={"revenue_rank": F.lit(1), "so_far": revenue.cast("decimal(19,0)")},
+    ).withColumn("overall", earners.agg(wide_sum(revenue)).scalar())
     before, overall = 100 * (F.col("so_far") - revenue), F.col("overall")
     abc_class = (
         F.when(before < a_percent * overall, "A")
@@ -118,7 +116,7 @@ def product_abc_classes(
     )
     return ranked.select(
         "product_id",
-        revenue.cast("double"),
+        to_units(revenue).alias("revenue"),
         "revenue_rank",
         ratio(F.col("so_far"), overall).alias("cumulative_share"),
         abc_class.alias("abc_class"),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyard.functions.dates import month_label
 from tallyard.operators.cleaning import valid_lines
-from tallyard.operators.lines import MASTER_KEYS, by_master_key, dated_lines, with_product
+from tallyard.operators.lines import dated_lines, with_product
 from tallyard.plans.cubes import grouping_label
 from tallyard.plans.joins import lookup
 from tallyard.plans.ordering import top_per_group
@@ -15,7 +15,7 @@ from tallyard.sources.schemas import SALE_COLUMNS
 
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 # A quantile's rank is off by at most one part in this many.
-_QUANTILE_ACCURACY = 2000
+_QUANTILE_ACCURACY = 500
 # 2**14 HyperLogLog buckets: a standard error of 0.8% for at most 16 kB per sketch.
 _SKETCH_BITS = 14
 
@@ -68,11 +68,12 @@ def heavy_hitters(raw: DataFrame, min_percent: float = 1.0) -> DataFrame:
     kind and cannot miss a frequent id. A second scan counts only those, so the long tail of ids
     is never shuffled.
     """
-    summary = raw.freqItems(list(MASTER_KEYS), support=min_percent / 200).first()
+    key_columns = ["product_id", "customer_id"]
+    summary = raw.freqItems(key_columns, support=min_percent / 200).first()
     candidates = sorted({key for keys in summary for key in keys if key is not None})
     all_rows = raw.agg(F.count("*")).scalar()
     return (
-        by_master_key(raw)
+        raw.unpivot([], key_columns, "key_column", "key_value")
         .where(F.col("key_value").isin(candidates))
         .groupBy("key_column", "key_value")
         .agg(F.count("*").alias("estimated_rows"))

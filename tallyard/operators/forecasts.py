@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyard.functions.dates import month_label, season
-from tallyard.functions.money import total
+from tallyard.functions.money import to_units, wide_total
 from tallyard.functions.regression import LineFit
-from tallyard.operators.lines import dated_lines, first_and_last, with_customer, with_product
+from tallyard.operators.lines import dated_lines, sales_span, with_customer, with_product
 from tallyard.operators.trends import category_series, revenue_series, with_trend
 from tallyard.plans.series import fill_gaps, steps_ahead
 
@@ -55,15 +55,15 @@ def city_category_forecast(
     """
     keys = ["city", "category"]
     dated = dated_lines(clean)
-    _, last = first_and_last(dated)
+    _, last = sales_span(dated)
     sparse = (
         with_product(with_customer(dated, customers, "city"), products, "category")
         .groupBy(*keys, "month_no")
-        .agg(total("revenue").alias("revenue"))
+        .agg(wide_total("revenue_cents").alias("cents"))
     )
-    series = with_trend(fill_gaps(sparse, keys, last=last, zero=["revenue"]), keys)
+    series = with_trend(fill_gaps(sparse, keys, last=last, zero=["cents"]), keys, "cents")
 
-    revenue, month_no = F.col("revenue"), F.col("month_no")
+    revenue, month_no = F.col("cents"), F.col("month_no")
     sums = series.groupBy(*keys).agg(
         F.count("*").alias("months"),
         F.max(month_no).alias("last_month"),
@@ -75,14 +75,15 @@ def city_category_forecast(
     position = months - 1 + F.col("ahead")
     fit = LineFit(months, F.col("sum_y"), F.col("sum_xy"))
     leverage = 1 / months + (position - (months - 1) / 2) ** 2 / (months * (months**2 - 1) / 12)
+    variance = F.col("squared_error") / (months - 2) * (1 + leverage)
     return (
         sums.where(months >= 3)
         .withColumn("ahead", steps_ahead(horizon))
         .select(
             *keys,
             month_label(F.col("last_month") + F.col("ahead")).alias("month"),
-            fit.at(position).alias("forecast_revenue"),
-            F.sqrt(F.col("squared_error") / (months - 2) * (1 + leverage)).alias("std_error"),
+            to_units(fit.at(position)).alias("forecast_revenue"),
+            to_units(F.sqrt(variance)).alias("std_error"),
         )
     )
 
@@ -95,7 +96,7 @@ def seasonal_revenue_forecast(
     The slope pools the variation within seasons, and each season's line passes through that
     season's mean. With under a year of history some season is unknown, and forecasts are null.
     """
-    x, y = F.col("month_no"), F.col("revenue").cast("double")
+    x, y = F.col("month_no"), to_units("revenue_cents")
     per_season = (
         category_series(dated_lines(clean), products)
         .groupBy("category", season(x).alias("season"))

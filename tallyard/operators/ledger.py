@@ -5,13 +5,13 @@ Windows here run per product over its months, so the calendar bounds their size.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyard.functions.dates import month_label, month_number, parse_month
 from tallyard.functions.missing import at_least_zero
 from tallyard.functions.money import total
-from tallyard.operators.lines import dated_lines, first_and_last
+from tallyard.operators.lines import dated_lines
 from tallyard.plans.joins import stack
 from tallyard.plans.series import fill_gaps
 from tallyard.sources.schemas import INVENTORY, STOCK_FIGURES
@@ -24,6 +24,12 @@ def with_month_number(inventory: DataFrame) -> DataFrame:
     return inventory.withColumn("month_no", parse_month(F.col("month")))
 
 
+def statement_span(inventory: DataFrame) -> tuple[Column, Column]:
+    """The numbers of the statement's first and latest month, as scalar subqueries."""
+    first, last = parse_month(F.min("month")), parse_month(F.max("month"))
+    return inventory.agg(first).scalar(), inventory.agg(last).scalar()
+
+
 def monthly_units_sold(raw: DataFrame) -> DataFrame:
     """Units per product and month as the ledger counts them: copies count, bad quantities are 0."""
     month = month_label(F.col("month_no")).alias("month")
@@ -59,7 +65,7 @@ def inventory_rollforward(inventory: DataFrame, raw: DataFrame, products: DataFr
     included. The statement's own sales, closings and later openings are not used.
     """
     statement = with_month_number(inventory)
-    _, last = first_and_last(statement)
+    _, last = statement_span(inventory)
     month_no = F.col("month_no")
     figures = ("opening_stock", "procured", "reorder_level")
     stated = statement.select(*_PRODUCT_MONTH, *figures, month_no.alias("stated_month"))
@@ -84,7 +90,7 @@ def open_months(
     A goods-in note that was sent twice counts once.
     """
     statement = with_month_number(inventory)
-    _, counted = first_and_last(statement)
+    _, counted = statement_span(inventory)
     month_no, through = F.col("month_no"), F.col("through")
     months = (
         statement.where(month_no == counted)
@@ -135,7 +141,7 @@ def inventory_sales_reconciliation(inventory: DataFrame, clean: DataFrame) -> Da
     """Per product, units dispatched against units sold, over the months that inventory covers."""
     statement = with_month_number(inventory)
     dispatched = statement.select(*_PRODUCT_MONTH, F.col("sold").alias("dispatched"))
-    sold = _units_sold(clean).where(F.col("month_no").between(*first_and_last(statement)))
+    sold = _units_sold(clean).where(F.col("month_no").between(*statement_span(inventory)))
     ledger_units, sales_units = F.col("ledger_units"), F.col("sales_units")
     return (
         stack([dispatched, sold])

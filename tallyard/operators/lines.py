@@ -2,65 +2,67 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyard.functions.dates import month_number, parse_day
-from tallyard.functions.money import exact
-from tallyard.plans.joins import lookup, stack
+from tallyard.functions.dates import is_iso_day, month_number, parse_day
+from tallyard.functions.money import to_cents
+from tallyard.plans.joins import lookup
 
-MASTER_KEYS = ("product_id", "customer_id")
+AMOUNTS = ("revenue_cents", "margin_cents")
 
 
 def with_amounts(lines: DataFrame) -> DataFrame:
-    """Add ``revenue`` and ``margin`` as exact decimals; the margin needs revenue and cost."""
-    with_revenue = lines.withColumn("revenue", exact(F.col("net_revenue")))
-    return with_revenue.withColumn("margin", F.col("revenue") - F.col("total_cost"))
+    """Add ``revenue_cents`` and ``margin_cents``; the margin needs both revenue and cost."""
+    billed = lines.withColumn("revenue_cents", to_cents(F.col("net_revenue")))
+    return billed.withColumn("margin_cents", F.col("revenue_cents") - 100 * F.col("total_cost"))
 
 
-def with_calendar(lines: DataFrame) -> DataFrame:
-    """Add ``sale_day`` and ``month_no``, both null where ``date`` is not a real ISO day."""
-    with_day = lines.withColumn("sale_day", parse_day(F.col("date")))
-    return with_day.withColumn("month_no", month_number(F.col("sale_day")))
+def with_month(lines: DataFrame) -> DataFrame:
+    """Add ``month_no``, which is null where ``date`` is not a real day written ``yyyy-MM-dd``."""
+    return _with_calendar(lines, parse_day(F.col("date")))
 
 
 def dated_lines(lines: DataFrame) -> DataFrame:
-    """The lines that can be placed in time, with their calendar columns and exact amounts."""
-    return with_amounts(with_calendar(lines)).where(F.col("sale_day").isNotNull())
+    """The lines that can be placed in time, with ``sale_day``, ``month_no`` and their amounts."""
+    date = F.col("date")
+    return with_amounts(_with_calendar(lines.where(is_iso_day(date)), date.try_cast("date")))
 
 
-def first_and_last(dated: DataFrame, column: str = "month_no") -> tuple[Column, Column]:
-    """The least and greatest value of a calendar column, as scalar subqueries.
+def sales_span(
+    dated: DataFrame, step: Callable[[Column], Column] = month_number
+) -> tuple[Column, Column]:
+    """The first and last month (or other ``step``) of dated lines, as scalar subqueries.
 
     Copies cannot change either, so Spark leaves the cleaning shuffle out of these subqueries and
-    answers them from a scan of two columns.
+    scans two columns. It only sees that if the day is aggregated before it is converted.
     """
-    return dated.agg(F.min(column)).scalar(), dated.agg(F.max(column)).scalar()
+    first, last = step(F.min("sale_day")), step(F.max("sale_day"))
+    return dated.agg(first).scalar(), dated.agg(last).scalar()
 
 
 def with_product(rows: DataFrame, products: DataFrame, *attributes: str) -> DataFrame:
     """The rows whose product is listed, with the named attributes of the product."""
-    return lookup(rows, products.select("product_id", *attributes), ["product_id"])
+    return _with_master(rows, products, "product_id", attributes)
 
 
 def with_customer(rows: DataFrame, customers: DataFrame, *attributes: str) -> DataFrame:
     """The rows whose customer is listed, with the named attributes of the customer."""
-    return lookup(rows, customers.select("customer_id", *attributes), ["customer_id"])
+    return _with_master(rows, customers, "customer_id", attributes)
 
 
-def by_master_key(lines: DataFrame, *columns: str) -> DataFrame:
-    """Each line twice, as ``key_column`` and ``key_value`` of its product and of its customer.
+def listed_ids(master: DataFrame, key: str) -> DataFrame:
+    """A master's ids. A row without one lists nothing."""
+    return master.select(key).where(F.col(key).isNotNull())
 
-    This lets one pass over the lines total them per product and per customer.
-    """
-    return lines.unpivot(list(columns), list(MASTER_KEYS), "key_column", "key_value")
+
+def _with_calendar(lines: DataFrame, day: Column) -> DataFrame:
+    return lines.withColumn("sale_day", day).withColumn("month_no", month_number(F.col("sale_day")))
 
 
-def master_keys(products: DataFrame, customers: DataFrame) -> DataFrame:
-    """Both masters in the layout of :func:`by_master_key`, with ``listed`` and ``category``."""
-    masters = (products.select("product_id", "category"), customers.select("customer_id"))
-    keyed = [
-        master.withColumn("key_column", F.lit(key)).withColumnRenamed(key, "key_value")
-        for key, master in zip(MASTER_KEYS, masters, strict=True)
-    ]
-    return stack(keyed).withColumn("listed", F.lit(True))
+def _with_master(
+    rows: DataFrame, master: DataFrame, key: str, attributes: tuple[str, ...]
+) -> DataFrame:
+    return lookup(rows.where(F.col(key).isNotNull()), master.select(key, *attributes), [key])

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallyard.functions.dates import parse_day
 from tallyard.functions.money import discounted, extended
 from tallyard.operators.cleaning import with_filled_discount
-from tallyard.operators.lines import with_product
+from tallyard.operators.lines import listed_ids, with_product
 from tallyard.plans.joins import lookup, stack
 from tallyard.sources.schemas import PRODUCT_ATTRIBUTES, SALE_COLUMNS
 
@@ -29,7 +29,7 @@ def priced_lines(orders: DataFrame, products: DataFrame) -> DataFrame:
 
 def unpriceable_lines(orders: DataFrame, products: DataFrame) -> DataFrame:
     """The order lines that :func:`priced_lines` leaves out: their product is null or unlisted."""
-    return lookup(orders, products.select("product_id"), ["product_id"], "left_anti")
+    return lookup(orders, listed_ids(products, "product_id"), ["product_id"], "left_anti")
 
 
 def priced_lines_as_of(orders: DataFrame, products: DataFrame, updates: DataFrame) -> DataFrame:

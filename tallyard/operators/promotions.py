@@ -2,17 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyard.functions.dates import season
-from tallyard.functions.money import extended, ratio
+from tallyard.functions.money import ratio, to_units, wide_sum
 from tallyard.operators.ledger import with_month_number
 from tallyard.operators.lines import dated_lines, with_amounts, with_customer, with_product
 from tallyard.operators.stock import is_low
 from tallyard.plans.joins import lookup
 
-_AMOUNTS = ["unit_price", "net_revenue", "total_cost"]
+_PRICED = ["unit_price", "net_revenue", "total_cost"]
 _SEGMENT = ["category", "customer_type"]
 
 
@@ -21,25 +21,19 @@ def discount_margin_profile(clean: DataFrame, products: DataFrame) -> DataFrame:
 
     Only lines with a price, a revenue and a cost count, so all figures cover the same lines.
     """
-    gross = extended(F.col("unit_price"), F.col("quantity"))
-    sums = {
-        "line_count": F.lit(1),
-        "units_sold": F.col("quantity"),
-        "revenue": F.col("revenue"),
-        "discount_given": gross - F.col("revenue"),
-        "gross_margin": F.col("margin"),
-    }
-    levels = (
-        with_amounts(clean.dropna(subset=_AMOUNTS))
-        .groupBy("product_id", "discount_pct")
-        .agg(*[F.sum(value).alias(name) for name, value in sums.items()])
-        .join(products, "product_id")
+    revenue, margin = wide_sum("revenue_cents"), wide_sum("margin_cents")
+    return (
+        with_product(with_amounts(clean.dropna(subset=_PRICED)), products, "category")
         .groupBy("category", "discount_pct")
-        .agg(*[F.sum(name).alias(name) for name in sums])
-        .withColumn("margin_pct", ratio(100 * F.col("gross_margin"), F.col("revenue")))
+        .agg(
+            F.count("*").alias("line_count"),
+            F.sum("quantity").alias("units_sold"),
+            to_units(revenue).alias("revenue"),
+            to_units(_gross_cents() - revenue).alias("discount_given"),
+            to_units(margin).alias("gross_margin"),
+            ratio(100 * margin, revenue).alias("margin_pct"),
+        )
     )
-    amounts = ("revenue", "discount_given", "gross_margin")
-    return levels.withColumns({name: F.col(name).cast("double") for name in amounts})
 
 
 def discount_response(clean: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
@@ -108,7 +102,7 @@ def promotion_targeting(
         "season",
         action.alias("action"),
         "line_count",
-        F.col("revenue").cast("double"),
+        to_units("revenue").alias("revenue"),
         "margin_pct",
         "season_index",
         "unit_lift_pct",
@@ -117,6 +111,11 @@ def promotion_targeting(
     )
 
 
+def _gross_cents() -> Column:
+    """Aggregate: what the lines would have brought at list price."""
+    return 100 * wide_sum(F.col("unit_price") * F.col("quantity"))
+
+
 def _segmented(lines: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
     plausible = lines.where(F.col("discount_pct").between(0, 100))
     with_type = with_customer(plausible, customers, "customer_type")
@@ -132,15 +131,15 @@ def _season_evidence(clean: DataFrame, products: DataFrame, customers: DataFrame
     x, y = F.col("discount_pct"), F.log("quantity")
     sums = {
         "line_count": F.count("*"),
-        "gross": F.sum(extended(F.col("unit_price"), F.col("quantity"))),
-        "revenue": F.sum("revenue"),
-        "margin": F.sum("margin"),
+        "gross": _gross_cents(),
+        "revenue": wide_sum("revenue_cents"),
+        "margin": wide_sum("margin_cents"),
         "sxx": F.when(F.min(x) < F.max(x), F.regr_sxx(y, x)),
         "sxy": F.regr_sxy(y, x),
         "syy": F.regr_syy(y, x),
     }
     cells = (
-        _segmented(dated_lines(clean.dropna(subset=_AMOUNTS)), products, customers)
+        _segmented(dated_lines(clean.dropna(subset=_PRICED)), products, customers)
         .groupBy(*_SEGMENT, "month_no")
         .agg(*[value.alias(name) for name, value in sums.items()])
         .groupBy(*_SEGMENT, season(F.col("month_no")).alias("season"))

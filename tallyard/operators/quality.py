@@ -9,14 +9,12 @@ from pyspark.sql import functions as F
 
 from tallyard.functions.dates import month_label
 from tallyard.functions.missing import is_missing, nan_as_null
-from tallyard.functions.money import total
+from tallyard.functions.money import to_units, total, wide_total
 from tallyard.operators.cleaning import counted_copies
-from tallyard.operators.lines import by_master_key, master_keys, with_amounts, with_calendar
+from tallyard.operators.lines import listed_ids, with_amounts, with_month
 from tallyard.plans.joins import lookup, stack
 from tallyard.sources.schemas import DOUBLE
 
-_KEY = ["key_column", "key_value"]
-
 
 def data_quality_counts(raw: DataFrame) -> DataFrame:
     """One row: rows with a quantity of 0 or less, rows without discount, and repeated ids."""
@@ -82,21 +80,28 @@ def orphan_keys(clean: DataFrame, products: DataFrame, customers: DataFrame) ->
     """Product and customer ids that the masters lack, with their lines, revenue and likely repair.
 
     Null counts as one missing id of each kind. ``suggested_id`` is the smallest listed id that
-    differs only in outer spaces and the case of ASCII letters.
+    differs only in outer spaces and the case of ASCII letters. While a master is small enough to
+    broadcast, Spark finds its orphans before cleaning's shuffle, which then has little left to do.
     """
-    listed = master_keys(products, customers)
-    orphans = (
-        by_master_key(with_amounts(clean), "revenue")
-        .groupBy(*_KEY)
-        .agg(F.count("*").alias("line_count"), total("revenue").cast("double").alias("revenue"))
-        .join(listed, _KEY, "left_anti")
-    )
-    tidied = F.translate(F.trim("key_value"), string.ascii_lowercase, string.ascii_uppercase)
-    repairs = listed.groupBy("key_column", tidied.alias("tidied")).agg(
-        F.min("key_value").alias("suggested_id")
-    )
-    tidied_orphans = orphans.withColumn("tidied", tidied)
-    return lookup(tidied_orphans, repairs, ["key_column", "tidied"], "left").drop("tidied")
+
+    def orphans(key: str, master: DataFrame) -> DataFrame:
+        listed = listed_ids(master, key)
+        tidied = F.translate(F.trim(key), string.ascii_lowercase, string.ascii_uppercase)
+        repairs = listed.groupBy(tidied.alias("tidied")).agg(F.min(key).alias("suggested_id"))
+        missing = (
+            with_amounts(lookup(clean, listed, [key], "left_anti"))
+            .groupBy(key)
+            .agg(F.count("*").alias("line_count"), total("revenue_cents").alias("revenue_cents"))
+        )
+        return lookup(missing.withColumn("tidied", tidied), repairs, ["tidied"], "left").select(
+            F.lit(key).alias("key_column"),
+            F.col(key).alias("key_value"),
+            "line_count",
+            to_units("revenue_cents").alias("revenue"),
+            "suggested_id",
+        )
+
+    return stack([orphans("product_id", products), orphans("customer_id", customers)])
 
 
 def revenue_reconciliation(raw: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
@@ -106,31 +111,21 @@ def revenue_reconciliation(raw: DataFrame, products: DataFrame, customers: DataF
     last two figures are the clean revenue without a listed product and without a listed customer.
     Undated rows form the null month.
     """
-    revenue, valid = F.col("revenue"), F.col("quantity") > 0
-    parts = {
-        "bad": F.when(valid, None).otherwise(revenue * F.col("copies")),
-        "surplus": F.when(valid & (F.col("copies") > 1), revenue * (F.col("copies") - 1)),
-        "clean": F.when(valid, revenue),
-    }
-    rows = with_amounts(with_calendar(counted_copies(raw))).withColumns(parts)
-    per_key = (
-        by_master_key(rows, "month_no", *parts)
-        .groupBy(*_KEY, "month_no")
-        .agg(*[total(name).alias(name) for name in parts])
-        .join(master_keys(products, customers), _KEY, "left")
-    )
+    rows = with_amounts(with_month(counted_copies(raw)))
+    for key, master in (("product_id", products), ("customer_id", customers)):
+        listed = listed_ids(master, key).withColumn(f"listed_{key}", F.lit(True))
+        rows = lookup(rows, listed, [key], "left")
 
-    # Every row is here twice, so the overall figures are taken from the product side alone.
-    product_side, unlisted = F.col("key_column") == "product_id", F.col("listed").isNull()
+    cents, copies, valid = F.col("revenue_cents"), F.col("copies"), F.col("quantity") > 0
     figures = {
-        "raw_revenue": F.when(product_side, F.col("bad") + F.col("surplus") + F.col("clean")),
-        "bad_quantity_revenue": F.when(product_side, F.col("bad")),
-        "repeat_revenue": F.when(product_side, F.col("surplus")),
-        "clean_revenue": F.when(product_side, F.col("clean")),
-        "no_product_revenue": F.when(product_side & unlisted, F.col("clean")),
-        "no_customer_revenue": F.when(~product_side & unlisted, F.col("clean")),
+        "raw_revenue": cents * copies,
+        "bad_quantity_revenue": F.when(valid, None).otherwise(cents * copies),
+        "repeat_revenue": F.when(valid, cents * (copies - 1)),
+        "clean_revenue": F.when(valid, cents),
+        "no_product_revenue": F.when(valid & F.isnull("listed_product_id"), cents),
+        "no_customer_revenue": F.when(valid & F.isnull("listed_customer_id"), cents),
     }
-    monthly = per_key.groupBy("month_no").agg(
-        *[total(amount).cast("double").alias(name) for name, amount in figures.items()]
+    monthly = rows.groupBy("month_no").agg(
+        *[to_units(wide_total(amount)).alias(name) for name, amount in figures.items()]
     )
     return monthly.select(month_label(F.col("month_no")).alias("month"), *figures)

@@ -145,7 +145,8 @@ def segment_share_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
 def active_customers_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count active, new and lapsed customers per month."""
     data = Dataset(spark, data_dir)
-    return customers.active_customers_by_month(_clean(data), data["customers"])
+    lines = cleaning.valid_lines(data["sales_raw"])
+    return customers.active_customers_by_month(lines, data["customers"])
 
 
 def customer_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:

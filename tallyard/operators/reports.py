@@ -11,30 +11,44 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyard.functions.dates import month_label
-from tallyard.functions.money import ratio, rounded_ratio, total, whole_units
-from tallyard.operators.lines import (
-    by_master_key,
-    master_keys,
-    with_amounts,
-    with_calendar,
-    with_customer,
+from tallyard.functions.money import (
+    ratio,
+    rounded_ratio,
+    rounded_units,
+    total,
+    whole_units,
+    wide_sum,
 )
+from tallyard.operators.lines import AMOUNTS, with_amounts, with_customer, with_month
+
+
+def product_totals(clean: DataFrame) -> DataFrame:
+    """Lines, units, revenue and margin per product id, listed or not."""
+    return (
+        with_amounts(clean)
+        .groupBy("product_id")
+        .agg(
+            F.count("*").alias("line_count"),
+            F.sum("quantity").alias("units_sold"),
+            *[F.sum(name).alias(name) for name in AMOUNTS],
+        )
+    )
 
 
 def category_totals(clean: DataFrame, products: DataFrame) -> DataFrame:
-    """Exact ``revenue`` and ``margin`` per category; totals of separate batches can be added."""
-    sums = [F.sum(name).alias(name) for name in ("revenue", "margin")]
-    per_product = with_amounts(clean).groupBy("product_id").agg(*sums)
-    return per_product.join(products, "product_id").groupBy("category").agg(*sums)
+    """Revenue and margin per category in cents; totals of separate batches can be added."""
+    per_category = product_totals(clean).join(products, "product_id").groupBy("category")
+    return per_category.agg(*[wide_sum(name).alias(name) for name in AMOUNTS])
 
 
 def category_report(totals: DataFrame) -> DataFrame:
     """Round and order :func:`category_totals`; the percentage uses the unrounded sums."""
+    revenue, margin = map(F.col, AMOUNTS)
     return totals.select(
         "category",
-        whole_units("revenue").alias("total_revenue"),
-        whole_units("margin").alias("gross_margin"),
-        rounded_ratio(100 * F.col("margin"), F.col("revenue"), places=1).alias("margin_pct"),
+        whole_units(revenue).alias("total_revenue"),
+        whole_units(margin).alias("gross_margin"),
+        rounded_ratio(100 * margin, revenue, places=1).alias("margin_pct"),
     ).orderBy(F.desc("total_revenue"), "category")
 
 
@@ -44,27 +58,26 @@ def revenue_by_category(clean: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def monthly_totals(clean: DataFrame) -> DataFrame:
-    """``line_count`` and exact ``revenue`` per ``month``; undated lines form the null month."""
+    """``line_count`` and ``revenue_cents`` per ``month``; undated lines form the null month."""
     return (
-        with_amounts(with_calendar(clean))
+        with_amounts(with_month(clean))
         .groupBy("month_no")
-        .agg(F.count("*").alias("line_count"), F.sum("revenue").alias("revenue"))
-        .select(month_label(F.col("month_no")).alias("month"), "line_count", "revenue")
+        .agg(F.count("*").alias("line_count"), wide_sum("revenue_cents").alias("revenue_cents"))
+        .select(month_label(F.col("month_no")).alias("month"), "line_count", "revenue_cents")
     )
 
 
 def monthly_revenue_trend(clean: DataFrame) -> DataFrame:
     """Revenue in whole units for each month that has lines, the null month first."""
-    monthly = monthly_totals(clean).select("month", whole_units("revenue").alias("revenue"))
+    monthly = monthly_totals(clean).select("month", whole_units("revenue_cents").alias("revenue"))
     return monthly.orderBy("month")
 
 
 def top_products(clean: DataFrame, products: DataFrame, limit: int = 10) -> DataFrame:
     """The products with the highest revenue. They are told apart by id, so a name may repeat."""
     return (
-        with_amounts(clean)
-        .groupBy("product_id")
-        .agg(F.sum("quantity").alias("units_sold"), whole_units(F.sum("revenue")).alias("revenue"))
+        product_totals(clean)
+        .withColumn("revenue", whole_units("revenue_cents"))
         .join(products, "product_id")
         .orderBy(F.desc("revenue"), "product_id")
         .limit(limit)
@@ -74,17 +87,20 @@ def top_products(clean: DataFrame, products: DataFrame, limit: int = 10) -> Data
 
 def customer_segment(clean: DataFrame, customers: DataFrame) -> DataFrame:
     """Buying customers, revenue and revenue per customer for each customer type."""
-    per_customer = with_amounts(clean).groupBy("customer_id").agg(F.sum("revenue").alias("spent"))
+    cents, buyers = F.col("revenue_cents"), F.col("num_customers")
     per_type = (
-        per_customer.join(customers, "customer_id")
+        with_amounts(clean)
+        .groupBy("customer_id")
+        .agg(F.sum(cents).alias("revenue_cents"))
+        .join(customers, "customer_id")
         .groupBy("customer_type")
-        .agg(F.count("*").alias("num_customers"), F.sum("spent").alias("spent"))
+        .agg(F.count("*").alias("num_customers"), wide_sum(cents).alias("revenue_cents"))
     )
     return per_type.select(
         "customer_type",
-        "num_customers",
-        whole_units("spent").alias("revenue"),
-        rounded_ratio(F.col("spent"), F.col("num_customers")).alias("avg_revenue_per_customer"),
+        buyers,
+        whole_units(cents).alias("revenue"),
+        rounded_ratio(cents, 100 * buyers).alias("avg_revenue_per_customer"),
     ).orderBy(F.desc("revenue"), "customer_type")
 
 
@@ -98,7 +114,7 @@ def city_performance(clean: DataFrame, customers: DataFrame) -> DataFrame:
         with_amounts(with_customer(clean, customers, "city"))
         .groupBy("city")
         .agg(
-            whole_units(F.sum("revenue")).alias("revenue"),
+            whole_units(wide_sum("revenue_cents")).alias("revenue"),
             F.count_distinct("transaction_id").alias("transactions"),
         )
         .orderBy(F.desc("revenue"), "city")
@@ -109,50 +125,40 @@ def kpi_summary(clean: DataFrame, products: DataFrame, customers: DataFrame) ->
     """One row: revenue, gross margin as a fraction of it, clean lines and active customers.
 
     Revenue and margin add up the rounded category figures, so they agree with the category report.
-    The result equals :func:`kpis_from_reports` but takes one pass over the lines, not three.
+    The result equals :func:`kpis_from_reports`, but the lines are cleaned only once.
     """
-    key = ["key_column", "key_value"]
-    sums = [F.sum(name).alias(name) for name in ("revenue", "margin")]
-    groups = (
-        by_master_key(with_amounts(clean), "revenue", "margin")
-        .groupBy(*key)
-        .agg(*sums, F.count("*").alias("lines"))
-        .join(master_keys(products, customers), key, "left")
-        .groupBy("key_column", "listed", "category")
-        .agg(*sums, F.sum("lines").alias("lines"), F.count("*").alias("ids"))
-    )
-    product_side, listed = F.col("key_column") == "product_id", F.col("listed")
-    return groups.agg(
-        *_kpis(
-            revenue=total(F.when(product_side & listed, F.round("revenue"))),
-            margin=total(F.when(product_side & listed, F.round("margin"))),
-            lines=total(F.when(product_side, F.col("lines"))),
-            buyers=total(F.when(~product_side & listed, F.col("ids"))),
+    categories = (
+        product_totals(clean)
+        .join(products.withColumn("listed", F.lit(True)), "product_id", "left")
+        .groupBy("category")
+        .agg(
+            F.sum("line_count").alias("line_count"),
+            *[wide_sum(F.when(F.col("listed"), F.col(name))).alias(name) for name in AMOUNTS],
         )
     )
+    overall = categories.agg(
+        total(rounded_units("revenue_cents")).alias("revenue"),
+        total(rounded_units("margin_cents")).alias("margin"),
+        total("line_count").alias("line_count"),
+    )
+    buyers = clean.select("customer_id").distinct().join(customers, "customer_id")
+    return _kpis(overall, lines=F.col("line_count"), buyers=buyers.agg(F.count("*")).scalar())
 
 
 def kpis_from_reports(categories: DataFrame, segments: DataFrame, clean: DataFrame) -> DataFrame:
     """The figures of :func:`kpi_summary`, from finished category and segment reports."""
-    sums = [total(F.col(name).cast("decimal(38,0)")) for name in ("total_revenue", "gross_margin")]
-    return (
-        categories.agg(*sums)
-        .toDF("revenue", "margin")
-        .select(
-            *_kpis(
-                revenue=F.col("revenue"),
-                margin=F.col("margin"),
-                lines=clean.agg(F.count("*")).scalar(),
-                buyers=segments.agg(total("num_customers")).scalar(),
-            )
-        )
+    overall = categories.agg(
+        total(F.col("total_revenue").cast("bigint")).alias("revenue"),
+        total(F.col("gross_margin").cast("bigint")).alias("margin"),
     )
+    buyers = segments.agg(total("num_customers"))
+    return _kpis(overall, lines=clean.agg(F.count("*")).scalar(), buyers=buyers.scalar())
 
 
-def _kpis(revenue: Column, margin: Column, lines: Column, buyers: Column) -> list[Column]:
-    return [
-        revenue.cast("double").alias("total_revenue"),
-        ratio(margin, revenue).alias("gross_margin_pct"),
+def _kpis(overall: DataFrame, lines: Column, buyers: Column) -> DataFrame:
+    return overall.select(
+        F.col("revenue").cast("double").alias("total_revenue"),
+        ratio(F.col("margin"), F.col("revenue")).alias("gross_margin_pct"),
         lines.alias("total_transactions"),
         buyers.alias("active_customers"),
-    ]
+    )

@@ -15,6 +15,9 @@ WITH predictions AS (
     QUALIFY position >= history_months - 6
 )
 SELECT
-    product_id, method, avg(abs(predicted - units)) AS mean_abs_error, avg(predicted - units) AS bias
+    product_id,
+    method,
+    avg(abs(predicted - units)) AS mean_abs_error,
+    avg(predicted - units) AS bias
 FROM predictions UNPIVOT (predicted FOR method IN (moving_avg_3m, linear_trend, last_year))
 GROUP BY ALL

@@ -7,7 +7,8 @@ SELECT
         AS moving_avg_3m,
     if(
         count(*) OVER () > 1,
-        regr_intercept(revenue, position) OVER () + position * regr_slope(revenue, position) OVER (),
+        regr_intercept(revenue, position) OVER ()
+            + position * regr_slope(revenue, position) OVER (),
         NULL
     ) AS trend_line
 FROM ${rounded_months}

@@ -4,6 +4,7 @@ SELECT
     customer_type,
     count(DISTINCT customer_id) AS num_customers,
     coalesce(sum(amount), 0)::DOUBLE AS revenue,
-    revenue / nullif(sum(sum(amount)) OVER (PARTITION BY month), 0)::DOUBLE AS revenue_share
+    coalesce(100 * sum(amount), 0)::DOUBLE
+        / nullif(100 * sum(sum(amount)) OVER (PARTITION BY month), 0)::DOUBLE AS revenue_share
 FROM ${dated_lines} JOIN customers USING (customer_id)
 GROUP BY month, customer_type

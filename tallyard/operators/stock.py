@@ -13,7 +13,7 @@ from tallyard.functions.dates import month_label, parse_month
 from tallyard.functions.missing import at_least_zero
 from tallyard.functions.money import ratio, whole_quotient
 from tallyard.operators.forecasts import DEFAULT_HORIZON
-from tallyard.operators.ledger import with_month_number
+from tallyard.operators.ledger import statement_span, with_month_number
 from tallyard.plans.series import steps_ahead
 
 # The recent rate of sale is taken over this many months, the latest included.
@@ -27,13 +27,13 @@ def is_low() -> Column:
 
 def with_age(rows: DataFrame, inventory: DataFrame) -> DataFrame:
     """Add ``month_no``, and ``age_months`` counted back from the latest month of ``inventory``."""
-    latest = inventory.agg(F.max(parse_month(F.col("month")))).scalar()
+    _, latest = statement_span(inventory)
     return with_month_number(rows).withColumn("age_months", latest - F.col("month_no"))
 
 
 def last_months(inventory: DataFrame, count: int) -> DataFrame:
     """The rows of the latest ``count`` calendar months. The filter reaches the file scan."""
-    earliest = month_label(F.max(parse_month(F.col("month"))) - (count - 1))
+    earliest = month_label(parse_month(F.max("month")) - (count - 1))
     return inventory.where(F.col("month") >= inventory.agg(earliest).scalar())
 
 

@@ -12,25 +12,32 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyard.functions.dates import month_label, month_of_year, month_start, parse_month, season
-from tallyard.functions.money import ratio, rounded_ratio, total
+from tallyard.functions.money import (
+    ratio,
+    rounded_ratio,
+    rounded_units,
+    to_units,
+    total,
+    wide_total,
+)
 from tallyard.functions.regression import LineFit
-from tallyard.operators.lines import dated_lines, first_and_last, with_customer
+from tallyard.operators.lines import dated_lines, sales_span, with_customer, with_product
 from tallyard.plans.series import fill_gaps
 
 
-def moving_average(value: str, rows: int, in_order: WindowSpec) -> Column:
-    """Mean of the last ``rows`` values, this one included; null until there are that many."""
+def trailing_sum(value: str, rows: int, in_order: WindowSpec) -> Column:
+    """Sum of the last ``rows`` values, this one included; null until there are that many."""
     frame = in_order.rowsBetween(1 - rows, Window.currentRow)
-    return F.when(F.count(value).over(frame) == rows, ratio(F.sum(value).over(frame), F.lit(rows)))
+    return F.when(F.row_number().over(in_order) >= rows, F.sum(value).over(frame))
 
 
 def with_trend(series: DataFrame, keys: Sequence[str] = (), value: str = "revenue") -> DataFrame:
-    """Add ``moving_avg_3m`` and ``trend_line`` to monthly series of an integer or decimal value.
+    """Add ``moving_avg_3m`` and ``trend_line`` to monthly series of whole numbers.
 
     Both count rows, not calendar distance: a month without a row is skipped, not taken as 0.
     """
-    whole_series = Window.partitionBy(*keys)
-    in_order = whole_series.orderBy("month_no")
+    in_order = Window.partitionBy(*keys).orderBy("month_no")
+    whole_series = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     position = F.col("position")
     fit = LineFit(
         length=F.count("*").over(whole_series),
@@ -39,7 +46,7 @@ def with_trend(series: DataFrame, keys: Sequence[str] = (), value: str = "revenu
     )
     return (
         series.withColumn("position", F.row_number().over(in_order) - 1)
-        .withColumn("moving_avg_3m", moving_average(value, 3, in_order))
+        .withColumn("moving_avg_3m", ratio(trailing_sum(value, 3, in_order), F.lit(3)))
         .withColumn("trend_line", fit.at(position))
         .drop("position")
     )
@@ -82,7 +89,7 @@ def product_trend_with_ma(clean: DataFrame, products: DataFrame) -> DataFrame:
         dated_lines(clean)
         .where(F.col("net_revenue").isNotNull())
         .groupBy("product_id", "month_no")
-        .agg(F.round(F.sum("revenue")).alias("revenue"))
+        .agg(rounded_units(F.sum("revenue_cents")).alias("revenue"))
         .join(products.select("product_id"), "product_id")
     )
     return with_trend(series, ["product_id"]).select(
@@ -95,16 +102,14 @@ def product_trend_with_ma(clean: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def category_series(dated: DataFrame, products: DataFrame) -> DataFrame:
-    """Exact revenue per category for every month that the lines span, 0 where it sold nothing."""
-    first, last = first_and_last(dated)
+    """Revenue per category for every month that the lines span, 0 where it sold nothing."""
+    first, last = sales_span(dated)
     sparse = (
-        dated.groupBy("product_id", "month_no")
-        .agg(F.sum("revenue").alias("revenue"))
-        .join(products, "product_id")
+        with_product(dated, products, "category")
         .groupBy("category", "month_no")
-        .agg(total("revenue").alias("revenue"))
+        .agg(wide_total("revenue_cents").alias("revenue_cents"))
     )
-    return fill_gaps(sparse, ["category"], first=first, last=last, zero=["revenue"])
+    return fill_gaps(sparse, ["category"], first=first, last=last, zero=["revenue_cents"])
 
 
 def category_growth(clean: DataFrame, products: DataFrame) -> DataFrame:
@@ -115,14 +120,14 @@ def category_growth(clean: DataFrame, products: DataFrame) -> DataFrame:
     in_order = Window.partitionBy("category").orderBy("month_no")
 
     def growth(months: int) -> Column:
-        earlier = F.lag("revenue", months).over(in_order)
-        return F.when(earlier > 0, ratio(F.col("revenue"), earlier))
+        earlier = F.lag("revenue_cents", months).over(in_order)
+        return F.when(earlier > 0, ratio(F.col("revenue_cents"), earlier))
 
     series = category_series(dated_lines(clean), products)
     return series.withColumns({"month_ratio": growth(1), "year_ratio": growth(12)}).select(
         "category",
         month_label(F.col("month_no")).alias("month"),
-        F.col("revenue").cast("double"),
+        to_units("revenue_cents").alias("revenue"),
         "month_ratio",
         "year_ratio",
     )
@@ -136,7 +141,8 @@ def category_seasonal_index(clean: DataFrame, products: DataFrame) -> DataFrame:
     """
     in_order = Window.partitionBy("category").orderBy("month_no")
     outer, inner = in_order.rowsBetween(-6, 6), in_order.rowsBetween(-5, 5)
-    twice_the_year = F.sum("revenue").over(outer) + F.sum("revenue").over(inner)
+    revenue = F.col("revenue_cents")
+    twice_the_year = F.sum(revenue).over(outer) + F.sum(revenue).over(inner)
     return (
         category_series(dated_lines(clean), products)
         .withColumn("twice_the_year", F.when(F.count("*").over(outer) == 13, twice_the_year))
@@ -144,26 +150,29 @@ def category_seasonal_index(clean: DataFrame, products: DataFrame) -> DataFrame:
         .groupBy("category", month_of_year(F.col("month_no")).alias("month_of_year"))
         .agg(
             F.count("*").alias("year_count"),
-            F.avg(ratio(24 * F.col("revenue"), F.col("twice_the_year"))).alias("seasonal_index"),
+            F.avg(ratio(24 * revenue, F.col("twice_the_year"))).alias("seasonal_index"),
         )
     )
 
 
 def daily_city_moving_average(clean: DataFrame, customers: DataFrame) -> DataFrame:
     """Revenue per city for every calendar day, with its trailing 7-day and 28-day means."""
-    dated = dated_lines(clean).withColumn("day_no", F.unix_date("sale_day"))
-    first, last = first_and_last(dated, "day_no")
+    dated = dated_lines(clean)
+    first, last = sales_span(dated, step=F.unix_date)
     sparse = (
         with_customer(dated, customers, "city")
-        .groupBy("city", "day_no")
-        .agg(total("revenue").alias("revenue"))
+        .groupBy("city", F.unix_date("sale_day").alias("day_no"))
+        .agg(total("revenue_cents").alias("cents"))
     )
-    daily = fill_gaps(sparse, ["city"], first=first, last=last, zero=["revenue"], step="day_no")
+    daily = fill_gaps(sparse, ["city"], first=first, last=last, zero=["cents"], step="day_no")
     in_order = Window.partitionBy("city").orderBy("day_no")
-    means = {f"moving_avg_{days}d": moving_average("revenue", days, in_order) for days in (7, 28)}
-    return daily.withColumns(means).select(
+    means = [
+        (to_units(trailing_sum("cents", days, in_order)) / days).alias(f"moving_avg_{days}d")
+        for days in (7, 28)
+    ]
+    return daily.select(
         "city",
         F.date_from_unix_date("day_no").alias("sale_day"),
-        F.col("revenue").cast("double"),
+        to_units("cents").alias("revenue"),
         *means,
     )

@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 from tallyard.plans.joins import lookup
 from tallyard.plans.reuse import checkpointed
 
-# Number of heats that a group is split into before its best rows meet in one task.
+# Up to this rank, Spark keeps only each task's best rows of a group before it shuffles them.
+_RANK_LIMIT_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
+# Beyond it, a group is split into this many heats before its best rows meet in one task.
 _HEATS = 1024
 
 
@@ -63,17 +65,19 @@ def top_per_group(
 ) -> DataFrame:
     """Each group's first ``limit`` rows by ``order``, numbered from 1 in ``rank_column``.
 
-    The ``identity`` columns tell a group's rows apart. They break ties, and they spread the group
-    over heats, whose winners alone go on: the final sees ``_HEATS * limit`` rows per group at most.
+    The ``identity`` columns tell a group's rows apart and break ties. No task sees a whole group:
+    each passes on only its own first ``limit`` rows of it. Spark does that by itself for small
+    limits; for larger ones the group is salted into heats, whose winners alone go on.
     """
 
     def best(candidates: DataFrame, *among: str) -> DataFrame:
         rank = F.row_number().over(Window.partitionBy(*among).orderBy(*order, *identity))
         return candidates.withColumn(rank_column, rank).where(F.col(rank_column) <= limit)
 
-    in_heats = rows.withColumn("_heat", F.pmod(F.hash(*identity), F.lit(_HEATS)))
-    winners = best(best(in_heats, *group, "_heat").drop("_heat", rank_column), *group)
-    return winners.withColumn(rank_column, F.col(rank_column).cast("bigint"))
+    if limit > int(rows.sparkSession.conf.get(_RANK_LIMIT_SETTING)):
+        in_heats = rows.withColumn("_heat", F.pmod(F.hash(*identity), F.lit(_HEATS)))
+        rows = best(in_heats, *group, "_heat").drop("_heat", rank_column)
+    return best(rows, *group).withColumn(rank_column, F.col(rank_column).cast("bigint"))
 
 
 def numbered_in_file_order(scan: DataFrame) -> DataFrame:
@@ -81,13 +85,12 @@ def numbered_in_file_order(scan: DataFrame) -> DataFrame:
 
     Each file is numbered by itself and shifted by the row counts of the files before it.
     """
-    located = scan.withColumn("_file", F.col("_metadata.file_name"))
-    earlier_files = Window.orderBy(F.length("_file"), "_file")
-    offsets = located.groupBy("_file").count()
-    offsets = offsets.select(
-        "_file", (F.sum("count").over(earlier_files) - F.col("count")).alias("_offset")
-    )
     place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id())
-    row_no = F.col("_offset") + F.row_number().over(Window.partitionBy("_file").orderBy("_place"))
-    placed = located.withColumn("_place", place).join(offsets, "_file")
+    placed = scan.withColumns({"_file": F.col("_metadata.file_name"), "_place": place})
+    row_no = F.row_number().over(Window.partitionBy("_file").orderBy("_place")).cast("bigint")
+    if len(scan.inputFiles()) > 1:
+        sizes = scan.groupBy(F.col("_metadata.file_name").alias("_file")).count()
+        up_to_here = F.sum("count").over(Window.orderBy(F.length("_file"), "_file"))
+        offsets = sizes.select("_file", (up_to_here - F.col("count")).alias("_offset"))
+        placed, row_no = placed.join(offsets, "_file"), row_no + F.col("_offset")
     return placed.select(row_no.alias("row_no"), *scan.columns)

@@ -23,7 +23,7 @@ BIGINT = LongType()
 DOUBLE = DoubleType()
 DATE = DateType()
 LOCAL_TIME = TimestampNTZType()
-EXACT_AMOUNT = DecimalType(38, 2)
+TOTAL_CENTS = DecimalType(28, 0)
 
 
 def schema_of(**columns: DataType) -> StructType:

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyard.plans.joins import lookup
+from tallyard.plans.joins import fits_broadcast, lookup
 from tallyard.sources.folders import Folder
 from tallyard.sources.formats import PARQUET, FileFormat
 
@@ -102,13 +102,13 @@ class StoredTable:
         """Make ``rows`` the whole table. Batches applied to the old contents are forgotten."""
         version = self._current()
         if not version.includes(batch):
-            self._commit(version._replace(applied={}), self._write(rows), batch)
+            self._commit(version._replace(applied={}), self._write(self._laid_out(rows)), batch)
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Add ``rows`` without touching the stored ones."""
         version = self._current()
         if not version.includes(batch):
-            self._commit(version, version.folders + self._write(rows), batch)
+            self._commit(version, version.folders + self._write(self._laid_out(rows)), batch)
 
     def merge(
         self,
@@ -126,15 +126,24 @@ class StoredTable:
         keys saves the scan that looks for them.
         """
         version = self._current()
-        if version.includes(batch):
+        touched = _within(version.folders, partitions)
+        if version.includes(batch) or not touched:
+            self.append(rows, batch)
             return
+
         outdated = (rows if remove is None else remove).select(*keys)
-        touched = _within(version.folders, partitions)
+        few_keys = fits_broadcast(outdated)
+        if few_keys:
+            outdated = F.broadcast(outdated)
         if partitions is None and len(touched) > 1:
             touched = self._folders_holding(outdated, touched)
-        if touched:
-            kept = lookup(self._scan(touched), outdated, keys, "left_anti")
-            rows = kept.unionByName(rows.select(*self.schema.names))
+
+        kept = lookup(self._scan(touched), outdated, keys, "left_anti")
+        if few_keys:
+            # No shuffle has mixed the kept rows, so they go back as they were laid out.
+            rows = kept.unionByName(self._laid_out(rows))
+        else:
+            rows = self._laid_out(kept.unionByName(rows.to(self.schema)))
         untouched = sorted(set(version.folders) - set(touched))
         self._commit(version, untouched + self._write(rows), batch)
 
@@ -149,15 +158,19 @@ class StoredTable:
         version = _Version(previous.number + 1, folders, applied)
         self._versions.publish_text(f"{version.number:010d}.json", json.dumps(version._asdict()))
 
+    def _laid_out(self, rows: DataFrame) -> DataFrame:
+        """Give a small partition one task and so one file, and spread a large one over many."""
+        rows = rows.to(self.schema)
+        if self._part is None:
+            return rows
+        return rows.withColumn(_PART, self._part).hint("rebalance", _PART).drop(_PART)
+
     def _write(self, rows: DataFrame) -> list[str]:
         write_id = uuid.uuid4().hex
-        rows = rows.to(self.schema)
         if self._part is None:
             writer = self._format.writer(rows)
         else:
-            # Rebalancing gives a small partition one file and spreads a large one over many tasks.
-            rows = rows.withColumn(_PART, self._part).hint("rebalance", _PART)
-            writer = self._format.writer(rows).partitionBy(_PART)
+            writer = self._format.writer(rows.withColumn(_PART, self._part)).partitionBy(_PART)
         writer.save(f"{self.path}/data/{write_id}")
         return self._folders_of(write_id)
 

@@ -7,15 +7,16 @@ from pyspark.sql import functions as F
 
 from tallyard.functions.dates import month_label_of_text, parse_day
 from tallyard.functions.missing import is_missing
+from tallyard.functions.money import to_units, wide_total
 from tallyard.operators.cleaning import valid_lines
 from tallyard.operators.lines import dated_lines
 from tallyard.sources.schemas import (
     BIGINT,
     DATE,
-    EXACT_AMOUNT,
     LOCAL_TIME,
     SALE_COLUMNS,
     SALE_TYPES,
+    TOTAL_CENTS,
     schema_of,
 )
 from tallyard.sources.tables import Batch, StoredTable
@@ -45,9 +46,9 @@ def follow_daily_close(runner: StreamRunner, feed: DataFrame) -> LiveView:
     schema = schema_of(
         sale_day=DATE,
         on_time_lines=BIGINT,
-        on_time_revenue=EXACT_AMOUNT,
+        on_time_cents=TOTAL_CENTS,
         late_lines=BIGINT,
-        late_revenue=EXACT_AMOUNT,
+        late_cents=TOTAL_CENTS,
     )
     days = runner.warehouse.table("live/daily_close", schema)
     late = late_lines(runner.warehouse)
@@ -63,17 +64,29 @@ def follow_daily_close(runner: StreamRunner, feed: DataFrame) -> LiveView:
         )
         on_time = F.col("newly_on_time").cast("int")
         later = F.col("is_late").cast("int") - F.col("was_late").cast("int")
-        changes = {
-            "on_time_lines": on_time,
-            "on_time_revenue": on_time * F.zeroifnull("revenue"),
-            "late_lines": later,
-            "late_revenue": later * F.zeroifnull("revenue"),
-        }
-        add_to_totals(days, ["sale_day"], dated_lines(lines).withColumns(changes), batch)
+        changes = (
+            dated_lines(lines)
+            .groupBy("sale_day")
+            .agg(
+                F.sum(on_time).alias("on_time_lines"),
+                wide_total(on_time * F.col("revenue_cents")).alias("on_time_cents"),
+                F.sum(later).alias("late_lines"),
+                wide_total(later * F.col("revenue_cents")).alias("late_cents"),
+            )
+        )
+        add_to_totals(days, ["sale_day"], changes, batch)
+
+    def present(totals: DataFrame) -> DataFrame:
+        return totals.select(
+            "sale_day",
+            "on_time_lines",
+            to_units("on_time_cents").alias("on_time_revenue"),
+            "late_lines",
+            to_units("late_cents").alias("late_revenue"),
+        )
 
     runner.each_batch("daily_close", _arrivals(feed), book)
-    amounts = {name: F.col(name).cast("double") for name in ("on_time_revenue", "late_revenue")}
-    return lambda: days.read().withColumns(amounts)
+    return LiveView(days, present)
 
 
 def follow_feed_quality(runner: StreamRunner, feed: DataFrame) -> LiveView:
@@ -115,7 +128,7 @@ def follow_feed_quality(runner: StreamRunner, feed: DataFrame) -> LiveView:
 
     runner.each_batch("feed_quality", tallies, add)
     repeated = (F.col("row_count") - F.col("distinct_ids")).alias("repeated_id_rows")
-    return lambda: table.read().select("received_day", *faults, repeated)
+    return LiveView(table, lambda counts: counts.select("received_day", *faults, repeated))
 
 
 def _is_late(arrival: Column) -> Column:

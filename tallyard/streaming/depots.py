@@ -72,4 +72,4 @@ def follow_depot_exports(runner: StreamRunner, lines: DataFrame) -> LiveView:
     # Files of one name may land in different subfolders and batches; the view adds them up.
     sums = [F.sum(name).alias(name) for name in _LINE_COUNTS]
     revenue = F.sum("revenue").cast("double").alias("revenue")
-    return lambda: load_log.read().groupBy("file_name").agg(*sums, revenue)
+    return LiveView(load_log, lambda entries: entries.groupBy("file_name").agg(*sums, revenue))

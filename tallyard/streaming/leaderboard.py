@@ -6,17 +6,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyard.functions.dates import month_label, month_number
-from tallyard.functions.money import total
+from tallyard.functions.money import to_units, total
 from tallyard.operators.lines import dated_lines
 from tallyard.plans.ordering import top_per_group
 from tallyard.plans.reuse import cached
-from tallyard.sources.schemas import BIGINT, DATE, DOUBLE, EXACT_AMOUNT, TEXT, schema_of
+from tallyard.sources.schemas import BIGINT, DATE, DOUBLE, TEXT, schema_of
 from tallyard.sources.tables import Batch
 from tallyard.streaming.runner import LiveView, StreamRunner
 from tallyard.streaming.state import new_clean_lines
 
 WINDOW_DAYS = 7
 
+_FIGURES = ("units_sold", "revenue_cents")
+
 
 def follow_top_products(
     runner: StreamRunner, feed: DataFrame, products: DataFrame, limit: int = 10
@@ -30,7 +32,7 @@ def follow_top_products(
     day, window_end = F.col("sale_day"), F.col("window_end")
     daily = runner.warehouse.table(
         "live/daily_product_sales",
-        schema_of(sale_day=DATE, product_id=TEXT, units_sold=BIGINT, revenue=EXACT_AMOUNT),
+        schema_of(sale_day=DATE, product_id=TEXT, units_sold=BIGINT, revenue_cents=BIGINT),
         partition_by=month_label(month_number(day)),
     )
     board = runner.warehouse.table(
@@ -43,8 +45,9 @@ def follow_top_products(
     def rank_again(lines: DataFrame, batch: Batch) -> None:
         dated = dated_lines(lines)
         added = (
-            dated.groupBy(day, "product_id")
-            .agg(F.sum("quantity").alias("units_sold"), total("revenue").alias("revenue"))
+            dated.withColumnRenamed("quantity", "units_sold")
+            .groupBy(day, "product_id")
+            .agg(*[total(name).alias(name) for name in _FIGURES])
             .join(products.select("product_id"), "product_id")
         )
         daily.append(added, batch)
@@ -54,7 +57,7 @@ def follow_top_products(
             board.merge(leaders, ["window_end"], remove=windows, batch=batch)
 
     runner.each_batch("top_products", new_clean_lines(feed), rank_again)
-    return board.read
+    return LiveView(board)
 
 
 def _week_from(first_day: Column) -> Column:
@@ -67,9 +70,9 @@ def _leaders(daily: DataFrame, windows: DataFrame, limit: int) -> DataFrame:
         # One row per calendar day at most.
         .join(F.broadcast(windows), "window_end")
         .groupBy("window_end", "product_id")
-        .agg(F.sum("units_sold").alias("units_sold"), F.sum("revenue").alias("revenue"))
+        .agg(*[F.sum(name).alias(name) for name in _FIGURES])
     )
     leaders = top_per_group(
-        totals, ["window_end"], [F.desc("revenue")], ["product_id"], limit, "revenue_rank"
+        totals, ["window_end"], [F.desc("revenue_cents")], ["product_id"], limit, "revenue_rank"
     )
-    return leaders.withColumn("revenue", F.col("revenue").cast("double"))
+    return leaders.withColumn("revenue", to_units("revenue_cents"))

@@ -17,7 +17,7 @@ def follow_clean_sales(runner: StreamRunner, feed: DataFrame) -> LiveView:
     """Clean the feed as it arrives and append each line to a stored table exactly once."""
     table = runner.warehouse.table("live/sales_clean", SALES)
     runner.each_batch("sales_clean", new_clean_lines(feed), table.append)
-    return table.read
+    return LiveView(table)
 
 
 def follow_latest_transactions(runner: StreamRunner, feed: DataFrame) -> LiveView:
@@ -38,4 +38,4 @@ def follow_latest_transactions(runner: StreamRunner, feed: DataFrame) -> LiveVie
         table.merge(rows, ["transaction_id"], batch=batch)
 
     runner.each_batch("latest_transactions", latest.select("latest.*"), upsert)
-    return table.read
+    return LiveView(table)

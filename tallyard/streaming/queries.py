@@ -25,7 +25,7 @@ def stream_sales_clean(
 ) -> DataFrame:
     """Store each clean line of the feed once."""
     data, runner = _open(spark, data_dir, warehouse_dir)
-    return lines.follow_clean_sales(runner, data.stream("sales_feed"))()
+    return lines.follow_clean_sales(runner, data.stream("sales_feed")).read()
 
 
 def stream_latest_transactions(
@@ -33,7 +33,7 @@ def stream_latest_transactions(
 ) -> DataFrame:
     """Keep the newest line of each transaction in the feed."""
     data, runner = _open(spark, data_dir, warehouse_dir)
-    return lines.follow_latest_transactions(runner, data.stream("sales_feed"))()
+    return lines.follow_latest_transactions(runner, data.stream("sales_feed")).read()
 
 
 def stream_monthly_revenue(
@@ -41,7 +41,7 @@ def stream_monthly_revenue(
 ) -> DataFrame:
     """Keep the feed's revenue per month of sale."""
     data, runner = _open(spark, data_dir, warehouse_dir)
-    return reports.follow_monthly_revenue(runner, data.stream("sales_feed"))()
+    return reports.follow_monthly_revenue(runner, data.stream("sales_feed")).read()
 
 
 def stream_revenue_by_category(
@@ -49,7 +49,8 @@ def stream_revenue_by_category(
 ) -> DataFrame:
     """Keep the feed's revenue and margin per category."""
     data, runner = _open(spark, data_dir, warehouse_dir)
-    return reports.follow_revenue_by_category(runner, data.stream("sales_feed"), data["products"])()
+    feed = data.stream("sales_feed")
+    return reports.follow_revenue_by_category(runner, feed, data["products"]).read()
 
 
 def stream_city_performance(
@@ -57,7 +58,8 @@ def stream_city_performance(
 ) -> DataFrame:
     """Keep the feed's revenue, transactions and customers per city."""
     data, runner = _open(spark, data_dir, warehouse_dir)
-    return reports.follow_city_performance(runner, data.stream("sales_feed"), data["customers"])()
+    feed = data.stream("sales_feed")
+    return reports.follow_city_performance(runner, feed, data["customers"]).read()
 
 
 def stream_daily_close(
@@ -65,7 +67,7 @@ def stream_daily_close(
 ) -> DataFrame:
     """Book the feed per trading day, with late lines apart."""
     data, runner = _open(spark, data_dir, warehouse_dir)
-    return daily.follow_daily_close(runner, data.stream("sales_feed"))()
+    return daily.follow_daily_close(runner, data.stream("sales_feed")).read()
 
 
 def stream_quality_monitor(
@@ -73,7 +75,7 @@ def stream_quality_monitor(
 ) -> DataFrame:
     """Count the feed's faults per day of receipt."""
     data, runner = _open(spark, data_dir, warehouse_dir)
-    return daily.follow_feed_quality(runner, data.stream("sales_feed"))()
+    return daily.follow_feed_quality(runner, data.stream("sales_feed")).read()
 
 
 def stream_top_products(
@@ -81,7 +83,8 @@ def stream_top_products(
 ) -> DataFrame:
     """Keep the ten best products of every sliding week."""
     data, runner = _open(spark, data_dir, warehouse_dir)
-    return leaderboard.follow_top_products(runner, data.stream("sales_feed"), data["products"])()
+    feed = data.stream("sales_feed")
+    return leaderboard.follow_top_products(runner, feed, data["products"]).read()
 
 
 def stream_stock_alerts(
@@ -90,4 +93,5 @@ def stream_stock_alerts(
     """Keep the list of products that sales and receipts have left below their reorder level."""
     data, runner = _open(spark, data_dir, warehouse_dir)
     feed, receipts = data.stream("sales_feed"), data.stream("stock_receipts")
-    return stock.follow_stock_alerts(runner, feed, receipts, data["inventory"], data["products"])()
+    alerts = stock.follow_stock_alerts(runner, feed, receipts, data["inventory"], data["products"])
+    return alerts.read()

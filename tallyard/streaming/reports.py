@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyard.functions.money import whole_units
+from tallyard.functions.money import whole_units, wide_sum
 from tallyard.operators.cleaning import valid_lines
 from tallyard.operators.lines import with_amounts, with_customer
 from tallyard.operators.reports import category_report, category_totals, monthly_totals
-from tallyard.sources.schemas import BIGINT, EXACT_AMOUNT, SALE_COLUMNS, SALE_TYPES, TEXT, schema_of
+from tallyard.sources.schemas import BIGINT, SALE_COLUMNS, SALE_TYPES, TEXT, TOTAL_CENTS, schema_of
 from tallyard.sources.tables import Batch
 from tallyard.streaming.runner import LiveView, StreamRunner
 from tallyard.streaming.state import add_to_totals, first_sightings, new_clean_lines
@@ -17,28 +17,28 @@ from tallyard.streaming.state import add_to_totals, first_sightings, new_clean_l
 
 def follow_monthly_revenue(runner: StreamRunner, feed: DataFrame) -> LiveView:
     """Lines and revenue per month of sale; a late line counts in the month of its own date."""
-    schema = schema_of(month=TEXT, line_count=BIGINT, revenue=EXACT_AMOUNT)
+    schema = schema_of(month=TEXT, line_count=BIGINT, revenue_cents=TOTAL_CENTS)
     table = runner.warehouse.table("live/monthly_revenue", schema)
 
     def add(lines: DataFrame, batch: Batch) -> None:
         add_to_totals(table, ["month"], monthly_totals(lines), batch)
 
     runner.each_batch("monthly_revenue", new_clean_lines(feed), add)
-    return lambda: table.read().withColumn("revenue", whole_units("revenue"))
+    return LiveView(table, _with_rounded_revenue)
 
 
 def follow_revenue_by_category(
     runner: StreamRunner, feed: DataFrame, products: DataFrame
 ) -> LiveView:
     """Revenue and margin per category of the listed products."""
-    schema = schema_of(category=TEXT, revenue=EXACT_AMOUNT, margin=EXACT_AMOUNT)
+    schema = schema_of(category=TEXT, revenue_cents=TOTAL_CENTS, margin_cents=TOTAL_CENTS)
     table = runner.warehouse.table("live/revenue_by_category", schema)
 
     def add(lines: DataFrame, batch: Batch) -> None:
         add_to_totals(table, ["category"], category_totals(lines, products), batch)
 
     runner.each_batch("revenue_by_category", new_clean_lines(feed), add)
-    return lambda: category_report(table.read())
+    return LiveView(table, category_report)
 
 
 def follow_city_performance(
@@ -50,7 +50,7 @@ def follow_city_performance(
     itself, its transaction and its customer. Counting first sightings then counts each once.
     """
     schema = schema_of(
-        city=TEXT, revenue=EXACT_AMOUNT, transactions=BIGINT, active_customers=BIGINT
+        city=TEXT, revenue_cents=TOTAL_CENTS, transactions=BIGINT, active_customers=BIGINT
     )
     table = runner.warehouse.table("live/city_performance", schema)
     located = with_customer(valid_lines(feed).select(*SALE_COLUMNS), customers, "city")
@@ -66,7 +66,7 @@ def follow_city_performance(
             with_amounts(new_facts)
             .groupBy("city")
             .agg(
-                F.sum("revenue").alias("revenue"),
+                wide_sum("revenue_cents").alias("revenue_cents"),
                 F.count_if(F.col("kind") == "transaction").alias("transactions"),
                 F.count_if(F.col("kind") == "customer").alias("active_customers"),
             )
@@ -74,7 +74,12 @@ def follow_city_performance(
         add_to_totals(table, ["city"], added, batch)
 
     runner.each_batch("city_performance", first_sightings(facts), add)
-    return lambda: table.read().withColumn("revenue", whole_units("revenue"))
+    return LiveView(table, _with_rounded_revenue)
+
+
+def _with_rounded_revenue(totals: DataFrame) -> DataFrame:
+    renamed = totals.withColumnRenamed("revenue_cents", "revenue")
+    return renamed.withColumn("revenue", whole_units("revenue"))
 
 
 def _fact(kind: str, *kept: str) -> Column:

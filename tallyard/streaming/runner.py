@@ -10,12 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tallyard.plans.reuse import cached
-from tallyard.sources.tables import Batch, no_rows
+from tallyard.sources.tables import Batch, StoredTable, no_rows
 from tallyard.sources.warehouse import Warehouse
 
-# Reads the stored result of a streaming job as it stands at the time of the call.
-LiveView = Callable[[], DataFrame]
-
 # State too large for the heap, saved as a log of changes instead of a copy per batch.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -26,6 +23,19 @@ _STATE_SETTINGS = {
 }
 
 
+@dataclass(frozen=True)
+class LiveView:
+    """The result of a streaming job: its stored table, and the step that ``present``s the rows."""
+
+    table: StoredTable
+    present: Callable[[DataFrame], DataFrame] | None = None
+
+    def read(self) -> DataFrame:
+        """The result as it stands now."""
+        rows = self.table.read()
+        return self.present(rows) if self.present else rows
+
+
 @dataclass
 class StreamRunner:
     """Runs streams whose tables and checkpoints lie in ``warehouse``.

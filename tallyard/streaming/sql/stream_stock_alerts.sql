@@ -15,7 +15,7 @@ SELECT
     product_id,
     coalesce(goods_in.units, 0) AS received,
     coalesce(goods_out.units, 0) AS sold,
-    greatest(closing_stock + coalesce(goods_in.units, 0) - coalesce(goods_out.units, 0), 0) AS stock,
+    greatest(closing_stock + received - coalesce(goods_out.units, 0), 0) AS stock,
     reorder_level
 FROM ${stock_position}
 LEFT JOIN goods_in USING (product_id)

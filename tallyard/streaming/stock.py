@@ -59,9 +59,9 @@ def follow_stock_alerts(
 
     if not alerts.exists():
         write_alerts()
-    counted_month = F.lit(inventory.agg(F.max(parse_month(F.col("month")))).first()[0])
+    counted_month = F.lit(inventory.agg(parse_month(F.max("month"))).first()[0])
     sales = dated_lines(valid_lines(feed)).where(F.col("month_no") > counted_month)
     goods_in = receipts.where(month_number(F.col("received_at")) > counted_month)
     events = first_sightings(stack([sales.select(*SALE_COLUMNS), goods_in]))
     runner.each_batch("stock_alerts", events, move_stock)
-    return alerts.read
+    return LiveView(alerts)

@@ -37,7 +37,8 @@ ORDERED = {
 @pytest.fixture(scope="module")
 def results(request, spark):
     """Starts the selected cases side by side: on small tables, one query keeps one core busy."""
-    cases = [item.callspec.params for item in request.session.items if "results" in item.fixturenames]
+    selected = request.session.items
+    cases = [test.callspec.params for test in selected if "results" in test.fixturenames]
 
     def run(name: str, data_dir: str):
         return QUERIES[name](spark.newSession(), data_dir).toArrow()
