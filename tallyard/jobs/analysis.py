@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -48,37 +49,46 @@ def run_analysis(
     warehouse = Warehouse(spark, output_dir)
     load_source_tables(warehouse, input_dir, dialect)
     raw, products, customers, inventory = (warehouse.source(name).read() for name in SOURCE_TABLES)
+    steps = [
+        partial(report_quality, warehouse, raw),
+        partial(report_sales, warehouse, raw, products, customers),
+        partial(report_stock, warehouse, inventory, products),
+    ]
+    side_by_side(spark, lambda step: step(), steps)
+    return report_totals(warehouse)
+
 
+def report_quality(warehouse: Warehouse, raw: DataFrame) -> None:
+    """Store and log the counts of bad quantities, missing discounts and repeated ids."""
     counts = warehouse.store("data_quality_counts", data_quality_counts(raw))
     log.info("Raw sales before cleaning: %s", counts.first().asDict())
 
-    clean = store_clean_sales(warehouse, raw)
-    stock_report = {"at_risk_inventory": at_risk_inventory(inventory, products)}
-    write_reports(warehouse, sales_reports(clean, products, customers) | stock_report)
-    write_reports(warehouse, trend_reports(warehouse))
-    return report_totals(warehouse)
-
 
-def sales_reports(
-    clean: DataFrame, products: DataFrame, customers: DataFrame
-) -> dict[str, DataFrame]:
-    """The reports that are made from the clean lines, by name."""
-    return {
+def report_sales(
+    warehouse: Warehouse, raw: DataFrame, products: DataFrame, customers: DataFrame
+) -> None:
+    """Replace the clean table, the five reports made from it, and the trend and the forecast."""
+    clean = store_clean_sales(warehouse, raw)
+    from_lines = {
         "revenue_by_category": reports.revenue_by_category(clean, products),
         "monthly_revenue_trend": reports.monthly_revenue_trend(clean),
         "top_ten_products": reports.top_products(clean, products, limit=10),
         "customer_segment": reports.customer_segment(clean, customers),
         "city_performance": reports.city_performance(clean, customers),
     }
+    write_reports(warehouse, from_lines)
 
-
-def trend_reports(warehouse: Warehouse) -> dict[str, DataFrame]:
-    """The reports that are made from the written monthly revenue report, by name."""
     monthly = warehouse.report("monthly_revenue_trend").read()
-    return {
+    from_months = {
         "monthly_trend_with_ma": monthly_trend_with_ma(monthly),
         "revenue_forecast_next3": revenue_forecast(monthly, horizon=3),
     }
+    write_reports(warehouse, from_months)
+
+
+def report_stock(warehouse: Warehouse, inventory: DataFrame, products: DataFrame) -> None:
+    """Replace the report of products below their reorder level."""
+    write_reports(warehouse, {"at_risk_inventory": at_risk_inventory(inventory, products)})
 
 
 def write_reports(warehouse: Warehouse, by_name: Mapping[str, DataFrame]) -> None:

@@ -1,6 +1,6 @@
 """The dashboard's data: one CSV sheet per summary, under the headings that readers see.
 
-Fonts and charts are left to the spreadsheet or BI tool that opens the sheets.
+Fonts and drawing are left to the spreadsheet or BI tool that opens the sheets.
 """
 
 from __future__ import annotations
@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyard.operators.charts import chart_points
 from tallyard.operators.cleaning import sales_sample
 from tallyard.operators.reports import kpis_from_reports
 from tallyard.plans.concurrency import side_by_side
@@ -20,6 +21,7 @@ from tallyard.sources.warehouse import Warehouse
 
 KPI_SHEET = "Dashboard"
 SAMPLE_SHEET = "Sales_Clean_Sample"
+CHART_SHEET = "Chart_Points"
 
 # Display headings of the headline figures.
 KPI_HEADINGS = {
@@ -70,7 +72,7 @@ def build_dashboard(warehouse: Warehouse) -> DataFrame:
     """Replace the sheets under ``dashboard/`` from the reports and clean table of an analysis run.
 
     Returns one row per numeric cell of the headline and summary sheets: its ``sheet``, ``row_no``,
-    column ``heading``, row ``label`` and ``amount``. That is the form a charting tool takes.
+    column ``heading``, row ``label`` and ``amount``.
     """
     clean = _required(warehouse.sales_clean)
     sheets = {name: _summary_sheet(warehouse, name) for name in SUMMARY_SHEETS}
@@ -95,6 +97,14 @@ def build_dashboard(warehouse: Warehouse) -> DataFrame:
     return stack(cells)
 
 
+def build_charts(warehouse: Warehouse) -> DataFrame:
+    """Replace the sheet of chart points from the reports of an analysis run, and return it."""
+    charted = ("monthly_trend_with_ma", "revenue_by_category", "customer_segment")
+    points = chart_points(*[_required(warehouse.report(name)) for name in charted])
+    in_order = points.orderBy("chart", "series", "point_no")
+    return warehouse.store(f"dashboard/{CHART_SHEET}", in_order, LOSSLESS_CSV)
+
+
 def _required(table: StoredTable) -> DataFrame:
     if not table.exists():
         raise FileNotFoundError(f"{table.path} has not been written; run the analysis first.")

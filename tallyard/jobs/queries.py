@@ -63,13 +63,19 @@ def dashboard_build(
 ) -> DataFrame:
     """Write the sales reports, then build the dashboard's sheets from those files."""
     data, warehouse = Dataset(spark, data_dir), Warehouse.open(spark, warehouse_dir)
-    clean = cleaning.store_clean_sales(warehouse, data["sales_raw"])
-    reports = analysis.sales_reports(clean, data["products"], data["customers"])
-    analysis.write_reports(warehouse, reports)
-    analysis.write_reports(warehouse, analysis.trend_reports(warehouse))
+    analysis.report_sales(warehouse, data["sales_raw"], data["products"], data["customers"])
     return dashboard.build_dashboard(warehouse)
 
 
+def dashboard_charts(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Write the sales reports, then the points of the standard charts from those files."""
+    data, warehouse = Dataset(spark, data_dir), Warehouse.open(spark, warehouse_dir)
+    analysis.report_sales(warehouse, data["sales_raw"], data["products"], data["customers"])
+    return dashboard.build_charts(warehouse)
+
+
 def sales_clean_incremental(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:

@@ -6,11 +6,13 @@ import re
 import uuid
 from collections.abc import Mapping
 from importlib.resources import files
+from itertools import groupby
 from string import Template
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyard.plans.concurrency import side_by_side
 from tallyard.plans.joins import stack
 from tallyard.plans.ordering import numbered_in_file_order
 from tallyard.sources.dataset import Dataset
@@ -30,6 +32,7 @@ HEADLINE_COLUMNS = {
 }
 
 _STATEMENT_NAME = re.compile(r"^-- name: (\w+)\n", re.MULTILINE)
+_QUESTION = re.compile(r"(--.*\n)*(SELECT|WITH)\b")
 
 
 def register_tables(data: Dataset, warehouse: Warehouse, database: str) -> None:
@@ -47,16 +50,24 @@ def run_script(warehouse: Warehouse, database: str) -> dict[str, DataFrame]:
 
     The result of each check and question is stored under ``answers/`` and returned by name.
     ``sales_clean`` is rebuilt as an external table in a new folder, so nothing that an earlier
-    run left behind is read.
+    run left behind is read. Questions between two changes of the catalog run side by side.
     """
     clean_location = _escaped(f"{warehouse.folder}/catalog/sales_clean-{uuid.uuid4().hex}")
     text = Template(SCRIPT.read_text()).substitute(database=database, clean_location=clean_location)
     _, *pieces = _STATEMENT_NAME.split(text)
+    statements = dict(zip(pieces[::2], pieces[1::2], strict=True))
+    spark = warehouse.spark
+
+    def answer(name: str) -> tuple[str, DataFrame]:
+        return name, warehouse.store(f"answers/{name}", spark.sql(statements[name]))
+
     answers = {}
-    for name, statement in zip(pieces[::2], pieces[1::2], strict=True):
-        result = warehouse.spark.sql(statement)
-        if result.columns:
-            answers[name] = warehouse.store(f"answers/{name}", result)
+    for asks, names in groupby(statements, lambda name: bool(_QUESTION.match(statements[name]))):
+        if asks:
+            answers.update(side_by_side(spark, answer, list(names)))
+        else:
+            for name in names:
+                spark.sql(statements[name])
     return answers
 
 

@@ -73,6 +73,32 @@ def active_customers_by_month(clean: DataFrame, customers: DataFrame) -> DataFra
     return every_month.select(month_label(month_no).alias("month"), *counts)
 
 
+def customer_cohorts(clean: DataFrame, customers: DataFrame) -> DataFrame:
+    """Follow the customers who first bought in the same month through every month from then on.
+
+    ``retention`` is the fraction of a cohort that buys in a month. The earliest cohorts also hold
+    the customers who joined before the data begins.
+    """
+    month_no, active = F.col("month_no"), F.col("active_customers")
+    sparse = (
+        customer_months(clean, customers)
+        .withColumn("joined", F.min(month_no).over(Window.partitionBy("customer_id")))
+        .groupBy("joined", "month_no")
+        .agg(F.count("*").alias("active_customers"), wide_sum("revenue_cents").alias("cents"))
+        .withColumn("last", F.max(month_no).over(Window.partitionBy()))
+    )
+    cohorts = fill_gaps(sparse, ["joined"], last=F.col("last"), zero=["active_customers", "cents"])
+    size = F.first(active).over(Window.partitionBy("joined").orderBy(month_no))
+    return cohorts.select(
+        month_label(F.col("joined")).alias("cohort"),
+        (month_no - F.col("joined")).cast("bigint").alias("months_since"),
+        size.alias("cohort_size"),
+        active,
+        (active / size).alias("retention"),
+        to_units("cents").alias("revenue"),
+    )
+
+
 def customer_scorecard(clean: DataFrame, customers: DataFrame) -> DataFrame:
     """Recency, frequency, revenue and margin of every customer, ranked by revenue within its type.
 

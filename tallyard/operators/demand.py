@@ -20,6 +20,10 @@ from tallyard.plans.series import steps_ahead
 
 BACKTEST_METHODS = ("moving_avg_3m", "linear_trend", "last_year")
 
+# Cut-offs of Syntetos, Boylan and Croston (2005), "On the categorization of demand patterns".
+_SPORADIC_INTERVAL = 1.32
+_UNEVEN_VARIATION = 0.49
+
 
 def monthly_demand(clean: DataFrame, products: DataFrame) -> DataFrame:
     """``units`` per listed product and month with sales; ``age`` is 0 in the ``last_month``."""
@@ -120,6 +124,36 @@ def robust_demand_trend(clean: DataFrame, products: DataFrame) -> DataFrame:
     return fitted.select("product_id", "history_months", "line.*")
 
 
+def product_demand_patterns(clean: DataFrame, products: DataFrame) -> DataFrame:
+    """Class each product's demand, to tell where a trend line or a moving average can be trusted.
+
+    ``mean_interval`` is the months per month with sales, and ``size_variation`` the variance of
+    those months' units over their squared mean. Demand is ``smooth`` if both are low, ``lumpy`` if
+    both are high, ``intermittent`` if only the interval is, and ``erratic`` otherwise.
+    """
+    units, months = F.col("units").cast("double"), F.count("*")
+    squared_sum = F.sum(units) ** 2
+    measured = (
+        monthly_demand(clean, products)
+        .groupBy("product_id")
+        .agg(
+            _history_months(),
+            months.alias("selling_months"),
+            (_history_months() / months).alias("mean_interval"),
+            ((months * F.sum(units * units) - squared_sum) / squared_sum).alias("size_variation"),
+        )
+    )
+    sporadic = F.col("mean_interval") >= _SPORADIC_INTERVAL
+    uneven = F.col("size_variation") >= _UNEVEN_VARIATION
+    pattern = (
+        F.when(sporadic & uneven, "lumpy")
+        .when(sporadic, "intermittent")
+        .when(uneven, "erratic")
+        .otherwise("smooth")
+    )
+    return measured.withColumn("pattern", pattern)
+
+
 def _history_months() -> Column:
     return (F.max("age") + 1).cast("bigint").alias("history_months")
 

@@ -45,6 +45,48 @@ def revenue_forecast(monthly_report: DataFrame, horizon: int = DEFAULT_HORIZON)
     )
 
 
+def revenue_forecast_backtest(
+    monthly_report: DataFrame, horizon: int = DEFAULT_HORIZON, min_months: int = 12
+) -> DataFrame:
+    """What :func:`revenue_forecast` would have said after each month, beside what then came.
+
+    It starts once ``min_months`` are known. ``error_pct`` is positive where the forecast was too
+    high, and shows how much a straight line misses in the peak and the slow seasons.
+    """
+    month_no, revenue, months = F.col("month_no"), F.col("revenue"), F.col("months")
+    in_order = Window.orderBy(month_no)
+    outcomes = [
+        F.struct(
+            F.lit(ahead).alias("months_ahead"),
+            F.max(revenue).over(in_order.rangeBetween(ahead, ahead)).cast("double").alias("came"),
+        )
+        for ahead in range(1, horizon + 1)
+    ]
+    known_so_far = {
+        "sum_y": F.sum(revenue).over(in_order),
+        "sum_xy": F.sum((months - 1) * revenue).over(in_order),
+        "outcomes": F.array(*outcomes),
+    }
+    ahead, came, forecast = F.col("months_ahead"), F.col("came"), F.col("forecast_revenue")
+    fit = LineFit(months, F.col("sum_y"), F.col("sum_xy"))
+    return (
+        revenue_series(monthly_report)
+        .withColumn("months", F.row_number().over(in_order))
+        .withColumns(known_so_far)
+        .select("*", F.inline("outcomes"))
+        .where((months >= min_months) & came.isNotNull())
+        .withColumn("forecast_revenue", fit.rounded_at(months - 1 + ahead))
+        .select(
+            month_label(month_no).alias("made_after"),
+            month_label(month_no + ahead).alias("month"),
+            ahead,
+            forecast,
+            came.alias("revenue"),
+            F.when(came > 0, 100 * (forecast - came) / came).alias("error_pct"),
+        )
+    )
+
+
 def city_category_forecast(
     clean: DataFrame, products: DataFrame, customers: DataFrame, horizon: int = DEFAULT_HORIZON
 ) -> DataFrame:

@@ -42,22 +42,34 @@ def priced_lines_as_of(orders: DataFrame, products: DataFrame, updates: DataFram
     key = ["product_id", "day"]
     lines = orders.withColumn("day", parse_day(F.col("date"))).where(F.col("day").isNotNull())
     order_days = lines.select(*key).distinct().withColumn("ordered", F.lit(True))
-    changes = (
-        updates.groupBy("product_id", F.col("effective_date").alias("day"))
-        .agg(*_latest_values(_PRICES, F.col("update_id")))
-        .withColumn("ordered", F.lit(False))
-    )
-    # Master rows have no day, so they come first; a day's changes come before its orders.
-    timeline = stack([products.select("product_id", *_PRICES), changes, order_days])
-    so_far = Window.partitionBy("product_id").orderBy("day", "ordered")
-    so_far = so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    in_force = {name: F.last(name, ignorenulls=True).over(so_far) for name in _PRICES}
-    prices = timeline.withColumns(in_force).where("ordered")
+    prices = _with_prices_in_force(stack([_price_changes(products, updates), order_days]))
+    prices = prices.where("ordered")
     return _with_line_totals(lookup(lines, prices, key, "left")).select(
         *[name for name in SALE_COLUMNS if name not in ("customer_id", "discount_pct")]
     )
 
 
+def product_price_history(products: DataFrame, updates: DataFrame) -> DataFrame:
+    """One row per stretch of days over which a product's price and cost stayed the same.
+
+    Both ends are inclusive. ``valid_from`` is null for the master's own values, and ``valid_to``
+    for the current ones. Updates that change neither figure start no new stretch.
+    """
+    in_order = Window.partitionBy("product_id").orderBy("day")
+    prices = F.struct(*_PRICES)
+    return (
+        _with_prices_in_force(_price_changes(products, updates))
+        .withColumn("is_change", ~prices.eqNullSafe(F.lag(prices).over(in_order)))
+        .where("is_change")
+        .select(
+            "product_id",
+            F.col("day").alias("valid_from"),
+            F.date_sub(F.lead("day").over(in_order), 1).alias("valid_to"),
+            *_PRICES,
+        )
+    )
+
+
 def updated_products(products: DataFrame, updates: DataFrame) -> DataFrame:
     """The master after all updates, each row ``inserted``, ``updated`` or ``unchanged``.
 
@@ -80,6 +92,24 @@ def updated_products(products: DataFrame, updates: DataFrame) -> DataFrame:
     return joined.select("product_id", *attributes, outcome.alias("outcome"))
 
 
+def _price_changes(products: DataFrame, updates: DataFrame) -> DataFrame:
+    """What each ``day``'s updates set for a product; the master's own values have no day."""
+    changes = updates.groupBy("product_id", F.col("effective_date").alias("day")).agg(
+        *_latest_values(_PRICES, F.col("update_id"))
+    )
+    timeline = stack([products.select("product_id", *_PRICES), changes])
+    return timeline.withColumn("ordered", F.lit(False))
+
+
+def _with_prices_in_force(timeline: DataFrame) -> DataFrame:
+    """Carry prices forward: from the master, and on each day from its changes to its orders."""
+    so_far = Window.partitionBy("product_id").orderBy("day", "ordered")
+    so_far = so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return timeline.withColumns(
+        {name: F.last(name, ignorenulls=True).over(so_far) for name in _PRICES}
+    )
+
+
 def _latest_values(names: Iterable[str], recency: Column) -> list[Column]:
     """Aggregates that pick each column's most recent value other than null."""
     return [F.max_by(name, F.when(F.col(name).isNotNull(), recency)).alias(name) for name in names]

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import string
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -76,34 +74,6 @@ def column_profile(table: DataFrame) -> DataFrame:
     return profile.select(name.alias("column_name"), *profile.columns[1:])
 
 
-def orphan_keys(clean: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
-    """Product and customer ids that the masters lack, with their lines, revenue and likely repair.
-
-    Null counts as one missing id of each kind. ``suggested_id`` is the smallest listed id that
-    differs only in outer spaces and the case of ASCII letters. While a master is small enough to
-    broadcast, Spark finds its orphans before cleaning's shuffle, which then has little left to do.
-    """
-
-    def orphans(key: str, master: DataFrame) -> DataFrame:
-        listed = listed_ids(master, key)
-        tidied = F.translate(F.trim(key), string.ascii_lowercase, string.ascii_uppercase)
-        repairs = listed.groupBy(tidied.alias("tidied")).agg(F.min(key).alias("suggested_id"))
-        missing = (
-            with_amounts(lookup(clean, listed, [key], "left_anti"))
-            .groupBy(key)
-            .agg(F.count("*").alias("line_count"), total("revenue_cents").alias("revenue_cents"))
-        )
-        return lookup(missing.withColumn("tidied", tidied), repairs, ["tidied"], "left").select(
-            F.lit(key).alias("key_column"),
-            F.col(key).alias("key_value"),
-            "line_count",
-            to_units("revenue_cents").alias("revenue"),
-            "suggested_id",
-        )
-
-    return stack([orphans("product_id", products), orphans("customer_id", customers)])
-
-
 def revenue_reconciliation(raw: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
     """Month by month, how raw revenue becomes clean revenue, and what the reports then miss.
 

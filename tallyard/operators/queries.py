@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyard.operators import (
     audits,
+    bridge,
     cleaning,
     customers,
     demand,
@@ -20,6 +21,7 @@ from tallyard.operators import (
     pricing,
     promotions,
     quality,
+    repairs,
     reports,
     stock,
     trends,
@@ -49,7 +51,18 @@ def sales_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the ids that the masters lack, with their revenue and a likely repair."""
     data = Dataset(spark, data_dir)
-    return quality.orphan_keys(_clean(data), data["products"], data["customers"])
+    return repairs.orphan_keys(_clean(data), data["products"], data["customers"])
+
+
+def master_label_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the stray spellings of categories, customer types and cities."""
+    data = Dataset(spark, data_dir)
+    return repairs.master_label_variants(data["products"], data["customers"])
+
+
+def sale_date_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the malformed sale dates, with their revenue and the day they probably mean."""
+    return repairs.sale_date_repairs(_clean(Dataset(spark, data_dir)))
 
 
 def revenue_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -149,6 +162,12 @@ def active_customers_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.active_customers_by_month(lines, data["customers"])
 
 
+def customer_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Track how many of each month's new customers keep buying."""
+    data = Dataset(spark, data_dir)
+    return customers.customer_cohorts(_clean(data), data["customers"])
+
+
 def customer_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every customer and rank it within its type."""
     data = Dataset(spark, data_dir)
@@ -197,6 +216,12 @@ def category_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.category_growth(_clean(data), data["products"])
 
 
+def revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split each category's yearly change in revenue into volume, price, discount and range."""
+    data = Dataset(spark, data_dir)
+    return bridge.revenue_bridge(_clean(data), data["products"])
+
+
 def category_seasonal_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how strong each calendar month is for each category."""
     data = Dataset(spark, data_dir)
@@ -214,6 +239,11 @@ def revenue_forecast_next3(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecasts.revenue_forecast(monthly_revenue_trend(spark, data_dir), horizon=3)
 
 
+def revenue_forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay the three-month revenue forecast over the past and measure its errors."""
+    return forecasts.revenue_forecast_backtest(monthly_revenue_trend(spark, data_dir))
+
+
 def city_category_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast revenue per city and category, with standard errors."""
     data = Dataset(spark, data_dir)
@@ -250,6 +280,12 @@ def robust_demand_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return demand.robust_demand_trend(_clean(data), data["products"])
 
 
+def product_demand_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Class each product's demand as smooth, erratic, intermittent or lumpy."""
+    data = Dataset(spark, data_dir)
+    return demand.product_demand_patterns(_clean(data), data["products"])
+
+
 def priced_lines_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Price order lines from the price list of their own date."""
     data = Dataset(spark, data_dir)
@@ -258,6 +294,12 @@ def priced_lines_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def product_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List every product's prices and costs with the days they were in force."""
+    data = Dataset(spark, data_dir)
+    return pricing.product_price_history(data["products"], data["product_updates"])
+
+
 def monthly_units_sold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total the raw export's units per product and month."""
     return ledger.monthly_units_sold(Dataset(spark, data_dir)["sales_raw"])

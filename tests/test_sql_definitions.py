@@ -1,26 +1,19 @@
 """Every query that has a SQL definition returns exactly the rows of that definition.
 
-Each is run on the sample tables, on small tables full of odd rows, and on empty tables.
+Each is run on the sample tables, on small tables full of odd rows, and on empty tables. The
+odd rows go through the plans that large tables get: shuffled joins and uncoalesced partitions.
 """
 
 from __future__ import annotations
 
-import inspect
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from tallyard.jobs import queries as jobs
-from tallyard.operators import queries as operators
-from tallyard.streaming import queries as streams
+from tallyard.catalog import QUERIES
 from tests.support.comparison import DEFINITIONS, assert_same_table, run_sql
+from tests.support.sessions import AS_IF_LARGE, session_with
 
-QUERIES = {
-    name: query
-    for module in (operators, jobs, streams)
-    for name, query in inspect.getmembers(module, inspect.isfunction)
-    if name in DEFINITIONS
-}
 ORDERED = {
     "at_risk_inventory",
     "city_performance",
@@ -35,27 +28,28 @@ ORDERED = {
 
 
 @pytest.fixture(scope="module")
-def results(request, spark):
+def folders(sample_dir, odd_dir, empty_dir):
+    return {"sample": sample_dir, "odd": odd_dir, "empty": empty_dir}
+
+
+@pytest.fixture(scope="module")
+def results(request, spark, folders):
     """Starts the selected cases side by side: on small tables, one query keeps one core busy."""
     selected = request.session.items
     cases = [test.callspec.params for test in selected if "results" in test.fixturenames]
 
-    def run(name: str, data_dir: str):
-        return QUERIES[name](spark.newSession(), data_dir).toArrow()
+    def run(name: str, tables: str):
+        session = session_with(spark, AS_IF_LARGE if tables == "odd" else {})
+        return QUERIES[name](session, folders[tables]).toArrow()
 
     pool = ThreadPoolExecutor(max_workers=6)
-    yield {
-        (case["name"], case["tables"]): pool.submit(
-            run, case["name"], request.getfixturevalue(case["tables"])
-        )
-        for case in cases
-    }
+    yield {(case["name"], case["tables"]): pool.submit(run, **case) for case in cases}
     pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("tables", ["sample_dir", "odd_dir", "empty_dir"])
-@pytest.mark.parametrize("name", QUERIES)
-def test_query_matches_its_definition(request, results, name, tables):
-    expected = run_sql(DEFINITIONS[name], request.getfixturevalue(tables))
-    assert expected.num_rows > 0 or tables == "empty_dir"
+@pytest.mark.parametrize("tables", ["sample", "odd", "empty"])
+@pytest.mark.parametrize("name", [name for name in QUERIES if name in DEFINITIONS])
+def test_query_matches_its_definition(results, folders, name, tables):
+    expected = run_sql(DEFINITIONS[name], folders[tables])
+    assert expected.num_rows > 0 or tables == "empty"
     assert_same_table(results[name, tables].result(), expected, ordered=name in ORDERED)
