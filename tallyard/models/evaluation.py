@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
+import logging
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyard.functions.money import total
+from tallyard.sources.schemas import BIGINT, DOUBLE, TEXT, schema_of
+from tallyard.sources.tables import StoredTable
+from tallyard.sources.warehouse import Warehouse
+
+log = logging.getLogger(__name__)
 
 
 class ModelRun(NamedTuple):
@@ -17,6 +23,19 @@ class ModelRun(NamedTuple):
     quality: DataFrame
 
 
+def model_quality(warehouse: Warehouse, name: str) -> StoredTable:
+    """The held-out quality of the last run of a model."""
+    schema = schema_of(metric=TEXT, model=DOUBLE, baseline=DOUBLE, cases=BIGINT)
+    return warehouse.table(f"model_quality/{name}", schema)
+
+
+def report_model_quality(warehouse: Warehouse, name: str, run: ModelRun) -> None:
+    """Store and log how a run did beside its baseline."""
+    table = model_quality(warehouse, name)
+    table.replace(run.quality)
+    log.info("Held-out quality of %s: %s", name, table.read().first().asDict())
+
+
 def area_under_roc(cases: DataFrame, outcome: str, model: str, baseline: str) -> DataFrame:
     """For two scores, the chance that a true case outscores a false one, ties counting half.
 
@@ -45,7 +64,7 @@ def area_under_roc(cases: DataFrame, outcome: str, model: str, baseline: str) ->
 
 def absolute_error(cases: DataFrame, actual: str, model: str, baseline: str) -> DataFrame:
     """Total absolute error of two predictions."""
-    errors = [F.sum(F.abs(F.col(name) - F.col(actual))) for name in (model, baseline)]
+    errors = [total(F.abs(F.col(name) - F.col(actual))) for name in (model, baseline)]
     return cases.agg(*_figures("total_absolute_error", *errors, F.count("*")))
 
 

@@ -6,23 +6,17 @@ new folder under ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyard.models import demand, lapse, segments, stock_risk
-from tallyard.models.evaluation import ModelRun
+from tallyard.models.evaluation import ModelRun, report_model_quality
 from tallyard.operators.cleaning import clean_sales
 from tallyard.sources.dataset import Dataset
 from tallyard.sources.warehouse import Warehouse
 
-log = logging.getLogger(__name__)
-
 
 def _reported(name: str, run: ModelRun, warehouse_dir: str | None) -> DataFrame:
-    warehouse = Warehouse.open(run.quality.sparkSession, warehouse_dir)
-    quality = warehouse.store(f"model_quality/{name}", run.quality)
-    log.info("Held-out quality of %s: %s", name, quality.first().asDict())
+    report_model_quality(Warehouse.open(run.quality.sparkSession, warehouse_dir), name, run)
     return run.predictions
 
 

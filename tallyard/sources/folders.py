@@ -34,7 +34,7 @@ class Folder:
     """Small control files under ``path``, on whichever file system Spark reaches it through."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._path = path
+        self.path = path
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
         settings = spark._jsparkSession.sessionState().newHadoopConf()
         self._files = self._hadoop_path(path).getFileSystem(settings)
@@ -65,10 +65,10 @@ class Folder:
         finally:
             stream.close()
         if self._files.exists(target) or not self._files.rename(draft, target):
-            raise FileExistsError(f"{self._path}/{name} was written by another job")
+            raise FileExistsError(f"{self.path}/{name} was written by another job")
 
     def _entry(self, name: str):
-        return self._hadoop_path(f"{self._path}/{name}")
+        return self._hadoop_path(f"{self.path}/{name}")
 
     def _matches(self, pattern: str):
         return self._files.globStatus(self._entry(pattern)) or []

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections import Counter
 from collections.abc import Collection, Sequence
 from typing import NamedTuple
 
@@ -147,6 +148,17 @@ class StoredTable:
         untouched = sorted(set(version.folders) - set(touched))
         self._commit(version, untouched + self._write(rows), batch)
 
+    def compact(self) -> None:
+        """Rewrite the partitions that appends have scattered over several folders."""
+        version = self._current()
+        folder_counts = Counter(map(_partition_of, version.folders))
+        scattered = _within(version.folders, [part for part, n in folder_counts.items() if n > 1])
+        if scattered:
+            rows = self._scan(scattered)
+            rows = rows.hint("rebalance") if self._part is None else self._laid_out(rows)
+            untouched = sorted(set(version.folders) - set(scattered))
+            self._commit(version, untouched + self._write(rows), None)
+
     def _current(self) -> _Version:
         name = self._versions.last_name("[0-9]*.json")
         if name is None:
@@ -204,4 +216,8 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
 def _within(folders: list[str], partitions: Collection[str] | None) -> list[str]:
     if partitions is None:
         return folders
-    return [folder for folder in folders if folder.rpartition("=")[2] in partitions]
+    return [folder for folder in folders if _partition_of(folder) in partitions]
+
+
+def _partition_of(folder: str) -> str:
+    return folder.partition("=")[2]

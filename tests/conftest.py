@@ -51,6 +51,11 @@ def empty_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"), dict.fromkeys(TABLE_SCHEMAS, ()))
 
 
+@pytest.fixture(params=["sample_dir", "odd_dir", "empty_dir"])
+def data_dir(request):
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture(scope="session")
 def sample(spark, sample_dir):
     return Dataset(spark, sample_dir)

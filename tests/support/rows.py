@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
+from datetime import datetime
 from pathlib import Path
 
 import pyarrow as pa
@@ -29,6 +30,11 @@ def sale(transaction_id: str, **changes) -> dict:
     } | changes
 
 
+def delivery(delivery_id: int, received_at: str, line: dict) -> dict:
+    """A sale line as the feed delivers it."""
+    return line | {"delivery_id": delivery_id, "received_at": datetime.fromisoformat(received_at)}
+
+
 def month_after(months: int, year: int = 2024) -> str:
     """The label of the month that lies ``months`` after January of ``year``."""
     return f"{year + months // 12}-{months % 12 + 1:02d}"
