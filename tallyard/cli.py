@@ -4,16 +4,21 @@ from __future__ import annotations
 
 import logging
 from argparse import ArgumentParser, Namespace
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame
 
 from tallyard.catalog import QUERIES, keeps_tables
 from tallyard.jobs.analysis import run_analysis
-from tallyard.jobs.dashboard import build_charts, build_dashboard
+from tallyard.jobs.dashboard import SHEETS, build_charts, build_dashboard
+from tallyard.jobs.loading import control_totals, load_source_tables
 from tallyard.jobs.sql_script import run_script
 from tallyard.session import build_session
 from tallyard.sources.formats import CSV, PARQUET, Csv
 from tallyard.sources.schemas import REPORT_SCHEMAS
 from tallyard.sources.warehouse import Warehouse
+from tallyard.streaming.depots import follow_depot_exports, watch_landing_folder
+from tallyard.streaming.runner import StreamRunner
 
 _OUTPUT_FORMATS = {"parquet": PARQUET, "csv": CSV}
 _SHOWN_CHARACTERS = 40
@@ -35,27 +40,30 @@ def _parser() -> ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     commands.add_parser("list", help=_list_queries.__doc__).set_defaults(run=_list_queries)
 
-    def command(name: str, run) -> ArgumentParser:
+    def command(name: str, run: Callable[[Namespace], None]) -> ArgumentParser:
         added = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
-        added.add_argument("--rows", type=int, default=20, help="rows to print of each table")
+        added.add_argument("--rows", type=int, default=40, help="rows to print of each table")
         added.set_defaults(run=run)
         return added
 
     query = command("query", _run_query)
     query.add_argument("name", choices=QUERIES, metavar="name", help="one that 'list' shows")
-    query.add_argument("data", help="folder of <table>.parquet inputs")
+    query.add_argument("data", help="folder of <table>.parquet or <table>.csv inputs")
     query.add_argument("--warehouse", help="folder for a job's tables; a rerun continues there")
     query.add_argument("--output", help="new folder to write the whole result to")
     query.add_argument("--format", choices=_OUTPUT_FORMATS, default="parquet")
 
-    analyse = command("analyse", _analyse)
-    analyse.add_argument("exports", help="folder of the four <table>.csv exports")
-    analyse.add_argument("warehouse", help="folder for the tables and reports")
-    analyse.add_argument(
-        "--split-files",
-        action="store_true",
-        help="read each file with many tasks; only right if no field holds a line break",
-    )
+    for loader in (command("load", _load), command("analyse", _analyse)):
+        loader.add_argument("exports", help="folder of the four <table>.csv exports")
+        loader.add_argument("warehouse", help="folder for the tables and reports")
+        loader.add_argument(
+            "--split-files",
+            dest="dialect",
+            action="store_const",
+            const=Csv(line_breaks_in_fields=False),
+            default=CSV,
+            help="read each file with many tasks; only right if no field holds a line break",
+        )
 
     dashboard = command("dashboard", _dashboard)
     dashboard.add_argument("warehouse", help="folder that 'analyse' wrote to")
@@ -63,6 +71,11 @@ def _parser() -> ArgumentParser:
     script = command("sql", _run_script)
     script.add_argument("database", help="catalog database with the four source tables")
     script.add_argument("warehouse", help="folder for the clean table and the answers")
+
+    depots = command("depots", _watch_depots)
+    depots.add_argument("landing", help="folder that complete exports are moved into")
+    depots.add_argument("warehouse", help="folder for the sales, the quarantine and the load log")
+    depots.add_argument("--interval", help="keep watching, for example '1 minute'")
     return parser
 
 
@@ -74,33 +87,40 @@ def _list_queries(_: Namespace) -> None:
 
 
 def _run_query(options: Namespace) -> None:
-    """Run one query, job, stream or model on a folder of Parquet tables."""
+    """Run one query, job, stream or model on a folder of input tables."""
     folders = [options.data, options.warehouse] if options.warehouse else [options.data]
     result = QUERIES[options.name](build_session(), *folders)
     if options.output:
         _OUTPUT_FORMATS[options.format].writer(result).save(options.output)
     else:
-        result.show(options.rows, truncate=_SHOWN_CHARACTERS)
+        _show(result, options)
+
+
+def _load(options: Namespace) -> None:
+    """Load four CSV exports into typed tables, and print their control totals."""
+    warehouse = Warehouse(build_session(), options.warehouse)
+    load_source_tables(warehouse, options.exports, options.dialect)
+    _show(control_totals(warehouse), options)
 
 
 def _analyse(options: Namespace) -> None:
     """Load four CSV exports, check and clean the sales, and write the eight reports."""
     warehouse = Warehouse(build_session(), options.warehouse)
-    dialect = Csv(line_breaks_in_fields=not options.split_files)
-    totals = run_analysis(warehouse.spark, options.exports, warehouse.folder, dialect)
+    totals = run_analysis(warehouse.spark, options.exports, warehouse.folder, options.dialect)
     for name in REPORT_SCHEMAS:
         report = warehouse.report(name)
         print(f"{name}:", *report.folders())
-        report.read().show(options.rows, truncate=_SHOWN_CHARACTERS)
-    totals.show(truncate=False)
+        _show(report.read(), options)
+    _show(totals, options)
 
 
 def _dashboard(options: Namespace) -> None:
     """Build the dashboard's sheets and chart data from the reports of an analysis."""
     warehouse = Warehouse(build_session(), options.warehouse)
-    cells = build_dashboard(warehouse)
+    _show(build_dashboard(warehouse), options)
     build_charts(warehouse)
-    cells.show(options.rows, truncate=_SHOWN_CHARACTERS)
+    for name in SHEETS:
+        print(f"{name}:", *warehouse.folders(f"dashboard/{name}"))
 
 
 def _run_script(options: Namespace) -> None:
@@ -108,4 +128,17 @@ def _run_script(options: Namespace) -> None:
     warehouse = Warehouse(build_session(), options.warehouse)
     for name, answer in run_script(warehouse, options.database).items():
         print(f"{name}:")
-        answer.show(options.rows, truncate=_SHOWN_CHARACTERS)
+        _show(answer, options)
+
+
+def _watch_depots(options: Namespace) -> None:
+    """Load the depot CSV exports that have landed since the last run, and print the load log."""
+    runner = StreamRunner(Warehouse(build_session(), options.warehouse), options.interval)
+    lines = watch_landing_folder(runner.warehouse.spark, options.landing)
+    load_log = follow_depot_exports(runner, lines)
+    runner.wait()
+    _show(load_log.read(), options)
+
+
+def _show(rows: DataFrame, options: Namespace) -> None:
+    rows.show(options.rows, truncate=_SHOWN_CHARACTERS)

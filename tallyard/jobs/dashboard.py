@@ -66,6 +66,7 @@ SUMMARY_SHEETS = {
         },
     },
 }
+SHEETS = (KPI_SHEET, *SUMMARY_SHEETS, SAMPLE_SHEET, CHART_SHEET)
 
 
 def build_dashboard(warehouse: Warehouse) -> DataFrame:
@@ -87,12 +88,12 @@ def build_dashboard(warehouse: Warehouse) -> DataFrame:
         return warehouse.store(f"dashboard/{name}", sheets[name], LOSSLESS_CSV)
 
     written = dict(zip(sheets, side_by_side(warehouse.spark, write, sheets), strict=True))
-    headline = written[KPI_SHEET].withColumns({"row_no": F.lit(1), "label": F.lit(None)})
+    headline = written[KPI_SHEET].withColumns({"Row": F.lit(1), "label": F.lit(None)})
     cells = [_cells(KPI_SHEET, headline, "label", list(KPI_HEADINGS.values()))]
     for name, blocks in SUMMARY_SHEETS.items():
         for report, headings in blocks.items():
             label, *others = headings.values()
-            block = written[name].where(F.col("report") == report)
+            block = written[name].where(F.col("Source") == report)
             cells.append(_cells(name, block, label, others))
     return stack(cells)
 
@@ -112,18 +113,18 @@ def _required(table: StoredTable) -> DataFrame:
 
 
 def _summary_sheet(warehouse: Warehouse, name: str) -> DataFrame:
-    """A sheet's reports one below the other, each row with its ``row_no`` and source ``report``."""
+    """A sheet's reports one below the other, each ``Row`` numbered and with its ``Source``."""
     blocks, rows_above = [], F.lit(0)
     for report, headings in SUMMARY_SHEETS[name].items():
         rows = _required(warehouse.report(report))
         block = numbered_in_file_order(rows).select(
-            (F.col("row_no") + rows_above).alias("row_no"),
-            F.lit(report).alias("report"),
+            (F.col("row_no") + rows_above).alias("Row"),
             *[F.col(column).alias(heading) for column, heading in headings.items()],
+            F.lit(report).alias("Source"),
         )
         blocks.append(block)
         rows_above += rows.agg(F.count("*")).scalar()
-    return stack(blocks).orderBy("row_no")
+    return stack(blocks).orderBy("Row")
 
 
 def _cells(sheet: str, rows: DataFrame, label: str, headings: list[str]) -> DataFrame:
@@ -132,9 +133,9 @@ def _cells(sheet: str, rows: DataFrame, label: str, headings: list[str]) -> Data
         for heading in headings
         if rows.schema[heading].dataType != TEXT
     ]
-    return rows.unpivot(["row_no", label], numbers, "heading", "amount").select(
+    return rows.unpivot(["Row", label], numbers, "heading", "amount").select(
         F.lit(sheet).alias("sheet"),
-        F.col("row_no").cast("bigint"),
+        F.col("Row").cast("bigint").alias("row_no"),
         "heading",
         F.col(label).cast("string").alias("label"),
         "amount",

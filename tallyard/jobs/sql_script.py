@@ -16,7 +16,8 @@ from tallyard.plans.concurrency import side_by_side
 from tallyard.plans.joins import stack
 from tallyard.plans.ordering import numbered_in_file_order
 from tallyard.sources.dataset import Dataset
-from tallyard.sources.schemas import SOURCE_TABLES, TABLE_SCHEMAS
+from tallyard.sources.folders import Folder
+from tallyard.sources.schemas import SOURCE_TABLES
 from tallyard.sources.warehouse import Warehouse
 
 SCRIPT = files(__package__) / "business_questions.sql"
@@ -37,12 +38,9 @@ _QUESTION = re.compile(r"(--.*\n)*(SELECT|WITH)\b")
 
 def register_tables(data: Dataset, warehouse: Warehouse, database: str) -> None:
     """Create ``database`` in the catalog, with the four source tables left where they lie."""
-    location = _escaped(f"{warehouse.folder}/catalog/{database}")
-    data.spark.sql(f"CREATE DATABASE {database} LOCATION '{location}'")
+    data.spark.sql(f"CREATE DATABASE {database} LOCATION '{_location(warehouse, database)}'")
     for name in SOURCE_TABLES:
-        data.spark.catalog.createTable(
-            f"{database}.{name}", data.path(name), "parquet", TABLE_SCHEMAS[name]
-        )
+        data.register(name, database)
 
 
 def run_script(warehouse: Warehouse, database: str) -> dict[str, DataFrame]:
@@ -52,7 +50,7 @@ def run_script(warehouse: Warehouse, database: str) -> dict[str, DataFrame]:
     ``sales_clean`` is rebuilt as an external table in a new folder, so nothing that an earlier
     run left behind is read. Questions between two changes of the catalog run side by side.
     """
-    clean_location = _escaped(f"{warehouse.folder}/catalog/sales_clean-{uuid.uuid4().hex}")
+    clean_location = _location(warehouse, f"sales_clean-{uuid.uuid4().hex}")
     text = Template(SCRIPT.read_text()).substitute(database=database, clean_location=clean_location)
     _, *pieces = _STATEMENT_NAME.split(text)
     statements = dict(zip(pieces[::2], pieces[1::2], strict=True))
@@ -84,6 +82,7 @@ def headlines(answers: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
-def _escaped(path: str) -> str:
-    """A path as the contents of a quoted SQL string."""
+def _location(warehouse: Warehouse, name: str) -> str:
+    """A folder of the warehouse for the catalog's use, as the contents of a quoted SQL string."""
+    path = Folder(warehouse.spark, warehouse.folder).uri(f"catalog/{name}")
     return path.replace("\\", "\\\\").replace("'", "\\'")

@@ -12,7 +12,8 @@ from tallyard.functions.money import discounted, extended, rounded_ratio, to_cen
 from tallyard.operators.cleaning import clean_sales, valid_lines
 from tallyard.operators.lines import with_amounts
 from tallyard.operators.quality import duplicate_transactions
-from tallyard.plans.joins import lookup
+from tallyard.plans.joins import fits_broadcast, lookup
+from tallyard.plans.reuse import checkpointed
 from tallyard.sources.schemas import SALE_COLUMNS
 
 _CENT = Decimal("0.01")
@@ -31,7 +32,9 @@ def conflicting_transactions(raw: DataFrame) -> DataFrame:
         some_null = F.count(name).between(1, F.count("*") - 1)
         return some_null | (F.min(name) != F.max(name))
 
-    repeated = duplicate_transactions(valid_lines(raw))
+    repeated = checkpointed(duplicate_transactions(valid_lines(raw)).select("transaction_id"))
+    if fits_broadcast(repeated):
+        repeated = F.broadcast(repeated)
     versions = with_amounts(clean_sales(lookup(raw, repeated, ["transaction_id"], "left_semi")))
     differing = [F.when(differs(name), name) for name in SALE_COLUMNS[1:]]
     revenue = F.zeroifnull("revenue_cents")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyard.functions.dates import month_label
@@ -18,6 +18,8 @@ QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 _QUANTILE_ACCURACY = 500
 # 2**14 HyperLogLog buckets: a standard error of 0.8% for at most 16 kB per sketch.
 _SKETCH_BITS = 14
+# Categories share this many cut-offs for a draw, which bounds the broadcast of those.
+_CUTOFF_SLOTS = 4096
 
 
 def customer_sketches(raw: DataFrame, customers: DataFrame) -> DataFrame:
@@ -87,14 +89,33 @@ def stratified_audit_sample(
     """A random sample of lines from each category; ``weight`` is the lines that each stands for.
 
     The draw is a hash of the line's contents and the ``seed``, so it is the same for any order or
-    partitioning of the input and after any retry.
+    partitioning of the input and after any retry. The lowest hashes win. Counting hashes by their
+    number of digits first shows how long a winner's can be, so only a few lines are sorted.
     """
-    lines = with_product(clean, products, "category")
-    sizes = lines.groupBy("category").agg(F.count("*").alias("category_lines"))
-    with_lot = lines.withColumn("lot", F.xxhash64(F.lit(seed), *SALE_COLUMNS))
+    lines = (
+        with_product(clean, products, "category")
+        .withColumn("lot", F.xxhash64(F.lit(seed), *SALE_COLUMNS))
+        .withColumn("digits", F.length(F.hex("lot")))
+    )
+    counts = lines.groupBy("category", "digits").count()
+    shorter = F.sum("count").over(Window.partitionBy("category").orderBy("digits")) - F.col("count")
+    slot = F.xxhash64("category").bitwiseAND(_CUTOFF_SLOTS - 1).alias("cutoff_slot")
+    cutoffs = (
+        counts.withColumn("shorter", shorter)
+        .where(F.col("shorter") < per_category)
+        .groupBy(slot)
+        .agg(F.max("digits").alias("most_digits"))
+    )
+    candidates = lines.select("*", slot).join(F.broadcast(cutoffs), "cutoff_slot")
     drawn = top_per_group(
-        with_lot, ["category"], [F.col("lot")], SALE_COLUMNS, per_category, "sample_no"
+        candidates.where(F.col("digits") <= F.col("most_digits")),
+        group=["category"],
+        order=[F.col("digits"), F.col("lot")],
+        identity=SALE_COLUMNS,
+        limit=per_category,
+        rank_column="sample_no",
     )
+    sizes = counts.groupBy("category").agg(F.sum("count").alias("category_lines"))
     weight = F.col("category_lines") / F.least("category_lines", F.lit(per_category))
     return lookup(drawn, sizes, ["category"]).select(
         "category", "sample_no", "category_lines", weight.alias("weight"), *SALE_COLUMNS

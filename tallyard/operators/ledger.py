@@ -45,15 +45,18 @@ def roll_stock(movements: DataFrame) -> DataFrame:
     """
     in_order = Window.partitionBy("product_id").orderBy("month_no")
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    start = F.zeroifnull(F.first("opening_stock").over(so_far))
-    balance = start + F.sum(F.col("procured") - F.col("sold")).over(so_far)
-    shortfall = F.least(F.min("balance").over(so_far), F.lit(0))
-    opening = F.coalesce(F.lag("closing_stock").over(in_order), "opening_stock", F.lit(0))
+    before = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    start, change = F.zeroifnull(F.first("opening_stock").over(so_far)), F.col("change")
+    balance, zero = F.col("balance"), F.lit(0)
+    stock = {
+        "opening_stock": balance - change - F.least(F.min(balance).over(before), zero),
+        "closing_stock": balance - F.least(F.min(balance).over(so_far), zero),
+    }
     return (
         movements.fillna(0, ["procured", "sold"])
-        .withColumn("balance", balance)
-        .withColumn("closing_stock", F.col("balance") - shortfall)
-        .withColumns({"opening_stock": opening, "month": month_label(F.col("month_no"))})
+        .withColumn("change", F.col("procured") - F.col("sold"))
+        .withColumn("balance", start + F.sum(change).over(so_far))
+        .withColumns({**stock, "month": month_label(F.col("month_no"))})
         .select(*INVENTORY.names)
     )
 

@@ -2,29 +2,54 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
 # Results do not depend on any of these; they only make the jobs cheaper to run.
-DEFAULT_SETTINGS = {
+_START_SETTINGS = {
     "spark.ui.enabled": "false",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    # A join whose smaller side is measured to fit per partition needs no sort.
-    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Spark removes the files behind a checkpointed DataFrame once nothing refers to it.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column expression slows down plan building.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+_QUERY_DEFAULTS = {
+    # A join whose smaller side is measured to fit per partition needs no sort.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # A task keeps its sketches for all categories or cities and months in memory, without a sort.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
+    # A landing folder holds many small files, and Spark would start a task to look at each.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
+}
 
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Return a session; leave ``master`` unset to use the one ``spark-submit`` was given."""
+    """Return a session. The master and SQL settings that ``spark-submit`` was given are kept."""
     builder = SparkSession.builder.appName("tallyard")
     if master is not None:
         builder = builder.master(master)
-    return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**_START_SETTINGS, **(settings or {})}).getOrCreate()
+    _set_defaults(spark, _QUERY_DEFAULTS)
+    return spark
+
+
+@contextmanager
+def using_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    """Apply those of the settings that the session leaves unset, for a ``with`` block."""
+    applied = _set_defaults(spark, defaults)
+    try:
+        yield
+    finally:
+        for key in applied:
+            spark.conf.unset(key)
+
+
+def _set_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> list[str]:
+    unset = [key for key in defaults if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, defaults[key])
+    return unset

@@ -17,11 +17,11 @@ BAD_SHAPE = "bad_shape"
 BAD_NUMBER = "bad_number"
 
 _HEADER = ",".join(SALE_COLUMNS)
-_LINE_WRAPPING = "\\A\ufeff|\r\\z"
+_BYTE_ORDER_MARK = "\ufeff"
 # Possessive quantifiers keep matching linear and off the stack, however long a line is.
 _FIELD = r'"[^"]*+(?:""[^"]*+)*+"|[^",]*+'
-_WELL_QUOTED = rf"\A(?:{_FIELD})(?:,(?:{_FIELD}))*+\z"
-_NUMBER_PATTERNS = {BIGINT: r"\A-?[0-9]++\z", DOUBLE: r"\A-?[0-9]++(?:\.[0-9]++)?\z"}
+_NUMBERS = {BIGINT: r"-?[0-9]++", DOUBLE: r"-?[0-9]++(?:\.[0-9]++)?"}
+_NUMBER_FIELDS = {kind: f'"(?:{number})?"|(?:{number})?' for kind, number in _NUMBERS.items()}
 
 
 def parse_depot_lines(lines: DataFrame) -> DataFrame:
@@ -33,39 +33,44 @@ def parse_depot_lines(lines: DataFrame) -> DataFrame:
     type. The sale columns are null unless the line is ``ok``. No shuffle is needed.
     """
     text, fields = F.col("_text"), F.col("_fields")
-    split = (
-        lines.withColumn("_text", F.regexp_replace("line_text", _LINE_WRAPPING, ""))
-        .where(~text.isin("", _HEADER))
-        .withColumn("_fields", _split(text))
-        .withColumns({name: _unquote(F.get(fields, at)) for at, name in enumerate(SALE_COLUMNS)})
-    )
-    numbers = [name for name, kind in SALE_TYPES.items() if kind in _NUMBER_PATTERNS]
-    unreadable = [F.col(name).isNotNull() & ~_is_number(name) for name in numbers]
-    status = (
-        F.when(~F.array_size(fields).eqNullSafe(len(SALE_COLUMNS)), BAD_SHAPE)
-        .when(F.greatest(*unreadable), BAD_NUMBER)
-        .otherwise(OK)
-    )
-    typed = [
-        F.when(F.col("status") == OK, F.col(name).try_cast(kind)).alias(name)
+    fits_schema = _consists_of(text, [_NUMBER_FIELDS.get(t, _FIELD) for t in SALE_TYPES.values()])
+    written = {name: F.get(fields, at) for at, name in enumerate(SALE_COLUMNS)}
+    too_large = [
+        F.col(name).isNull() & written[name].isNotNull()
         for name, kind in SALE_TYPES.items()
+        if kind == BIGINT
     ]
-    return split.withColumn("status", status).select(*lines.columns, "status", *typed)
+    status = (
+        F.when(fields.isNotNull() & ~F.greatest(*too_large), OK)
+        .when(_consists_of(text, [_FIELD] * len(SALE_COLUMNS)), BAD_NUMBER)
+        .otherwise(BAD_SHAPE)
+    )
+    if_ok = [F.when(F.col("status") == OK, F.col(name)).alias(name) for name in SALE_COLUMNS]
+    return (
+        lines.withColumn("_text", _unwrapped(F.col("line_text")))
+        .where(~text.isin("", _HEADER))
+        .withColumn("_fields", F.when(fits_schema, F.transform(_split(text), _unquote)))
+        .withColumns({name: written[name].try_cast(kind) for name, kind in SALE_TYPES.items()})
+        .withColumn("status", status)
+        .select(*lines.columns, "status", *if_ok)
+    )
+
+
+def _unwrapped(line: Column) -> Column:
+    skipped = line.startswith(_BYTE_ORDER_MARK).cast("int")
+    return line.substr(1 + skipped, F.length(line) - skipped - line.endswith("\r").cast("int"))
+
+
+def _consists_of(text: Column, field_patterns: list[str]) -> Column:
+    return text.rlike(r"\A" + ",".join(f"(?:{field})" for field in field_patterns) + r"\z")
 
 
 def _split(text: Column) -> Column:
-    """A line's fields with their quotes still on; null if it is quoted wrongly."""
+    """The fields of a well-quoted line, with their quotes still on."""
     quoted_fields = F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
-    return F.when(~text.contains('"'), F.split(text, ",")).when(
-        text.rlike(_WELL_QUOTED), quoted_fields
-    )
+    return F.when(text.contains('"'), quoted_fields).otherwise(F.split(text, ","))
 
 
 def _unquote(field: Column) -> Column:
     inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
     return F.when(field.isin("", '""'), None).when(field.startswith('"'), inner).otherwise(field)
-
-
-def _is_number(name: str) -> Column:
-    field, kind = F.col(name), SALE_TYPES[name]
-    return field.rlike(_NUMBER_PATTERNS[kind]) & field.try_cast(kind).isNotNull()

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import SparkSession
 
@@ -19,7 +21,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(_CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if context.master.partition("[")[0] != "local":
+    if not context.master.startswith("local"):
         raise RuntimeError(f"Set {_CHECKPOINT_SETTING} to a folder that all executors share.")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="tallyard-"))
     return context.getCheckpointDir()
@@ -30,14 +32,20 @@ def new_work_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/tallyard/{purpose}-{uuid.uuid4().hex}"
 
 
+@dataclass(frozen=True)
 class Folder:
     """Small control files under ``path``, on whichever file system Spark reaches it through."""
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        self.path = path
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
-        settings = spark._jsparkSession.sessionState().newHadoopConf()
-        self._files = self._hadoop_path(path).getFileSystem(settings)
+    spark: SparkSession
+    path: str
+
+    def has(self, name: str) -> bool:
+        """Whether a file or folder exists."""
+        return self._files.exists(self._entry(name))
+
+    def uri(self, name: str) -> str:
+        """An entry's full path. The catalog would take a relative one as relative to its own."""
+        return self._files.makeQualified(self._entry(name)).toString()
 
     def names(self, pattern: str) -> list[str]:
         """Last path elements of the entries that match a glob pattern, in order."""
@@ -67,6 +75,15 @@ class Folder:
         if self._files.exists(target) or not self._files.rename(draft, target):
             raise FileExistsError(f"{self.path}/{name} was written by another job")
 
+    @cached_property
+    def _hadoop_path(self):
+        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")
+
+    @cached_property
+    def _files(self):
+        settings = self.spark._jsparkSession.sessionState().newHadoopConf()
+        return self._hadoop_path(self.path).getFileSystem(settings)
+
     def _entry(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
 

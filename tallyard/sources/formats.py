@@ -46,18 +46,22 @@ class Csv:
     line_breaks_in_fields: bool = True
     keep_empty_text: bool = False
 
+    def read_options(self) -> dict[str, str]:
+        """The options that make Spark's CSV source read this dialect."""
+        return {
+            "header": "true",
+            "enforceSchema": "false",
+            "mode": "FAILFAST",
+            "escape": '"',
+            # A query on a few columns checks the whole header and whole rows, too.
+            "columnPruning": "false",
+            "multiLine": str(self.line_breaks_in_fields),
+            "nullValue": _UNUSED_NULL_MARKER if self.keep_empty_text else "",
+        }
+
     def read(self, spark: SparkSession, paths: Sequence[str], schema: StructType) -> DataFrame:
         """The rows of the given files and folders."""
-        rows = spark.read.csv(
-            list(paths),
-            schema=schema,
-            header=True,
-            enforceSchema=False,
-            mode="FAILFAST",
-            escape='"',
-            multiLine=self.line_breaks_in_fields,
-            nullValue=_UNUSED_NULL_MARKER if self.keep_empty_text else "",
-        )
+        rows = spark.read.options(**self.read_options()).csv(list(paths), schema)
         return rows.withColumns({name: nan_as_null(rows[name]) for name in _doubles(schema)})
 
     def writer(self, rows: DataFrame) -> DataFrameWriter:

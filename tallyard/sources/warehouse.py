@@ -44,6 +44,10 @@ class Warehouse:
         table.replace(rows)
         return table.read()
 
+    def folders(self, name: str) -> list[str]:
+        """Where the current files of the table called ``name`` lie, for other tools to read."""
+        return self.table(name, StructType()).folders()
+
     def source(self, name: str) -> StoredTable:
         """The loaded copy of an input table."""
         return self.table(name, TABLE_SCHEMAS[name])

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tallyard.plans.reuse import cached
+from tallyard.session import using_defaults
 from tallyard.sources.tables import Batch, StoredTable, no_rows
 from tallyard.sources.warehouse import Warehouse
 
@@ -84,6 +84,11 @@ class StreamRunner:
         for query in self.queries:
             query.processAllAvailable()
 
+    def wait(self) -> None:
+        """Block for as long as the streams run; a stream's failure is raised."""
+        for query in self.queries:
+            query.awaitTermination()
+
     def stop(self) -> None:
         """Stop all streams. Starting them on the same warehouse later resumes them."""
         for query in self.queries:
@@ -92,21 +97,9 @@ class StreamRunner:
     def _start(self, name: str, writer: DataStreamWriter) -> None:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         checkpoints = f"{self.warehouse.folder}/checkpoints/{name}"
-        with _state_defaults(self.warehouse.spark):
+        # A stream copies the settings as it starts.
+        with using_defaults(self.warehouse.spark, _STATE_SETTINGS):
             query = writer.trigger(**trigger).option("checkpointLocation", checkpoints).start()
         self.queries.append(query)
         if not self.interval:
             query.awaitTermination()
-
-
-@contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """Apply the state settings that the session leaves unset; a stream copies them as it starts."""
-    unset = [key for key in _STATE_SETTINGS if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, _STATE_SETTINGS[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)

@@ -14,6 +14,10 @@ from tests.support.rows import write_tables
 
 # Tests run thousands of tiny plans, so quick compilation and a small footprint beat peak speed.
 _JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m -XX:+UseParallelGC -Xmn400m"
+# On a local disk, the default manager starts several processes for every file that it renames.
+_LOCAL_CHECKPOINT_FILES = (
+    "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+)
 
 
 @pytest.fixture(scope="session")
@@ -24,6 +28,8 @@ def spark(tmp_path_factory):
         "spark.driver.extraJavaOptions": _JVM_OPTIONS,
         "spark.buffer.pageSize": "1m",
         "spark.sql.shuffle.partitions": "4",
+        "spark.sql.codegen.cache.maxEntries": "2000",
+        "spark.sql.streaming.checkpointFileManagerClass": _LOCAL_CHECKPOINT_FILES,
         "spark.checkpoint.dir": str(scratch / "shared"),
         "spark.sql.warehouse.dir": str(scratch / "catalog"),
         "spark.ui.showConsoleProgress": "false",

@@ -15,7 +15,7 @@ CLOSED_MONTHS = 27
 OPEN_FROM = datetime(2026, 4, 1)
 
 # U+FF5E sorts before the brick by code point, but after it in UTF-16.
-_PRODUCT_IDS = [*(f"P{number}" for number in range(1, 13)), "p2", "P～", "P\U0001f9f1", ""]
+_PRODUCT_IDS = [*(f"P{number}" for number in range(1, 13)), "p2", "P\uff5e", "P\U0001f9f1", ""]
 _CUSTOMER_IDS = [*(f"C{number}" for number in range(1, 17)), " C3", "Cé", ""]
 _UNLISTED_PRODUCTS = ["p1", " P2 ", "P404", "P1\t", "pasted, text; " * 40, None]
 _UNLISTED_CUSTOMERS = ["c1", "c3 ", "C404", "cÉ", None]
@@ -41,7 +41,7 @@ _DISCOUNTS = [0.0, 0.0, 5.0, 7.5, 10.0, 12.3, 100.0, -5.0, 150.0, -0.0, float("n
 _HEADER = ",".join(SALE_COLUMNS)
 _DEPOT_FILES = {
     "north.csv": [
-        "﻿" + _HEADER + "\r",
+        "\ufeff" + _HEADER + "\r",
         "D1,2024-01-05,P1,C1,2,100,10,180.00,60,120\r",
         "D1,2024-01-05,P1,C1,2,100,10,180.00,60,120\r",
         '"D,2","pending","P""1"," C1 ","-3","007","-0.5","0.10","",',

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from pathlib import Path
 
 import pytest
@@ -23,6 +24,25 @@ EXPORTS = {
 }
 
 
+@pytest.fixture
+def exports(spark, tmp_path):
+    for name, lines in EXPORTS.items():
+        header = ",".join(TABLE_SCHEMAS[name].names)
+        (tmp_path / f"{name}.csv").write_text("\n".join([header, *lines]))
+    return str(tmp_path)
+
+
+@pytest.fixture
+def printed(capsys):
+    """Runs a command and returns what it printed, without the spaces that pad its tables."""
+
+    def run(*words: str) -> str:
+        main(words)
+        return capsys.readouterr().out.replace(" ", "")
+
+    return run
+
+
 def test_list_describes_every_query_on_one_line(capsys):
     main(["list"])
     lines = capsys.readouterr().out.splitlines()
@@ -30,18 +50,29 @@ def test_list_describes_every_query_on_one_line(capsys):
     assert all(line.endswith(".") for line in lines)
 
 
-def test_analyse_and_dashboard_run_on_csv_exports(warehouse, tmp_path, capsys):
-    for name, lines in EXPORTS.items():
-        header = ",".join(TABLE_SCHEMAS[name].names)
-        (tmp_path / f"{name}.csv").write_text("\n".join([header, *lines]))
-
-    main(["analyse", str(tmp_path), warehouse.folder, "--split-files"])
-    assert "|2024-05|600.0|" in capsys.readouterr().out.replace(" ", "")
+def test_analyse_and_dashboard_run_on_csv_exports(exports, warehouse, printed):
+    assert "|2024-05|600.0|" in printed("analyse", exports, warehouse.folder, "--split-files")
     (empty_report,) = Path(warehouse.report("at_risk_inventory").folders()[0]).glob("*.csv")
     assert empty_report.read_text().strip() == ",".join(REPORT_SCHEMAS["at_risk_inventory"].names)
+    assert "|Dashboard|1|TotalRevenue|NULL|500.0|" in printed("dashboard", warehouse.folder)
+
+
+def test_load_prints_control_totals(exports, warehouse, printed):
+    assert "|sales_raw|discount_pct|2|1|0.0|" in printed("load", exports, warehouse.folder)
+
+
+def test_queries_run_on_csv_exports_and_relative_paths(exports, warehouse, printed):
+    data, tables = os.path.relpath(exports), os.path.relpath(warehouse.folder)
+    assert '|Pipe4"long|Plumbing|5|500.0|' in printed("query", "top_ten_products", data)
+    answers = printed("query", "sql_script_run", data, "--warehouse", tables)
+    assert "|city_performance|1|Ashby|500.0|" in answers
+
 
-    main(["dashboard", warehouse.folder])
-    assert "|Dashboard|1|TotalRevenue|NULL|500.0|" in capsys.readouterr().out.replace(" ", "")
+def test_depot_files_are_loaded_from_a_landing_folder(warehouse, tmp_path, printed):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    (landing / "north.csv").write_text("\n".join(EXPORTS["sales_raw"]))
+    assert "|north.csv|2|0|0|500.0|" in printed("depots", str(landing), warehouse.folder)
 
 
 def test_a_query_writes_its_whole_result_but_over_nothing(spark, odd_dir, tmp_path):
@@ -53,10 +84,9 @@ def test_a_query_writes_its_whole_result_but_over_nothing(spark, odd_dir, tmp_pa
         main(command)
 
 
-def test_the_script_runs_on_a_catalog_database(odd, warehouse, capsys):
+def test_the_script_runs_on_a_catalog_database(odd, warehouse, printed):
     register_tables(odd, warehouse, "from_the_command_line")
-    main(["sql", "from_the_command_line", warehouse.folder, "--rows", "1"])
-    assert capsys.readouterr().out.startswith("bad_quantities:")
+    assert printed("sql", "from_the_command_line", warehouse.folder).startswith("bad_quantities:")
 
 
 @pytest.mark.parametrize("words", [["unknown", "in"], ["kpi_summary", "in", "--warehouse", "out"]])

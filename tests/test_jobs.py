@@ -33,8 +33,8 @@ def save_exports(data, folder: Path) -> str:
     return str(folder)
 
 
-def csv_rows(stored) -> list[list[str]]:
-    (folder,) = stored.folders()
+def csv_rows(folders: list[str]) -> list[list[str]]:
+    (folder,) = folders
     (file,) = Path(folder).glob("*.csv")
     with file.open(newline="", encoding="utf-8") as lines:
         return list(csv.reader(lines))
@@ -67,7 +67,8 @@ def test_an_analysis_that_stopped_is_simply_run_again(sample, warehouse, tmp_pat
     for name, schema in REPORT_SCHEMAS.items():
         report, expected = warehouse.report(name), run_sql(DEFINITIONS[name], sample.folder)
         assert_same_table(report.read().toArrow(), expected, ordered=True)
-        assert csv_rows(report)[0] == schema.names and row_counts[name] == expected.num_rows
+        assert csv_rows(report.folders())[0] == schema.names
+        assert row_counts[name] == expected.num_rows
     (counts,) = run_sql(DEFINITIONS["data_quality_counts"], sample.folder).to_pylist()
     assert str(counts) in caplog.text
 
@@ -79,9 +80,9 @@ def test_dashboard_sheets_carry_display_headings_and_are_replaced(odd, warehouse
     assert_defined_result(dashboard.build_dashboard(warehouse), "dashboard_build", odd.folder)
 
     def sheet(name: str) -> list[list[str]]:
-        return csv_rows(warehouse.table(f"dashboard/{name}", schema_of()))
+        return csv_rows(warehouse.folders(f"dashboard/{name}"))
 
-    assert sheet("City_Summary")[0][-3:] == ["City", "Revenue", "Transactions"]
+    assert sheet("City_Summary")[0] == ["Row", "City", "Revenue", "Transactions", "Source"]
     assert sheet("Dashboard")[0] == list(dashboard.KPI_HEADINGS.values())
     assert len(sheet("Sales_Clean_Sample")) == 1 + 100
 

@@ -22,6 +22,8 @@ from tests.support.rows import tuples
 from tests.support.sessions import AS_IF_LARGE, session_with
 
 OPERATOR_QUERIES = [name for name, query in QUERIES.items() if query.__module__ == queries.__name__]
+# One row per partition, or a fixed number of rows.
+BOUNDED_BROADCAST = re.compile("_slice|cutoff_slot")
 CLEANING_SHUFFLE = re.compile(r"- Exchange hashpartitioning\((?=.*transaction_id)(?=.*total_cost)")
 
 
@@ -107,11 +109,14 @@ def test_side_by_side_keeps_the_order_and_raises_failures(spark):
 
 
 @pytest.mark.parametrize("name", OPERATOR_QUERIES)
-def test_large_tables_get_no_pairing_forced_broadcast_or_row_by_row_python(spark, odd_dir, name):
+def test_large_tables_get_no_pairing_forced_broadcast_or_row_by_row_python(
+    spark, odd_dir, monkeypatch, name
+):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
     result = QUERIES[name](session_with(spark, AS_IF_LARGE), odd_dir)
     plan = plan_of(result)
     assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan)
-    assert all("_slice" in line for line in plan.splitlines() if "BroadcastHashJoin" in line)
+    assert all(map(BOUNDED_BROADCAST.search, re.findall("BroadcastHashJoin .*", plan)))
     # The second shuffle for outliers holds only the few large lines.
     assert cleaning_shuffles(result) <= (2 if name == "quantity_outliers" else 1)
 

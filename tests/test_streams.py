@@ -114,7 +114,7 @@ def test_each_landed_file_is_loaded_once(spark, warehouse, tmp_path):
 
     # The broken lines are made up for the test.
     good = "D1,2024-01-05,P1,C1,2,100,10,180.10,60,120"
-    land_and_run("north 1+1%.csv", "﻿" + ",".join(SALE_COLUMNS), good, good, "")
+    land_and_run("north 1+1%.csv", "\ufeff" + ",".join(SALE_COLUMNS), good, good, "")
     with stopped_after_write("depot_sales"):
         land_and_run("south.csv", good, "export ended early")
     load_log = land_and_run("west.csv", good.replace(",2,", ",two,"))

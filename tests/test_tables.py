@@ -113,7 +113,7 @@ def test_csv_amounts_are_plain_numbers_that_read_back_unchanged(spark, warehouse
 @pytest.mark.parametrize("dialect", [CSV, Csv(line_breaks_in_fields=False)])
 def test_csv_from_a_spreadsheet_is_read(spark, tmp_path, dialect):
     file = tmp_path / "customers.csv"
-    file.write_bytes('﻿customer_id,customer_type,city\r\nC1,,"Port ""A"", East"\r\n'.encode())
+    file.write_bytes('\ufeffcustomer_id,customer_type,city\r\nC1,,"Port ""A"", East"\r\n'.encode())
     rows = dialect.read(spark, [str(file)], TABLE_SCHEMAS["customers"])
     assert tuples(rows) == [("C1", None, 'Port "A", East')]
 
