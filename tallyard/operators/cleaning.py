@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyard.functions.missing import missing_as_zero
@@ -30,7 +30,7 @@ def clean_sales(raw: DataFrame) -> DataFrame:
     ids. Copies are merged within each task before the shuffle, and the shuffle is on all columns,
     so neither a flood of copies nor a very common id overloads a task.
     """
-    return valid_lines(raw).select(*SALE_COLUMNS).distinct()
+    return valid_lines(raw).select(_whole_line()).distinct().select("line.*")
 
 
 def unseen_lines(raw: DataFrame, known: DataFrame) -> DataFrame:
@@ -43,16 +43,17 @@ def unseen_lines(raw: DataFrame, known: DataFrame) -> DataFrame:
     if fits_broadcast(ids):
         known = lookup(known, F.broadcast(ids), ids.columns, "left_semi")
     sides = [
-        valid_lines(rows).select(*SALE_COLUMNS, F.lit(is_known).alias("known"))
+        valid_lines(rows).select(_whole_line(), F.lit(is_known).alias("known"))
         for rows, is_known in ((raw, False), (known, True))
     ]
-    lines = stack(sides).groupBy(*SALE_COLUMNS).agg(F.bool_or("known").alias("known"))
-    return lines.where(~F.col("known")).drop("known")
+    lines = stack(sides).groupBy("line").agg(F.bool_or("known").alias("known"))
+    return lines.where(~F.col("known")).select("line.*")
 
 
 def counted_copies(raw: DataFrame) -> DataFrame:
     """Each different raw row, its discount filled, with its number of ``copies``."""
-    return with_filled_discount(raw).groupBy(*SALE_COLUMNS).agg(F.count("*").alias("copies"))
+    lines = with_filled_discount(raw).select(_whole_line())
+    return lines.groupBy("line").agg(F.count("*").alias("copies")).select("line.*", "copies")
 
 
 def sales_rejects(raw: DataFrame) -> DataFrame:
@@ -93,3 +94,12 @@ def deciding_corrections(corrections: DataFrame) -> DataFrame:
         .agg(F.max_by(contents, F.struct("issued_at", "correction_id")).alias("latest"))
         .select("transaction_id", "latest.*")
     )
+
+
+def _whole_line() -> Column:
+    """The ten sale columns as one grouping key.
+
+    Given plain columns, Spark first tries a small hash table that suits few groups. Nearly every
+    line is a group of its own, so that only costs time, and a struct key goes past it.
+    """
+    return F.struct(*SALE_COLUMNS).alias("line")

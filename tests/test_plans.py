@@ -24,7 +24,7 @@ from tests.support.sessions import AS_IF_LARGE, session_with
 OPERATOR_QUERIES = [name for name, query in QUERIES.items() if query.__module__ == queries.__name__]
 # One row per partition, or a fixed number of rows.
 BOUNDED_BROADCAST = re.compile("_slice|cutoff_slot")
-CLEANING_SHUFFLE = re.compile(r"- Exchange hashpartitioning\((?=.*transaction_id)(?=.*total_cost)")
+CLEANING_SHUFFLE = re.compile(r"- Exchange hashpartitioning\(line#")
 
 
 @pytest.fixture(scope="module")
@@ -128,3 +128,17 @@ def test_filters_and_column_choices_reach_the_scan(spark, sample_dir):
     assert "ReadSchema: struct<date:string,customer_id:string,quantity:bigint>" in active
     at_risk = plan_of(queries.at_risk_inventory(session, sample_dir))
     assert re.search(r"PushedFilters: \[[^]]*GreaterThanOrEqual\(month", at_risk)
+
+
+@pytest.mark.parametrize(
+    ("name", "step"),
+    [
+        ("line_amount_audit", "Filter .*>= 0.01"),
+        ("orphan_keys", "BroadcastHashJoin .*LeftAnti"),
+        ("sale_date_repairs", "Filter .*RLIKE"),
+        ("category_growth", "Filter .*RLIKE"),
+    ],
+)
+def test_lines_that_do_not_count_are_dropped_before_cleaning(spark, sample_dir, name, step):
+    _, below_the_shuffle, *_ = CLEANING_SHUFFLE.split(plan_of(QUERIES[name](spark, sample_dir)))
+    assert re.search(step, below_the_shuffle.partition("FileScan")[0])
