@@ -77,8 +77,10 @@ def customer_clusters(
     ]
     points = buyers.select("*", feature_vector(_standardised(buyers, measures)))
 
+    # The block solver fails if there are fewer different points than clusters.
+    k_means = KMeans(k=clusters, seed=seed, maxIter=200, tol=5e-3, solver="row")
     for passes in _SEEDING_PASSES:
-        model = KMeans(k=clusters, seed=seed, initSteps=passes, maxIter=200, tol=5e-3).fit(points)
+        model = k_means.setInitSteps(passes).fit(points)
         centres = model.clusterCenters()
         if len(centres) == clusters:
             break

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyard.functions.dates import month_label
-from tallyard.functions.money import total
+from tallyard.functions.money import ratio, total
 from tallyard.functions.regression import LineFit
 from tallyard.functions.series_fits import exponential_smoothing, least_absolute_line
 from tallyard.operators.forecasts import DEFAULT_HORIZON
@@ -131,8 +131,8 @@ def product_demand_patterns(clean: DataFrame, products: DataFrame) -> DataFrame:
     those months' units over their squared mean. Demand is ``smooth`` if both are low, ``lumpy`` if
     both are high, ``intermittent`` if only the interval is, and ``erratic`` otherwise.
     """
-    units, months = F.col("units").cast("double"), F.count("*")
-    squared_sum = F.sum(units) ** 2
+    units, months = F.col("units").cast("decimal(19,0)"), F.count("*")
+    squared_sum = F.sum(units) * F.sum(units)
     measured = (
         monthly_demand(clean, products)
         .groupBy("product_id")
@@ -140,7 +140,7 @@ def product_demand_patterns(clean: DataFrame, products: DataFrame) -> DataFrame:
             _history_months(),
             months.alias("selling_months"),
             (_history_months() / months).alias("mean_interval"),
-            ((months * F.sum(units * units) - squared_sum) / squared_sum).alias("size_variation"),
+            ratio(months * F.sum(units * units) - squared_sum, squared_sum).alias("size_variation"),
         )
     )
     sporadic = F.col("mean_interval") >= _SPORADIC_INTERVAL

@@ -5,8 +5,9 @@ WITH measured AS (
         history_months,
         count(*) AS selling_months,
         history_months / count(*) AS mean_interval,
-        (count(*) * sum(units * units) - sum(units) ** 2) / sum(units) ** 2 AS size_variation
-    FROM ${product_months}
+        (count(*) * sum(sold * sold) - sum(sold) * sum(sold)) / (sum(sold) * sum(sold))
+            AS size_variation
+    FROM (SELECT *, units::HUGEINT AS sold FROM ${product_months})
     WHERE units > 0
     GROUP BY product_id, history_months
 )

@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from tallyard import Dataset, Warehouse, build_session
 from tallyard.operators.cleaning import clean_sales
+from tallyard.sources.folders import Folder
 from tallyard.sources.schemas import TABLE_SCHEMAS
 from tests.support.odd_tables import odd_tables
 from tests.support.rows import write_tables
+from tests.support.stops import publish_unless_trapped
 
 # Tests run thousands of tiny plans, so quick compilation and a small footprint beat peak speed.
 _JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m -XX:+UseParallelGC -Xmn400m"
@@ -80,3 +83,27 @@ def sample_clean(sample):
 @pytest.fixture
 def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "warehouse"))
+
+
+@pytest.fixture(scope="module")
+def stoppable():
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(Folder, "publish_text", publish_unless_trapped)
+        yield
+
+
+@pytest.fixture(scope="module")
+def started(request):
+    """Starts ``work`` for every selected case of a test, and gives the futures by case.
+
+    On small tables a query keeps just one core busy, so running several at once saves much time.
+    """
+    pool = ThreadPoolExecutor(max_workers=6)
+
+    def start(test, work, *parameters: str) -> dict:
+        selected = [item for item in request.session.items if item.function is test]
+        cases = [tuple(item.callspec.params[name] for name in parameters) for item in selected]
+        return {case: pool.submit(work, *case) for case in cases}
+
+    yield start
+    pool.shutdown(cancel_futures=True)

@@ -2,43 +2,54 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from contextlib import AbstractContextManager, contextmanager
+from collections.abc import Iterator
+from contextlib import contextmanager
 from itertools import count
 
 import pytest
 
+from tallyard import Warehouse
 from tallyard.sources.folders import Folder
 
 _PUBLISH = Folder.publish_text
 _REASON = "stopped on purpose"
+# What happens in place of publishing, by the folder of a table's versions.
+_TRAPS = {}
 
 
-def stopped_at_write(table: str, after: int = 0) -> AbstractContextManager:
+def publish_unless_trapped(folder: Folder, name: str, text: str) -> None:
+    """Stands in for ``Folder.publish_text``, so that tests side by side can each set a trap."""
+    _TRAPS.get(folder.path, _PUBLISH)(folder, name, text)
+
+
+def stopped_at_write(warehouse: Warehouse, table: str, after: int = 0):
     """Let ``after`` changes of ``table`` through, and stop the next once its files are written."""
     attempts = count()
 
-    def publish(folder: Folder, name: str, text: str) -> None:
-        if f"/{table}/" in folder.path and next(attempts) >= after:
+    def trap(folder: Folder, name: str, text: str) -> None:
+        if next(attempts) >= after:
             raise OSError(_REASON)
         _PUBLISH(folder, name, text)
 
-    return _expecting_stop(publish)
+    return _expecting_stop(warehouse, table, trap)
 
 
-def stopped_after_write(table: str) -> AbstractContextManager:
+def stopped_after_write(warehouse: Warehouse, table: str):
     """Stop as soon as a change of ``table`` is visible, before anything else hears of it."""
 
-    def publish(folder: Folder, name: str, text: str) -> None:
+    def trap(folder: Folder, name: str, text: str) -> None:
         _PUBLISH(folder, name, text)
-        if f"/{table}/" in folder.path:
-            raise OSError(_REASON)
+        raise OSError(_REASON)
 
-    return _expecting_stop(publish)
+    return _expecting_stop(warehouse, table, trap)
 
 
 @contextmanager
-def _expecting_stop(publish: Callable[[Folder, str, str], None]) -> Iterator[None]:
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match=_REASON):
-        patch.setattr(Folder, "publish_text", publish)
-        yield
+def _expecting_stop(warehouse: Warehouse, table: str, trap) -> Iterator[None]:
+    versions = f"{warehouse.folder}/{table}/versions"
+    _TRAPS[versions] = trap
+    try:
+        with pytest.raises(Exception, match=_REASON):
+            yield
+    finally:
+        del _TRAPS[versions]

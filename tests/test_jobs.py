@@ -26,6 +26,8 @@ from tests.support.comparison import (
 from tests.support.rows import sale, tuples, write_tables
 from tests.support.stops import stopped_at_write
 
+pytestmark = pytest.mark.usefixtures("stoppable")
+
 
 def save_exports(data, folder: Path) -> str:
     for name in SOURCE_TABLES:
@@ -58,7 +60,7 @@ def test_loading_keeps_every_value_and_replaces_the_last_load(odd, odd_dir, ware
 
 def test_an_analysis_that_stopped_is_simply_run_again(sample, warehouse, tmp_path, caplog):
     exports = save_exports(sample, tmp_path / "exports")
-    with stopped_at_write("reports/customer_segment"):
+    with stopped_at_write(warehouse, "reports/customer_segment"):
         run_analysis(sample.spark, exports, warehouse.folder)
     with caplog.at_level(logging.INFO, "tallyard"):
         totals = run_analysis(sample.spark, exports, warehouse.folder)
@@ -123,7 +125,7 @@ def test_merging_the_feed_resumes_after_a_stop_and_then_has_nothing_to_do(odd, w
         return queries.sales_clean_incremental(odd.spark, odd.folder, warehouse.folder)
 
     table = current_sales.current_sales(warehouse)
-    with stopped_at_write("sales_current", after=3):
+    with stopped_at_write(warehouse, "sales_current", after=3):
         run()
     at_the_stop = set(table.folders())
     assert_defined_result(run(), "sales_clean_incremental", odd.folder)
@@ -145,7 +147,7 @@ def test_corrections_apply_whole_or_not_at_all_and_only_once(odd, warehouse):
     def run():
         return queries.sales_corrections_merge(odd.spark, odd.folder, warehouse.folder)
 
-    with stopped_at_write("sales_current", after=1):
+    with stopped_at_write(warehouse, "sales_current", after=1):
         run()
     uncorrected = current_sales.current_sales(warehouse).read().drop("origin")
     assert_defined_result(uncorrected, "sales_clean", odd.folder)
@@ -157,7 +159,7 @@ def test_product_updates_apply_whole_or_not_at_all_and_only_once(odd, warehouse)
     def run():
         return queries.product_master_upsert(odd.spark, odd.folder, warehouse.folder)
 
-    with stopped_at_write("products", after=1):
+    with stopped_at_write(warehouse, "products", after=1):
         run()
     assert_same_table(warehouse.source("products").read().toArrow(), odd["products"].toArrow())
     merged = run()

@@ -194,3 +194,11 @@ def test_buyers_who_are_all_alike_get_one_cluster_and_the_only_type(spark):
     assert Counter(tuples(customer_clusters(lines, customers), "cluster_id")) == {(1,): 8}
     types = tuples(customer_type_model(lines, customers).predictions, "predicted_type")
     assert Counter(types) == {("Shop",): 8}
+
+
+@pytest.mark.parametrize("buyers", [1, 3])
+def test_fewer_buyers_than_clusters_get_one_each(spark, buyers):
+    sales = [sale("T1", customer_id=f"C{n}", net_revenue=100.0 - n) for n in range(1, buyers + 1)]
+    lines, customers = table(spark, "sales_raw", sales), table(spark, "customers", sales)
+    clusters = tuples(customer_clusters(lines, customers), "customer_id", "cluster_id")
+    assert sorted(clusters) == [(f"C{n}", n) for n in range(1, buyers + 1)]

@@ -6,8 +6,6 @@ odd rows go through the plans that large tables get: shuffled joins and uncoales
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
-
 import pytest
 
 from tallyard.catalog import QUERIES
@@ -33,18 +31,12 @@ def folders(sample_dir, odd_dir, empty_dir):
 
 
 @pytest.fixture(scope="module")
-def results(request, spark, folders):
-    """Starts the selected cases side by side: on small tables, one query keeps one core busy."""
-    selected = request.session.items
-    cases = [test.callspec.params for test in selected if "results" in test.fixturenames]
-
+def results(spark, folders, started):
     def run(name: str, tables: str):
         session = session_with(spark, AS_IF_LARGE if tables == "odd" else {})
         return QUERIES[name](session, folders[tables]).toArrow()
 
-    pool = ThreadPoolExecutor(max_workers=6)
-    yield {(case["name"], case["tables"]): pool.submit(run, **case) for case in cases}
-    pool.shutdown(cancel_futures=True)
+    return started(test_query_matches_its_definition, run, "name", "tables")
 
 
 @pytest.mark.parametrize("tables", ["sample", "odd", "empty"])

@@ -6,7 +6,7 @@ from pathlib import Path
 
 import pytest
 
-from tallyard import Dataset
+from tallyard import Dataset, Warehouse
 from tallyard.catalog import QUERIES
 from tallyard.sources.schemas import SALE_COLUMNS
 from tallyard.streaming import daily, depots, queries, reports
@@ -16,6 +16,8 @@ from tests.support.odd_tables import odd_tables
 from tests.support.rows import delivery, sale, tuples, write_tables
 from tests.support.stops import stopped_after_write
 
+pytestmark = pytest.mark.usefixtures("stoppable")
+
 # Each stream, and the first table that one of its batches changes.
 FIRST_TABLES = {
     "stream_sales_clean": "sales_clean",
@@ -30,20 +32,33 @@ FIRST_TABLES = {
 }
 
 
-@pytest.mark.parametrize("name", FIRST_TABLES)
-def test_a_batch_that_is_replayed_after_a_stop_counts_once(spark, warehouse, tmp_path, name):
-    tables = odd_tables()
-    arriving = {table: tables.pop(table) for table in ("sales_feed", "stock_receipts")}
-    data_dir = write_tables(tmp_path / "data", tables)
+@pytest.fixture(scope="module")
+def resumed(spark, tmp_path_factory, stoppable, started):
+    """Each stream after three deliveries, of which the second was stopped midway."""
+    scratch = tmp_path_factory.mktemp("resumed")
+
+    def run(name: str):
+        session, folder, tables = spark.newSession(), scratch / name, odd_tables()
+        warehouse = Warehouse(session, str(folder / "warehouse"))
+        arriving = {table: tables.pop(table) for table in ("sales_feed", "stock_receipts")}
+        data_dir = write_tables(folder, tables)
+
+        def deliver_and_run(part: int):
+            write_tables(folder, {table: rows[part::3] for table, rows in arriving.items()}, part)
+            return QUERIES[name](session, data_dir, warehouse.folder)
 
-    def deliver_and_run(part: int):
-        write_tables(Path(data_dir), {key: rows[part::3] for key, rows in arriving.items()}, part)
-        return QUERIES[name](spark, data_dir, warehouse.folder)
+        deliver_and_run(0)
+        with stopped_after_write(warehouse, f"live/{FIRST_TABLES[name]}"):
+            deliver_and_run(1)
+        return deliver_and_run(2), data_dir
 
-    deliver_and_run(0)
-    with stopped_after_write(FIRST_TABLES[name]):
-        deliver_and_run(1)
-    assert_defined_result(deliver_and_run(2), name, data_dir)
+    return started(test_a_batch_that_is_replayed_after_a_stop_counts_once, run, "name")
+
+
+@pytest.mark.parametrize("name", FIRST_TABLES)
+def test_a_batch_that_is_replayed_after_a_stop_counts_once(resumed, name):
+    result, data_dir = resumed[(name,)].result()
+    assert_defined_result(result, name, data_dir)
 
 
 def test_a_running_stream_updates_its_table_as_files_arrive(spark, warehouse, tmp_path):
@@ -115,7 +130,7 @@ def test_each_landed_file_is_loaded_once(spark, warehouse, tmp_path):
     # The broken lines are made up for the test.
     good = "D1,2024-01-05,P1,C1,2,100,10,180.10,60,120"
     land_and_run("north 1+1%.csv", "\ufeff" + ",".join(SALE_COLUMNS), good, good, "")
-    with stopped_after_write("depot_sales"):
+    with stopped_after_write(warehouse, "live/depot_sales"):
         land_and_run("south.csv", good, "export ended early")
     load_log = land_and_run("west.csv", good.replace(",2,", ",two,"))
 
