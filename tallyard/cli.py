@@ -14,7 +14,7 @@ from tallyard.jobs.dashboard import SHEETS, build_charts, build_dashboard
 from tallyard.jobs.loading import control_totals, load_source_tables
 from tallyard.jobs.sql_script import run_script
 from tallyard.session import build_session
-from tallyard.sources.formats import CSV, PARQUET, Csv
+from tallyard.sources.formats import CSV, PARQUET, with_plain_numbers
 from tallyard.sources.schemas import REPORT_SCHEMAS
 from tallyard.sources.warehouse import Warehouse
 from tallyard.streaming.depots import follow_depot_exports, watch_landing_folder
@@ -56,14 +56,6 @@ def _parser() -> ArgumentParser:
     for loader in (command("load", _load), command("analyse", _analyse)):
         loader.add_argument("exports", help="folder of the four <table>.csv exports")
         loader.add_argument("warehouse", help="folder for the tables and reports")
-        loader.add_argument(
-            "--split-files",
-            dest="dialect",
-            action="store_const",
-            const=Csv(line_breaks_in_fields=False),
-            default=CSV,
-            help="read each file with many tasks; only right if no field holds a line break",
-        )
 
     dashboard = command("dashboard", _dashboard)
     dashboard.add_argument("warehouse", help="folder that 'analyse' wrote to")
@@ -99,14 +91,14 @@ def _run_query(options: Namespace) -> None:
 def _load(options: Namespace) -> None:
     """Load four CSV exports into typed tables, and print their control totals."""
     warehouse = Warehouse(build_session(), options.warehouse)
-    load_source_tables(warehouse, options.exports, options.dialect)
+    load_source_tables(warehouse, options.exports)
     _show(control_totals(warehouse), options)
 
 
 def _analyse(options: Namespace) -> None:
     """Load four CSV exports, check and clean the sales, and write the eight reports."""
     warehouse = Warehouse(build_session(), options.warehouse)
-    totals = run_analysis(warehouse.spark, options.exports, warehouse.folder, options.dialect)
+    totals = run_analysis(warehouse.spark, options.exports, warehouse.folder)
     for name in REPORT_SCHEMAS:
         report = warehouse.report(name)
         print(f"{name}:", *report.folders())
@@ -141,4 +133,4 @@ def _watch_depots(options: Namespace) -> None:
 
 
 def _show(rows: DataFrame, options: Namespace) -> None:
-    rows.show(options.rows, truncate=_SHOWN_CHARACTERS)
+    with_plain_numbers(rows).show(options.rows, truncate=_SHOWN_CHARACTERS)

@@ -19,7 +19,6 @@ from tallyard.operators.stock import at_risk_inventory
 from tallyard.operators.trends import monthly_trend_with_ma
 from tallyard.plans.concurrency import side_by_side
 from tallyard.plans.joins import stack
-from tallyard.sources.formats import CSV, Csv
 from tallyard.sources.schemas import SOURCE_TABLES
 from tallyard.sources.warehouse import Warehouse
 
@@ -38,16 +37,14 @@ TOTALLED_COLUMNS = {
 }
 
 
-def run_analysis(
-    spark: SparkSession, input_dir: str, output_dir: str, dialect: Csv = CSV
-) -> DataFrame:
+def run_analysis(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
     """Load the exports in ``input_dir``, check and clean the sales, and write all reports.
 
     ``output_dir`` is used as the warehouse. Each table and report replaces its predecessor in one
     step, so a run that stopped is simply started again. Returns :func:`report_totals`.
     """
     warehouse = Warehouse(spark, output_dir)
-    load_source_tables(warehouse, input_dir, dialect)
+    load_source_tables(warehouse, input_dir)
     raw, products, customers, inventory = (warehouse.source(name).read() for name in SOURCE_TABLES)
     steps = [
         partial(report_quality, warehouse, raw),

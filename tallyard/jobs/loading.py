@@ -11,12 +11,12 @@ from tallyard.plans.concurrency import side_by_side
 from tallyard.plans.joins import stack
 from tallyard.plans.reuse import cached
 from tallyard.sources.depot_csv import OK, parse_depot_lines
-from tallyard.sources.formats import CSV, Csv
+from tallyard.sources.formats import csv_dialect_of
 from tallyard.sources.schemas import DOUBLE, SALE_COLUMNS, SOURCE_TABLES, TEXT
 from tallyard.sources.warehouse import Warehouse
 
 
-def load_source_tables(warehouse: Warehouse, input_dir: str, dialect: Csv = CSV) -> None:
+def load_source_tables(warehouse: Warehouse, input_dir: str) -> None:
     """Replace the four source tables with the CSV exports in ``input_dir``.
 
     Each export is named ``<table>.csv`` and is one file or a folder of files. Empty text and NaN
@@ -24,8 +24,9 @@ def load_source_tables(warehouse: Warehouse, input_dir: str, dialect: Csv = CSV)
     """
 
     def load(name: str) -> None:
-        table = warehouse.source(name)
-        table.replace(dialect.read(warehouse.spark, [f"{input_dir}/{name}.csv"], table.schema))
+        table, path = warehouse.source(name), f"{input_dir}/{name}.csv"
+        dialect = csv_dialect_of(warehouse.spark, path)
+        table.replace(dialect.read(warehouse.spark, [path], table.schema))
 
     side_by_side(warehouse.spark, load, SOURCE_TABLES)
 

@@ -52,7 +52,7 @@ def sales_csv_ingest(
 def sql_script_run(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Run the analysts' SQL script on the tables, in a catalog database of its own."""
+    """Run the analysts' SQL script on the tables, in a new catalog database."""
     warehouse, database = Warehouse.open(spark, warehouse_dir), f"tallyard_{uuid.uuid4().hex}"
     sql_script.register_tables(Dataset(spark, data_dir), warehouse, database)
     return sql_script.headlines(sql_script.run_script(warehouse, database))

@@ -37,10 +37,18 @@ _QUESTION = re.compile(r"(--.*\n)*(SELECT|WITH)\b")
 
 
 def register_tables(data: Dataset, warehouse: Warehouse, database: str) -> None:
-    """Create ``database`` in the catalog, with the four source tables left where they lie."""
+    """Create ``database`` in the catalog, with the four source tables.
+
+    Parquet files are left where they lie; CSV exports are loaded into the warehouse first.
+    """
     data.spark.sql(f"CREATE DATABASE {database} LOCATION '{_location(warehouse, database)}'")
     for name in SOURCE_TABLES:
-        data.register(name, database)
+        path, copy = data.path(name), warehouse.source(name)
+        if path.endswith(".csv"):
+            copy.replace(data[name])
+            (path,) = copy.folders()
+        location = Folder(data.spark, path).uri()
+        data.spark.catalog.createTable(f"{database}.{name}", location, "parquet", copy.schema)
 
 
 def run_script(warehouse: Warehouse, database: str) -> dict[str, DataFrame]:
@@ -84,5 +92,5 @@ def headlines(answers: Mapping[str, DataFrame]) -> DataFrame:
 
 def _location(warehouse: Warehouse, name: str) -> str:
     """A folder of the warehouse for the catalog's use, as the contents of a quoted SQL string."""
-    path = Folder(warehouse.spark, warehouse.folder).uri(f"catalog/{name}")
+    path = Folder(warehouse.spark, f"{warehouse.folder}/catalog/{name}").uri()
     return path.replace("\\", "\\\\").replace("'", "\\'")

@@ -119,7 +119,8 @@ def _with_predicted_type(training: DataFrame, buyers: DataFrame) -> DataFrame:
     types = indexer.labels
     if len(types) < 2:
         return buyers.withColumn("predicted_type", F.lit(next(iter(types), None)).cast("string"))
-    regression = LogisticRegression(family="multinomial", regParam=RIDGE, tol=1e-4)
+    # Each iteration is a pass over all buyers, and late ones hardly change a predicted type.
+    regression = LogisticRegression(family="multinomial", regParam=RIDGE, maxIter=25, tol=1e-4)
     model = regression.fit(indexer.transform(training))
     naming = IndexToString(inputCol="prediction", outputCol="predicted_type", labels=types)
     return naming.transform(model.transform(buyers))

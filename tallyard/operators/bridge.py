@@ -5,9 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyard.functions.money import to_units, wide_total
+from tallyard.functions.money import to_units, total, wide_total
 from tallyard.operators.lines import dated_lines, sales_span
 
+# A line billed at under this share of its list amount most likely has a mistyped figure.
+_LEAST_BILLED_PERCENT = 10
+
 
 def revenue_bridge(clean: DataFrame, products: DataFrame, months: int = 12) -> DataFrame:
     """Per category, the steps from the revenue of the ``months`` before the last to the last.
@@ -15,24 +18,22 @@ def revenue_bridge(clean: DataFrame, products: DataFrame, months: int = 12) -> D
     For a product that sold in both periods, ``volume_effect`` is its change in units at the old
     revenue per unit. ``price_effect`` and ``discount_effect`` are the changes in list price and in
     discount per unit, at the new units. The other products make up ``new_products`` and
-    ``lost_products``. The steps add up to the cent. Lines need a price and a revenue to count.
+    ``lost_products``. Lines whose revenue is out of keeping with their price and quantity would
+    pass for volume and discount, so they change ``odd_lines`` instead. The steps add up exactly.
     """
     dated = dated_lines(clean)
     _, last = sales_span(dated)
-    age = F.col("age")
-    measures = {
-        "units": F.col("quantity"),
-        "gross": 100 * F.col("unit_price") * F.col("quantity"),
-        "billed": F.col("revenue_cents"),
-    }
-    sums = [
-        F.sum(F.when(in_period, value)).alias(f"{period}_{name}")
-        for period, in_period in (("old", age >= months), ("new", age < months))
-        for name, value in measures.items()
-    ]
+    age, billed = F.col("age"), F.col("revenue_cents")
+    listed = F.col("unit_price") * F.col("quantity")
+    plausible = billed.between(_LEAST_BILLED_PERCENT * listed, 100 * listed)
+    measures = {"units": F.col("quantity"), "gross": 100 * listed, "billed": billed}
+    sums = []
+    for period, within in (("old", age >= months), ("new", age < months)):
+        sums.append(total(F.when(within, billed)).alias(f"{period}_revenue"))
+        for name, value in measures.items():
+            sums.append(F.sum(F.when(within & plausible, value)).alias(f"{period}_{name}"))
     per_product = (
-        dated.dropna(subset=["unit_price", "net_revenue"])
-        .withColumn("age", last - F.col("month_no"))
+        dated.withColumn("age", last - F.col("month_no"))
         .where(age < 2 * months)
         .groupBy("product_id")
         .agg(*sums)
@@ -42,16 +43,18 @@ def revenue_bridge(clean: DataFrame, products: DataFrame, months: int = 12) -> D
         return F.rint(F.col("new_units") / F.col("old_units") * F.col(cents)).cast("bigint")
 
     old, new = F.col("old_billed"), F.col("new_billed")
+    before, after = F.col("old_revenue"), F.col("new_revenue")
     volume = at_new_units("old_billed") - old
     price = F.col("new_gross") - at_new_units("old_gross")
     steps = {
-        "revenue_before": old,
+        "revenue_before": before,
         "volume_effect": volume,
         "price_effect": price,
         "discount_effect": new - old - volume - price,
         "new_products": F.when(old.isNull(), new),
         "lost_products": F.when(new.isNull(), -old),
-        "revenue_after": new,
+        "odd_lines": (after - F.zeroifnull(new)) - (before - F.zeroifnull(old)),
+        "revenue_after": after,
     }
     per_category = per_product.join(products, "product_id").groupBy("category")
     return per_category.agg(*[to_units(wide_total(steps[name])).alias(name) for name in steps])

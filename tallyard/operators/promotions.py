@@ -65,7 +65,7 @@ def promotion_targeting(
     """An ``action`` for each category, customer type and season, with the evidence for it.
 
     ``promote_with_discount``
-        One more point of discount adds more units (``unit_lift_pct``, less one standard error)
+        One more point of discount adds more units (``unit_lift_pct``, less two standard errors)
         than it takes to earn the same margin (``break_even_lift_pct``).
     ``promote_at_list_price``
         Discounts are not shown to pay, but the margin is above that of the whole business and the
@@ -162,7 +162,7 @@ def _season_evidence(clean: DataFrame, products: DataFrame, customers: DataFrame
             ),
             "season_index": ratio(monthly_revenue, ratio(pooled["revenue"], pooled["months"])),
             "unit_lift_pct": 100 * F.expm1(slope),
-            "cautious_lift_pct": 100 * F.expm1(slope - slope_error),
+            "cautious_lift_pct": 100 * F.expm1(slope - 2 * slope_error),
             # A point of discount takes a hundredth of the gross amount out of the margin.
             "break_even_lift_pct": F.when(
                 100 * margin > gross, ratio(100 * gross, 100 * margin - gross)

@@ -37,6 +37,11 @@ def build_session(
     return spark
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all executors share one machine."""
+    return spark.sparkContext.master.startswith("local")
+
+
 @contextmanager
 def using_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
     """Apply those of the settings that the session leaves unset, for a ``with`` block."""

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyard.sources.folders import Folder
-from tallyard.sources.formats import CSV, PARQUET
+from tallyard.sources.formats import PARQUET, csv_dialect_of
 from tallyard.sources.schemas import TABLE_SCHEMAS
 
 # How much of a backlog a stream takes into one micro-batch; the rest follows in later ones.
@@ -25,27 +25,20 @@ class Dataset:
     spark: SparkSession
     folder: str
 
+    def path(self, table: str) -> str:
+        """Where a table lies."""
+        files = Folder(self.spark, self.folder)
+        only_csv = not files.has(f"{table}.parquet") and files.has(f"{table}.csv")
+        return f"{self.folder}/{table}.{'csv' if only_csv else 'parquet'}"
+
     def __getitem__(self, table: str) -> DataFrame:
-        source, path = self._locate(table)
-        file_format = CSV if source == "csv" else PARQUET
+        path = self.path(table)
+        file_format = csv_dialect_of(self.spark, path) if path.endswith(".csv") else PARQUET
         return file_format.read(self.spark, [path], TABLE_SCHEMAS[table])
 
-    def register(self, table: str, database: str) -> None:
-        """Name a table in a database of Spark's catalog, leaving its files where they lie."""
-        source, path = self._locate(table)
-        options = CSV.read_options() if source == "csv" else {}
-        name = f"{database}.{table}"
-        self.spark.catalog.createTable(name, path, source, TABLE_SCHEMAS[table], **options)
-
     def stream(self, table: str, batch_bytes: int = DEFAULT_BATCH_BYTES) -> DataFrame:
         """A table as a stream of its files; a backlog is worked off ``batch_bytes`` at a time."""
         # A stream refuses the path of a single file, but takes a pattern that matches it.
         pattern = f"{self.folder}/{{{table}.parquet}}"
         reader = self.spark.readStream.schema(TABLE_SCHEMAS[table])
         return reader.option("maxBytesPerTrigger", batch_bytes).parquet(pattern)
-
-    def _locate(self, table: str) -> tuple[str, str]:
-        files = Folder(self.spark, self.folder)
-        only_csv = not files.has(f"{table}.parquet") and files.has(f"{table}.csv")
-        source = "csv" if only_csv else "parquet"
-        return source, files.uri(f"{table}.{source}")

@@ -9,6 +9,8 @@ from functools import cached_property
 
 from pyspark.sql import SparkSession
 
+from tallyard.session import is_local
+
 _CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -21,7 +23,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(_CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if not context.master.startswith("local"):
+    if not is_local(spark):
         raise RuntimeError(f"Set {_CHECKPOINT_SETTING} to a folder that all executors share.")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="tallyard-"))
     return context.getCheckpointDir()
@@ -43,9 +45,9 @@ class Folder:
         """Whether a file or folder exists."""
         return self._files.exists(self._entry(name))
 
-    def uri(self, name: str) -> str:
-        """An entry's full path. The catalog would take a relative one as relative to its own."""
-        return self._files.makeQualified(self._entry(name)).toString()
+    def uri(self) -> str:
+        """The full path. The catalog would take a relative one as relative to its own."""
+        return self._files.makeQualified(self._hadoop_path(self.path)).toString()
 
     def names(self, pattern: str) -> list[str]:
         """Last path elements of the entries that match a glob pattern, in order."""

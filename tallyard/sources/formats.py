@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, StructType
 
 from tallyard.functions.missing import nan_as_null
-from tallyard.sources.schemas import DOUBLE
+from tallyard.sources.schemas import BIGINT, DOUBLE, TEXT, schema_of
 
+log = logging.getLogger(__name__)
+
+# A CSV file beyond this size should be read by several tasks.
+LARGE_CSV_BYTES = 256 * 2**20
 # Spark reads a field that equals the null marker as null, and its default marker is empty text.
 # Any other marker keeps a quoted empty field apart from a bare one; this one is a noncharacter.
 _UNUSED_NULL_MARKER = "\ufdd0null\ufdd0"
@@ -35,39 +40,41 @@ class Csv:
     """CSV with a header, as spreadsheets and pandas write it: inner quotes are doubled.
 
     Text passes unchanged, with its outer spaces, backslashes and line breaks. Empty fields and
-    NaN are read as null. A wrong header or a malformed row fails the read.
+    NaN are read as null. A wrong header, a malformed row or a malformed number fails the read.
 
     Attributes:
         line_breaks_in_fields: A file whose fields may span lines has to be read by one task.
-            Turn this off for a very large single file that has none, so that Spark can split it.
+            :func:`csv_dialect_of` turns this off for large files that have none.
         keep_empty_text: Read ``""`` as empty text and only a bare empty field as null.
     """
 
     line_breaks_in_fields: bool = True
     keep_empty_text: bool = False
 
-    def read_options(self) -> dict[str, str]:
-        """The options that make Spark's CSV source read this dialect."""
-        return {
-            "header": "true",
-            "enforceSchema": "false",
-            "mode": "FAILFAST",
-            "escape": '"',
-            # A query on a few columns checks the whole header and whole rows, too.
-            "columnPruning": "false",
-            "multiLine": str(self.line_breaks_in_fields),
-            "nullValue": _UNUSED_NULL_MARKER if self.keep_empty_text else "",
-        }
-
     def read(self, spark: SparkSession, paths: Sequence[str], schema: StructType) -> DataFrame:
         """The rows of the given files and folders."""
-        rows = spark.read.options(**self.read_options()).csv(list(paths), schema)
-        return rows.withColumns({name: nan_as_null(rows[name]) for name in _doubles(schema)})
+        integers, doubles = _named(schema, BIGINT), _named(schema, DOUBLE)
+        as_written = {field.name: field.dataType for field in schema}
+        as_written |= dict.fromkeys(integers, TEXT)
+        reader = spark.read.options(
+            header=True,
+            enforceSchema=False,
+            mode="FAILFAST",
+            # A query on a few columns checks the whole header and whole rows, too.
+            columnPruning=False,
+            escape='"',
+            multiLine=self.line_breaks_in_fields,
+            nanValue="nan",
+            nullValue=_UNUSED_NULL_MARKER if self.keep_empty_text else "",
+        )
+        return reader.csv(list(paths), schema_of(**as_written)).withColumns(
+            {name: _integer(name) for name in integers}
+            | {name: nan_as_null(F.col(name)) for name in doubles}
+        )
 
     def writer(self, rows: DataFrame) -> DataFrameWriter:
         """A writer that saves ``rows`` in this format, as one file per partition."""
-        plain = {name: _without_exponent(rows[name]) for name in _doubles(rows.schema)}
-        writer = rows.withColumns(plain).write.format("csv")
+        writer = with_plain_numbers(rows).write.format("csv")
         return writer.options(
             header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
         )
@@ -80,12 +87,41 @@ CSV = Csv()
 LOSSLESS_CSV = Csv(keep_empty_text=True)
 
 
-def _doubles(schema: StructType) -> list[str]:
-    return [field.name for field in schema if field.dataType == DOUBLE]
+def csv_dialect_of(spark: SparkSession, path: str) -> Csv:
+    """The dialect that lets Spark split the large files of an export, if that is safe.
+
+    A field that spans lines leaves its first line with an odd number of quotes, which a parallel
+    scan can find. An export of small files needs no splitting and is not scanned.
+    """
+    lines = spark.read.text(path)
+    if lines.where(F.col("_metadata.file_size") > LARGE_CSV_BYTES).isEmpty():
+        return CSV
+    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
+    if lines.where(quotes % 2 == 1).isEmpty():
+        return Csv(line_breaks_in_fields=False)
+    log.warning("Fields of %s may span lines, so its large files cannot be split.", path)
+    return CSV
+
+
+def with_plain_numbers(rows: DataFrame) -> DataFrame:
+    """Turn doubles into text for people, with ``12500000.0`` in place of the JVM's ``1.25E7``."""
+    doubles = _named(rows.schema, DOUBLE)
+    return rows.withColumns({name: _without_exponent(rows[name]) for name in doubles})
+
+
+def _named(schema: StructType, kind: DataType) -> list[str]:
+    return [field.name for field in schema if field.dataType == kind]
+
+
+def _integer(name: str) -> Column:
+    """A text column as bigints. pandas writes ``6.0`` for 6 in a column that has gaps."""
+    text = F.col(name)
+    digits = F.when(text.endswith(".0"), F.left(text, F.length(text) - 2)).otherwise(text)
+    refusal = F.raise_error(F.concat(F.lit(f"{name} is not a whole number: "), text))
+    return F.coalesce(digits.try_cast(BIGINT), F.when(text.isNotNull(), refusal))
 
 
 def _without_exponent(value: Column) -> Column:
-    """Text of a double, with ``12500000.0`` in place of the JVM's ``1.25E7``."""
     digits = value.try_cast("decimal(38,10)").cast("string")
     plain = F.when(F.abs(value) >= 1e7, F.regexp_replace(digits, r"(\.[0-9]+?)0*$", "$1"))
     return F.coalesce(plain, value.cast("string"))

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tallyard.plans.reuse import cached
-from tallyard.session import using_defaults
+from tallyard.session import is_local, using_defaults
 from tallyard.sources.tables import Batch, StoredTable, no_rows
 from tallyard.sources.warehouse import Warehouse
 
@@ -85,9 +85,10 @@ class StreamRunner:
             query.processAllAvailable()
 
     def wait(self) -> None:
-        """Block for as long as the streams run; a stream's failure is raised."""
-        for query in self.queries:
-            query.awaitTermination()
+        """Block for as long as any stream runs; the failure of any is raised."""
+        running = self.queries
+        while running:
+            running = [query for query in running if not query.awaitTermination(timeout=1)]
 
     def stop(self) -> None:
         """Stop all streams. Starting them on the same warehouse later resumes them."""
@@ -97,8 +98,12 @@ class StreamRunner:
     def _start(self, name: str, writer: DataStreamWriter) -> None:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         checkpoints = f"{self.warehouse.folder}/checkpoints/{name}"
+        spark, defaults = self.warehouse.spark, dict(_STATE_SETTINGS)
+        if is_local(spark):
+            # State partitions are never coalesced, and one machine has no use for 200 of them.
+            defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
         # A stream copies the settings as it starts.
-        with using_defaults(self.warehouse.spark, _STATE_SETTINGS):
+        with using_defaults(spark, defaults):
             query = writer.trigger(**trigger).option("checkpointLocation", checkpoints).start()
         self.queries.append(query)
         if not self.interval:

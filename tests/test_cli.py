@@ -51,7 +51,7 @@ def test_list_describes_every_query_on_one_line(capsys):
 
 
 def test_analyse_and_dashboard_run_on_csv_exports(exports, warehouse, printed):
-    assert "|2024-05|600.0|" in printed("analyse", exports, warehouse.folder, "--split-files")
+    assert "|2024-05|600.0|" in printed("analyse", exports, warehouse.folder)
     (empty_report,) = Path(warehouse.report("at_risk_inventory").folders()[0]).glob("*.csv")
     assert empty_report.read_text().strip() == ",".join(REPORT_SCHEMAS["at_risk_inventory"].names)
     assert "|Dashboard|1|TotalRevenue|NULL|500.0|" in printed("dashboard", warehouse.folder)

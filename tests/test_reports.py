@@ -153,17 +153,18 @@ def test_half_cents_of_a_price_go_to_the_even_cent(spark, products):
     assert dict(tuples(priced, "discount_pct", "net_revenue")) == {0.1: 5.0, 0.3: 4.98, 0.5: 4.98}
 
 
-def test_the_bridge_separates_volume_price_and_discount(spark, products):
+def test_the_bridge_separates_volume_price_discount_and_typing_errors(spark, products):
     sales = [
         sale("T1", date="2024-06-01", quantity=10, unit_price=100, net_revenue=1000.0),
         sale("T2", date="2025-06-01", quantity=12, unit_price=110, net_revenue=1254.0),
         sale("T3", date="2024-06-01", product_id="P4", net_revenue=70.0),
-        sale("T4", date="2024-07-01", product_id="P2", net_revenue=200.0),
+        sale("T4", date="2024-07-01", product_id="P2", unit_price=200, net_revenue=200.0),
         sale("T5", date="2023-06-30", product_id="P3"),
+        sale("T6", date="2025-06-01", quantity=100, unit_price=110, net_revenue=110.0),
     ]
     assert sorted(tuples(bridge.revenue_bridge(table(spark, "sales_raw", sales), products))) == [
-        ("Paints", 0, 0, 0, 0, 200, 0, 200),
-        ("Plumbing", 1070, 200, 120, -66, 0, -70, 1254),
+        ("Paints", 0, 0, 0, 0, 200, 0, 0, 200),
+        ("Plumbing", 1070, 200, 120, -66, 0, -70, 110, 1364),
     ]
 
 

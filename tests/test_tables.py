@@ -8,13 +8,16 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from tallyard import Dataset
 from tallyard.plans import joins
 from tallyard.plans.reuse import checkpointed
+from tallyard.sources import formats
 from tallyard.sources.folders import Folder, shared_folder
 from tallyard.sources.formats import CSV, LOSSLESS_CSV, Csv
 from tallyard.sources.schemas import INVENTORY, PRODUCTS, SALES, TABLE_SCHEMAS
 from tallyard.sources.tables import Batch
 from tests.support.rows import sale, table, tuples
+from tests.support.sessions import session_with
 
 KEY = ["product_id", "month"]
 
@@ -118,17 +121,37 @@ def test_csv_from_a_spreadsheet_is_read(spark, tmp_path, dialect):
     assert tuples(rows) == [("C1", None, 'Port "A", East')]
 
 
+@pytest.mark.parametrize("last_city", ["Port, East", "Port\nEast", "Port\rEast"])
+def test_a_large_csv_is_split_unless_a_field_spans_lines(spark, tmp_path, monkeypatch, last_city):
+    monkeypatch.setattr(formats, "LARGE_CSV_BYTES", 1000)
+    lines = ["customer_id,customer_type,city", *["C1,Shop,Ashby"] * 300, f'C2,Shop,"{last_city}"']
+    (tmp_path / "customers.csv").write_bytes("\n".join(lines).encode())
+    session = session_with(spark, {"spark.sql.files.maxPartitionBytes": "1000"})
+    customers = Dataset(session, str(tmp_path))["customers"]
+    cities, tasks = zip(*tuples(customers.select("city", F.spark_partition_id())))
+    assert sorted(cities) == ["Ashby"] * 300 + [last_city]
+    assert (len(set(tasks)) > 1) == last_city.isprintable()
+
+
+def test_numbers_as_pandas_writes_them_are_read(spark, tmp_path):
+    lines = [",".join(SALES.names), "T1,,,,6.0,-7,nan,1e-2,,", "T2,,,,,0.0,NaN,5,,"]
+    (tmp_path / "sales.csv").write_text("\n".join(lines))
+    numbers = tuples(CSV.read(spark, [str(tmp_path)], SALES), *SALES.names[4:8])
+    assert numbers == [(6, -7, None, 0.01), (None, 0, None, 5.0)]
+
+
 @pytest.mark.parametrize(
-    "text",
+    ("columns", "line", "error"),
     [
-        "product_id,category,product_name,unit_cost,unit_price\nP1,Paint,Pipe,1,2\n",
-        "product_id,product_name,category,unit_cost,unit_price\nP1,Pipe,Paint,one,2\n",
-        "product_id,product_name,category,unit_cost,unit_price\nP1,Pipe,Paint,1,2,3\n",
+        (PRODUCTS.names[::-1], "1,2,3,4,5", "FAILED_READ_FILE"),
+        (PRODUCTS.names, "P1,Pipe,Paint,1,2,3", "FAILED_READ_FILE"),
+        (PRODUCTS.names, "P1,Pipe,Paint,one,2", "unit_cost is not a whole number: one"),
+        (PRODUCTS.names, "P1,Pipe,Paint,1,2.5", "unit_price is not a whole number: 2.5"),
     ],
 )
-def test_csv_that_does_not_fit_the_schema_is_refused(spark, tmp_path, text):
-    (tmp_path / "products.csv").write_text(text)
-    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+def test_csv_that_does_not_fit_the_schema_is_refused(spark, tmp_path, columns, line, error):
+    (tmp_path / "products.csv").write_text(",".join(columns) + "\n" + line)
+    with pytest.raises(Exception, match=error):
         CSV.read(spark, [str(tmp_path)], PRODUCTS).collect()
 
 
