@@ -17,6 +17,7 @@ from tallyard.plans.joins import stack
 from tallyard.plans.ordering import numbered_in_file_order
 from tallyard.sources.dataset import Dataset
 from tallyard.sources.folders import Folder
+from tallyard.sources.formats import PARQUET
 from tallyard.sources.schemas import SOURCE_TABLES
 from tallyard.sources.warehouse import Warehouse
 
@@ -43,11 +44,11 @@ def register_tables(data: Dataset, warehouse: Warehouse, database: str) -> None:
     """
     data.spark.sql(f"CREATE DATABASE {database} LOCATION '{_location(warehouse, database)}'")
     for name in SOURCE_TABLES:
-        path, copy = data.path(name), warehouse.source(name)
-        if path.endswith(".csv"):
-            copy.replace(data[name])
-            (path,) = copy.folders()
-        location = Folder(data.spark, path).uri()
+        (file_format, paths), copy = data.locate(name), warehouse.source(name)
+        if file_format != PARQUET or len(paths) > 1:
+            copy.replace(file_format.read(data.spark, paths, copy.schema))
+            paths = copy.folders()
+        location = Folder(data.spark, paths[0]).uri()
         data.spark.catalog.createTable(f"{database}.{name}", location, "parquet", copy.schema)
 
 

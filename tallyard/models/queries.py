@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyard.models import demand, lapse, segments, stock_risk
 from tallyard.models.evaluation import ModelRun, report_model_quality
-from tallyard.operators.cleaning import clean_sales
+from tallyard.operators.cleaning import clean_sales_of
 from tallyard.sources.dataset import Dataset
 from tallyard.sources.warehouse import Warehouse
 
@@ -25,7 +25,7 @@ def product_demand_model(
 ) -> DataFrame:
     """Learn demand across products, and predict the three held-out months."""
     data = Dataset(spark, data_dir)
-    run = demand.product_demand_model(clean_sales(data["sales_raw"]), data["products"])
+    run = demand.product_demand_model(clean_sales_of(data), data["products"])
     return _reported("product_demand", run, warehouse_dir)
 
 
@@ -42,7 +42,7 @@ def customer_lapse_model(
 ) -> DataFrame:
     """Learn which customers stop buying, and score the three held-out months."""
     data = Dataset(spark, data_dir)
-    run = lapse.customer_lapse_model(clean_sales(data["sales_raw"]), data["customers"])
+    run = lapse.customer_lapse_model(clean_sales_of(data), data["customers"])
     return _reported("customer_lapse", run, warehouse_dir)
 
 
@@ -51,11 +51,11 @@ def customer_type_model(
 ) -> DataFrame:
     """Learn customer types from orders, and predict one for every buyer."""
     data = Dataset(spark, data_dir)
-    run = segments.customer_type_model(clean_sales(data["sales_raw"]), data["customers"])
+    run = segments.customer_type_model(clean_sales_of(data), data["customers"])
     return _reported("customer_type", run, warehouse_dir)
 
 
 def customer_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cluster buyers into five groups by their behaviour."""
     data = Dataset(spark, data_dir)
-    return segments.customer_clusters(clean_sales(data["sales_raw"]), data["customers"])
+    return segments.customer_clusters(clean_sales_of(data), data["customers"])

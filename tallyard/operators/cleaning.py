@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyard.functions.missing import missing_as_zero
 from tallyard.plans.joins import fits_broadcast, lookup, stack
+from tallyard.sources.dataset import Dataset
 from tallyard.sources.schemas import SALE_COLUMNS
 
 REPLACE = "replace"
@@ -33,6 +34,12 @@ def clean_sales(raw: DataFrame) -> DataFrame:
     return valid_lines(raw).select(_whole_line()).distinct().select("line.*")
 
 
+def clean_sales_of(data: Dataset) -> DataFrame:
+    """A dataset's clean lines: its stored clean table if that is current, else cleaned anew."""
+    stored = data.stored_clean_sales()
+    return clean_sales(data["sales_raw"]) if stored is None else stored
+
+
 def unseen_lines(raw: DataFrame, known: DataFrame) -> DataFrame:
     """The clean lines of ``raw`` that are not clean lines of ``known``.
 

@@ -1,7 +1,7 @@
 """Each operator as a ready query over a folder of input tables.
 
-Every function here starts from the raw tables. To run many of them, store the clean table once
-(see :mod:`tallyard.jobs.cleaning`) and call the operators on that.
+On plain input files, each query cleans the sales for itself. To run many, give them the warehouse
+of an analysis run as ``data_dir``: they then read its stored clean table.
 """
 
 from __future__ import annotations
@@ -26,13 +26,10 @@ from tallyard.operators import (
     stock,
     trends,
 )
+from tallyard.operators.cleaning import clean_sales_of
 from tallyard.sources.dataset import Dataset
 
 
-def _clean(data: Dataset) -> DataFrame:
-    return cleaning.clean_sales(data["sales_raw"])
-
-
 def data_quality_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count bad quantities, missing discounts and repeated ids in the raw export."""
     return quality.data_quality_counts(Dataset(spark, data_dir)["sales_raw"])
@@ -51,7 +48,7 @@ def sales_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the ids that the masters lack, with their revenue and a likely repair."""
     data = Dataset(spark, data_dir)
-    return repairs.orphan_keys(_clean(data), data["products"], data["customers"])
+    return repairs.orphan_keys(clean_sales_of(data), data["products"], data["customers"])
 
 
 def master_label_variants(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,7 +59,7 @@ def master_label_variants(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sale_date_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the malformed sale dates, with their revenue and the day they probably mean."""
-    return repairs.sale_date_repairs(_clean(Dataset(spark, data_dir)))
+    return repairs.sale_date_repairs(clean_sales_of(Dataset(spark, data_dir)))
 
 
 def revenue_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,7 +75,7 @@ def conflicting_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def line_amount_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the lines whose revenue or cost does not follow from their other figures."""
-    return audits.line_amount_audit(_clean(Dataset(spark, data_dir)))
+    return audits.line_amount_audit(clean_sales_of(Dataset(spark, data_dir)))
 
 
 def missing_discount_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,7 +85,7 @@ def missing_discount_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quantity_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find quantities of more than twenty times the product's median."""
-    return audits.quantity_outliers(_clean(Dataset(spark, data_dir)))
+    return audits.quantity_outliers(clean_sales_of(Dataset(spark, data_dir)))
 
 
 def sales_sample(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,60 +96,60 @@ def sales_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 def revenue_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report revenue and gross margin per product category."""
     data = Dataset(spark, data_dir)
-    return reports.revenue_by_category(_clean(data), data["products"])
+    return reports.revenue_by_category(clean_sales_of(data), data["products"])
 
 
 def monthly_revenue_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report revenue per calendar month."""
-    return reports.monthly_revenue_trend(_clean(Dataset(spark, data_dir)))
+    return reports.monthly_revenue_trend(clean_sales_of(Dataset(spark, data_dir)))
 
 
 def top_ten_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report the ten products that earned the most."""
     data = Dataset(spark, data_dir)
-    return reports.top_products(_clean(data), data["products"], limit=10)
+    return reports.top_products(clean_sales_of(data), data["products"], limit=10)
 
 
 def customer_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report buyers and revenue per customer type."""
     data = Dataset(spark, data_dir)
-    return reports.customer_segment(_clean(data), data["customers"])
+    return reports.customer_segment(clean_sales_of(data), data["customers"])
 
 
 def city_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report revenue and transactions per city."""
     data = Dataset(spark, data_dir)
-    return reports.city_performance(_clean(data), data["customers"])
+    return reports.city_performance(clean_sales_of(data), data["customers"])
 
 
 def kpi_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report the four headline figures."""
     data = Dataset(spark, data_dir)
-    return reports.kpi_summary(_clean(data), data["products"], data["customers"])
+    return reports.kpi_summary(clean_sales_of(data), data["products"], data["customers"])
 
 
 def sales_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total sales by every combination of month, category, city and customer type."""
     data = Dataset(spark, data_dir)
-    return drilldown.sales_cube(_clean(data), data["products"], data["customers"])
+    return drilldown.sales_cube(clean_sales_of(data), data["products"], data["customers"])
 
 
 def top_products_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the ten best products of each city and month."""
     data = Dataset(spark, data_dir)
-    return drilldown.top_products_by_city(_clean(data), data["products"], data["customers"])
+    return drilldown.top_products_by_city(clean_sales_of(data), data["products"], data["customers"])
 
 
 def product_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Class the catalogue as A, B or C by cumulative revenue."""
     data = Dataset(spark, data_dir)
-    return drilldown.product_abc_classes(_clean(data), data["products"])
+    return drilldown.product_abc_classes(clean_sales_of(data), data["products"])
 
 
 def segment_share_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split each month's revenue by customer type."""
     data = Dataset(spark, data_dir)
-    return customers.segment_share_by_month(_clean(data), data["customers"])
+    return customers.segment_share_by_month(clean_sales_of(data), data["customers"])
 
 
 def active_customers_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -165,32 +162,32 @@ def active_customers_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
 def customer_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track how many of each month's new customers keep buying."""
     data = Dataset(spark, data_dir)
-    return customers.customer_cohorts(_clean(data), data["customers"])
+    return customers.customer_cohorts(clean_sales_of(data), data["customers"])
 
 
 def customer_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every customer and rank it within its type."""
     data = Dataset(spark, data_dir)
-    return customers.customer_scorecard(_clean(data), data["customers"])
+    return customers.customer_scorecard(clean_sales_of(data), data["customers"])
 
 
 def discount_margin_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the cost and remaining margin of each discount level per category."""
     data = Dataset(spark, data_dir)
-    return promotions.discount_margin_profile(_clean(data), data["products"])
+    return promotions.discount_margin_profile(clean_sales_of(data), data["products"])
 
 
 def discount_response(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the extra units per point of discount for each category and customer type."""
     data = Dataset(spark, data_dir)
-    return promotions.discount_response(_clean(data), data["products"], data["customers"])
+    return promotions.discount_response(clean_sales_of(data), data["products"], data["customers"])
 
 
 def promotion_targeting(spark: SparkSession, data_dir: str) -> DataFrame:
     """Advise where and when to promote, and where to protect margin."""
     data = Dataset(spark, data_dir)
     return promotions.promotion_targeting(
-        _clean(data), data["products"], data["customers"], data["inventory"]
+        clean_sales_of(data), data["products"], data["customers"], data["inventory"]
     )
 
 
@@ -207,31 +204,31 @@ def seasonal_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def product_trend_with_ma(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add a moving average and a trend line to each product's monthly revenue."""
     data = Dataset(spark, data_dir)
-    return trends.product_trend_with_ma(_clean(data), data["products"])
+    return trends.product_trend_with_ma(clean_sales_of(data), data["products"])
 
 
 def category_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure month-on-month and year-on-year growth per category."""
     data = Dataset(spark, data_dir)
-    return trends.category_growth(_clean(data), data["products"])
+    return trends.category_growth(clean_sales_of(data), data["products"])
 
 
 def revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split each category's yearly change in revenue into volume, price, discount and range."""
     data = Dataset(spark, data_dir)
-    return bridge.revenue_bridge(_clean(data), data["products"])
+    return bridge.revenue_bridge(clean_sales_of(data), data["products"])
 
 
 def category_seasonal_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how strong each calendar month is for each category."""
     data = Dataset(spark, data_dir)
-    return trends.category_seasonal_index(_clean(data), data["products"])
+    return trends.category_seasonal_index(clean_sales_of(data), data["products"])
 
 
 def daily_city_moving_average(spark: SparkSession, data_dir: str) -> DataFrame:
     """Smooth each city's daily revenue over one and four weeks."""
     data = Dataset(spark, data_dir)
-    return trends.daily_city_moving_average(_clean(data), data["customers"])
+    return trends.daily_city_moving_average(clean_sales_of(data), data["customers"])
 
 
 def revenue_forecast_next3(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -247,43 +244,45 @@ def revenue_forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 def city_category_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast revenue per city and category, with standard errors."""
     data = Dataset(spark, data_dir)
-    return forecasts.city_category_forecast(_clean(data), data["products"], data["customers"])
+    return forecasts.city_category_forecast(
+        clean_sales_of(data), data["products"], data["customers"]
+    )
 
 
 def seasonal_revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast revenue per category from its trend and its seasons."""
     data = Dataset(spark, data_dir)
-    return forecasts.seasonal_revenue_forecast(_clean(data), data["products"])
+    return forecasts.seasonal_revenue_forecast(clean_sales_of(data), data["products"])
 
 
 def product_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast three months of units per product from its trend line."""
     data = Dataset(spark, data_dir)
-    return demand.product_demand_forecast(_clean(data), data["products"])
+    return demand.product_demand_forecast(clean_sales_of(data), data["products"])
 
 
 def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test three forecasting methods on each product's last six months."""
     data = Dataset(spark, data_dir)
-    return demand.forecast_backtest(_clean(data), data["products"])
+    return demand.forecast_backtest(clean_sales_of(data), data["products"])
 
 
 def demand_smoothing_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit exponential smoothing to each product's demand."""
     data = Dataset(spark, data_dir)
-    return demand.demand_smoothing_fit(_clean(data), data["products"])
+    return demand.demand_smoothing_fit(clean_sales_of(data), data["products"])
 
 
 def robust_demand_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit each product's demand trend by least absolute errors."""
     data = Dataset(spark, data_dir)
-    return demand.robust_demand_trend(_clean(data), data["products"])
+    return demand.robust_demand_trend(clean_sales_of(data), data["products"])
 
 
 def product_demand_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Class each product's demand as smooth, erratic, intermittent or lumpy."""
     data = Dataset(spark, data_dir)
-    return demand.product_demand_patterns(_clean(data), data["products"])
+    return demand.product_demand_patterns(clean_sales_of(data), data["products"])
 
 
 def priced_lines_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -313,7 +312,7 @@ def inventory_ledger_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def inventory_sales_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set each product's dispatched units against its sold units."""
     data = Dataset(spark, data_dir)
-    return ledger.inventory_sales_reconciliation(data["inventory"], _clean(data))
+    return ledger.inventory_sales_reconciliation(data["inventory"], clean_sales_of(data))
 
 
 def at_risk_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -359,7 +358,7 @@ def stock_ageing(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_line_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate quantiles of line revenue per category and month."""
     data = Dataset(spark, data_dir)
-    return estimates.approx_line_value_quantiles(_clean(data), data["products"])
+    return estimates.approx_line_value_quantiles(clean_sales_of(data), data["products"])
 
 
 def approx_heavy_hitters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -370,4 +369,4 @@ def approx_heavy_hitters(spark: SparkSession, data_dir: str) -> DataFrame:
 def stratified_audit_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Draw a hundred clean lines from each category for manual checking."""
     data = Dataset(spark, data_dir)
-    return estimates.stratified_audit_sample(_clean(data), data["products"])
+    return estimates.stratified_audit_sample(clean_sales_of(data), data["products"])

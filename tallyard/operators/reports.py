@@ -7,7 +7,7 @@ built on it. Labels compare exactly, and null is a label like any other.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyard.functions.dates import month_label
@@ -20,6 +20,7 @@ from tallyard.functions.money import (
     wide_sum,
 )
 from tallyard.operators.lines import AMOUNTS, with_amounts, with_customer, with_month
+from tallyard.plans.joins import stack
 
 
 def product_totals(clean: DataFrame) -> DataFrame:
@@ -136,29 +137,34 @@ def kpi_summary(clean: DataFrame, products: DataFrame, customers: DataFrame) ->
             *[wide_sum(F.when(F.col("listed"), F.col(name))).alias(name) for name in AMOUNTS],
         )
     )
-    overall = categories.agg(
-        total(rounded_units("revenue_cents")).alias("revenue"),
-        total(rounded_units("margin_cents")).alias("margin"),
-        total("line_count").alias("line_count"),
-    )
     buyers = clean.select("customer_id").distinct().join(customers, "customer_id")
-    return _kpis(overall, lines=F.col("line_count"), buyers=buyers.agg(F.count("*")).scalar())
+    return _kpis(
+        categories.select(
+            rounded_units("revenue_cents").alias("revenue"),
+            rounded_units("margin_cents").alias("margin"),
+            "line_count",
+        ),
+        buyers.agg(F.count("*").alias("buyers")),
+    )
 
 
 def kpis_from_reports(categories: DataFrame, segments: DataFrame, clean: DataFrame) -> DataFrame:
     """The figures of :func:`kpi_summary`, from finished category and segment reports."""
-    overall = categories.agg(
-        total(F.col("total_revenue").cast("bigint")).alias("revenue"),
-        total(F.col("gross_margin").cast("bigint")).alias("margin"),
+    return _kpis(
+        categories.select(
+            F.col("total_revenue").cast("bigint").alias("revenue"),
+            F.col("gross_margin").cast("bigint").alias("margin"),
+        ),
+        clean.agg(F.count("*").alias("line_count")),
+        segments.select(F.col("num_customers").alias("buyers")),
     )
-    buyers = segments.agg(total("num_customers"))
-    return _kpis(overall, lines=clean.agg(F.count("*")).scalar(), buyers=buyers.scalar())
 
 
-def _kpis(overall: DataFrame, lines: Column, buyers: Column) -> DataFrame:
-    return overall.select(
-        F.col("revenue").cast("double").alias("total_revenue"),
-        ratio(F.col("margin"), F.col("revenue")).alias("gross_margin_pct"),
-        lines.alias("total_transactions"),
-        buyers.alias("active_customers"),
+def _kpis(*parts: DataFrame) -> DataFrame:
+    """Add up the ``revenue``, ``margin``, ``line_count`` and ``buyers`` that the parts hold."""
+    return stack(parts).agg(
+        total("revenue").cast("double").alias("total_revenue"),
+        ratio(total("margin"), total("revenue")).alias("gross_margin_pct"),
+        total("line_count").alias("total_transactions"),
+        total("buyers").alias("active_customers"),
     )

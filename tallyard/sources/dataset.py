@@ -7,8 +7,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyard.sources.folders import Folder
-from tallyard.sources.formats import PARQUET, csv_dialect_of
+from tallyard.sources.formats import PARQUET, FileFormat, csv_dialect_of
 from tallyard.sources.schemas import TABLE_SCHEMAS
+from tallyard.sources.warehouse import Warehouse
 
 # How much of a backlog a stream takes into one micro-batch; the rest follows in later ones.
 DEFAULT_BATCH_BYTES = 256 * 2**30
@@ -16,28 +17,41 @@ DEFAULT_BATCH_BYTES = 256 * 2**30
 
 @dataclass(frozen=True)
 class Dataset:
-    """The input tables under ``folder``, each a file or folder named ``<table>.parquet``.
+    """The input tables under ``folder``.
 
-    ``data["products"]`` reads a table, from ``products.csv`` if only that is there.
-    ``data.stream("sales_feed")`` follows a Parquet table.
+    ``data["products"]`` reads the first of these that is there: the table that a load stored, if
+    the folder is a warehouse; a file or folder named ``products.parquet``; or ``products.csv``.
     """
 
     spark: SparkSession
     folder: str
 
-    def path(self, table: str) -> str:
-        """Where a table lies."""
-        files = Folder(self.spark, self.folder)
-        only_csv = not files.has(f"{table}.parquet") and files.has(f"{table}.csv")
-        return f"{self.folder}/{table}.{'csv' if only_csv else 'parquet'}"
-
     def __getitem__(self, table: str) -> DataFrame:
-        path = self.path(table)
-        file_format = csv_dialect_of(self.spark, path) if path.endswith(".csv") else PARQUET
-        return file_format.read(self.spark, [path], TABLE_SCHEMAS[table])
+        file_format, paths = self.locate(table)
+        return file_format.read(self.spark, paths, TABLE_SCHEMAS[table])
+
+    def locate(self, table: str) -> tuple[FileFormat, list[str]]:
+        """A table's format, and where its files lie."""
+        files = Folder(self.spark, self.folder)
+        if files.has(table) and (loaded := Warehouse(self.spark, self.folder).folders(table)):
+            return PARQUET, loaded
+        if files.has(f"{table}.parquet"):
+            return PARQUET, [f"{self.folder}/{table}.parquet"]
+        if files.has(f"{table}.csv"):
+            path = f"{self.folder}/{table}.csv"
+            return csv_dialect_of(self.spark, path), [path]
+        raise FileNotFoundError(f"{self.folder} has no table {table}, stored or as Parquet or CSV.")
+
+    def stored_clean_sales(self) -> DataFrame | None:
+        """The clean table, if the folder is a warehouse that made one after its last load."""
+        warehouse = Warehouse(self.spark, self.folder)
+        loaded_at, clean = warehouse.source("sales_raw").changed_at(), warehouse.sales_clean
+        return clean.read() if 0 < loaded_at < clean.changed_at() else None
 
     def stream(self, table: str, batch_bytes: int = DEFAULT_BATCH_BYTES) -> DataFrame:
-        """A table as a stream of its files; a backlog is worked off ``batch_bytes`` at a time."""
+        """Follow ``<table>.parquet``; a backlog is worked off ``batch_bytes`` at a time."""
+        if not Folder(self.spark, self.folder).has(f"{table}.parquet"):
+            raise FileNotFoundError(f"{self.folder} has no {table}.parquet to follow.")
         # A stream refuses the path of a single file, but takes a pattern that matches it.
         pattern = f"{self.folder}/{{{table}.parquet}}"
         reader = self.spark.readStream.schema(TABLE_SCHEMAS[table])

@@ -58,6 +58,10 @@ class Folder:
         entries = self._matches(pattern)
         return entries[len(entries) - 1].getPath().getName() if entries else None
 
+    def modified_at(self, name: str) -> int:
+        """When a file was written, in milliseconds since 1970."""
+        return self._files.getFileStatus(self._entry(name)).getModificationTime()
+
     def read_text(self, name: str) -> str:
         """The contents of a file."""
         stream = self._files.open(self._entry(name))

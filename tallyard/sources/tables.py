@@ -27,6 +27,7 @@ from tallyard.plans.joins import fits_broadcast, lookup
 from tallyard.sources.folders import Folder
 from tallyard.sources.formats import PARQUET, FileFormat
 
+_VERSION_FILES = "[0-9]*.json"
 _PART = "part"
 _NULL_PART = "none"
 _FOLDER_OF_FILE = rf"(data/[0-9a-f]+(?:/{_PART}=[^/]+)?)/[^/]+$"
@@ -78,6 +79,11 @@ class StoredTable:
         """Whether the table has been written."""
         return self._current().number > 0
 
+    def changed_at(self) -> int:
+        """When the table last changed, in milliseconds since 1970; 0 if it was never written."""
+        name = self._versions.last_name(_VERSION_FILES)
+        return self._versions.modified_at(name) if name else 0
+
     def has_applied(self, batch: Batch) -> bool:
         """Whether the change named ``batch`` is part of the table."""
         return self._current().includes(batch)
@@ -160,7 +166,7 @@ class StoredTable:
             self._commit(version, untouched + self._write(rows), None)
 
     def _current(self) -> _Version:
-        name = self._versions.last_name("[0-9]*.json")
+        name = self._versions.last_name(_VERSION_FILES)
         if name is None:
             return _Version(0, [], {})
         return _Version(**json.loads(self._versions.read_text(name)))

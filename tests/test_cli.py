@@ -61,6 +61,26 @@ def test_load_prints_control_totals(exports, warehouse, printed):
     assert "|sales_raw|discount_pct|2|1|0.0|" in printed("load", exports, warehouse.folder)
 
 
+def test_queries_on_a_warehouse_use_its_clean_table_until_the_next_load(exports, warehouse):
+    def monthly_revenue():
+        report = QUERIES["monthly_revenue_trend"](warehouse.spark, warehouse.folder)
+        return {Path(file).parents[2].name for file in report.inputFiles()}, report.count()
+
+    main(["load", exports, warehouse.folder])
+    main(["query", "sales_clean", warehouse.folder, "--warehouse", warehouse.folder])
+    assert monthly_revenue() == ({"sales_clean"}, 2)
+    with Path(exports, "sales_raw.csv").open("a") as export:
+        export.write("\nT3,2024-03-05,P1,C1,1,100,0,100,60,60")
+    main(["load", exports, warehouse.folder])
+    assert monthly_revenue() == ({"sales_raw"}, 3)
+
+
+@pytest.mark.parametrize("name", ["kpi_summary", "stream_sales_clean"])
+def test_a_missing_table_is_an_error_and_not_an_empty_result(spark, tmp_path, name):
+    with pytest.raises(FileNotFoundError, match="sales_"):
+        main(["query", name, str(tmp_path)])
+
+
 def test_queries_run_on_csv_exports_and_relative_paths(exports, warehouse, printed):
     data, tables = os.path.relpath(exports), os.path.relpath(warehouse.folder)
     assert '|Pipe4"long|Plumbing|5|500.0|' in printed("query", "top_ten_products", data)
