@@ -3,18 +3,21 @@
 from __future__ import annotations
 
 from collections import Counter
+from functools import cache
 
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tallyard.models import queries
+from tallyard import Warehouse
+from tallyard.catalog import QUERIES, keeps_tables
 from tallyard.models.demand import product_demand_model
 from tallyard.models.evaluation import model_quality
 from tallyard.models.lapse import customer_lapse_model
 from tallyard.models.segments import customer_clusters, customer_type_model
 from tallyard.models.stock_risk import stock_risk_model
+from tallyard.plans.concurrency import side_by_side
 from tests.support.comparison import DEFINITIONS, assert_same_table, run_sql
 from tests.support.rows import sale, table, tuples
 
@@ -60,6 +63,22 @@ BUYERS = f"""
 """
 
 
+@pytest.fixture(scope="module")
+def runs(spark, folders):
+    """Runs a model on all three folders at once; gives its predictions and warehouse by folder."""
+
+    @cache
+    def run_everywhere(name: str) -> dict:
+        def run(data_dir: str):
+            warehouse = Warehouse.open(spark, None)
+            arguments = [data_dir, warehouse.folder] if keeps_tables(name) else [data_dir]
+            return data_dir, (QUERIES[name](spark, *arguments), warehouse)
+
+        return dict(side_by_side(spark, run, folders.values()))
+
+    return run_everywhere
+
+
 @pytest.fixture(scope="module")
 def held_out_from(sample_dir):
     first_day = f"SELECT min(month_start)::VARCHAR FROM {AGED_LINES} WHERE age < 3"
@@ -79,13 +98,18 @@ def area_under_roc(outcomes: pd.Series, scores: pd.Series) -> float | None:
     return (np.sign(margins).mean() + 1) / 2 if margins.size else None
 
 
+def assert_no_effect(predict, original, changed) -> None:
+    before, after = side_by_side(original.sparkSession, predict, [original, changed])
+    assert before and after == before
+
+
 def reported(warehouse, name: str) -> tuple:
     (figures,) = tuples(model_quality(warehouse, name).read(), "model", "baseline", "cases")
     return figures
 
 
-def test_the_demand_model_beats_repeating_the_last_month(spark, data_dir, warehouse):
-    predictions = queries.product_demand_model(spark, data_dir, warehouse.folder)
+def test_the_demand_model_beats_repeating_the_last_month(runs, data_dir):
+    predictions, warehouse = runs("product_demand_model")[data_dir]
     cases = checked_cases(predictions, DEMAND_CASES, data_dir)
     assert cases.predicted_units.between(0, np.inf, inclusive="left").all()
     model, baseline = (
@@ -95,8 +119,8 @@ def test_the_demand_model_beats_repeating_the_last_month(spark, data_dir, wareho
     assert cases.product_id.nunique() < 200 or model < baseline
 
 
-def test_the_lapse_model_ranks_as_well_as_days_since_the_last_purchase(spark, data_dir, warehouse):
-    predictions = queries.customer_lapse_model(spark, data_dir, warehouse.folder)
+def test_the_lapse_model_ranks_as_well_as_days_since_the_last_purchase(runs, data_dir):
+    predictions, warehouse = runs("customer_lapse_model")[data_dir]
     cases = checked_cases(predictions, LAPSE_CASES, data_dir)
     assert cases.lapse_risk.between(0, 1).all()
     model = area_under_roc(cases.lapsed, cases.lapse_risk)
@@ -105,8 +129,8 @@ def test_the_lapse_model_ranks_as_well_as_days_since_the_last_purchase(spark, da
     assert len(cases) < 200 or model >= baseline
 
 
-def test_the_stock_model_beats_assuming_no_change(spark, data_dir, warehouse):
-    predictions = queries.stock_risk_model(spark, data_dir, warehouse.folder)
+def test_the_stock_model_beats_assuming_no_change(runs, data_dir):
+    predictions, warehouse = runs("stock_risk_model")[data_dir]
     cases = checked_cases(predictions, STOCK_CASES, data_dir)
     assert cases.risk.between(0, 1).all()
     model = area_under_roc(cases.at_risk, cases.risk)
@@ -115,8 +139,8 @@ def test_the_stock_model_beats_assuming_no_change(spark, data_dir, warehouse):
     assert len(cases) < 200 or model > baseline
 
 
-def test_the_type_model_beats_naming_the_commonest_type(spark, data_dir, warehouse):
-    predictions = queries.customer_type_model(spark, data_dir, warehouse.folder)
+def test_the_type_model_beats_naming_the_commonest_type(runs, data_dir):
+    predictions, warehouse = runs("customer_type_model")[data_dir]
     buyers = checked_cases(predictions, BUYERS, data_dir)
     typed, held_out = buyers.dropna(subset="customer_type"), buyers[buyers.held_out]
     assert held_out.customer_type.notna().all()
@@ -130,8 +154,9 @@ def test_the_type_model_beats_naming_the_commonest_type(spark, data_dir, warehou
         assert model >= baseline + 0.15
 
 
-def test_clusters_are_tight_and_settled(spark, data_dir):
-    buyers = checked_cases(queries.customer_clusters(spark, data_dir), BUYERS, data_dir)
+def test_clusters_are_tight_and_settled(runs, data_dir):
+    clusters, _ = runs("customer_clusters")[data_dir]
+    buyers = checked_cases(clusters, BUYERS, data_dir)
     assert buyers.cluster_id.between(1, 5).all()
     if len(buyers) >= 50:
         measures = [buyers.revenue.clip(0) + 1, buyers.line_count, buyers.units / buyers.line_count]
@@ -152,7 +177,7 @@ def test_held_out_quantities_do_not_change_predicted_demand(sample, sample_clean
 
     factor = F.when(F.col("date") >= held_out_from, 50).otherwise(1)
     inflated = sample_clean.withColumn("quantity", F.col("quantity") * factor)
-    assert predicted(inflated) == predicted(sample_clean)
+    assert_no_effect(predicted, sample_clean, inflated)
 
 
 def test_held_out_buyers_do_not_change_lapse_risks(sample, sample_clean, held_out_from):
@@ -161,7 +186,7 @@ def test_held_out_buyers_do_not_change_lapse_risks(sample, sample_clean, held_ou
         return dict(tuples(run.predictions, "customer_id", "lapse_risk"))
 
     known_buyer = F.when(F.col("date") < held_out_from, F.col("customer_id"))
-    assert risks(sample_clean.withColumn("customer_id", known_buyer)) == risks(sample_clean)
+    assert_no_effect(risks, sample_clean, sample_clean.withColumn("customer_id", known_buyer))
 
 
 def test_the_latest_count_does_not_change_stock_risks(sample):
@@ -173,7 +198,7 @@ def test_the_latest_count_does_not_change_stock_risks(sample):
     recounted = inventory.withColumns(
         {name: F.col(name) + step * shift for step, name in enumerate(inventory.columns[2:], 1)}
     )
-    assert risks(recounted) == risks(inventory)
+    assert_no_effect(risks, inventory, recounted)
 
 
 def test_held_out_types_do_not_change_predicted_types(sample, sample_clean):

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import io
 import re
+from concurrent.futures import wait
 from contextlib import redirect_stdout
 
 import pytest
@@ -34,6 +35,20 @@ def scores(spark):
     return spark.range(3000, numPartitions=5).select("id", group, (F.hash("id") % 9).alias("score"))
 
 
+@pytest.fixture(scope="module")
+def large_table_plans(spark, odd_dir, started):
+    def plan(name: str) -> tuple[str, int]:
+        result = QUERIES[name](session_with(spark, AS_IF_LARGE), odd_dir)
+        return plan_of(result), cleaning_shuffles(result)
+
+    test = test_large_tables_get_no_pairing_forced_broadcast_or_row_python
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
+        plans = started(test, plan, "name")
+        wait(plans.values())
+    return plans
+
+
 def plan_of(rows) -> str:
     with redirect_stdout(io.StringIO()) as text:
         rows.explain()
@@ -109,16 +124,12 @@ def test_side_by_side_keeps_the_order_and_raises_failures(spark):
 
 
 @pytest.mark.parametrize("name", OPERATOR_QUERIES)
-def test_large_tables_get_no_pairing_forced_broadcast_or_row_by_row_python(
-    spark, odd_dir, monkeypatch, name
-):
-    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
-    result = QUERIES[name](session_with(spark, AS_IF_LARGE), odd_dir)
-    plan = plan_of(result)
+def test_large_tables_get_no_pairing_forced_broadcast_or_row_python(large_table_plans, name):
+    plan, shuffles = large_table_plans[(name,)].result()
     assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan)
     assert all(map(BOUNDED_BROADCAST.search, re.findall("BroadcastHashJoin .*", plan)))
     # The second shuffle for outliers holds only the few large lines.
-    assert cleaning_shuffles(result) <= (2 if name == "quantity_outliers" else 1)
+    assert shuffles <= (2 if name == "quantity_outliers" else 1)
 
 
 def test_filters_and_column_choices_reach_the_scan(spark, sample_dir):

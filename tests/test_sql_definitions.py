@@ -25,11 +25,6 @@ ORDERED = {
 }
 
 
-@pytest.fixture(scope="module")
-def folders(sample_dir, odd_dir, empty_dir):
-    return {"sample": sample_dir, "odd": odd_dir, "empty": empty_dir}
-
-
 @pytest.fixture(scope="module")
 def results(spark, folders, started):
     def run(name: str, tables: str):

@@ -11,6 +11,7 @@ from tallyard.catalog import QUERIES
 from tallyard.sources.schemas import SALE_COLUMNS
 from tallyard.streaming import daily, depots, queries, reports
 from tallyard.streaming.runner import StreamRunner
+from tallyard.streaming.state import new_clean_lines
 from tests.support.comparison import assert_defined_result
 from tests.support.odd_tables import odd_tables
 from tests.support.rows import delivery, sale, tuples, write_tables
@@ -90,6 +91,21 @@ def test_a_backlog_is_worked_off_in_several_batches(spark, warehouse, tmp_path):
     assert [batch.numInputRows for batch in runner.queries[0].recentProgress] == [1, 1, 1]
 
 
+def test_a_batch_whose_cached_rows_are_lost_is_recomputed_the_same(spark, warehouse, tmp_path):
+    seen = []
+
+    def read_twice(lines, _batch):
+        first = sorted(tuples(lines, "transaction_id"))
+        seen.append((first, sorted(tuples(lines.unpersist(blocking=True), "transaction_id"))))
+
+    for part, names in enumerate([("T1", "T2"), ("T2", "T3"), ("T3", "T4")]):
+        arrived = [delivery(2 * part + n, "2024-01-15", sale(name)) for n, name in enumerate(names)]
+        data = Dataset(spark, write_tables(tmp_path / "data", {"sales_feed": arrived}, part))
+        new_lines = new_clean_lines(data.stream("sales_feed"))
+        StreamRunner(warehouse).each_batch("lost", new_lines, read_twice)
+    assert seen == [(new, new) for new in ([("T1",), ("T2",)], [("T3",)], [("T4",)])]
+
+
 def test_a_late_line_is_rebooked_when_an_earlier_copy_turns_up(spark, warehouse, tmp_path):
     def deliver_and_run(part: int, *deliveries):
         data_dir = write_tables(tmp_path / "data", {"sales_feed": deliveries}, part)
