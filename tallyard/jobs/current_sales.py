@@ -34,10 +34,10 @@ def current_sales(warehouse: Warehouse) -> StoredTable:
     return warehouse.table("sales_current", schema, partition_by=month_label_of_text(F.col("date")))
 
 
-def start_from_export(warehouse: Warehouse, raw: DataFrame, export_no: int = 0) -> None:
-    """Start the table over from an export, unless it already rests on this or a later one."""
+def start_from_export(warehouse: Warehouse, raw: DataFrame, export_id: str) -> None:
+    """Start the table over from an export, unless it already rests on the one of this id."""
     lines = clean_sales(raw).withColumn("origin", F.lit(FROM_EXPORT))
-    current_sales(warehouse).replace(lines, Batch(FROM_EXPORT, export_no))
+    current_sales(warehouse).replace(lines, Batch(f"{FROM_EXPORT} {export_id}"))
 
 
 def merge_batch(warehouse: Warehouse, deliveries: DataFrame, batch: Batch) -> None:

@@ -27,9 +27,9 @@ def stock_ledger(warehouse: Warehouse) -> StoredTable:
     return warehouse.table("stock_ledger", INVENTORY, partition_by=F.col("month"))
 
 
-def start_from_statement(warehouse: Warehouse, inventory: DataFrame, statement_no: int = 0) -> None:
-    """Start the ledger over from a statement, unless it already rests on this or a later one."""
-    stock_ledger(warehouse).replace(inventory, Batch("statement", statement_no))
+def start_from_statement(warehouse: Warehouse, inventory: DataFrame, statement_id: str) -> None:
+    """Start the ledger over from a statement, unless it already rests on the one of this id."""
+    stock_ledger(warehouse).replace(inventory, Batch(f"statement {statement_id}"))
 
 
 def close_months(

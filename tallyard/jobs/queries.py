@@ -1,7 +1,7 @@
 """Each batch job as one call on a folder of input tables.
 
 A job keeps its tables in ``warehouse_dir``. Without one, it starts from nothing in a new folder
-under ``spark.checkpoint.dir``.
+under ``spark.checkpoint.dir``. A table that builds on an export starts over when that changes.
 """
 
 from __future__ import annotations
@@ -81,7 +81,7 @@ def sales_clean_incremental(
 ) -> DataFrame:
     """Merge the feed into the stored clean sales, batch by batch."""
     data, warehouse = Dataset(spark, data_dir), Warehouse.open(spark, warehouse_dir)
-    current_sales.start_from_export(warehouse, data["sales_raw"])
+    current_sales.start_from_export(warehouse, data["sales_raw"], data.fingerprint("sales_raw"))
     current_sales.merge_feed(warehouse, data["sales_feed"])
     return current_sales.current_sales(warehouse).read()
 
@@ -91,7 +91,7 @@ def sales_corrections_merge(
 ) -> DataFrame:
     """Apply replacements and voids to the stored clean sales."""
     data, warehouse = Dataset(spark, data_dir), Warehouse.open(spark, warehouse_dir)
-    current_sales.start_from_export(warehouse, data["sales_raw"])
+    current_sales.start_from_export(warehouse, data["sales_raw"], data.fingerprint("sales_raw"))
     current_sales.apply_corrections(warehouse, data["sales_corrections"])
     lines = current_sales.current_sales(warehouse).read()
     corrected = F.col("origin") == current_sales.FROM_CORRECTION
@@ -103,7 +103,7 @@ def monthly_revenue_restatement(
 ) -> DataFrame:
     """Restate stored monthly revenue where the feed adds lines to it."""
     data, warehouse = Dataset(spark, data_dir), Warehouse.open(spark, warehouse_dir)
-    restatement.store_monthly_revenue(warehouse, data["sales_raw"])
+    restatement.store_monthly_revenue(warehouse, data["sales_raw"], data.fingerprint("sales_raw"))
     return restatement.restate_monthly_revenue(warehouse, data["sales_raw"], data["sales_feed"])
 
 
@@ -140,7 +140,7 @@ def inventory_month_close(
     """Extend the stored stock ledger over the open months."""
     data, warehouse = Dataset(spark, data_dir), Warehouse.open(spark, warehouse_dir)
     inventory = data["inventory"]
-    ledger.start_from_statement(warehouse, inventory)
+    ledger.start_from_statement(warehouse, inventory, data.fingerprint("inventory"))
     return ledger.close_months(warehouse, inventory, data["stock_receipts"], data["sales_feed"])
 
 

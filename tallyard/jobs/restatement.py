@@ -24,13 +24,13 @@ def monthly_revenue(warehouse: Warehouse) -> StoredTable:
     return warehouse.table("monthly_revenue", schema)
 
 
-def store_monthly_revenue(warehouse: Warehouse, raw: DataFrame, export_no: int = 0) -> None:
-    """Start the table over from an export, unless it already rests on this or a later one."""
+def store_monthly_revenue(warehouse: Warehouse, raw: DataFrame, export_id: str) -> None:
+    """Start the table over from an export, unless it already rests on the one of this id."""
     revenue = F.zeroifnull("revenue_cents")
     months = monthly_totals(clean_sales(raw)).withColumns(
         {"exported_cents": revenue, "new_lines": F.lit(0), "revenue_cents": revenue}
     )
-    monthly_revenue(warehouse).replace(months, Batch("export", export_no))
+    monthly_revenue(warehouse).replace(months, Batch(f"export {export_id}"))
 
 
 def restate_monthly_revenue(warehouse: Warehouse, raw: DataFrame, feed: DataFrame) -> DataFrame:

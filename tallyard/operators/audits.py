@@ -54,8 +54,8 @@ def line_amount_audit(clean: DataFrame) -> DataFrame:
     """One row per line and amount that disagrees with the line's own price, quantity and discount.
 
     An amount may be off by a cent, because tills round it. A check is skipped if a value it needs
-    is null. Spark drops the lines that are plainly right in front of cleaning's shuffle, so only
-    the few doubtful ones are shuffled and worked out exactly.
+    is null. Lines that clearly agree are dropped before cleaning's shuffle, so only the few
+    doubtful ones are shuffled and worked out exactly.
     """
     quantity = F.col("quantity")
     billed = to_cents(F.col("net_revenue")) * F.lit(_CENT)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyard.sources.folders import Folder
 from tallyard.sources.formats import PARQUET, FileFormat, csv_dialect_of
@@ -42,6 +43,13 @@ class Dataset:
             return csv_dialect_of(self.spark, path), [path]
         raise FileNotFoundError(f"{self.folder} has no table {table}, stored or as Parquet or CSV.")
 
+    def fingerprint(self, table: str) -> str:
+        """A name that changes whenever a table's files do. Their contents are not read."""
+        reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
+        files = reader.load(self.locate(table)[1])
+        combined = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
+        return str(files.agg(combined).first()[0])
+
     def stored_clean_sales(self) -> DataFrame | None:
         """The clean table, if the folder is a warehouse that made one after its last load."""
         warehouse = Warehouse(self.spark, self.folder)

@@ -9,6 +9,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from tallyard.catalog import QUERIES
 from tallyard.jobs import current_sales, dashboard, ledger, queries, restatement, sql_script
 from tallyard.jobs.analysis import run_analysis
 from tallyard.jobs.loading import control_totals, load_source_tables
@@ -23,7 +24,7 @@ from tests.support.comparison import (
     run_sql,
     sort_key,
 )
-from tests.support.rows import sale, tuples, write_tables
+from tests.support.rows import delivery, sale, tuples, write_tables
 from tests.support.stops import stopped_at_write
 
 pytestmark = pytest.mark.usefixtures("stoppable")
@@ -136,7 +137,7 @@ def test_merging_the_feed_resumes_after_a_stop_and_then_has_nothing_to_do(odd, w
 
 def test_batches_may_overlap_come_in_any_order_and_be_large(odd, warehouse, monkeypatch):
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
-    current_sales.start_from_export(warehouse, odd["sales_raw"])
+    current_sales.start_from_export(warehouse, odd["sales_raw"], export_id="March")
     for number, cut in enumerate(["delivery_id >= 200", "delivery_id < 250"]):
         current_sales.merge_batch(warehouse, odd["sales_feed"].where(cut), Batch("resent", number))
     stored = current_sales.current_sales(warehouse).read()
@@ -169,7 +170,7 @@ def test_product_updates_apply_whole_or_not_at_all_and_only_once(odd, warehouse)
 
 def test_restating_again_leaves_stored_revenue_the_same(odd, warehouse):
     stored = restatement.monthly_revenue(warehouse)
-    restatement.store_monthly_revenue(warehouse, odd["sales_raw"])
+    restatement.store_monthly_revenue(warehouse, odd["sales_raw"], odd.fingerprint("sales_raw"))
     exported = set(tuples(stored.read()))
     changes = queries.monthly_revenue_restatement(odd.spark, odd.folder, warehouse.folder)
     restated = set(tuples(stored.read()))
@@ -181,7 +182,7 @@ def test_restating_again_leaves_stored_revenue_the_same(odd, warehouse):
 
 def test_closing_months_again_picks_up_late_lines_and_adds_no_row_twice(odd, warehouse):
     stored, inventory = ledger.stock_ledger(warehouse), odd["inventory"]
-    ledger.start_from_statement(warehouse, inventory)
+    ledger.start_from_statement(warehouse, inventory, odd.fingerprint("inventory"))
     closed = set(stored.folders())
     early = odd["sales_feed"].where("delivery_id < 100")
     ledger.close_months(warehouse, inventory, odd["stock_receipts"], early)
@@ -190,3 +191,13 @@ def test_closing_months_again_picks_up_late_lines_and_adds_no_row_twice(odd, war
     assert_defined_result(added, "inventory_month_close", odd.folder)
     assert_same_table(stored.read().toArrow(), inventory.union(added).toArrow())
     assert closed < set(stored.folders())
+
+
+@pytest.mark.parametrize("name", ["sales_clean_incremental", "monthly_revenue_restatement"])
+def test_a_changed_export_starts_the_stored_table_over(warehouse, tmp_path, name):
+    feed = [delivery(1, "2024-02-01", sale("T3"))]
+    data_dir = write_tables(tmp_path / "data", {"sales_raw": [sale("T1")], "sales_feed": feed})
+    QUERIES[name](warehouse.spark, data_dir, warehouse.folder)
+    write_tables(tmp_path / "data", {"sales_raw": [sale("T2", net_revenue=7.0)]})
+    result = QUERIES[name](warehouse.spark, data_dir, warehouse.folder)
+    assert_defined_result(result, name, data_dir)
