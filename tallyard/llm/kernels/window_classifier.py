@@ -25,8 +25,8 @@ _WINDOWS_AT_ONCE = 384
 class NetworkSettings:
     """The shape of the network and how it is trained."""
 
-    window: int = 96
-    stride: int = 72
+    window: int = 192
+    stride: int = 160
     embedding: int = 8
     hidden: int = 12
     vocabulary: int = 4096
