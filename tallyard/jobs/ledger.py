@@ -10,7 +10,7 @@ from tallyard.operators.ledger import inventory_rollforward, open_months
 from tallyard.plans.reuse import cached
 from tallyard.sources.formats import LOSSLESS_CSV
 from tallyard.sources.schemas import INVENTORY
-from tallyard.sources.tables import Batch, StoredTable
+from tallyard.sources.tables import StoredTable, made_from
 from tallyard.sources.warehouse import Warehouse
 
 
@@ -29,7 +29,7 @@ def stock_ledger(warehouse: Warehouse) -> StoredTable:
 
 def start_from_statement(warehouse: Warehouse, inventory: DataFrame, statement_id: str) -> None:
     """Start the ledger over from a statement, unless it already rests on the one of this id."""
-    stock_ledger(warehouse).replace(inventory, Batch(f"statement {statement_id}"))
+    stock_ledger(warehouse).replace(inventory, made_from(statement_id))
 
 
 def close_months(

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from contextlib import closing
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -58,29 +59,49 @@ class Folder:
         entries = self._matches(pattern)
         return entries[len(entries) - 1].getPath().getName() if entries else None
 
-    def modified_at(self, name: str) -> int:
-        """When a file was written, in milliseconds since 1970."""
-        return self._files.getFileStatus(self._entry(name)).getModificationTime()
+    def size(self, name: str) -> int:
+        """The bytes of a file, or of all files in a folder."""
+        return self._files.getContentSummary(self._entry(name)).getLength()
 
     def read_text(self, name: str) -> str:
         """The contents of a file."""
-        stream = self._files.open(self._entry(name))
-        try:
-            return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
+        with closing(self._files.open(self._entry(name))) as stream:
+            return bytes(stream.readAllBytes()).decode("utf-8-sig")
 
     def publish_text(self, name: str, text: str) -> None:
         """Create a file that appears whole or not at all; it must not exist yet."""
         draft, target = self._entry(f".{name}.{uuid.uuid4().hex}"), self._entry(name)
-        stream = self._files.create(draft)
-        try:
+        with closing(self._files.create(draft)) as stream:
             stream.write(text.encode())
-        finally:
-            stream.close()
         if self._files.exists(target) or not self._files.rename(draft, target):
             raise FileExistsError(f"{self.path}/{name} was written by another job")
 
+    def publish_csv(self, name: str, parts: Folder) -> None:
+        """Join the CSV files in ``parts`` under one header, and give them ``name`` in one step.
+
+        The bytes are streamed from file to file; nothing is parsed or held in memory.
+        """
+        local = self._files.getUri().getScheme() == "file"
+        # A checksum file would outlive a change made by a spreadsheet, and then fail every read.
+        files = self._files.getRawFileSystem() if local else self._files
+        draft, target = self._entry(f".{name}.{uuid.uuid4().hex}"), self._entry(name)
+        with closing(files.create(draft)) as joined:
+            for number, part in enumerate(sorted(parts.names("part-*"), key=len)):
+                with closing(parts._files.open(parts._entry(part))) as lines:
+                    if number:
+                        lines.readLine()
+                    lines.transferTo(joined)
+        if not files.rename(draft, target):
+            self._rename_over(draft, target)
+
+    def _rename_over(self, draft, target) -> None:
+        """For file systems such as HDFS, whose plain rename refuses a target that exists."""
+        hadoop = self.spark._jvm.org.apache.hadoop.fs
+        options = self.spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+        options[0] = hadoop.Options.Rename.OVERWRITE
+        context = hadoop.FileContext.getFileContext(self._files.getUri(), self._files.getConf())
+        context.rename(draft, target, options)
+
     @cached_property
     def _hadoop_path(self):
         return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")

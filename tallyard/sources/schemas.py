@@ -7,6 +7,7 @@ Nothing is inferred: inference costs a pass over the data, and it would read ``d
 from __future__ import annotations
 
 from pyspark.sql.types import (
+    BooleanType,
     DataType,
     DateType,
     DecimalType,
@@ -19,6 +20,7 @@ from pyspark.sql.types import (
 )
 
 TEXT = StringType()
+BOOLEAN = BooleanType()
 BIGINT = LongType()
 DOUBLE = DoubleType()
 DATE = DateType()

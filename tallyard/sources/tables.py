@@ -16,7 +16,8 @@ from __future__ import annotations
 import json
 import uuid
 from collections import Counter
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
+from hashlib import sha256
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -40,6 +41,11 @@ class Batch(NamedTuple):
     number: int = 0
 
 
+def made_from(*fingerprints: str | None) -> Batch | None:
+    """Names a table's contents after its inputs, so that the same ones are not worked on twice."""
+    return None if None in fingerprints else Batch(" ".join(["made from", *fingerprints]))
+
+
 class _Version(NamedTuple):
     number: int
     folders: list[str]
@@ -74,15 +80,20 @@ class StoredTable:
         self._part = None if partition_by is None else F.coalesce(partition_by, F.lit(_NULL_PART))
         self._data = Folder(spark, f"{path}/data")
         self._versions = Folder(spark, f"{path}/versions")
+        self._last_seen = _Version(0, [], {})
 
     def exists(self) -> bool:
         """Whether the table has been written."""
         return self._current().number > 0
 
-    def changed_at(self) -> int:
-        """When the table last changed, in milliseconds since 1970; 0 if it was never written."""
-        name = self._versions.last_name(_VERSION_FILES)
-        return self._versions.modified_at(name) if name else 0
+    def fingerprint(self) -> str | None:
+        """A name that changes with the table's files and survives copying; none if unwritten."""
+        version = self._current()
+        return sha256(" ".join(version.folders).encode()).hexdigest() if version.number else None
+
+    def last_applied(self, source: str) -> int:
+        """The number of the last batch of ``source`` that is part of the table, or -1."""
+        return self._current().applied.get(source, -1)
 
     def has_applied(self, batch: Batch) -> bool:
         """Whether the change named ``batch`` is part of the table."""
@@ -154,27 +165,51 @@ class StoredTable:
         untouched = sorted(set(version.folders) - set(touched))
         self._commit(version, untouched + self._write(rows), batch)
 
-    def compact(self) -> None:
-        """Rewrite the partitions that appends have scattered over several folders."""
+    def compact(
+        self, max_folders: int = 1, combine: Callable[[DataFrame], DataFrame] | None = None
+    ) -> None:
+        """Gather the smallest folders of each partition that has more than ``max_folders``.
+
+        A folder that outweighs all smaller ones together stays if it may, so a table that is
+        compacted after every append rewrites each row only a few times. ``combine`` can merge the
+        gathered rows, for instance by adding them up per key.
+        """
         version = self._current()
-        folder_counts = Counter(map(_partition_of, version.folders))
-        scattered = _within(version.folders, [part for part, n in folder_counts.items() if n > 1])
+        scattered = [
+            folder
+            for part, count in Counter(map(_partition_of, version.folders)).items()
+            if count > max_folders
+            for folder in self._smallest(_within(version.folders, [part]), count - max_folders + 1)
+        ]
         if scattered:
-            rows = self._scan(scattered)
-            rows = rows.hint("rebalance") if self._part is None else self._laid_out(rows)
+            rows = combine(self._scan(scattered)) if combine else self._scan(scattered)
+            rows = self._laid_out(rows.hint("rebalance") if self._part is None else rows)
             untouched = sorted(set(version.folders) - set(scattered))
             self._commit(version, untouched + self._write(rows), None)
 
+    def _smallest(self, folders: list[str], at_least: int) -> list[str]:
+        sizes = {folder: self._data.size(folder.removeprefix("data/")) for folder in folders}
+        chosen, gathered = [], 0
+        for folder in sorted(folders, key=sizes.get):
+            if len(chosen) >= at_least and sizes[folder] > gathered:
+                break
+            chosen.append(folder)
+            gathered += sizes[folder]
+        return chosen
+
     def _current(self) -> _Version:
-        name = self._versions.last_name(_VERSION_FILES)
-        if name is None:
-            return _Version(0, [], {})
-        return _Version(**json.loads(self._versions.read_text(name)))
+        """Versions are numbered without gaps, so they are listed only if there is a newer one."""
+        seen = self._last_seen.number
+        if not seen or self._versions.has(_version_file(seen + 1)):
+            if name := self._versions.last_name(_VERSION_FILES):
+                self._last_seen = _Version(**json.loads(self._versions.read_text(name)))
+        return self._last_seen
 
     def _commit(self, previous: _Version, folders: list[str], batch: Batch | None) -> None:
         applied = previous.applied | ({batch.source: batch.number} if batch else {})
         version = _Version(previous.number + 1, folders, applied)
-        self._versions.publish_text(f"{version.number:010d}.json", json.dumps(version._asdict()))
+        self._versions.publish_text(_version_file(version.number), json.dumps(version._asdict()))
+        self._last_seen = version
 
     def _laid_out(self, rows: DataFrame) -> DataFrame:
         """Give a small partition one task and so one file, and spread a large one over many."""
@@ -219,6 +254,10 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(1).select(nulls).limit(0)
 
 
+def _version_file(number: int) -> str:
+    return f"{number:010d}.json"
+
+
 def _within(folders: list[str], partitions: Collection[str] | None) -> list[str]:
     if partitions is None:
         return folders
