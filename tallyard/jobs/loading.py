@@ -11,7 +11,7 @@ from tallyard.plans.concurrency import side_by_side
 from tallyard.plans.joins import stack
 from tallyard.plans.reuse import cached
 from tallyard.sources.depot_csv import OK, parse_depot_lines
-from tallyard.sources.formats import csv_dialect_of
+from tallyard.sources.formats import CSV_EXPORT
 from tallyard.sources.schemas import DOUBLE, SALE_COLUMNS, SOURCE_TABLES, TEXT
 from tallyard.sources.warehouse import Warehouse
 
@@ -25,8 +25,7 @@ def load_source_tables(warehouse: Warehouse, input_dir: str) -> None:
 
     def load(name: str) -> None:
         table, path = warehouse.source(name), f"{input_dir}/{name}.csv"
-        dialect = csv_dialect_of(warehouse.spark, path)
-        table.replace(dialect.read(warehouse.spark, [path], table.schema))
+        table.replace(CSV_EXPORT.read(warehouse.spark, [path], table.schema))
 
     side_by_side(warehouse.spark, load, SOURCE_TABLES)
 

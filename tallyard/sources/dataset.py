@@ -6,16 +6,26 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from tallyard.sources.folders import Folder
-from tallyard.sources.formats import PARQUET, FileFormat, csv_dialect_of
+from tallyard.sources.formats import CSV_EXPORT, PARQUET, CsvExport, Parquet
 from tallyard.sources.schemas import TABLE_SCHEMAS
+from tallyard.sources.tables import made_from
 from tallyard.sources.warehouse import Warehouse
 
 # How much of a backlog a stream takes into one micro-batch; the rest follows in later ones.
 DEFAULT_BATCH_BYTES = 256 * 2**30
 
 
+def file_stream(spark: SparkSession, batch_bytes: int = DEFAULT_BATCH_BYTES) -> DataStreamReader:
+    """A reader that takes every new file, however old, ``batch_bytes`` at a time.
+
+    By default Spark skips files a week older than the newest, and a moved file keeps its age.
+    """
+    return spark.readStream.options(maxBytesPerTrigger=batch_bytes, maxFileAge="100000d")
+
+
 @dataclass(frozen=True)
 class Dataset:
     """The input tables under ``folder``.
@@ -31,7 +41,7 @@ class Dataset:
         file_format, paths = self.locate(table)
         return file_format.read(self.spark, paths, TABLE_SCHEMAS[table])
 
-    def locate(self, table: str) -> tuple[FileFormat, list[str]]:
+    def locate(self, table: str) -> tuple[Parquet | CsvExport, list[str]]:
         """A table's format, and where its files lie."""
         files = Folder(self.spark, self.folder)
         if files.has(table) and (loaded := Warehouse(self.spark, self.folder).folders(table)):
@@ -39,22 +49,23 @@ class Dataset:
         if files.has(f"{table}.parquet"):
             return PARQUET, [f"{self.folder}/{table}.parquet"]
         if files.has(f"{table}.csv"):
-            path = f"{self.folder}/{table}.csv"
-            return csv_dialect_of(self.spark, path), [path]
+            return CSV_EXPORT, [f"{self.folder}/{table}.csv"]
         raise FileNotFoundError(f"{self.folder} has no table {table}, stored or as Parquet or CSV.")
 
     def fingerprint(self, table: str) -> str:
         """A name that changes whenever a table's files do. Their contents are not read."""
+        if loaded := Warehouse(self.spark, self.folder).source(table).fingerprint():
+            return loaded
         reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
         files = reader.load(self.locate(table)[1])
         combined = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
         return str(files.agg(combined).first()[0])
 
     def stored_clean_sales(self) -> DataFrame | None:
-        """The clean table, if the folder is a warehouse that made one after its last load."""
+        """The clean table, if the folder is a warehouse that made one from its last load."""
         warehouse = Warehouse(self.spark, self.folder)
-        loaded_at, clean = warehouse.source("sales_raw").changed_at(), warehouse.sales_clean
-        return clean.read() if 0 < loaded_at < clean.changed_at() else None
+        loaded, clean = warehouse.source("sales_raw").fingerprint(), warehouse.sales_clean
+        return clean.read() if loaded and clean.has_applied(made_from(loaded)) else None
 
     def stream(self, table: str, batch_bytes: int = DEFAULT_BATCH_BYTES) -> DataFrame:
         """Follow ``<table>.parquet``; a backlog is worked off ``batch_bytes`` at a time."""
@@ -62,5 +73,4 @@ class Dataset:
             raise FileNotFoundError(f"{self.folder} has no {table}.parquet to follow.")
         # A stream refuses the path of a single file, but takes a pattern that matches it.
         pattern = f"{self.folder}/{{{table}.parquet}}"
-        reader = self.spark.readStream.schema(TABLE_SCHEMAS[table])
-        return reader.option("maxBytesPerTrigger", batch_bytes).parquet(pattern)
+        return file_stream(self.spark, batch_bytes).schema(TABLE_SCHEMAS[table]).parquet(pattern)

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -11,12 +10,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
 from tallyard.functions.missing import nan_as_null
+from tallyard.sources.csv_records import csv_records
 from tallyard.sources.schemas import BIGINT, DOUBLE, TEXT, schema_of
 
-log = logging.getLogger(__name__)
-
-# A CSV file beyond this size should be read by several tasks.
-LARGE_CSV_BYTES = 256 * 2**20
+# Without pruning, a query on a few columns checks the whole header and whole rows, too.
+_PARSING = {"mode": "FAILFAST", "columnPruning": "false", "escape": '"', "nanValue": "nan"}
 # Spark reads a field that equals the null marker as null, and its default marker is empty text.
 # Any other marker keeps a quoted empty field apart from a bare one; this one is a noncharacter.
 _UNUSED_NULL_MARKER = "\ufdd0null\ufdd0"
@@ -37,40 +35,28 @@ class Parquet:
 
 @dataclass(frozen=True)
 class Csv:
-    """CSV with a header, as spreadsheets and pandas write it: inner quotes are doubled.
+    """CSV with a header and doubled inner quotes, for the tables that Spark writes in parts.
 
     Text passes unchanged, with its outer spaces, backslashes and line breaks. Empty fields and
     NaN are read as null. A wrong header, a malformed row or a malformed number fails the read.
+    One task reads a file, as one wrote it; other files go through :class:`CsvExport`.
 
     Attributes:
-        line_breaks_in_fields: A file whose fields may span lines has to be read by one task.
-            :func:`csv_dialect_of` turns this off for large files that have none.
         keep_empty_text: Read ``""`` as empty text and only a bare empty field as null.
     """
 
-    line_breaks_in_fields: bool = True
     keep_empty_text: bool = False
 
     def read(self, spark: SparkSession, paths: Sequence[str], schema: StructType) -> DataFrame:
         """The rows of the given files and folders."""
-        integers, doubles = _named(schema, BIGINT), _named(schema, DOUBLE)
-        as_written = {field.name: field.dataType for field in schema}
-        as_written |= dict.fromkeys(integers, TEXT)
         reader = spark.read.options(
+            **_PARSING,
             header=True,
             enforceSchema=False,
-            mode="FAILFAST",
-            # A query on a few columns checks the whole header and whole rows, too.
-            columnPruning=False,
-            escape='"',
-            multiLine=self.line_breaks_in_fields,
-            nanValue="nan",
+            multiLine=True,
             nullValue=_UNUSED_NULL_MARKER if self.keep_empty_text else "",
         )
-        return reader.csv(list(paths), schema_of(**as_written)).withColumns(
-            {name: _integer(name) for name in integers}
-            | {name: nan_as_null(F.col(name)) for name in doubles}
-        )
+        return _typed(reader.csv(list(paths), _as_written(schema)), schema)
 
     def writer(self, rows: DataFrame) -> DataFrameWriter:
         """A writer that saves ``rows`` in this format, as one file per partition."""
@@ -80,27 +66,27 @@ class Csv:
         )
 
 
+@dataclass(frozen=True)
+class CsvExport:
+    """The same CSV from other programs, in files of any size, each read by many tasks."""
+
+    def read(self, spark: SparkSession, paths: Sequence[str], schema: StructType) -> DataFrame:
+        """The rows of the given files and folders."""
+        return self.parse(csv_records(spark, paths, schema.names), schema)
+
+    def parse(self, records: DataFrame, schema: StructType) -> DataFrame:
+        """Replace the text of each ``record`` with its typed fields."""
+        fields = F.from_csv("record", _as_written(schema).toDDL(), _PARSING)
+        parsed = records.withColumn("record", fields).select("*", "record.*").drop("record")
+        return _typed(parsed, schema)
+
+
 FileFormat = Parquet | Csv
 
 PARQUET = Parquet()
 CSV = Csv()
 LOSSLESS_CSV = Csv(keep_empty_text=True)
-
-
-def csv_dialect_of(spark: SparkSession, path: str) -> Csv:
-    """The dialect that lets Spark split the large files of an export, if that is safe.
-
-    A field that spans lines leaves its first line with an odd number of quotes, which a parallel
-    scan can find. An export of small files needs no splitting and is not scanned.
-    """
-    lines = spark.read.text(path)
-    if lines.where(F.col("_metadata.file_size") > LARGE_CSV_BYTES).isEmpty():
-        return CSV
-    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
-    if lines.where(quotes % 2 == 1).isEmpty():
-        return Csv(line_breaks_in_fields=False)
-    log.warning("Fields of %s may span lines, so its large files cannot be split.", path)
-    return CSV
+CSV_EXPORT = CsvExport()
 
 
 def with_plain_numbers(rows: DataFrame) -> DataFrame:
@@ -113,6 +99,17 @@ def _named(schema: StructType, kind: DataType) -> list[str]:
     return [field.name for field in schema if field.dataType == kind]
 
 
+def _as_written(schema: StructType) -> StructType:
+    kinds = {field.name: field.dataType for field in schema}
+    return schema_of(**kinds | dict.fromkeys(_named(schema, BIGINT), TEXT))
+
+
+def _typed(rows: DataFrame, schema: StructType) -> DataFrame:
+    integers = {name: _integer(name) for name in _named(schema, BIGINT)}
+    doubles = {name: nan_as_null(F.col(name)) for name in _named(schema, DOUBLE)}
+    return rows.withColumns(integers | doubles)
+
+
 def _integer(name: str) -> Column:
     """A text column as bigints. pandas writes ``6.0`` for 6 in a column that has gaps."""
     text = F.col(name)
