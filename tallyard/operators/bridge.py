@@ -6,10 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyard.functions.money import to_units, total, wide_total
-from tallyard.operators.lines import dated_lines, sales_span
-
-# A line billed at under this share of its list amount most likely has a mistyped figure.
-_LEAST_BILLED_PERCENT = 10
+from tallyard.operators.lines import dated_lines, is_plausibly_billed, sales_span
 
 
 def revenue_bridge(clean: DataFrame, products: DataFrame, months: int = 12) -> DataFrame:
@@ -24,8 +21,7 @@ def revenue_bridge(clean: DataFrame, products: DataFrame, months: int = 12) -> D
     dated = dated_lines(clean)
     _, last = sales_span(dated)
     age, billed = F.col("age"), F.col("revenue_cents")
-    listed = F.col("unit_price") * F.col("quantity")
-    plausible = billed.between(_LEAST_BILLED_PERCENT * listed, 100 * listed)
+    listed, plausible = F.col("unit_price") * F.col("quantity"), is_plausibly_billed()
     measures = {"units": F.col("quantity"), "gross": 100 * listed, "billed": billed}
     sums = []
     for period, within in (("old", age >= months), ("new", age < months)):

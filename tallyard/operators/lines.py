@@ -12,6 +12,8 @@ from tallyard.functions.money import to_cents
 from tallyard.plans.joins import lookup
 
 AMOUNTS = ("revenue_cents", "margin_cents")
+# A line billed at under this share of its list amount most likely has a mistyped figure.
+_LEAST_BILLED_PERCENT = 10
 
 
 def with_amounts(lines: DataFrame) -> DataFrame:
@@ -20,6 +22,12 @@ def with_amounts(lines: DataFrame) -> DataFrame:
     return billed.withColumn("margin_cents", F.col("revenue_cents") - 100 * F.col("total_cost"))
 
 
+def is_plausibly_billed() -> Column:
+    """Whether ``revenue_cents`` is in keeping with the line's own price and quantity."""
+    listed = F.col("unit_price") * F.col("quantity")
+    return F.col("revenue_cents").between(_LEAST_BILLED_PERCENT * listed, 100 * listed)
+
+
 def with_month(lines: DataFrame) -> DataFrame:
     """Add ``month_no``, which is null where ``date`` is not a real day written ``yyyy-MM-dd``."""
     return _with_calendar(lines, parse_day(F.col("date")))

@@ -8,7 +8,14 @@ from pyspark.sql import functions as F
 from tallyard.functions.dates import season
 from tallyard.functions.money import ratio, to_units, wide_sum
 from tallyard.operators.ledger import with_month_number
-from tallyard.operators.lines import dated_lines, with_amounts, with_customer, with_product
+from tallyard.operators.lines import (
+    AMOUNTS,
+    dated_lines,
+    is_plausibly_billed,
+    with_amounts,
+    with_customer,
+    with_product,
+)
 from tallyard.operators.stock import is_low
 from tallyard.plans.joins import lookup
 
@@ -21,15 +28,22 @@ def discount_margin_profile(clean: DataFrame, products: DataFrame) -> DataFrame:
 
     Only lines with a price, a revenue and a cost count, so all figures cover the same lines.
     """
-    revenue, margin = wide_sum("revenue_cents"), wide_sum("margin_cents")
+    revenue, margin = map(wide_sum, AMOUNTS)
     return (
-        with_product(with_amounts(clean.dropna(subset=_PRICED)), products, "category")
-        .groupBy("category", "discount_pct")
+        with_amounts(clean.dropna(subset=_PRICED))
+        .groupBy("product_id", "discount_pct")
         .agg(
             F.count("*").alias("line_count"),
+            _gross_cents().alias("gross"),
+            *[F.sum(name).alias(name) for name in ("quantity", *AMOUNTS)],
+        )
+        .join(products, "product_id")
+        .groupBy("category", "discount_pct")
+        .agg(
+            F.sum("line_count").alias("line_count"),
             F.sum("quantity").alias("units_sold"),
             to_units(revenue).alias("revenue"),
-            to_units(_gross_cents() - revenue).alias("discount_given"),
+            to_units(F.sum("gross") - revenue).alias("discount_given"),
             to_units(margin).alias("gross_margin"),
             ratio(100 * margin, revenue).alias("margin_pct"),
         )
@@ -79,6 +93,7 @@ def promotion_targeting(
         None of these, or fewer than ``min_lines`` lines to judge by.
 
     The lift is observed, not experimental: it is an upper bound if large orders attract discounts.
+    Lines whose revenue is out of keeping with their price and quantity are no evidence.
     """
     evidence = lookup(
         _season_evidence(clean, products, customers),
@@ -126,7 +141,7 @@ def _season_evidence(clean: DataFrame, products: DataFrame, customers: DataFrame
     """Margin, seasonal strength and discount response per category, customer type and season.
 
     The response is the slope of log quantity on discount within a segment's months, so neither
-    mistyped quantities nor drift over time steer it. Windows see one row per segment and season.
+    a few bulk orders nor drift over time steer it. Windows see one row per segment and season.
     """
     x, y = F.col("discount_pct"), F.log("quantity")
     sums = {
@@ -138,8 +153,9 @@ def _season_evidence(clean: DataFrame, products: DataFrame, customers: DataFrame
         "sxy": F.regr_sxy(y, x),
         "syy": F.regr_syy(y, x),
     }
+    lines = dated_lines(clean.dropna(subset=_PRICED)).where(is_plausibly_billed())
     cells = (
-        _segmented(dated_lines(clean.dropna(subset=_PRICED)), products, customers)
+        _segmented(lines, products, customers)
         .groupBy(*_SEGMENT, "month_no")
         .agg(*[value.alias(name) for name, value in sums.items()])
         .groupBy(*_SEGMENT, season(F.col("month_no")).alias("season"))

@@ -36,9 +36,9 @@ def product_totals(clean: DataFrame) -> DataFrame:
     )
 
 
-def category_totals(clean: DataFrame, products: DataFrame) -> DataFrame:
-    """Revenue and margin per category in cents; totals of separate batches can be added."""
-    per_category = product_totals(clean).join(products, "product_id").groupBy("category")
+def category_totals(per_product: DataFrame, products: DataFrame) -> DataFrame:
+    """:func:`product_totals` rolled up to categories; totals of separate batches can be added."""
+    per_category = per_product.join(products, "product_id").groupBy("category")
     return per_category.agg(*[wide_sum(name).alias(name) for name in AMOUNTS])
 
 
@@ -55,7 +55,7 @@ def category_report(totals: DataFrame) -> DataFrame:
 
 def revenue_by_category(clean: DataFrame, products: DataFrame) -> DataFrame:
     """Revenue, gross margin and margin percentage per category, highest revenue first."""
-    return category_report(category_totals(clean, products))
+    return category_report(category_totals(product_totals(clean), products))
 
 
 def monthly_totals(clean: DataFrame) -> DataFrame:
@@ -76,9 +76,13 @@ def monthly_revenue_trend(clean: DataFrame) -> DataFrame:
 
 def top_products(clean: DataFrame, products: DataFrame, limit: int = 10) -> DataFrame:
     """The products with the highest revenue. They are told apart by id, so a name may repeat."""
+    return product_ranking(product_totals(clean), products, limit)
+
+
+def product_ranking(per_product: DataFrame, products: DataFrame, limit: int) -> DataFrame:
+    """:func:`top_products` from :func:`product_totals`."""
     return (
-        product_totals(clean)
-        .withColumn("revenue", whole_units("revenue_cents"))
+        per_product.withColumn("revenue", whole_units("revenue_cents"))
         .join(products, "product_id")
         .orderBy(F.desc("revenue"), "product_id")
         .limit(limit)

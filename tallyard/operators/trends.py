@@ -21,7 +21,7 @@ from tallyard.functions.money import (
     wide_total,
 )
 from tallyard.functions.regression import LineFit
-from tallyard.operators.lines import dated_lines, sales_span, with_customer, with_product
+from tallyard.operators.lines import dated_lines, sales_span, with_customer
 from tallyard.plans.series import fill_gaps
 
 
@@ -105,7 +105,9 @@ def category_series(dated: DataFrame, products: DataFrame) -> DataFrame:
     """Revenue per category for every month that the lines span, 0 where it sold nothing."""
     first, last = sales_span(dated)
     sparse = (
-        with_product(dated, products, "category")
+        dated.groupBy("product_id", "month_no")
+        .agg(F.sum("revenue_cents").alias("revenue_cents"))
+        .join(products, "product_id")
         .groupBy("category", "month_no")
         .agg(wide_total("revenue_cents").alias("revenue_cents"))
     )

@@ -8,7 +8,12 @@ from pyspark.sql import functions as F
 from tallyard.functions.money import whole_units, wide_sum
 from tallyard.operators.cleaning import valid_lines
 from tallyard.operators.lines import with_amounts, with_customer
-from tallyard.operators.reports import category_report, category_totals, monthly_totals
+from tallyard.operators.reports import (
+    category_report,
+    category_totals,
+    monthly_totals,
+    product_totals,
+)
 from tallyard.sources.schemas import BIGINT, SALE_COLUMNS, SALE_TYPES, TEXT, TOTAL_CENTS, schema_of
 from tallyard.sources.tables import Batch
 from tallyard.streaming.runner import LiveView, StreamRunner
@@ -35,7 +40,7 @@ def follow_revenue_by_category(
     table = runner.warehouse.table("live/revenue_by_category", schema)
 
     def add(lines: DataFrame, batch: Batch) -> None:
-        add_to_totals(table, ["category"], category_totals(lines, products), batch)
+        add_to_totals(table, ["category"], category_totals(product_totals(lines), products), batch)
 
     runner.each_batch("revenue_by_category", new_clean_lines(feed), add)
     return LiveView(table, category_report)

@@ -132,6 +132,13 @@ def test_large_tables_get_no_pairing_forced_broadcast_or_row_python(large_table_
     assert shuffles <= (2 if name == "quantity_outliers" else 1)
 
 
+@pytest.mark.parametrize("name", ["category_growth", "discount_margin_profile"])
+def test_lines_are_totalled_per_product_before_they_meet_the_master(spark, odd_dir, name):
+    plan = plan_of(QUERIES[name](session_with(spark, AS_IF_LARGE), odd_dir))
+    join_to_cleaning = CLEANING_SHUFFLE.split(plan.partition("SortMergeJoin [product_id")[2])[0]
+    assert "HashAggregate(keys=[product_id" in join_to_cleaning
+
+
 def test_filters_and_column_choices_reach_the_scan(spark, sample_dir):
     session = session_with(spark, {"spark.sql.maxMetadataStringLength": "1000"})
     active = plan_of(queries.active_customers_by_month(session, sample_dir))

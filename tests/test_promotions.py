@@ -20,10 +20,9 @@ BEHAVIOUR = {
 }
 
 
-@pytest.fixture(scope="module")
-def advice(spark):
+def advise(spark, *further_lines):
     days = ["2024-04-10"] * 40 + ["2024-07-10"] * 20 + ["2024-10-10"] * 2
-    lines = []
+    lines = list(further_lines)
     for category, (cost, units) in BEHAVIOUR.items():
         for day, (discount, quantity) in product(days, zip((0.0, 10.0), units)):
             amounts = {"net_revenue": quantity * (100 - discount), "total_cost": quantity * cost}
@@ -39,6 +38,11 @@ def advice(spark):
     return {(row.category, row.season): row for row in rows.collect()}
 
 
+@pytest.fixture(scope="module")
+def advice(spark):
+    return advise(spark)
+
+
 @pytest.mark.parametrize(
     ("category", "season", "action"),
     [
@@ -62,6 +66,14 @@ def test_lift_and_break_even_are_per_point_of_discount(advice):
     assert row.break_even_lift_pct == pytest.approx(100 * 30 / 1270)
 
 
+def test_a_hundredfold_quantity_changes_neither_break_even_nor_action(spark, advice):
+    typed = {"quantity": 50_000, "net_revenue": 50_000.0, "total_cost": 25_000}
+    with_typo = advise(spark, sale("typo", date="2024-04-10", product_id="responsive", **typed))
+    for key, row in advice.items():
+        assert with_typo[key].action == row.action
+        assert with_typo[key].break_even_lift_pct == row.break_even_lift_pct
+
+
 def test_every_segment_and_season_gets_advice_on_its_own_lines(spark, data_dir):
     evidence = f"""
         SELECT
@@ -70,7 +82,8 @@ def test_every_segment_and_season_gets_advice_on_its_own_lines(spark, data_dir):
             if(revenue > 0, 100 * sum(amount - total_cost)::DOUBLE / revenue, NULL) AS margin_pct
         FROM ({DEFINITIONS["dated_lines"]}) AS lines
         JOIN products USING (product_id) JOIN customers USING (customer_id)
-        WHERE discount_pct BETWEEN 0 AND 100 AND lines.unit_price + amount + total_cost IS NOT NULL
+        WHERE discount_pct BETWEEN 0 AND 100 AND total_cost IS NOT NULL
+            AND 10 * amount BETWEEN lines.unit_price * quantity AND 10 * lines.unit_price * quantity
         GROUP BY category, customer_type, season
     """
     expected = run_sql(evidence, data_dir)
