@@ -14,9 +14,13 @@ from decimal import Decimal
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
 # A wide sum adds this many low bits of its values apart from the high ones.
 _LOW_BITS = 16
+# Amounts from here on have no cents left, and could overflow an exact sum.
+_OVERSIZED = 1e15
+FINE_AMOUNT = DecimalType(38, 12)
 
 
 def to_cents(amount: Column) -> Column:
@@ -61,6 +65,16 @@ def wide_total(value: Column | str) -> Column:
     return F.coalesce(wide_sum(value), F.lit(0))
 
 
+def unchecked_totals(amount: Column, less: Column | int = 0) -> tuple[Column, Column]:
+    """Two sums that make up the total of amounts of any size and precision, such as a depot's.
+
+    The first is exact to twelve decimals, and the second adds oversized amounts as doubles.
+    """
+    oversized = F.abs(amount) >= _OVERSIZED
+    fine = F.when(~oversized, amount).cast("decimal(28,12)") - less
+    return total(fine).cast(FINE_AMOUNT), total(F.when(oversized, amount - less))
+
+
 def ratio(numerator: Column, denominator: Column) -> Column:
     """Unrounded quotient as a double; null when the denominator is 0."""
     return F.try_divide(numerator.cast("double"), denominator.cast("double"))

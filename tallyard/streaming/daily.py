@@ -22,7 +22,7 @@ from tallyard.sources.schemas import (
 from tallyard.sources.tables import Batch, StoredTable
 from tallyard.sources.warehouse import Warehouse
 from tallyard.streaming.runner import LiveView, StreamRunner
-from tallyard.streaming.state import add_to_totals, with_batch_time
+from tallyard.streaming.state import MAX_LIVE_FOLDERS, add_to_totals, with_batch_time
 
 # A trading day takes lines until the end of this many calendar days after it.
 GRACE_DAYS = 2
@@ -62,6 +62,7 @@ def follow_daily_close(runner: StreamRunner, feed: DataFrame) -> LiveView:
             partitions=late.partitions_of(was_late),
             batch=batch,
         )
+        late.compact(MAX_LIVE_FOLDERS)
         on_time = F.col("newly_on_time").cast("int")
         later = F.col("is_late").cast("int") - F.col("was_late").cast("int")
         changes = (
@@ -136,17 +137,22 @@ def _is_late(arrival: Column) -> Column:
 
 
 def _arrivals(feed: DataFrame) -> DataFrame:
-    """The dated clean lines that a batch touches, with how each stood before it and stands now."""
+    """The dated clean lines whose arrival a batch sets, with how each stood before and now."""
     batch_time = F.col("batch_time")
+    # One number that orders by arrival and then by batch. A struct would need a sorted aggregation.
+    received = F.timestamp_diff("microsecond", F.lit("1970").cast(LOCAL_TIME), "received_at")
+    arrival_then_batch = received.cast("decimal(18,0)") * 10**18 + F.unix_micros(batch_time)
     history = (
         with_batch_time(dated_lines(valid_lines(feed)))
         .groupBy(*SALE_COLUMNS)
         .agg(
             F.min("received_at").alias("arrived_at"),
+            F.min(arrival_then_batch).alias("arrival"),
             F.min(batch_time).alias("first_batch"),
             F.min(F.when(~_is_late(F.col("received_at")), batch_time)).alias("on_time_batch"),
             F.max(batch_time).alias("this_batch"),
         )
+        .where(F.pmod("arrival", F.lit(10**18)) == F.unix_micros("this_batch"))
     )
     is_late = F.col("on_time_batch").isNull()
     newly_on_time = F.col("on_time_batch").eqNullSafe(F.col("this_batch"))

@@ -4,19 +4,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType
 
-from tallyard.functions.money import total
-from tallyard.sources.dataset import DEFAULT_BATCH_BYTES
+from tallyard.functions.money import FINE_AMOUNT, total, unchecked_totals
+from tallyard.sources.dataset import DEFAULT_BATCH_BYTES, file_stream
 from tallyard.sources.depot_csv import BAD_NUMBER, BAD_SHAPE, OK, parse_depot_lines
-from tallyard.sources.schemas import BIGINT, SALE_TYPES, TEXT, schema_of
+from tallyard.sources.schemas import BIGINT, DOUBLE, SALE_TYPES, TEXT, schema_of
 from tallyard.sources.tables import Batch, StoredTable
 from tallyard.sources.warehouse import Warehouse
 from tallyard.streaming.runner import LiveView, StreamRunner
+from tallyard.streaming.state import append_batch
 
 _LINE_COUNTS = {f"{status}_lines": status for status in (OK, BAD_SHAPE, BAD_NUMBER)}
-# A depot's amounts are whatever its file says, so the log adds them finer than to the cent.
-_FILE_AMOUNT = DecimalType(38, 12)
 
 
 def watch_landing_folder(
@@ -27,7 +25,7 @@ def watch_landing_folder(
     Each has its ``file_path`` (a URI), ``file_name`` and ``line_text``. Only a line feed ends a
     line, so Spark can split a large file over many tasks. Files must be moved in when complete.
     """
-    reader = spark.readStream.option("maxBytesPerTrigger", batch_bytes)
+    reader = file_stream(spark, batch_bytes)
     encoded_name = F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))
     return reader.text(folder, lineSep="\n", recursiveFileLookup=True).select(
         "_metadata.file_path",
@@ -53,23 +51,26 @@ def follow_depot_exports(runner: StreamRunner, lines: DataFrame) -> LiveView:
     The view is the load log: per file, its lines by status and the revenue of the good ones.
     """
     warehouse = runner.warehouse
-    schema = schema_of(file_name=TEXT, **dict.fromkeys(_LINE_COUNTS, BIGINT), revenue=_FILE_AMOUNT)
+    counts = dict.fromkeys(_LINE_COUNTS, BIGINT)
+    schema = schema_of(file_name=TEXT, **counts, revenue=FINE_AMOUNT, oversized=DOUBLE)
     load_log = warehouse.table("live/depot_load_log", schema)
-    status = F.col("status")
+    sales, quarantine = depot_sales(warehouse), depot_quarantine(warehouse)
+    status, (exact, oversized) = F.col("status"), unchecked_totals(F.col("net_revenue"))
 
     def load(parsed: DataFrame, batch: Batch) -> None:
         refused = parsed.where(status != OK).withColumnRenamed("status", "reason")
         entries = parsed.groupBy("file_name").agg(
             *[F.count_if(status == value).alias(name) for name, value in _LINE_COUNTS.items()],
-            total(F.col("net_revenue").cast(_FILE_AMOUNT)).alias("revenue"),
+            exact.alias("revenue"),
+            oversized.alias("oversized"),
         )
-        depot_sales(warehouse).append(parsed.where(status == OK), batch)
-        depot_quarantine(warehouse).append(refused, batch)
-        load_log.append(entries, batch)
+        append_batch(sales, parsed.where(status == OK), batch)
+        append_batch(quarantine, refused, batch)
+        append_batch(load_log, entries, batch)
 
     checked = parse_depot_lines(lines.select("file_name", "line_text"))
     runner.each_batch("depot_exports", checked, load)
     # Files of one name may land in different subfolders and batches; the view adds them up.
     sums = [F.sum(name).alias(name) for name in _LINE_COUNTS]
-    revenue = F.sum("revenue").cast("double").alias("revenue")
+    revenue = (F.sum("revenue").cast("double") + total("oversized")).alias("revenue")
     return LiveView(load_log, lambda entries: entries.groupBy("file_name").agg(*sums, revenue))

@@ -13,11 +13,12 @@ from tallyard.plans.reuse import cached
 from tallyard.sources.schemas import BIGINT, DATE, DOUBLE, TEXT, schema_of
 from tallyard.sources.tables import Batch
 from tallyard.streaming.runner import LiveView, StreamRunner
-from tallyard.streaming.state import new_clean_lines
+from tallyard.streaming.state import append_batch, new_clean_lines, summed_by
 
 WINDOW_DAYS = 7
 
 _FIGURES = ("units_sold", "revenue_cents")
+_BY_DAY = summed_by("sale_day", "product_id")
 
 
 def follow_top_products(
@@ -27,7 +28,7 @@ def follow_top_products(
 
     A late line can lift any product onto the board, and a refund can drop one off it, so daily
     totals of all products are stored. A batch ranks again only the windows that its days fall in,
-    and reads only the months that those windows reach.
+    from the totals of only the days that those windows reach.
     """
     day, window_end = F.col("sale_day"), F.col("window_end")
     daily = runner.warehouse.table(
@@ -50,10 +51,12 @@ def follow_top_products(
             .agg(*[total(name).alias(name) for name in _FIGURES])
             .join(products.select("product_id"), "product_id")
         )
-        daily.append(added, batch)
+        append_batch(daily, added, batch, _BY_DAY)
         with cached(dated.select(_week_from(day).alias("window_end")).distinct()) as windows:
             reach = windows.select(_week_from(window_end - (WINDOW_DAYS - 1)).alias("sale_day"))
-            leaders = _leaders(daily.read(daily.partitions_of(reach)), windows, limit)
+            stored = daily.read(daily.partitions_of(reach))
+            in_reach = stored.join(F.broadcast(reach), "sale_day", "semi").transform(_BY_DAY)
+            leaders = _leaders(in_reach, windows, limit)
             board.merge(leaders, ["window_end"], remove=windows, batch=batch)
 
     runner.each_batch("top_products", new_clean_lines(feed), rank_again)

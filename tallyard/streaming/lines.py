@@ -2,21 +2,23 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyard.functions.dates import month_label_of_text
 from tallyard.operators.cleaning import valid_lines
-from tallyard.sources.schemas import BIGINT, SALE_COLUMNS, SALE_TYPES, SALES, schema_of
-from tallyard.sources.tables import Batch
+from tallyard.sources.schemas import BIGINT, LOCAL_TIME, SALE_COLUMNS, SALE_TYPES, SALES, schema_of
 from tallyard.streaming.runner import LiveView, StreamRunner
-from tallyard.streaming.state import new_clean_lines
+from tallyard.streaming.state import append_batch, new_clean_lines, with_batch_time
+
+_VERSION = ("received_at", "delivery_id", *SALE_COLUMNS)
 
 
 def follow_clean_sales(runner: StreamRunner, feed: DataFrame) -> LiveView:
     """Clean the feed as it arrives and append each line to a stored table exactly once."""
     table = runner.warehouse.table("live/sales_clean", SALES)
-    runner.each_batch("sales_clean", new_clean_lines(feed), table.append)
+    runner.each_batch("sales_clean", new_clean_lines(feed), partial(append_batch, table))
     return LiveView(table)
 
 
@@ -24,18 +26,24 @@ def follow_latest_transactions(runner: StreamRunner, feed: DataFrame) -> LiveVie
     """Keep one row per transaction id: its valid line that was received last.
 
     The higher delivery id wins a tie. The stream's state decides, so an old line that is read
-    late cannot replace a newer one. A batch rewrites only the months whose rows it supersedes.
+    late cannot replace a newer one. A batch appends just the rows that it changes. Superseded rows
+    are left out on reading, and dropped whenever appends are gathered.
     """
-    table = runner.warehouse.table(
-        "live/latest_transactions",
-        schema_of(**SALE_TYPES, delivery_id=BIGINT),
-        partition_by=month_label_of_text(F.col("date")),
+    schema = schema_of(**SALE_TYPES, delivery_id=BIGINT, received_at=LOCAL_TIME)
+    table = runner.warehouse.table("live/latest_transactions", schema)
+    # Of equal versions, the one from the earliest batch is the greatest.
+    earliness = (-F.unix_micros("batch_time")).alias("earliness")
+    changed = (
+        with_batch_time(valid_lines(feed))
+        .groupBy("transaction_id")
+        .agg(F.max(F.struct(*_VERSION, earliness)).alias("latest"), F.min(earliness).alias("now"))
+        .where("latest.earliness = now")
+        .select("latest.*")
     )
-    versions = F.struct("received_at", "delivery_id", *SALE_COLUMNS)
-    latest = valid_lines(feed).groupBy("transaction_id").agg(F.max(versions).alias("latest"))
+    runner.each_batch("latest_transactions", changed, partial(append_batch, table, combine=_newest))
+    return LiveView(table, lambda versions: _newest(versions).select(*SALE_COLUMNS, "delivery_id"))
 
-    def upsert(rows: DataFrame, batch: Batch) -> None:
-        table.merge(rows, ["transaction_id"], batch=batch)
 
-    runner.each_batch("latest_transactions", latest.select("latest.*"), upsert)
-    return LiveView(table)
+def _newest(versions: DataFrame) -> DataFrame:
+    latest = F.max(F.struct(*_VERSION)).alias("latest")
+    return versions.groupBy("transaction_id").agg(latest).select("latest.*")

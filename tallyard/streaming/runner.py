@@ -10,6 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tallyard.plans.reuse import cached
 from tallyard.session import is_local, using_defaults
+from tallyard.sources.dataset import file_stream
 from tallyard.sources.tables import Batch, StoredTable, no_rows
 from tallyard.sources.warehouse import Warehouse
 
@@ -77,7 +78,7 @@ class StreamRunner:
         """
         folder = f"{self.warehouse.folder}/relays/{name}"
         self._start(name, stream.writeStream.format("parquet").option("path", folder))
-        return self.warehouse.spark.readStream.schema(stream.schema).parquet(folder)
+        return file_stream(self.warehouse.spark).schema(stream.schema).parquet(folder)
 
     def catch_up(self) -> None:
         """Wait until running streams have stored everything that has arrived."""

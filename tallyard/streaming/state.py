@@ -1,8 +1,8 @@
-"""The two steps that most streaming jobs consist of: keep what is new, add it to stored totals."""
+"""The two steps that most streaming jobs consist of: keep what is new, and add it to a table."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +11,9 @@ from tallyard.operators.cleaning import valid_lines
 from tallyard.sources.schemas import SALE_COLUMNS
 from tallyard.sources.tables import Batch, StoredTable
 
+# However long a stream runs, a partition of its tables lies in no more folders than this.
+MAX_LIVE_FOLDERS = 12
+
 
 def with_batch_time(stream: DataFrame) -> DataFrame:
     """Add ``batch_time``. Spark logs it with the micro-batch, so it is the same on a replay."""
@@ -33,11 +36,31 @@ def new_clean_lines(feed: DataFrame) -> DataFrame:
     return first_sightings(valid_lines(feed).select(*SALE_COLUMNS))
 
 
+def append_batch(
+    table: StoredTable,
+    rows: DataFrame,
+    batch: Batch,
+    combine: Callable[[DataFrame], DataFrame] | None = None,
+) -> None:
+    """Append a batch's rows once only; now and then, gather and ``combine`` the small appends."""
+    table.append(rows, batch)
+    table.compact(MAX_LIVE_FOLDERS, combine)
+
+
+def summed_by(*keys: str) -> Callable[[DataFrame], DataFrame]:
+    """A step that adds up all other columns per ``keys``."""
+
+    def add_up(rows: DataFrame) -> DataFrame:
+        figures = rows.drop(*keys).columns
+        return rows.groupBy(*keys).agg(*[F.sum(name).alias(name) for name in figures])
+
+    return add_up
+
+
 def add_to_totals(table: StoredTable, keys: Sequence[str], added: DataFrame, batch: Batch) -> None:
     """Add a batch's figures to the stored ones, key by key and once only.
 
     The table is rewritten, which suits totals per month, day, city or category.
     """
-    sums = [F.sum(name).alias(name) for name in table.schema.names if name not in keys]
     both = table.read().unionByName(added.select(*table.schema.names))
-    table.replace(both.groupBy(*keys).agg(*sums), batch)
+    table.replace(both.transform(summed_by(*keys)), batch)

@@ -11,11 +11,12 @@ from tallyard.functions.money import total
 from tallyard.operators.cleaning import valid_lines
 from tallyard.operators.lines import dated_lines
 from tallyard.operators.stock import last_months
-from tallyard.plans.joins import stack
+from tallyard.plans.joins import fits_broadcast, stack
+from tallyard.plans.reuse import cached
 from tallyard.sources.schemas import BIGINT, SALE_COLUMNS, TEXT, schema_of
 from tallyard.sources.tables import Batch
 from tallyard.streaming.runner import LiveView, StreamRunner
-from tallyard.streaming.state import add_to_totals, first_sightings
+from tallyard.streaming.state import append_batch, first_sightings, summed_by
 
 
 def follow_stock_alerts(
@@ -28,40 +29,42 @@ def follow_stock_alerts(
     """The listed products whose stock is below the reorder level, as sales and receipts arrive.
 
     Stock is the last count plus all receipts and less all sales dated after that month, and at
-    least 0. The list is written before the first batch and again after each, so a product is on it
-    even if nothing moved, and leaves it as soon as it recovers.
+    least 0. Movements are stored by month, so a new count takes effect when the job next starts:
+    it then judges every product, moved or not. A batch judges again only the products it moves.
     """
     movements = {"product_id": TEXT, "received": BIGINT, "sold": BIGINT}
-    moved = runner.warehouse.table("live/stock_movements", schema_of(**movements))
-    alerts = runner.warehouse.table(
+    warehouse, month_no = runner.warehouse, F.col("month_no")
+    moved = warehouse.table("live/stock_movements", schema_of(**movements, month_no=BIGINT))
+    alerts = warehouse.table(
         "live/stock_alerts", schema_of(**movements, stock=BIGINT, reorder_level=BIGINT)
     )
-    counted = (
-        last_months(inventory, 1)
-        .select("product_id", "closing_stock", "reorder_level")
-        .dropna()
-        .join(products.select("product_id"), "product_id")
+    last_count = last_months(inventory, 1).select("product_id", "closing_stock", "reorder_level")
+    counted = warehouse.store(
+        "live/stock_count", last_count.dropna().join(products, "product_id", "semi")
     )
+    counted_month = inventory.agg(parse_month(F.max("month"))).first()[0]
 
-    def write_alerts() -> None:
+    def low_among(counts: DataFrame, changes: DataFrame) -> DataFrame:
+        since = changes.where(month_no > counted_month).select(*movements)
+        positions = counts.join(since.transform(summed_by("product_id")), "product_id", "left")
         stock = at_least_zero(F.col("closing_stock") + F.col("received") - F.col("sold"))
-        positions = counted.join(moved.read(), "product_id", "left").fillna(0, ["received", "sold"])
-        alerts.replace(positions.withColumn("stock", stock).where(stock < F.col("reorder_level")))
+        return positions.fillna(0).withColumn("stock", stock).where("stock < reorder_level")
 
     def move_stock(events: DataFrame, batch: Batch) -> None:
         is_receipt, quantity = F.col("receipt_id").isNotNull(), F.col("quantity")
-        added = events.groupBy("product_id").agg(
+        added = events.groupBy("product_id", month_no).agg(
             total(F.when(is_receipt, quantity)).alias("received"),
             total(F.when(~is_receipt, quantity)).alias("sold"),
         )
-        add_to_totals(moved, ["product_id"], added, batch)
-        write_alerts()
+        with cached(added):
+            append_batch(moved, added, batch, summed_by("product_id", "month_no"))
+            ids = added.select("product_id")
+            hinted = F.broadcast(ids) if fits_broadcast(ids) else ids
+            touched = [rows.join(hinted, "product_id", "semi") for rows in (counted, moved.read())]
+            alerts.merge(low_among(*touched), ["product_id"], remove=ids)
 
-    if not alerts.exists():
-        write_alerts()
-    counted_month = F.lit(inventory.agg(parse_month(F.max("month"))).first()[0])
-    sales = dated_lines(valid_lines(feed)).where(F.col("month_no") > counted_month)
-    goods_in = receipts.where(month_number(F.col("received_at")) > counted_month)
-    events = first_sightings(stack([sales.select(*SALE_COLUMNS), goods_in]))
-    runner.each_batch("stock_alerts", events, move_stock)
+    alerts.replace(low_among(counted, moved.read()))
+    sales = dated_lines(valid_lines(feed)).select(*SALE_COLUMNS, month_no)
+    goods_in = receipts.withColumn("month_no", month_number(F.col("received_at")))
+    runner.each_batch("stock_alerts", first_sightings(stack([sales, goods_in])), move_stock)
     return LiveView(alerts)

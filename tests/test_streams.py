@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+import time
 from pathlib import Path
 
 import pytest
@@ -33,9 +35,14 @@ FIRST_TABLES = {
 }
 
 
+def backdate(file: Path, days: int) -> None:
+    """Age a file as if it had been moved in long after it was written."""
+    os.utime(file, (time.time() - days * 86_400,) * 2)
+
+
 @pytest.fixture(scope="module")
 def resumed(spark, tmp_path_factory, stoppable, started):
-    """Each stream after three deliveries, of which the second was stopped midway."""
+    """Each stream after three ever older deliveries, of which the second was stopped midway."""
     scratch = tmp_path_factory.mktemp("resumed")
 
     def run(name: str):
@@ -46,6 +53,8 @@ def resumed(spark, tmp_path_factory, stoppable, started):
 
         def deliver_and_run(part: int):
             write_tables(folder, {table: rows[part::3] for table, rows in arriving.items()}, part)
+            for file in folder.glob(f"*.parquet/part-{part}.parquet"):
+                backdate(file, days=30 * part)
             return QUERIES[name](session, data_dir, warehouse.folder)
 
         deliver_and_run(0)
@@ -134,12 +143,56 @@ def test_an_alert_comes_with_sales_and_goes_with_receipts(spark, warehouse, tmp_
     assert deliver_and_run(2, stock_receipts=[receipt]) == {"P2": 3}
 
 
+def test_a_new_stock_count_replaces_the_movements_before_it(spark, warehouse, tmp_path):
+    def deliver_and_run(part: int, **tables):
+        data_dir = write_tables(tmp_path / "data", tables, part)
+        return tuples(queries.stream_stock_alerts(spark, data_dir, warehouse.folder))
+
+    def sold(number: int, day: str, quantity: int):
+        return [delivery(number, day, sale(f"T{number}", date=day, quantity=quantity))]
+
+    first = {"products": [("P1",)], "stock_receipts": [], "sales_feed": sold(1, "2024-01-15", 20)}
+    assert deliver_and_run(0, inventory=[("P1", "2023-12", 0, 0, 0, 40, 10)], **first) == []
+    recount = [("P1", "2024-01", 0, 0, 0, 20, 10)]
+    assert deliver_and_run(1, inventory=recount, sales_feed=sold(2, "2024-03-01", 1)) == []
+    recount = [("P1", "2024-02", 0, 0, 0, 10, 10)]
+    assert deliver_and_run(2, inventory=recount) == [("P1", 0, 1, 9, 10)]
+
+
+@pytest.mark.parametrize(
+    "stream", ["latest_transactions", "daily_close", "top_products", "stock_alerts"]
+)
+def test_a_resend_with_a_new_line_rewrites_no_stored_line(spark, warehouse, tmp_path, stream):
+    name, count = f"stream_{stream}", ("P1", "2023-12", 0, 0, 0, 5, 9)
+    fixed = {"products": [("P1",)], "inventory": [count], "stock_receipts": []}
+    write_tables(tmp_path / "data", fixed)
+
+    def deliver_and_run(part: int, *names: str) -> set[str]:
+        late = [delivery(9 * part + at, f"2024-02-0{part}", sale(n)) for at, n in enumerate(names)]
+        data_dir = write_tables(tmp_path / "data", {"sales_feed": late}, part)
+        assert_defined_result(QUERIES[name](spark, data_dir, warehouse.folder), name, data_dir)
+        return set(warehouse.folders(f"live/{FIRST_TABLES[name]}"))
+
+    assert deliver_and_run(1, "T1") < deliver_and_run(2, "T1", "T2")
+
+
+def test_an_absurd_amount_does_not_stop_the_depot_loader(spark, warehouse, tmp_path):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    # The amount is made up for the test.
+    (landing / "north.csv").write_text(f"D1,2024-01-05,P1,C1,2,100,10,{10**30},60,120")
+    files = depots.watch_landing_folder(spark, str(landing))
+    load_log = depots.follow_depot_exports(StreamRunner(warehouse), files).read()
+    assert tuples(load_log) == [("north.csv", 1, 0, 0, 1e30)]
+
+
 def test_each_landed_file_is_loaded_once(spark, warehouse, tmp_path):
     landing = tmp_path / "landing"
     landing.mkdir()
 
     def land_and_run(name: str, *lines: str):
         (landing / name).write_bytes("\r\n".join(lines).encode())
+        backdate(landing / name, days=30 * len(os.listdir(landing)))
         files = depots.watch_landing_folder(spark, str(landing))
         return depots.follow_depot_exports(StreamRunner(warehouse), files).read()
 

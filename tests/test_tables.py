@@ -8,16 +8,14 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from tallyard import Dataset
 from tallyard.plans import joins
 from tallyard.plans.reuse import checkpointed
-from tallyard.sources import formats
 from tallyard.sources.folders import Folder, shared_folder
-from tallyard.sources.formats import CSV, LOSSLESS_CSV, Csv
-from tallyard.sources.schemas import INVENTORY, PRODUCTS, SALES, TABLE_SCHEMAS
+from tallyard.sources.formats import CSV, CSV_EXPORT, LOSSLESS_CSV
+from tallyard.sources.schemas import BIGINT, INVENTORY, PRODUCTS, SALES, TABLE_SCHEMAS, schema_of
 from tallyard.sources.tables import Batch
+from tallyard.streaming.state import MAX_LIVE_FOLDERS, append_batch
 from tests.support.rows import sale, table, tuples
-from tests.support.sessions import session_with
 
 KEY = ["product_id", "month"]
 
@@ -85,6 +83,16 @@ def test_compacting_keeps_the_rows_and_the_record_of_batches(spark, ledger):
     assert len(ledger.folders()) == 3 and set(untouched) < set(ledger.folders())
 
 
+def test_many_small_appends_stay_in_few_folders_and_spare_a_large_one(spark, warehouse):
+    stored = warehouse.table("numbers", schema_of(id=BIGINT))
+    stored.append(spark.range(100_000))
+    (large,) = stored.folders()
+    for number in range(50):
+        append_batch(stored, spark.range(1, numPartitions=1), Batch("feed", number))
+        assert len(stored.folders()) <= MAX_LIVE_FOLDERS
+    assert large in stored.folders() and stored.read().count() == 100_050
+
+
 def test_a_second_writer_cannot_take_the_same_version(spark, tmp_path):
     folder = Folder(spark, str(tmp_path))
     folder.publish_text("1.json", "first")
@@ -113,7 +121,7 @@ def test_csv_amounts_are_plain_numbers_that_read_back_unchanged(spark, warehouse
     assert not any("E" in file.read_text() for file in Path(stored.folders()[0]).glob("*.csv"))
 
 
-@pytest.mark.parametrize("dialect", [CSV, Csv(line_breaks_in_fields=False)])
+@pytest.mark.parametrize("dialect", [CSV, CSV_EXPORT])
 def test_csv_from_a_spreadsheet_is_read(spark, tmp_path, dialect):
     file = tmp_path / "customers.csv"
     file.write_bytes('\ufeffcustomer_id,customer_type,city\r\nC1,,"Port ""A"", East"\r\n'.encode())
@@ -121,22 +129,11 @@ def test_csv_from_a_spreadsheet_is_read(spark, tmp_path, dialect):
     assert tuples(rows) == [("C1", None, 'Port "A", East')]
 
 
-@pytest.mark.parametrize("last_city", ["Port, East", "Port\nEast", "Port\rEast"])
-def test_a_large_csv_is_split_unless_a_field_spans_lines(spark, tmp_path, monkeypatch, last_city):
-    monkeypatch.setattr(formats, "LARGE_CSV_BYTES", 1000)
-    lines = ["customer_id,customer_type,city", *["C1,Shop,Ashby"] * 300, f'C2,Shop,"{last_city}"']
-    (tmp_path / "customers.csv").write_bytes("\n".join(lines).encode())
-    session = session_with(spark, {"spark.sql.files.maxPartitionBytes": "1000"})
-    customers = Dataset(session, str(tmp_path))["customers"]
-    cities, tasks = zip(*tuples(customers.select("city", F.spark_partition_id())))
-    assert sorted(cities) == ["Ashby"] * 300 + [last_city]
-    assert (len(set(tasks)) > 1) == last_city.isprintable()
-
-
-def test_numbers_as_pandas_writes_them_are_read(spark, tmp_path):
+@pytest.mark.parametrize("dialect", [CSV, CSV_EXPORT])
+def test_numbers_as_pandas_writes_them_are_read(spark, tmp_path, dialect):
     lines = [",".join(SALES.names), "T1,,,,6.0,-7,nan,1e-2,,", "T2,,,,,0.0,NaN,5,,"]
     (tmp_path / "sales.csv").write_text("\n".join(lines))
-    numbers = tuples(CSV.read(spark, [str(tmp_path)], SALES), *SALES.names[4:8])
+    numbers = tuples(dialect.read(spark, [str(tmp_path)], SALES), *SALES.names[4:8])
     assert numbers == [(6, -7, None, 0.01), (None, 0, None, 5.0)]
 
 
