@@ -7,6 +7,8 @@ last month, quarter, half year and year.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -21,21 +23,20 @@ from tallyard.plans.joins import lookup
 from tallyard.plans.reuse import checkpointed
 
 HELD_OUT_MONTHS = 3
-TRAINING_PERIODS = 4
 LOOKBACK_MONTHS = (1, 3, 6, 12)
-# For learning, a month's lines count as at most this many times the product's typical line.
-_BULK_FACTOR = 4
 # Lines added to every calendar month of a category, which pulls a thin category's index to 1.
 _SEASON_PRIOR_LINES = 20
 
 
-def product_demand_model(clean: DataFrame, products: DataFrame) -> ModelRun:
+def product_demand_model(clean: DataFrame, products: DataFrame, bulk_factor: float = 4) -> ModelRun:
     """Predict each listed product's units in the last three months of the data.
 
-    Those months are held out. The model learns from the same task in the four quarters before
-    them, and is compared with repeating the last month's units.
+    Those months are held out. The model learns from the same task in every quarter before them,
+    and is compared with repeating the last month's units. So that mistyped quantities do not steer
+    it, a month's lines count for at most ``bulk_factor`` times the product's typical line each;
+    infinity turns that off. The actual units are never changed.
     """
-    monthly = checkpointed(_monthly_sales(dated_lines(clean), products))
+    monthly = checkpointed(_monthly_sales(dated_lines(clean), products, bulk_factor))
     examples = checkpointed(_examples(monthly))
     held_out = F.col("periods_back") == 0
     training, cases = examples.where(~held_out), examples.where(held_out)
@@ -55,7 +56,7 @@ def product_demand_model(clean: DataFrame, products: DataFrame) -> ModelRun:
     )
 
 
-def _monthly_sales(dated: DataFrame, products: DataFrame) -> DataFrame:
+def _monthly_sales(dated: DataFrame, products: DataFrame, bulk_factor: float) -> DataFrame:
     """Per product and month: lines, units, and ``usual_units`` with mistyped quantities damped."""
     _, last = sales_span(dated)
     known = F.col("month_no") < F.col("held_out_from")
@@ -73,7 +74,8 @@ def _monthly_sales(dated: DataFrame, products: DataFrame) -> DataFrame:
         )
         .join(products.select("product_id", "category"), "product_id")
         .withColumn("held_out_from", last + 1 - HELD_OUT_MONTHS)
-        .withColumn("usual_units", F.least("units", _BULK_FACTOR * F.col("lines") * typical_line))
+        .withColumn("usual_units", F.least("units", bulk_factor * F.col("lines") * typical_line))
+        .withColumn("first_month", F.min("month_no").over(Window.partitionBy("product_id")))
     )
 
 
@@ -97,7 +99,12 @@ def _examples(monthly: DataFrame) -> DataFrame:
     """Per product, period and month of that period: the outcome, and forecasts made before it."""
     start, periods_back = F.col("period_start"), F.col("periods_back")
     # A month's age is 1 just before the period, and 0 or less from its start on.
-    age = start - F.col("month_no")
+    age, history = start - F.col("month_no"), start - F.min("first_month")
+    # A month matters to its own period, to those that look back on it, and to the held-out one.
+    # A period that no month matters to has only zeros, from which there is nothing to learn.
+    own = F.ceil((F.col("held_out_from") - F.col("month_no")) / HELD_OUT_MONTHS)
+    last_to_look_back = at_least_zero(own - math.ceil(max(LOOKBACK_MONTHS) / HELD_OUT_MONTHS))
+    affected = F.array_union(F.sequence(last_to_look_back, own), F.lit([0])).cast("array<int>")
 
     def index_of(month_no: Column) -> Column:
         return F.coalesce(F.col("seasons")[month_no % 12], F.lit(1.0))
@@ -106,7 +113,7 @@ def _examples(monthly: DataFrame) -> DataFrame:
         """Mean units over the last ``months`` that the product existed, seasons taken out."""
         adjusted = F.col("usual_units") / index_of(F.col("month_no"))
         units = total(F.when(age.between(1, months), adjusted))
-        return F.try_divide(units, F.least(F.max(age), F.lit(months)))
+        return F.try_divide(units, F.least(history, F.lit(months)))
 
     outcomes = [
         F.struct(
@@ -119,11 +126,11 @@ def _examples(monthly: DataFrame) -> DataFrame:
     ]
     periods = (
         lookup(monthly, _category_seasons(monthly), ["category"])
-        .withColumn("periods_back", F.explode(F.lit(list(range(TRAINING_PERIODS + 1)))))
+        .withColumn("periods_back", F.explode(affected))
         .withColumn("period_start", F.col("held_out_from") - HELD_OUT_MONTHS * periods_back)
         .groupBy("product_id", "periods_back", "period_start")
         .agg(
-            F.max(age).alias("history_months"),
+            history.alias("history_months"),
             total(F.when(age == 1, F.col("units"))).alias("previous_units"),
             F.array(*map(level, LOOKBACK_MONTHS)).alias("levels"),
             F.array(*outcomes).alias("outcomes"),

@@ -13,17 +13,18 @@ from tallyard.operators.customers import LAPSE_MONTHS
 from tallyard.operators.lines import dated_lines, sales_span
 from tallyard.plans.reuse import checkpointed
 
-# The model learns from this many periods before the held-out one: a year, so every season counts.
-TRAINING_PERIODS = 4
 
-
-def customer_lapse_model(clean: DataFrame, customers: DataFrame) -> ModelRun:
+def customer_lapse_model(
+    clean: DataFrame, customers: DataFrame, training_periods: int = 4
+) -> ModelRun:
     """Score each listed customer's risk of buying nothing in the last three months of the data.
 
     Those months are held out. The model learns from the same question asked at the start of each
-    of the four quarters before them, and is compared with ranking by days since the last purchase.
+    of the ``training_periods`` quarters before them, which bounds its labelled examples to that
+    many per customer. The default is a year, so every season counts once. Features always cover a
+    customer's whole history. The model is compared with ranking by days since the last purchase.
     """
-    examples = checkpointed(_examples(dated_lines(clean), customers))
+    examples = checkpointed(_examples(dated_lines(clean), customers, training_periods))
     held_out, idle = F.col("periods_back") == 0, F.col("days_idle")
     scored = with_risk(
         examples.where(~held_out),
@@ -37,7 +38,7 @@ def customer_lapse_model(clean: DataFrame, customers: DataFrame) -> ModelRun:
     )
 
 
-def _examples(dated: DataFrame, customers: DataFrame) -> DataFrame:
+def _examples(dated: DataFrame, customers: DataFrame, training_periods: int) -> DataFrame:
     """Per customer and period: features from before the period, and whether it passed unused."""
     _, last = sales_span(dated)
     # A month's age is 1 just before the period, and 0 or less from its start on.
@@ -51,7 +52,7 @@ def _examples(dated: DataFrame, customers: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("lines"), F.max("sale_day").alias("last_day"))
         .join(customers.select("customer_id"), "customer_id")
         .repartition("customer_id")
-        .withColumn("periods_back", F.explode(F.lit(list(range(TRAINING_PERIODS + 1)))))
+        .withColumn("periods_back", F.explode(F.lit(list(range(training_periods + 1)))))
         .withColumn("period_start", last + 1 - LAPSE_MONTHS * (F.col("periods_back") + 1))
         .groupBy("customer_id", "periods_back", "period_start")
         .agg(

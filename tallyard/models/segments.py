@@ -22,6 +22,8 @@ _LOTS = 1000
 _DEEP_DISCOUNT_PCT = 10
 # Passes for choosing starting centres: the usual two, then more if far outliers hid the rest.
 _SEEDING_PASSES = (2, 20)
+# Spark wants a limit on iterations. With this one, only the tolerance ends a fit.
+_UNTIL_CONVERGED = 2**31 - 1
 
 
 def customer_type_model(
@@ -78,7 +80,7 @@ def customer_clusters(
     points = buyers.select("*", feature_vector(_standardised(buyers, measures)))
 
     # The block solver fails if there are fewer different points than clusters.
-    k_means = KMeans(k=clusters, seed=seed, maxIter=200, tol=5e-3, solver="row")
+    k_means = KMeans(k=clusters, seed=seed, maxIter=_UNTIL_CONVERGED, tol=5e-3, solver="row")
     for passes in _SEEDING_PASSES:
         model = k_means.setInitSteps(passes).fit(points)
         centres = model.clusterCenters()
@@ -119,9 +121,8 @@ def _with_predicted_type(training: DataFrame, buyers: DataFrame) -> DataFrame:
     types = indexer.labels
     if len(types) < 2:
         return buyers.withColumn("predicted_type", F.lit(next(iter(types), None)).cast("string"))
-    # Each iteration is a pass over all buyers, and late ones hardly change a predicted type.
-    regression = LogisticRegression(family="multinomial", regParam=RIDGE, maxIter=25, tol=1e-4)
-    model = regression.fit(indexer.transform(training))
+    regression = LogisticRegression(family="multinomial", regParam=RIDGE, tol=1e-4)
+    model = regression.setMaxIter(_UNTIL_CONVERGED).fit(indexer.transform(training))
     naming = IndexToString(inputCol="prediction", outputCol="predicted_type", labels=types)
     return naming.transform(model.transform(buyers))
 
