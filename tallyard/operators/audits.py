@@ -83,11 +83,17 @@ def line_amount_audit(clean: DataFrame) -> DataFrame:
 
 
 def missing_discount_recovery(raw: DataFrame) -> DataFrame:
-    """For lines without a discount, the one that their billed amount implies.
+    """For lines without a discount, the one that their billed amount implies."""
+    lines = with_implied_discount(clean_sales(raw.where(is_missing(F.col("discount_pct")))))
+    figures = "quantity", "unit_price", "net_revenue", "implied_discount_pct"
+    return lines.select("transaction_id", *figures)
+
+
+def with_implied_discount(lines: DataFrame) -> DataFrame:
+    """Add ``implied_discount_pct``: what the billed amount falls short of the list amount by.
 
     It is rounded to one decimal, and null if it cannot be worked out or lies outside 0 to 100.
     """
-    lines = with_amounts(clean_sales(raw.where(is_missing(F.col("discount_pct")))))
     gross = F.when(F.col("unit_price") > 0, extended(F.col("unit_price"), F.col("quantity")))
     given_cents = 100 * F.col("gross") - F.col("revenue_cents")
     # Amounts far from the list price are ruled out first: their percentage may not fit a bigint.
@@ -95,10 +101,10 @@ def missing_discount_recovery(raw: DataFrame) -> DataFrame:
     percent = F.when(plausible, rounded_ratio(given_cents, F.col("gross"), places=1))
     implied = F.when(F.col("percent").between(0, 100), F.col("percent"))
     return (
-        lines.withColumn("gross", gross)
+        with_amounts(lines)
+        .withColumn("gross", gross)
         .withColumn("percent", percent)
-        .withColumn("implied_discount_pct", implied)
-        .select("transaction_id", "quantity", "unit_price", "net_revenue", "implied_discount_pct")
+        .select(*lines.columns, implied.alias("implied_discount_pct"))
     )
 
 

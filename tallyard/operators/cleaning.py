@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -31,7 +33,7 @@ def clean_sales(raw: DataFrame) -> DataFrame:
     ids. Copies are merged within each task before the shuffle, and the shuffle is on all columns,
     so neither a flood of copies nor a very common id overloads a task.
     """
-    return valid_lines(raw).select(_whole_line()).distinct().select("line.*")
+    return valid_lines(raw).select(whole_line()).distinct().select("line.*")
 
 
 def clean_sales_of(data: Dataset) -> DataFrame:
@@ -40,6 +42,16 @@ def clean_sales_of(data: Dataset) -> DataFrame:
     return clean_sales(data["sales_raw"]) if stored is None else stored
 
 
+def clean_sources(sources: Mapping[str, DataFrame]) -> DataFrame:
+    """The clean lines of several tables together, each with the first ``source`` that holds it."""
+    offered = stack(
+        valid_lines(rows).select(whole_line(), F.lit(place).alias("place"))
+        for place, rows in enumerate(sources.values())
+    )
+    first = F.get(F.lit(list(sources)), F.min("place")).alias("source")
+    return offered.groupBy("line").agg(first).select("line.*", "source")
+
+
 def unseen_lines(raw: DataFrame, known: DataFrame) -> DataFrame:
     """The clean lines of ``raw`` that are not clean lines of ``known``.
 
@@ -50,7 +62,7 @@ def unseen_lines(raw: DataFrame, known: DataFrame) -> DataFrame:
     if fits_broadcast(ids):
         known = lookup(known, F.broadcast(ids), ids.columns, "left_semi")
     sides = [
-        valid_lines(rows).select(_whole_line(), F.lit(is_known).alias("known"))
+        valid_lines(rows).select(whole_line(), F.lit(is_known).alias("known"))
         for rows, is_known in ((raw, False), (known, True))
     ]
     lines = stack(sides).groupBy("line").agg(F.bool_or("known").alias("known"))
@@ -59,7 +71,7 @@ def unseen_lines(raw: DataFrame, known: DataFrame) -> DataFrame:
 
 def counted_copies(raw: DataFrame) -> DataFrame:
     """Each different raw row, its discount filled, with its number of ``copies``."""
-    lines = with_filled_discount(raw).select(_whole_line())
+    lines = with_filled_discount(raw).select(whole_line())
     return lines.groupBy("line").agg(F.count("*").alias("copies")).select("line.*", "copies")
 
 
@@ -103,7 +115,12 @@ def deciding_corrections(corrections: DataFrame) -> DataFrame:
     )
 
 
-def _whole_line() -> Column:
+def replacement_lines(decided: DataFrame) -> DataFrame:
+    """The lines that :func:`deciding_corrections` add: the replacements that pass cleaning."""
+    return valid_lines(decided.where(F.col("correction_type") == REPLACE)).select(*SALE_COLUMNS)
+
+
+def whole_line() -> Column:
     """The ten sale columns as one grouping key.
 
     Given plain columns, Spark first tries a small hash table that suits few groups. Nearly every

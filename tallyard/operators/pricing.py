@@ -33,7 +33,12 @@ def unpriceable_lines(orders: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def priced_lines_as_of(orders: DataFrame, products: DataFrame, updates: DataFrame) -> DataFrame:
-    """Dated order lines at the price and cost in force on their own date.
+    """The prices and amounts of :func:`sales_priced_as_of`, without customer and discount."""
+    return sales_priced_as_of(orders, products, updates).drop("customer_id", "discount_pct")
+
+
+def sales_priced_as_of(orders: DataFrame, products: DataFrame, updates: DataFrame) -> DataFrame:
+    """Dated order lines as sale lines, at the price and cost in force on their own date.
 
     Each of the two comes from the latest update that sets it by then, else from the master, else
     it is null. Prices are worked out once per product and day, on a timeline of updates and order
@@ -44,9 +49,7 @@ def priced_lines_as_of(orders: DataFrame, products: DataFrame, updates: DataFram
     order_days = lines.select(*key).distinct().withColumn("ordered", F.lit(True))
     prices = _with_prices_in_force(stack([_price_changes(products, updates), order_days]))
     prices = prices.where("ordered")
-    return _with_line_totals(lookup(lines, prices, key, "left")).select(
-        *[name for name in SALE_COLUMNS if name not in ("customer_id", "discount_pct")]
-    )
+    return _with_line_totals(lookup(lines, prices, key, "left")).select(*SALE_COLUMNS)
 
 
 def product_price_history(products: DataFrame, updates: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyard.operators import (
     audits,
+    baskets,
     bridge,
     cleaning,
     customers,
@@ -183,6 +184,12 @@ def discount_response(spark: SparkSession, data_dir: str) -> DataFrame:
     return promotions.discount_response(clean_sales_of(data), data["products"], data["customers"])
 
 
+def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the ten products most often bought with each product."""
+    data = Dataset(spark, data_dir)
+    return baskets.products_bought_together(data["sales_raw"], data["products"], data["customers"])
+
+
 def promotion_targeting(spark: SparkSession, data_dir: str) -> DataFrame:
     """Advise where and when to promote, and where to protect margin."""
     data = Dataset(spark, data_dir)

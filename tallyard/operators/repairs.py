@@ -1,6 +1,7 @@
 """Mistyped ids, labels and dates: what they cost the reports, and what was probably meant.
 
-Nothing is repaired here. Reports compare text exactly, and these lists go to whoever owns the data.
+Reports compare text exactly, and these lists go to whoever owns the data. To apply the safe
+repairs, see :mod:`tallyard.operators.recovery`.
 """
 
 from __future__ import annotations
@@ -34,11 +35,8 @@ def orphan_keys(clean: DataFrame, products: DataFrame, customers: DataFrame) ->
     """
 
     def orphans(key: str, master: DataFrame) -> DataFrame:
-        listed = listed_ids(master, key)
-        repairs = listed.groupBy(tidied(key).alias("tidied")).agg(F.min(key).alias("suggested_id"))
-        missing = _lines_and_revenue(lookup(clean, listed, [key], "left_anti"), key)
-        suggested = lookup(missing.withColumn("tidied", tidied(key)), repairs, ["tidied"], "left")
-        return suggested.select(
+        missing = _lines_and_revenue(lookup(clean, listed_ids(master, key), [key], "anti"), key)
+        return with_suggested_id(missing, master, key).select(
             F.lit(key).alias("key_column"),
             F.col(key).alias("key_value"),
             "line_count",
@@ -49,6 +47,14 @@ def orphan_keys(clean: DataFrame, products: DataFrame, customers: DataFrame) ->
     return stack([orphans("product_id", products), orphans("customer_id", customers)])
 
 
+def with_suggested_id(rows: DataFrame, master: DataFrame, key: str) -> DataFrame:
+    """Add the smallest listed id that equals ``key`` but for case and padding, or else null."""
+    by_spelling = listed_ids(master, key).groupBy(tidied(key).alias("tidied"))
+    repairs = by_spelling.agg(F.min(key).alias("suggested_id"))
+    suggested = lookup(rows.withColumn("tidied", tidied(key)), repairs, ["tidied"], "left")
+    return suggested.drop("tidied")
+
+
 def master_label_variants(products: DataFrame, customers: DataFrame) -> DataFrame:
     """Categories, customer types and cities that split a report row by their case or padding.
 
