@@ -12,8 +12,10 @@ from tallyard.catalog import QUERIES, keeps_tables
 from tallyard.jobs.analysis import run_analysis
 from tallyard.jobs.dashboard import SHEETS, build_charts, build_dashboard
 from tallyard.jobs.loading import control_totals, load_source_tables
-from tallyard.jobs.sql_script import run_script
+from tallyard.jobs.publishing import publish_reports
+from tallyard.jobs.sql_script import Script, run_script, source_database
 from tallyard.session import build_session
+from tallyard.sources.dataset import Dataset
 from tallyard.sources.formats import CSV, PARQUET, with_plain_numbers
 from tallyard.sources.schemas import REPORT_SCHEMAS
 from tallyard.sources.warehouse import Warehouse
@@ -60,9 +62,17 @@ def _parser() -> ArgumentParser:
     dashboard = command("dashboard", _dashboard)
     dashboard.add_argument("warehouse", help="folder that 'analyse' wrote to")
 
-    script = command("sql", _run_script)
-    script.add_argument("database", help="catalog database with the four source tables")
-    script.add_argument("warehouse", help="folder for the clean table and the answers")
+    export = command("export", _export)
+    export.add_argument("warehouse", help="folder that 'analyse' wrote to")
+    export.add_argument("output", help="folder for one <name>.csv per report and sheet")
+
+    on_catalog, on_files = command("sql", _script_on_catalog), command("script", _script_on_files)
+    on_catalog.add_argument("database", help="catalog database with the four source tables")
+    on_catalog.add_argument("--script", help="SQL file to run in place of the business questions")
+    on_files.add_argument("script", help="SQL file on sales_raw, products, customers and inventory")
+    on_files.add_argument("data", help="folder of <table>.parquet or <table>.csv inputs")
+    for runner in (on_catalog, on_files):
+        runner.add_argument("warehouse", help="folder for the answers")
 
     depots = command("depots", _watch_depots)
     depots.add_argument("landing", help="folder that complete exports are moved into")
@@ -115,10 +125,29 @@ def _dashboard(options: Namespace) -> None:
         print(f"{name}:", *warehouse.folders(f"dashboard/{name}"))
 
 
-def _run_script(options: Namespace) -> None:
-    """Run the analysts' SQL script on tables in the catalog."""
+def _export(options: Namespace) -> None:
+    """Publish the reports of an analysis and the dashboard's sheets under fixed file names."""
     warehouse = Warehouse(build_session(), options.warehouse)
-    for name, answer in run_script(warehouse, options.database).items():
+    build_dashboard(warehouse)
+    build_charts(warehouse)
+    print(*publish_reports(warehouse, options.output), sep="\n")
+
+
+def _script_on_catalog(options: Namespace) -> None:
+    """Run the business questions, or another SQL script, on tables in the catalog."""
+    _print_answers(Warehouse(build_session(), options.warehouse), options.database, options)
+
+
+def _script_on_files(options: Namespace) -> None:
+    """Run a SQL script on a folder of input tables."""
+    warehouse = Warehouse(build_session(), options.warehouse)
+    with source_database(Dataset(warehouse.spark, options.data), warehouse) as database:
+        _print_answers(warehouse, database, options)
+
+
+def _print_answers(warehouse: Warehouse, database: str, options: Namespace) -> None:
+    script = options.script and Script.read(warehouse.spark, options.script)
+    for name, answer in run_script(warehouse, database, script).items():
         print(f"{name}:")
         _show(answer, options)
 

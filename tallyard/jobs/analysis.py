@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Mapping
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +18,9 @@ from tallyard.operators.stock import at_risk_inventory
 from tallyard.operators.trends import monthly_trend_with_ma
 from tallyard.plans.concurrency import side_by_side
 from tallyard.plans.joins import stack
-from tallyard.sources.schemas import SOURCE_TABLES
+from tallyard.plans.reuse import cached
+from tallyard.sources.dataset import Dataset
+from tallyard.sources.tables import Batch, made_from
 from tallyard.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -45,53 +46,56 @@ def run_analysis(spark: SparkSession, input_dir: str, output_dir: str) -> DataFr
     """
     warehouse = Warehouse(spark, output_dir)
     load_source_tables(warehouse, input_dir)
-    raw, products, customers, inventory = (warehouse.source(name).read() for name in SOURCE_TABLES)
-    steps = [
-        partial(report_quality, warehouse, raw),
-        partial(report_sales, warehouse, raw, products, customers),
-        partial(report_stock, warehouse, inventory, products),
-    ]
-    side_by_side(spark, lambda step: step(), steps)
+    steps = [report_quality, report_sales, report_stock]
+    side_by_side(spark, lambda step: step(warehouse, Dataset(spark, output_dir)), steps)
     return report_totals(warehouse)
 
 
-def report_quality(warehouse: Warehouse, raw: DataFrame) -> None:
+def report_quality(warehouse: Warehouse, data: Dataset) -> None:
     """Store and log the counts of bad quantities, missing discounts and repeated ids."""
-    counts = warehouse.store("data_quality_counts", data_quality_counts(raw))
+    counts = warehouse.store("data_quality_counts", data_quality_counts(data["sales_raw"]))
     log.info("Raw sales before cleaning: %s", counts.first().asDict())
 
 
-def report_sales(
-    warehouse: Warehouse, raw: DataFrame, products: DataFrame, customers: DataFrame
-) -> None:
-    """Replace the clean table, the five reports made from it, and the trend and the forecast."""
-    clean = store_clean_sales(warehouse, raw)
-    from_lines = {
-        "revenue_by_category": reports.revenue_by_category(clean, products),
-        "monthly_revenue_trend": reports.monthly_revenue_trend(clean),
-        "top_ten_products": reports.top_products(clean, products, limit=10),
-        "customer_segment": reports.customer_segment(clean, customers),
-        "city_performance": reports.city_performance(clean, customers),
-    }
-    write_reports(warehouse, from_lines)
+def report_sales(warehouse: Warehouse, data: Dataset) -> None:
+    """Bring the clean table, the five reports made from it, the trend and the forecast up to date.
+
+    Those that were made from the same files as ``data`` has now are left as they are.
+    """
+    inputs = side_by_side(data.spark, data.fingerprint, ["sales_raw", "products", "customers"])
+    clean = store_clean_sales(warehouse, data["sales_raw"], export_id=inputs[0])
+    products, customers = data["products"], data["customers"]
+    with cached(reports.product_totals(clean)) as per_product:
+        categories = reports.category_totals(per_product, products)
+        from_lines = {
+            "revenue_by_category": reports.category_report(categories),
+            "monthly_revenue_trend": reports.monthly_revenue_trend(clean),
+            "top_ten_products": reports.product_ranking(per_product, products, limit=10),
+            "customer_segment": reports.customer_segment(clean, customers),
+            "city_performance": reports.city_performance(clean, customers),
+        }
+        write_reports(warehouse, from_lines, made_from(*inputs))
 
     monthly = warehouse.report("monthly_revenue_trend").read()
     from_months = {
         "monthly_trend_with_ma": monthly_trend_with_ma(monthly),
         "revenue_forecast_next3": revenue_forecast(monthly, horizon=3),
     }
-    write_reports(warehouse, from_months)
+    write_reports(warehouse, from_months, made_from(*inputs))
 
 
-def report_stock(warehouse: Warehouse, inventory: DataFrame, products: DataFrame) -> None:
+def report_stock(warehouse: Warehouse, data: Dataset) -> None:
     """Replace the report of products below their reorder level."""
-    write_reports(warehouse, {"at_risk_inventory": at_risk_inventory(inventory, products)})
+    at_risk = at_risk_inventory(data["inventory"], data["products"])
+    write_reports(warehouse, {"at_risk_inventory": at_risk})
 
 
-def write_reports(warehouse: Warehouse, by_name: Mapping[str, DataFrame]) -> None:
+def write_reports(
+    warehouse: Warehouse, by_name: Mapping[str, DataFrame], batch: Batch | None = None
+) -> None:
     """Write reports as CSV in their own order: one file if small, consecutive files if large."""
     side_by_side(
-        warehouse.spark, lambda name: warehouse.report(name).replace(by_name[name]), by_name
+        warehouse.spark, lambda name: warehouse.report(name).replace(by_name[name], batch), by_name
     )
 
 

@@ -1,49 +1,49 @@
 -- Checks the raw sales, rebuilds the clean table and answers the six standing business questions.
 --
--- Spark SQL with two variables: "database" holds sales_raw, products, customers and inventory, and
--- "clean_location" is an unused folder for the new clean table. A name line opens each statement.
+-- Spark SQL on sales_raw, products, customers and inventory. The clean table goes to a new folder,
+-- so nothing that an earlier run left behind is read. A name line opens each statement.
 
 -- name: bad_quantities
 SELECT count_if(quantity <= 0) AS bad_quantity_rows
-FROM ${database}.sales_raw;
+FROM sales_raw;
 
 -- name: missing_discounts
 SELECT count_if(discount_pct IS NULL OR isnan(discount_pct)) AS missing_discount_rows
-FROM ${database}.sales_raw;
+FROM sales_raw;
 
 -- name: duplicate_transactions
 WITH per_id AS (
-    SELECT transaction_id, count(*) AS occurrences FROM ${database}.sales_raw GROUP BY ALL
+    SELECT transaction_id, count(*) AS occurrences FROM sales_raw GROUP BY ALL
 )
 SELECT * FROM per_id WHERE occurrences > 1;
 
 -- name: drop_clean_table
-DROP TABLE IF EXISTS ${database}.sales_clean;
+DROP TABLE IF EXISTS sales_clean;
 
 -- name: build_clean_table
-CREATE TABLE ${database}.sales_clean USING parquet LOCATION '${clean_location}' AS
-FROM ${database}.sales_raw
+CREATE TABLE sales_clean USING parquet LOCATION '${new_folder}/sales_clean' AS
+FROM sales_raw
 |> WHERE quantity > 0
 |> SET discount_pct = if(discount_pct IS NULL OR isnan(discount_pct), 0D, discount_pct)
 |> SELECT DISTINCT *;
 
 -- name: define_exact_amounts
 -- Doubles add up differently from run to run, so every report sums these decimals.
-CREATE OR REPLACE VIEW ${database}.sales_amounts AS
+CREATE OR REPLACE VIEW sales_amounts AS
 SELECT *, CAST(net_revenue AS DECIMAL(26, 2)) AS billed, billed - total_cost AS earned
-FROM ${database}.sales_clean;
+FROM sales_clean;
 
 -- name: revenue_by_category
 -- Lines are totalled before the join, so that a best seller reaches it as one row.
 -- Adding half a step before "div" rounds the exact quotient; "/" would round it twice.
 WITH per_product AS (
     SELECT product_id, sum(billed) AS billed, sum(earned) AS earned
-    FROM ${database}.sales_amounts
+    FROM sales_amounts
     GROUP BY ALL
 ),
 per_category AS (
     SELECT category, sum(billed) AS billed, sum(earned) AS earned
-    FROM per_product JOIN ${database}.products USING (product_id)
+    FROM per_product JOIN products USING (product_id)
     GROUP BY ALL
 )
 SELECT
@@ -63,28 +63,28 @@ SELECT
         THEN left(date, 7)
     END AS month,
     double(round(sum(billed))) AS revenue
-FROM ${database}.sales_amounts
+FROM sales_amounts
 GROUP BY ALL
 ORDER BY month;
 
 -- name: top_ten_products
 WITH per_product AS (
     SELECT product_id, sum(quantity) AS units_sold, double(round(sum(billed))) AS revenue
-    FROM ${database}.sales_amounts
+    FROM sales_amounts
     GROUP BY ALL
 )
 SELECT product_name, category, units_sold, revenue
-FROM per_product JOIN ${database}.products USING (product_id)
+FROM per_product JOIN products USING (product_id)
 ORDER BY revenue DESC, product_id
 LIMIT 10;
 
 -- name: customer_segment
 WITH per_customer AS (
-    SELECT customer_id, sum(billed) AS billed FROM ${database}.sales_amounts GROUP BY ALL
+    SELECT customer_id, sum(billed) AS billed FROM sales_amounts GROUP BY ALL
 ),
 per_type AS (
     SELECT customer_type, count(*) AS buyers, sum(billed) AS billed
-    FROM per_customer JOIN ${database}.customers USING (customer_id)
+    FROM per_customer JOIN customers USING (customer_id)
     GROUP BY ALL
 )
 SELECT
@@ -97,18 +97,18 @@ ORDER BY revenue DESC, customer_type;
 
 -- name: at_risk_inventory
 WITH latest_count AS (
-    SELECT * FROM ${database}.inventory
-    WHERE month = (SELECT max(month) FROM ${database}.inventory)
+    SELECT * FROM inventory
+    WHERE month = (SELECT max(month) FROM inventory)
 )
 SELECT product_id, product_name, category, month, closing_stock, reorder_level
-FROM latest_count JOIN ${database}.products USING (product_id)
+FROM latest_count JOIN products USING (product_id)
 WHERE closing_stock < reorder_level
 ORDER BY closing_stock, product_id;
 
 -- name: city_performance
 WITH per_transaction AS (
     SELECT city, transaction_id, sum(billed) AS billed
-    FROM ${database}.sales_amounts JOIN ${database}.customers USING (customer_id)
+    FROM sales_amounts JOIN customers USING (customer_id)
     GROUP BY ALL
 )
 SELECT city, double(round(sum(billed))) AS revenue, count(transaction_id) AS transactions

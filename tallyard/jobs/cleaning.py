@@ -1,24 +1,44 @@
-"""Storing what cleaning keeps and what it removes."""
+"""Storing what cleaning keeps, what it removes and what repairs win back."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from tallyard.operators import recovery
 from tallyard.operators.cleaning import clean_sales, sales_rejects
+from tallyard.plans.reuse import cached
+from tallyard.sources.tables import made_from
 from tallyard.sources.warehouse import Warehouse
 
 
-def store_clean_sales(warehouse: Warehouse, raw: DataFrame) -> DataFrame:
+def store_clean_sales(
+    warehouse: Warehouse, raw: DataFrame, export_id: str | None = None
+) -> DataFrame:
     """Replace the ``sales_clean`` table and return its rows.
 
     Removing copies shuffles the whole export. Paying for that once, here, leaves each report a
-    scan of a few columns.
+    scan of a few columns. ``export_id``, the fingerprint of ``raw``, is recorded with the table:
+    the same export is then not cleaned twice, and queries can tell whether the table is current.
     """
     table = warehouse.sales_clean
-    table.replace(clean_sales(raw))
+    table.replace(clean_sales(raw), made_from(export_id))
     return table.read()
 
 
 def quarantine_rejects(warehouse: Warehouse, raw: DataFrame) -> DataFrame:
     """Replace the ``sales_rejects`` table with the rows that cleaning removes, and return them."""
     return warehouse.store("sales_rejects", sales_rejects(raw))
+
+
+def store_repaired_sales(
+    warehouse: Warehouse, raw: DataFrame, products: DataFrame, customers: DataFrame
+) -> DataFrame:
+    """Replace ``sales_repaired`` and return it. The raw and the clean table stay as they are.
+
+    Every change is listed in ``repair_log``, and the rows that stay unusable in ``beyond_repair``.
+    Copies of a row are listed once.
+    """
+    with cached(recovery.repair_lines(raw, products, customers)) as repairs:
+        warehouse.store("repair_log", recovery.repair_log(repairs))
+        warehouse.store("beyond_repair", recovery.beyond_repair(repairs))
+        return warehouse.store("sales_repaired", recovery.repaired_sales(repairs))

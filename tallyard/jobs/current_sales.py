@@ -1,7 +1,8 @@
-"""The clean sales table between two exports: feed batches are merged in, corrections applied.
+"""The clean sales between two exports: with feed batches merged in, or with corrections applied.
 
-``sales_current`` is partitioned by month of sale. Copies of a line share its date, so a batch is
-compared only with the months it mentions, and a correction rewrites only the months it hits.
+Each of the two jobs has a table of its own, partitioned by month of sale. Copies of a line share
+its date, so a batch is compared only with the months it mentions, and a correction rewrites only
+the months it hits. For all sources in one table, see :mod:`tallyard.jobs.consolidation`.
 """
 
 from __future__ import annotations
@@ -11,33 +12,40 @@ from pyspark.sql import functions as F
 
 from tallyard.functions.dates import month_label_of_text, month_number
 from tallyard.operators.cleaning import (
-    REPLACE,
     clean_sales,
     deciding_corrections,
+    replacement_lines,
     unseen_lines,
-    valid_lines,
 )
+from tallyard.plans.joins import lookup
 from tallyard.plans.reuse import cached
-from tallyard.sources.schemas import LOCAL_TIME, SALE_TYPES, TEXT, schema_of
-from tallyard.sources.tables import Batch, StoredTable
+from tallyard.sources.schemas import BOOLEAN, LOCAL_TIME, SALE_COLUMNS, SALE_TYPES, TEXT, schema_of
+from tallyard.sources.tables import Batch, StoredTable, made_from, no_rows
 from tallyard.sources.warehouse import Warehouse
 
 # Values of ``origin``: how a line came into the table.
 FROM_EXPORT = "export"
 FROM_FEED = "feed"
-FROM_CORRECTION = "correction"
+
+_CORRECTIONS = "corrections"
+_DECIDED = schema_of(correction_type=TEXT, **SALE_TYPES)
+_ID = ["transaction_id"]
 
 
 def current_sales(warehouse: Warehouse) -> StoredTable:
-    """The table: the ten sale columns and ``origin``."""
-    schema = schema_of(**SALE_TYPES, origin=TEXT)
-    return warehouse.table("sales_current", schema, partition_by=month_label_of_text(F.col("date")))
+    """The export and the feed: the ten sale columns and ``origin``."""
+    return _by_month(warehouse, "sales_current", origin=TEXT)
+
+
+def corrected_sales(warehouse: Warehouse) -> StoredTable:
+    """The export after corrections: the ten sale columns and ``corrected``."""
+    return _by_month(warehouse, "sales_corrected", corrected=BOOLEAN)
 
 
 def start_from_export(warehouse: Warehouse, raw: DataFrame, export_id: str) -> None:
-    """Start the table over from an export, unless it already rests on the one of this id."""
+    """Start :func:`current_sales` over, unless it already rests on the export of this id."""
     lines = clean_sales(raw).withColumn("origin", F.lit(FROM_EXPORT))
-    current_sales(warehouse).replace(lines, Batch(f"{FROM_EXPORT} {export_id}"))
+    current_sales(warehouse).replace(lines, made_from(export_id))
 
 
 def merge_batch(warehouse: Warehouse, deliveries: DataFrame, batch: Batch) -> None:
@@ -51,27 +59,48 @@ def merge_batch(warehouse: Warehouse, deliveries: DataFrame, batch: Batch) -> No
 def merge_feed(warehouse: Warehouse, feed: DataFrame) -> None:
     """Merge the feed in one batch per month of delivery, skipping those already applied.
 
-    A batch is numbered by its row count, so a month that has grown since is merged again.
+    A batch is named by a digest of its lines, so a month is merged again whenever any differ.
     """
     received = F.col("received_at")
+    digest = F.sum(F.xxhash64(F.to_json(F.struct(*SALE_COLUMNS))).cast("decimal(20,0)"))
     months = feed.groupBy(month_number(received)).agg(
-        F.min(received).cast("string"), F.max(received).cast("string"), F.count("*")
+        F.min(received).cast("string"), F.max(received).cast("string"), digest
     )
-    for _, first, last, row_count in sorted(months.collect()):
+    for _, first, last, contents in sorted(months.collect()):
         in_month = received.between(F.lit(first).cast(LOCAL_TIME), F.lit(last).cast(LOCAL_TIME))
-        merge_batch(warehouse, feed.where(in_month), Batch(f"{FROM_FEED} {first[:7]}", row_count))
+        merge_batch(warehouse, feed.where(in_month), Batch(f"{FROM_FEED} {first[:7]} {contents}"))
 
 
-def apply_corrections(warehouse: Warehouse, corrections: DataFrame) -> None:
-    """Remove all lines of corrected transactions, and add the replacements that pass cleaning.
+def apply_corrections(
+    warehouse: Warehouse, raw: DataFrame, export_id: str, corrections: DataFrame
+) -> None:
+    """Bring :func:`corrected_sales` in line with all corrections issued since the export.
 
-    Pass all corrections issued since the export, and do so after merging the feed: the feed may
-    deliver a corrected line again.
+    The table starts over if the export has another id. Otherwise only the transactions whose
+    deciding correction is new, changed or withdrawn are merged, and none if there is no such.
     """
-    with cached(deciding_corrections(corrections)) as decided:
-        replacements = valid_lines(decided.where(F.col("correction_type") == REPLACE))
-        current_sales(warehouse).merge(
-            replacements.withColumn("origin", F.lit(FROM_CORRECTION)),
-            ["transaction_id"],
-            remove=decided,
-        )
+    table = corrected_sales(warehouse)
+    table.replace(clean_sales(raw).withColumn("corrected", F.lit(False)), made_from(export_id))
+
+    # Two lists take turns, so the one that the table rests on outlives a stop before the merge.
+    number = table.last_applied(_CORRECTIONS)
+    lists = [warehouse.table(f"applied_corrections/{turn}", _DECIDED) for turn in range(2)]
+    applied, pending = lists[number % 2], lists[(number + 1) % 2]
+    pending.replace(deciding_corrections(corrections))
+    now, before = pending.read(), applied.read() if number >= 0 else no_rows(table.spark, _DECIDED)
+
+    withdrawn = before.join(now, _ID, "anti").select(_ID)
+    with cached(now.subtract(before)) as changed:
+        added = replacement_lines(changed).withColumn("corrected", F.lit(True))
+        if not withdrawn.isEmpty():
+            restored = clean_sales(lookup(raw, withdrawn, _ID, "semi"))
+            added = added.unionByName(restored.withColumn("corrected", F.lit(False)))
+        elif changed.isEmpty():
+            return
+        outdated = changed.select(_ID).union(withdrawn)
+        table.merge(added, _ID, remove=outdated, batch=Batch(_CORRECTIONS, number + 1))
+
+
+def _by_month(warehouse: Warehouse, name: str, **added) -> StoredTable:
+    schema = schema_of(**SALE_TYPES, **added)
+    return warehouse.table(name, schema, partition_by=month_label_of_text(F.col("date")))

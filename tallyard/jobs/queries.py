@@ -6,31 +6,33 @@ under ``spark.checkpoint.dir``. A table that builds on an export starts over whe
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyard.jobs import (
     analysis,
     cleaning,
+    consolidation,
     current_sales,
     dashboard,
     ledger,
     loading,
     pricing,
+    publishing,
     restatement,
     sql_script,
 )
+from tallyard.jobs.sql_script import Script
 from tallyard.operators import estimates
 from tallyard.sources.dataset import Dataset
+from tallyard.sources.tables import made_from
 from tallyard.sources.warehouse import Warehouse
 
 
 def sales_clean(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Store the cleaned export as the one trusted sales table."""
     data, warehouse = Dataset(spark, data_dir), Warehouse.open(spark, warehouse_dir)
-    return cleaning.store_clean_sales(warehouse, data["sales_raw"])
+    return cleaning.store_clean_sales(warehouse, data["sales_raw"], data.fingerprint("sales_raw"))
 
 
 def sales_rejects(
@@ -52,10 +54,55 @@ def sales_csv_ingest(
 def sql_script_run(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Run the analysts' SQL script on the tables, in a new catalog database."""
-    warehouse, database = Warehouse.open(spark, warehouse_dir), f"tallyard_{uuid.uuid4().hex}"
-    sql_script.register_tables(Dataset(spark, data_dir), warehouse, database)
-    return sql_script.headlines(sql_script.run_script(warehouse, database))
+    """Run the SQL script of standing business questions on the tables."""
+    data, warehouse = Dataset(spark, data_dir), Warehouse.open(spark, warehouse_dir)
+    with sql_script.source_database(data, warehouse) as database:
+        return sql_script.headlines(sql_script.run_script(warehouse, database))
+
+
+def analyst_script_run(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, path: str | None = None
+) -> DataFrame:
+    """Run any SQL script file on the tables, or else an example, and list its answers' cells."""
+    data, warehouse = Dataset(spark, data_dir), Warehouse.open(spark, warehouse_dir)
+    script = Script.read(spark, path) if path else Script.packaged("discount_questions")
+    with sql_script.source_database(data, warehouse) as database:
+        return sql_script.answer_cells(spark, sql_script.run_script(warehouse, database, script))
+
+
+def report_export(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Publish current reports and sheets as single CSV files, and list the reports' cells."""
+    data, warehouse = Dataset(spark, data_dir), Warehouse.open(spark, warehouse_dir)
+    output_dir = output_dir or f"{warehouse.folder}/published"
+    analysis.report_sales(warehouse, data)
+    analysis.report_stock(warehouse, data)
+    dashboard.build_dashboard(warehouse)
+    dashboard.build_charts(warehouse)
+    publishing.publish_reports(warehouse, output_dir)
+    return publishing.published_cells(spark, output_dir)
+
+
+def sales_consolidation_run(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Store the corrected sales of all sources as one table, and total it by month and source."""
+    data, warehouse = Dataset(spark, data_dir), Warehouse.open(spark, warehouse_dir)
+    lines = consolidation.consolidate_sales(warehouse, data)
+    return consolidation.revenue_by_source(lines, data["products"], data["product_updates"])
+
+
+def sales_repair_run(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Repair quantities, discounts, ids and dates, and store the result with a log of changes."""
+    data, warehouse = Dataset(spark, data_dir), Warehouse.open(spark, warehouse_dir)
+    masters = data["products"], data["customers"]
+    return cleaning.store_repaired_sales(warehouse, data["sales_raw"], *masters)
 
 
 def dashboard_build(
@@ -63,7 +110,7 @@ def dashboard_build(
 ) -> DataFrame:
     """Write the sales reports, then build the dashboard's sheets from those files."""
     data, warehouse = Dataset(spark, data_dir), Warehouse.open(spark, warehouse_dir)
-    analysis.report_sales(warehouse, data["sales_raw"], data["products"], data["customers"])
+    analysis.report_sales(warehouse, data)
     return dashboard.build_dashboard(warehouse)
 
 
@@ -72,7 +119,7 @@ def dashboard_charts(
 ) -> DataFrame:
     """Write the sales reports, then the points of the standard charts from those files."""
     data, warehouse = Dataset(spark, data_dir), Warehouse.open(spark, warehouse_dir)
-    analysis.report_sales(warehouse, data["sales_raw"], data["products"], data["customers"])
+    analysis.report_sales(warehouse, data)
     return dashboard.build_charts(warehouse)
 
 
@@ -91,11 +138,9 @@ def sales_corrections_merge(
 ) -> DataFrame:
     """Apply replacements and voids to the stored clean sales."""
     data, warehouse = Dataset(spark, data_dir), Warehouse.open(spark, warehouse_dir)
-    current_sales.start_from_export(warehouse, data["sales_raw"], data.fingerprint("sales_raw"))
-    current_sales.apply_corrections(warehouse, data["sales_corrections"])
-    lines = current_sales.current_sales(warehouse).read()
-    corrected = F.col("origin") == current_sales.FROM_CORRECTION
-    return lines.withColumn("corrected", corrected).drop("origin")
+    export = data["sales_raw"], data.fingerprint("sales_raw")
+    current_sales.apply_corrections(warehouse, *export, data["sales_corrections"])
+    return current_sales.corrected_sales(warehouse).read()
 
 
 def monthly_revenue_restatement(
@@ -116,11 +161,10 @@ def priced_lines(spark: SparkSession, data_dir: str, warehouse_dir: str | None =
 def product_master_upsert(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Merge product updates into the stored master, storing it first if there is none."""
+    """Merge all updates into the stored master, which starts over if either input changed."""
     data, warehouse = Dataset(spark, data_dir), Warehouse.open(spark, warehouse_dir)
-    master = warehouse.source("products")
-    if not master.exists():
-        master.replace(data["products"])
+    inputs = made_from(data.fingerprint("products"), data.fingerprint("product_updates"))
+    warehouse.source("products").replace(data["products"], inputs)
     return pricing.merge_product_updates(warehouse, data["product_updates"])
 
 

@@ -6,18 +6,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyard.functions.dates import month_label_of_text
-from tallyard.functions.money import whole_units
+from tallyard.functions.money import total, whole_units
 from tallyard.operators.cleaning import clean_sales, unseen_lines
 from tallyard.operators.reports import monthly_totals
-from tallyard.plans.joins import lookup
+from tallyard.plans.joins import lookup, stack
 from tallyard.plans.reuse import cached
 from tallyard.sources.schemas import BIGINT, TEXT, TOTAL_CENTS, schema_of
-from tallyard.sources.tables import Batch, StoredTable
+from tallyard.sources.tables import StoredTable, made_from
 from tallyard.sources.warehouse import Warehouse
 
 
 def monthly_revenue(warehouse: Warehouse) -> StoredTable:
-    """The table: per month, revenue as exported, lines added since, and revenue now."""
+    """The table: per month, revenue as exported if it was, lines added since, and revenue now."""
     schema = schema_of(
         month=TEXT, exported_cents=TOTAL_CENTS, new_lines=BIGINT, revenue_cents=TOTAL_CENTS
     )
@@ -30,37 +30,38 @@ def store_monthly_revenue(warehouse: Warehouse, raw: DataFrame, export_id: str)
     months = monthly_totals(clean_sales(raw)).withColumns(
         {"exported_cents": revenue, "new_lines": F.lit(0), "revenue_cents": revenue}
     )
-    monthly_revenue(warehouse).replace(months, Batch(f"export {export_id}"))
+    monthly_revenue(warehouse).replace(months, made_from(export_id))
 
 
 def restate_monthly_revenue(warehouse: Warehouse, raw: DataFrame, feed: DataFrame) -> DataFrame:
     """Upsert the months of feed lines that the export lacks, and report them before and after.
 
-    A month is restated from its exported revenue, not from its last stored figure, so running
-    this again changes nothing. Only the export's lines of the feed's months are shuffled.
+    ``feed`` must hold all deliveries since the export. A month is restated from its exported
+    revenue, so running this again changes nothing, and a month that the feed no longer adds to
+    goes back to what was exported. Only the export's lines of the feed's months are shuffled.
     """
     month = F.coalesce(month_label_of_text(F.col("date")), F.lit(""))
     feed_months = [row[0] for row in feed.select(month).distinct().collect()]
     added = monthly_totals(unseen_lines(feed, raw.where(month.isin(feed_months))))
 
-    table = monthly_revenue(warehouse)
-    exported = F.zeroifnull("exported_cents")
-    stored = table.read().select("month", "exported_cents")
-    restated = lookup(added, stored, ["month"], "left").select(
-        "month",
-        exported.alias("exported_cents"),
-        F.col("line_count").alias("new_lines"),
-        (exported + F.zeroifnull("revenue_cents")).alias("revenue_cents"),
+    table, exported = monthly_revenue(warehouse), F.zeroifnull("exported_cents")
+    stored = table.read()
+    touched = (
+        stack([added, stored.where("new_lines > 0").select("month")])
+        .groupBy("month")
+        .agg(total("line_count").alias("new_lines"), total("revenue_cents").alias("new"))
     )
-    with cached(restated):
-        table.merge(restated, ["month"])
+    restated = lookup(touched, stored.select("month", "exported_cents"), ["month"], "left")
+    with cached(restated.withColumn("revenue_cents", exported + F.col("new"))) as months:
+        with_lines = months.where("new_lines > 0 OR exported_cents IS NOT NULL")
+        table.merge(with_lines, ["month"], remove=months)
     return (
         table.read()
         .where(F.col("new_lines") > 0)
         .select(
             "month",
             "new_lines",
-            whole_units("exported_cents").alias("revenue_before"),
+            whole_units(exported).alias("revenue_before"),
             whole_units("revenue_cents").alias("revenue_after"),
         )
     )

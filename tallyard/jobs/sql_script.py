@@ -1,15 +1,19 @@
-"""The analysts' SQL script, run as one job on tables in the catalog."""
+"""Running a SQL script as one job: the standing business questions, or an analyst's own file."""
 
 from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from importlib.resources import files
 from itertools import groupby
-from string import Template
+from pathlib import PurePosixPath
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import ParseException, PySparkException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyard.plans.concurrency import side_by_side
@@ -18,12 +22,11 @@ from tallyard.plans.ordering import numbered_in_file_order
 from tallyard.sources.dataset import Dataset
 from tallyard.sources.folders import Folder
 from tallyard.sources.formats import PARQUET
-from tallyard.sources.schemas import SOURCE_TABLES
+from tallyard.sources.schemas import BIGINT, SOURCE_TABLES, TEXT, schema_of
+from tallyard.sources.tables import StoredTable, no_rows
 from tallyard.sources.warehouse import Warehouse
 
-SCRIPT = files(__package__) / "business_questions.sql"
-
-# The label and the amount that sum up a row of each answer.
+# The label and the amount that sum up a row of each standing answer.
 HEADLINE_COLUMNS = {
     "revenue_by_category": ("category", "total_revenue"),
     "monthly_revenue_trend": ("month", "revenue"),
@@ -33,12 +36,66 @@ HEADLINE_COLUMNS = {
     "city_performance": ("city", "revenue"),
 }
 
-_STATEMENT_NAME = re.compile(r"^-- name: (\w+)\n", re.MULTILINE)
-_QUESTION = re.compile(r"(--.*\n)*(SELECT|WITH)\b")
+_CELLS = schema_of(answer_no=BIGINT, row_no=BIGINT, column_name=TEXT, cell_value=TEXT)
+_STATEMENT_NAME = re.compile(r"^-- name: (\w+)\s*$", re.MULTILINE)
+# A line comment, the start of a block comment, quoted text, a word or any other character.
+_TOKEN = re.compile(
+    r"""--[^\n]*|/\*|[rR]'[^']*'|[rR]"[^"]*"|'(?:\\.|[^'\\])*'|"(?:\\.|[^"\\])*"|`[^`]*`|\w+|\S""",
+    re.DOTALL,
+)
+_COMMENT_MARK = re.compile(r"/\*|\*/")
+
+
+class Script(NamedTuple):
+    """Spark SQL statements, each ended by a semicolon and perhaps named by a ``-- name:`` line.
+
+    ``${new_folder}`` stands for an unused folder of the warehouse, for tables that should last.
+    """
+
+    name: str
+    text: str
+
+    @classmethod
+    def read(cls, spark: SparkSession, path: str) -> Script:
+        """The script in a file on any file system that Spark reaches."""
+        folder, _, file = path.rpartition("/")
+        return cls(PurePosixPath(file).stem, Folder(spark, folder or ".").read_text(file))
+
+    @classmethod
+    def packaged(cls, name: str = "business_questions") -> Script:
+        """A script that comes with the library."""
+        return cls(name, (files(__package__) / f"{name}.sql").read_text(encoding="utf-8"))
+
+    def statements(self) -> Iterator[str]:
+        """The text between semicolons outside quotes and comments, unless it is only comments."""
+        start, at, depth, has_code = 0, 0, 0, False
+        while token := (_COMMENT_MARK if depth else _TOKEN).search(self.text, at):
+            at = token.end()
+            if token[0] in ("/*", "*/"):
+                depth += 1 if token[0] == "/*" else -1
+            elif token[0] == ";":
+                if has_code:
+                    yield self.text[start : token.start()].strip()
+                start, has_code = at, False
+            elif not token[0].startswith("--"):
+                has_code = True
+        if has_code or depth:
+            yield self.text[start:].strip()
+
+
+@contextmanager
+def source_database(data: Dataset, warehouse: Warehouse) -> Iterator[str]:
+    """A new catalog database with the four source tables, for the length of a ``with`` block."""
+    database = f"tallyard_{uuid.uuid4().hex}"
+    try:
+        register_tables(data, warehouse, database)
+        yield database
+    finally:
+        data.spark.sql(f"DROP DATABASE IF EXISTS {database} CASCADE")
 
 
 def register_tables(data: Dataset, warehouse: Warehouse, database: str) -> None:
-    """Create ``database`` in the catalog, with the four source tables.
+    """Create ``database`` in the catalog, with the four source tables as external ones.
 
     Parquet files are left where they lie; CSV exports are loaded into the warehouse first.
     """
@@ -52,34 +109,54 @@ def register_tables(data: Dataset, warehouse: Warehouse, database: str) -> None:
         data.spark.catalog.createTable(f"{database}.{name}", location, "parquet", copy.schema)
 
 
-def run_script(warehouse: Warehouse, database: str) -> dict[str, DataFrame]:
-    """Run the script's statements in order on the tables of ``database``.
+def run_script(
+    warehouse: Warehouse, database: str, script: Script | None = None
+) -> dict[str, DataFrame]:
+    """Run a script, by default the business questions, on ``database``; return its answers.
 
-    The result of each check and question is stored under ``answers/`` and returned by name.
-    ``sales_clean`` is rebuilt as an external table in a new folder, so nothing that an earlier
-    run left behind is read. Questions between two changes of the catalog run side by side.
+    Every query's whole result is stored, under its name or else as ``answer_<n>``. The answers
+    replace all those of the script's last run, at once and only if every statement succeeds.
+    Queries between two other statements run side by side. The script has a session of its own, so
+    its settings and temporary views end with it.
     """
-    clean_location = _location(warehouse, f"sales_clean-{uuid.uuid4().hex}")
-    text = Template(SCRIPT.read_text()).substitute(database=database, clean_location=clean_location)
-    _, *pieces = _STATEMENT_NAME.split(text)
-    statements = dict(zip(pieces[::2], pieces[1::2], strict=True))
-    spark = warehouse.spark
-
-    def answer(name: str) -> tuple[str, DataFrame]:
-        return name, warehouse.store(f"answers/{name}", spark.sql(statements[name]))
-
-    answers = {}
-    for asks, names in groupby(statements, lambda name: bool(_QUESTION.match(statements[name]))):
+    script, spark = script or Script.packaged(), _own_session(warehouse.spark, database)
+    run = uuid.uuid4().hex
+    text = script.text.replace("${new_folder}", _location(warehouse, run))
+    numbered = enumerate(script._replace(text=text).statements(), 1)
+
+    def answer(step: tuple[int, str]) -> tuple[str, str]:
+        folder = f"runs/{run}/{step[0]}"
+        with _naming_failures(script, *step):
+            _storable(spark.sql(step[1])).write.parquet(f"{index.path}/{folder}")
+        return step[1], folder
+
+    index, folders = _answer_index(warehouse, script.name), {}
+    for asks, steps in groupby(numbered, lambda step: _is_query(spark, step[1])):
         if asks:
-            answers.update(side_by_side(spark, answer, list(names)))
+            for statement, folder in side_by_side(spark, answer, list(steps)):
+                *_, name = f"answer_{len(folders) + 1}", *_STATEMENT_NAME.findall(statement)
+                folders[_unused(name, folders)] = folder
         else:
-            for name in names:
-                spark.sql(statements[name])
-    return answers
+            for number, statement in steps:
+                with _naming_failures(script, number, statement):
+                    spark.sql(statement)
+    # The caller's session may still remember the files of a table that the script has rebuilt.
+    for table in spark.sql("SHOW TABLES").where("NOT isTemporary").collect():
+        warehouse.spark.catalog.refreshTable(f"{database}.{table.tableName}")
+    entries = F.posexplode(F.map_from_arrays(F.lit([*folders]), F.lit([*folders.values()])))
+    index.replace(spark.range(1, numPartitions=1).select(entries).toDF(*index.schema.names))
+    return stored_answers(warehouse, script.name)
+
+
+def stored_answers(warehouse: Warehouse, script_name: str) -> dict[str, DataFrame]:
+    """The answers of a script's last complete run, by name and in order."""
+    index = _answer_index(warehouse, script_name)
+    entries = sorted(index.read().collect())
+    return {name: index.spark.read.parquet(f"{index.path}/{folder}") for _, name, folder in entries}
 
 
 def headlines(answers: Mapping[str, DataFrame]) -> DataFrame:
-    """Every row of the six answers as ``report``, ``row_no``, ``label`` and ``amount``."""
+    """Every row of the six standing answers as ``report``, ``row_no``, ``label`` and ``amount``."""
     return stack(
         numbered_in_file_order(answers[name]).select(
             F.lit(name).alias("report"),
@@ -91,6 +168,63 @@ def headlines(answers: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
+def answer_cells(spark: SparkSession, answers: Mapping[str, DataFrame]) -> DataFrame:
+    """Every cell of any answers, as text with its answer's number, row and column name."""
+    parts = [no_rows(spark, _CELLS)]
+    for number, answer in enumerate(answers.values(), 1):
+        plain = answer.toDF(*[f"column_{at}" for at in range(len(answer.columns))])
+        values = F.array(*[F.col(name).cast(TEXT) for name in plain.columns])
+        cells = F.inline(F.arrays_zip(F.lit(answer.columns), values))
+        rows = numbered_in_file_order(plain).select(F.lit(number), "row_no", cells)
+        parts.append(rows.toDF(*_CELLS.names))
+    return stack(parts)
+
+
+def _answer_index(warehouse: Warehouse, script_name: str) -> StoredTable:
+    schema = schema_of(place=BIGINT, name=TEXT, folder=TEXT)
+    return warehouse.table(f"answers/{script_name}", schema)
+
+
+def _own_session(spark: SparkSession, database: str) -> SparkSession:
+    session = spark.newSession()
+    for key, value in spark.conf.getAll.items():
+        if spark.conf.isModifiable(key):
+            session.conf.set(key, value)
+    session.catalog.setCurrentDatabase(database)
+    return session
+
+
+def _is_query(spark: SparkSession, statement: str) -> bool:
+    try:
+        spark._jsparkSession.sessionState().sqlParser().parseQuery(statement)
+    except ParseException:
+        return False
+    return True
+
+
+@contextmanager
+def _naming_failures(script: Script, number: int, statement: str) -> Iterator[None]:
+    try:
+        yield
+    except (PySparkException, Py4JJavaError) as error:
+        raise RuntimeError(f"Statement {number} of {script.name} failed:\n{statement}") from error
+
+
+def _storable(answer: DataFrame) -> DataFrame:
+    """Parquet holds neither two columns of one name nor a column without a type."""
+    names = []
+    for name in answer.columns:
+        names.append(_unused(name, names))
+    untyped = [name for name, (_, kind) in zip(names, answer.dtypes) if kind == "void"]
+    return answer.toDF(*names).withColumns(dict.fromkeys(untyped, F.lit(None).cast(TEXT)))
+
+
+def _unused(name: str, taken) -> str:
+    while name.lower() in map(str.lower, taken):
+        name += "_"
+    return name
+
+
 def _location(warehouse: Warehouse, name: str) -> str:
     """A folder of the warehouse for the catalog's use, as the contents of a quoted SQL string."""
     path = Folder(warehouse.spark, f"{warehouse.folder}/catalog/{name}").uri()

@@ -8,12 +8,15 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from tallyard import Dataset, Warehouse, build_session
+from tallyard.catalog import QUERIES
 from tallyard.operators.cleaning import clean_sales
 from tallyard.sources.folders import Folder
 from tallyard.sources.schemas import TABLE_SCHEMAS
+from tests.support.comparison import sort_key
 from tests.support.odd_tables import odd_tables
 from tests.support.rows import write_tables
 from tests.support.stops import publish_unless_trapped
+from tests.support.worked import MASTERS
 
 # Tests run thousands of tiny plans, so quick compilation and a small footprint beat peak speed.
 _JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m -XX:+UseParallelGC -Xmn400m"
@@ -90,6 +93,18 @@ def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "warehouse"))
 
 
+@pytest.fixture
+def answer(spark, tmp_path):
+    """Runs a query on the given rows and small masters. Rows are sorted, and floats rounded."""
+
+    def run(name: str, **tables) -> list[tuple]:
+        rows = QUERIES[name](spark, write_tables(tmp_path, MASTERS | tables)).collect()
+        rounded = [tuple(round(v, 6) if isinstance(v, float) else v for v in row) for row in rows]
+        return sorted(rounded, key=sort_key)
+
+    return run
+
+
 @pytest.fixture(scope="module")
 def stoppable():
     with pytest.MonkeyPatch.context() as patch:

@@ -57,6 +57,15 @@ def test_analyse_and_dashboard_run_on_csv_exports(exports, warehouse, printed):
     assert "|Dashboard|1|TotalRevenue|NULL|500.0|" in printed("dashboard", warehouse.folder)
 
 
+def test_export_publishes_the_reports_under_fixed_names(exports, warehouse, tmp_path, printed):
+    printed("analyse", exports, warehouse.folder)
+    paths = printed("export", warehouse.folder, f"{tmp_path}/out").split()
+    assert len(paths) == 16 and all(map(os.path.isfile, paths))
+    header, best = (tmp_path / "out" / "top10_products.csv").read_text().splitlines()
+    assert header == "product_name,category,units_sold,revenue"
+    assert best == '"Pipe 4"" long",Plumbing,5,500.0'
+
+
 def test_load_prints_control_totals(exports, warehouse, printed):
     assert "|sales_raw|discount_pct|2|1|0.0|" in printed("load", exports, warehouse.folder)
 
@@ -109,6 +118,14 @@ def test_the_script_runs_on_a_catalog_database(odd, warehouse, printed):
     assert printed("sql", "from_the_command_line", warehouse.folder).startswith("bad_quantities:")
 
 
+def test_an_own_script_runs_on_the_catalog_or_on_files(odd, exports, warehouse, tmp_path, printed):
+    script = tmp_path / "mine.sql"
+    script.write_text("select max(city) as last_city from customers")
+    register_tables(odd, warehouse, "own_script")
+    assert "|last_city|" in printed("sql", "own_script", warehouse.folder, "--script", str(script))
+    assert "|Ashby|" in printed("script", str(script), exports, warehouse.folder)
+
+
 @pytest.mark.parametrize("words", [["unknown", "in"], ["kpi_summary", "in", "--warehouse", "out"]])
 def test_a_mistaken_command_is_refused_before_spark_starts(words):
     with pytest.raises(SystemExit):

@@ -148,9 +148,9 @@ def test_corrections_apply_whole_or_not_at_all_and_only_once(odd, warehouse):
     def run():
         return queries.sales_corrections_merge(odd.spark, odd.folder, warehouse.folder)
 
-    with stopped_at_write(warehouse, "sales_current", after=1):
+    with stopped_at_write(warehouse, "sales_corrected", after=1):
         run()
-    uncorrected = current_sales.current_sales(warehouse).read().drop("origin")
+    uncorrected = current_sales.corrected_sales(warehouse).read().drop("corrected")
     assert_defined_result(uncorrected, "sales_clean", odd.folder)
     run()
     assert_defined_result(run(), "sales_corrections_merge", odd.folder)
