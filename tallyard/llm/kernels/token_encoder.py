@@ -9,14 +9,16 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from tallyard.llm.kernels.arrays import list_lengths, offsets_of, portions, ranges, to_lists
+from tallyard.llm.kernels.arrays import list_lengths, offsets_of, ranges, to_lists
 from tallyard.llm.kernels.words import Words
 
 _SLOTS = 2**21
+_AT_ONCE = 256
 _WORD_BYTES, _WORD_TOKENS = 24, 7
-# New words are encoded many at a time, with this rare one-token word after each.
-_DIVIDER = "^"
-_PROBE = " One,  two\tthree's\n\n4.5 \r\n\x0b\x0csíx "
+# New words are encoded many at a time, with a rare one-token divider after each. One without
+# spaces is faster, where the tokenizer sets numerals apart anyway.
+_DIVIDERS = "½", " ^ "
+_PROBE = " One,  two\tthree's\n\n4.5 \r\n\x0b\x0csíx ' s ?! 7 "
 
 
 class TokenEncoder:
@@ -36,7 +38,7 @@ class TokenEncoder:
         return self._one_by_one(texts.to_pylist())
 
     def _one_by_one(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        # A batch of one keeps the library from starting threads beside Spark's tasks.
+        # The fast call skips offsets, and a batch of one keeps it on this task's core.
         encode = self._tokenizer.encode_batch_fast
         lists = [encode([text], add_special_tokens=False)[0].ids for text in texts]
         return np.fromiter(chain.from_iterable(lists), np.int32), offsets_of([*map(len, lists)])
@@ -51,9 +53,13 @@ class WordwiseEncoder(TokenEncoder):
 
     def __init__(self, tokenizer: Tokenizer):
         super().__init__(tokenizer)
-        if not np.array_equal(self._one_by_one([_PROBE])[0], self._one_by_one(_PROBE.split())[0]):
+        words = _PROBE.split()
+        ids = self._one_by_one(words)[0]
+        if not np.array_equal(self._one_by_one([_PROBE])[0], ids):
             raise ValueError("This tokenizer's ids depend on the white space between words.")
-        self._divider = self._one_by_one([_DIVIDER])[0]
+        dividers = [(text, self._one_by_one([text])[0][-1]) for text in _DIVIDERS]
+        fitting = [one for one in dividers if np.array_equal(self._divided(words, *one)[0], ids)]
+        self._divider = next(iter(fitting), None)
         self._id_type = np.min_scalar_type(max(tokenizer.get_vocab().values()))
         self._spellings = self._entries = None
 
@@ -91,16 +97,18 @@ class WordwiseEncoder(TokenEncoder):
     def _together(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The words' ids and how many each has. Words that hold the divider go one by one."""
         found = [(np.zeros(0, np.int32), np.zeros(0, int))]
-        for part in portions(np.ones(len(words), int), 256):
-            ids = self._one_by_one([f" {_DIVIDER} ".join([*words[part], ""])])[0]
-            ends = np.flatnonzero(np.isin(ids, self._divider))
-            if len(self._divider) == 1 and len(ends) == len(words[part]):
-                found.append((np.delete(ids, ends), np.diff(ends, prepend=-1) - 1))
-            else:
-                ids, offsets = self._one_by_one(words[part])
-                found.append((ids, np.diff(offsets)))
+        for some in (words[at : at + _AT_ONCE] for at in range(0, len(words), _AT_ONCE)):
+            ids, counts = self._divided(some, *self._divider) if self._divider else found[0]
+            if len(counts) != len(some):
+                ids, offsets = self._one_by_one(some)
+                counts = np.diff(offsets)
+            found.append((ids, counts))
         return tuple(map(np.concatenate, zip(*found)))
 
+    def _divided(self, words: list[str], divider: str, divider_id: int) -> tuple[np.ndarray, ...]:
+        ids = self._one_by_one([divider.join([*words, ""])])[0]
+        return ids[ids != divider_id], np.diff(np.flatnonzero(ids == divider_id), prepend=-1) - 1
+
 
 def _cache_keys(words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Each word's slot, its first bytes ended by a line feed, and whether those are all of it."""

@@ -20,7 +20,7 @@ from tallyard.llm.kernels import token_encoder
 from tallyard.llm.token_files import TokenLayout, write_token_files
 from tests.llm.corpus import documents, odd_rows, prose
 
-PIECES = [*"aZé ^'s\t\n\x0b\x1c\x00\x85 ́Σİ🙂7.", "<|endoftext|>", "long" * 6]
+PIECES = [*"aZé ½^'s\t\n\x0b\x1c\x00\x85 ́Σİ🙂7.", "<|endoftext|>", "long" * 6]
 
 
 def tokenizer_file(name=queries.TOKENIZER_FILE):
