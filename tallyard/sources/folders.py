@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from contextlib import closing
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -35,6 +36,18 @@ def new_work_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/tallyard/{purpose}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """Make a new work folder for a ``with`` block, and remove just that folder afterwards."""
+    folder = Folder(spark, new_work_folder(spark, purpose))
+    made = folder._hadoop_path(folder.path)
+    folder._files.mkdirs(made)
+    try:
+        yield folder.path
+    finally:
+        folder._files.delete(made, True)
+
+
 @dataclass(frozen=True)
 class Folder:
     """Small control files under ``path``, on whichever file system Spark reaches it through."""
