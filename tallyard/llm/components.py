@@ -9,19 +9,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyard.llm.frames import stored
+from tallyard.llm.frames import Store
 from tallyard.plans.joins import lookup
 
 
-def smallest_reachable(edges: DataFrame) -> DataFrame:
+def smallest_reachable(edges: DataFrame, store: Store) -> DataFrame:
     """Each ``node`` that is not the smallest of its component, with that smallest as ``root``.
 
     ``edges`` has two columns of one orderable type. Loops, repeats and null ends change nothing.
+    ``store`` cuts the lineage after every step.
     """
     oriented = edges.toDF("a", "b").select(F.greatest("a", "b"), F.least("a", "b"))
     links = oriented.toDF("node", "root").where("node != root")
     while True:
-        links = stored(_small_star(_large_star(links)), "components")
+        links = store(_small_star(_large_star(links)))
         if _only_stars(links):
             return links
 

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import pickle
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from itertools import count
 
 import pyarrow as pa
 from pyspark import Broadcast, cloudpickle
@@ -11,11 +13,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyard.llm.kernels.words import PORTION_BYTES, text_portions
-from tallyard.sources.folders import new_work_folder
+from tallyard.sources.folders import new_work_folder, scratch_folder
 
 # Positions count characters from 0, and ``end`` is exclusive.
 SPANS = "array<struct<start: long, end: long, first_word: long, n_words: long>>"
 
+Store = Callable[[DataFrame], DataFrame]
+
 
 def word_count(text: str) -> Column:
     """The number of runs of characters other than ASCII white space; 0 for null."""
@@ -77,12 +81,33 @@ def stored(rows: DataFrame, purpose: str) -> DataFrame:
     This cuts their lineage in a way that survives lost executors. Unlike a checkpoint, the table
     is columnar, so a later step reads only the columns that it needs.
     """
-    folder = new_work_folder(rows.sparkSession, purpose)
-    rows.write.parquet(folder, compression="zstd")
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    return _written(rows, new_work_folder(rows.sparkSession, purpose))
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession, purpose: str) -> Iterator[Store]:
+    """Gives a function like :func:`stored`, whose tables last only for the ``with`` block."""
+    with scratch_folder(spark, purpose) as folder:
+        numbers = count()
+        yield lambda rows: _written(rows, f"{folder}/{next(numbers)}")
+
+
+def hashed_sample(rows: DataFrame, hashed: Column, size: int) -> DataFrame:
+    """The ``size`` rows with the smallest 64-bit hashes, which are added as ``order``.
+
+    Hashes too high to be among those are ruled out first, so that few rows meet in one task.
+    """
+    share = (2 * size + 100) / max(rows.count(), 1)
+    low = rows.withColumn("order", hashed).where(F.col("order") / 2.0**64 + 0.5 <= share)
+    return low.orderBy("order").limit(size)
 
 
 def parts_needed(rows: DataFrame, size: Column, per_part: int) -> int:
     """Into how many parts ``rows`` must be cut so that each has ``per_part`` of their ``size``."""
     total = rows.agg(F.sum(size)).first()[0] or 0
     return max(1, -(-total // per_part))
+
+
+def _written(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(folder, compression="zstd")
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)

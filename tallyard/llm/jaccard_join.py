@@ -9,10 +9,14 @@ matrix with its transpose. It is computed in blocks, and only where the sizes al
    enough and they share one of the rare columns that any similar pair must share.
 4. Each product accumulates exact overlaps, discards the pairs below the bound that their sizes set,
    and passes on a spanning forest of the rest with a count of links per row, never the pairs.
+
+A group of near copies can fill any number of tiles. Its rows are first compared with one typical
+row, the hub. Those similar to it are connected already, so their tiles skip each other.
 """
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 from fractions import Fraction
 
@@ -22,7 +26,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyard.llm.components import smallest_reachable
-from tallyard.llm.frames import literal_column, parts_needed, spare_name, stored
+from tallyard.llm.frames import literal_column, scratch_tables, spare_name, stored
 from tallyard.llm.kernels.incidence import (
     count_cells,
     grade_cells,
@@ -30,47 +34,65 @@ from tallyard.llm.kernels.incidence import (
     reduced_rows,
     similar_pairs,
 )
-from tallyard.plans.joins import lookup
+from tallyard.plans.joins import lookup, stack
 
 # Names a distinct text, and sorts by the smallest id that has it, null last.
 _NODE = "struct<nameless: boolean, doc_id: long, digest: binary>"
+_CELL_BYTES = 512
 
 
 @dataclass(frozen=True)
 class Blocking:
-    """Bounds on what a task holds at once. They do not change the result."""
+    """Bounds on what a task holds at once. They do not change the result.
+
+    A task needs about ten times the bytes of a row block's text.
+    """
 
-    block_bytes: int = 2**22
+    min_block_bytes: int = 2**22
+    max_block_bytes: int = 2**28
     tile_rows: int = 512
     tile_entries: int = 2**18
 
+    def blocks(self, text_bytes: int) -> int:
+        """The number of row blocks, and of column blocks.
+
+        Every row block sends a cell to every column block. Blocks grow with the square root of the
+        corpus, so that a cell keeps enough n-grams to be worth a row of a shuffle.
+        """
+        wanted = max(math.isqrt(_CELL_BYTES * text_bytes), self.min_block_bytes)
+        return text_bytes // min(wanted, self.max_block_bytes) + 1
+
 
 def similarity_groups(
-    documents: DataFrame, n: int = 5, threshold: float = 0.8, blocking: Blocking = Blocking()
+    documents: DataFrame,
+    n: int = 5,
+    threshold: float = 0.8,
+    blocking: Blocking = Blocking(),
+    count_links: bool = True,
 ) -> DataFrame:
-    """For every row: ``doc_id``, ``n_shingles``, ``component_id`` and ``n_links``.
+    """For every row: ``doc_id``, ``n_shingles``, ``component_id`` and, if asked, ``n_links``.
 
     A document's set is its distinct runs of ``n`` words, or all its words if it has fewer. Words
     are separated by ASCII white space, A to Z are lower-cased, and a run is known by a 64-bit hash.
     Two rows link if their sets' similarity is ``threshold`` or more, so repeated rows link too.
     ``component_id`` is the smallest integer ``doc_id`` reachable by links, where null is largest.
-    A text that is null or has no words links with nothing. Other columns are ignored.
-    """
-    texts, rows, forest = _join(documents, n, threshold, blocking)
-    links = forest.groupBy("node").agg(F.sum("links").alias("links"))
-    found = links.join(smallest_reachable(forest.select("node", "root")), "node", "left")
-    found = found.select("node.digest", "links", "root")
-    known = texts.join(rows.select("digest", "size"), "digest").join(found, "digest", "left")
+    A text that is null or has no words links with nothing. Other columns are ignored, and an empty
+    table gives no rows.
 
+    To count links, all near copies must be compared with each other. Without ``count_links`` the
+    components are the same, but a large group costs only in proportion to its size.
+    """
+    texts = _grouped_texts(documents, n, threshold, blocking, count_links)
     members = documents.select(F.col("doc_id").cast("long"), _digest().alias("digest"))
     has_words = F.col("size") > 0
     component = F.when(has_words, F.coalesce("root", "node")["doc_id"]).otherwise(F.col("doc_id"))
     n_links = F.when(has_words, F.col("copies") - 1 + F.zeroifnull("links")).otherwise(0)
-    return (
-        lookup(members, known, ["digest"])
+    groups = (
+        lookup(members, texts.select("*", "node.digest"), ["digest"])
         .select("doc_id", "size", component, n_links)
         .toDF("doc_id", "n_shingles", "component_id", "n_links")
     )
+    return groups if count_links else groups.drop("n_links")
 
 
 def drop_near_duplicates(
@@ -81,10 +103,9 @@ def drop_near_duplicates(
     Ties are broken by a digest of the text and then by the other columns. Documents without words
     are in no group and stay, but rows that agree in id and text always count as one.
     """
-    texts, rows, forest = _join(documents, n, threshold, blocking)
-    beaten = smallest_reachable(forest.select("node", "root")).select("node")
+    texts = _grouped_texts(documents, n, threshold, blocking, count_links=False)
     node, leads, place = (spare_name(documents, name) for name in ("node", "leads", "place"))
-    leaders = texts.join(beaten, "node", "anti").select("node", F.lit(True)).toDF(node, leads)
+    leaders = texts.where("root IS NULL").select("node", F.lit(True)).toDF(node, leads)
 
     others = [literal_column(name).cast("string") for name in documents.drop("text").columns]
     return (
@@ -105,26 +126,40 @@ def _node(doc_id: Column, digest: Column) -> Column:
     return F.struct(doc_id.isNull(), doc_id, digest).cast(_NODE)
 
 
-def _join(
-    documents: DataFrame, n: int, threshold: float, blocking: Blocking
-) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """The distinct texts, their rows of the matrix, and a spanning forest of their links."""
+def _grouped_texts(
+    documents: DataFrame, n: int, threshold: float, blocking: Blocking, count_links: bool
+) -> DataFrame:
+    """Per distinct text: ``node``, ``copies``, ``size``, and its ``links`` and ``root`` if any."""
     if n < 1 or not 0 < threshold <= 1:
         raise ValueError("An n-gram needs a word, and the threshold must lie above 0, up to 1.")
     exact = Fraction(threshold).limit_denominator(10**6)
-    texts = documents.groupBy(_digest().alias("digest")).agg(
-        F.min("doc_id").cast("long").alias("doc_id"),
-        F.count("*").alias("copies"),
-        F.max(F.zeroifnull(F.octet_length("text"))).alias("bytes"),
-    )
-    node = _node(F.col("doc_id"), F.col("digest")).alias("node")
-    texts = stored(texts.select(node, "copies", "bytes"), "texts")
-    texts = texts.withColumn("digest", F.col("node.digest"))
-    blocks = parts_needed(texts, F.col("bytes") + 64, blocking.block_bytes)
+    with scratch_tables(documents.sparkSession, "jaccard") as store:
+        texts = store(_distinct_texts(documents)).select("*", "node.digest")
+        blocks = blocking.blocks(texts.agg(F.sum(F.col("bytes") + 64)).first()[0] or 0)
+        rows = store(_matrix_rows(documents, n, exact, blocks))
+
+        candidates = rows.where("prefix > 0")
+        spokes = _spokes(candidates, texts, exact, blocking)
+        spokes = spokes.limit(0) if count_links else store(spokes)
+        tiles = store(_tiles(candidates, texts, spokes, blocking))
+        forest = store(_multiplied(tiles, _tile_pairs(tiles, exact), exact))
+
+        links = forest.groupBy("node").agg(F.sum("links").alias("links"))
+        roots = smallest_reachable(forest.select("node", "root"), store)
+        sized = texts.join(rows, "digest").select("node", "copies", "size")
+        return stored(sized.join(links, "node", "left").join(roots, "node", "left"), "groups")
+
 
-    rows = stored(_matrix_rows(documents, n, exact, blocks), "incidence")
-    tiles = stored(_tiles(rows.where("prefix > 0"), texts, blocking), "tiles")
-    return texts, rows, stored(_multiplied(tiles, _tile_pairs(tiles, exact), exact), "links")
+def _distinct_texts(documents: DataFrame) -> DataFrame:
+    return (
+        documents.groupBy(_digest().alias("digest"))
+        .agg(
+            F.min("doc_id").cast("long").alias("doc_id"),
+            F.count("*").alias("copies"),
+            F.max(F.zeroifnull(F.octet_length("text"))).alias("bytes"),
+        )
+        .select(_node(F.col("doc_id"), F.col("digest")).alias("node"), "copies", "bytes")
+    )
 
 
 def _matrix_rows(documents: DataFrame, n: int, threshold: Fraction, blocks: int) -> DataFrame:
@@ -162,38 +197,78 @@ def _matrix_rows(documents: DataFrame, n: int, threshold: Fraction, blocks: int)
     )
 
 
-def _tiles(rows: DataFrame, texts: DataFrame, blocking: Blocking) -> DataFrame:
-    """Rows with one lead column are candidates for each other anyway, so they share tiles."""
+def _tiles_needed(blocking: Blocking) -> Column:
     fill = F.greatest(F.count("*") / blocking.tile_rows, F.sum("size") / blocking.tile_entries)
-    splits = rows.groupBy("lead").agg(F.ceil(fill).alias("splits"))
-    places = lookup(rows.select("digest", "lead"), splits, ["lead"]).join(texts, "digest")
-    tile = F.xxhash64("lead", F.pmod(F.hash("digest"), "splits")).alias("tile")
+    return F.ceil(fill).alias("tiles")
+
+
+def _spokes(
+    rows: DataFrame, texts: DataFrame, threshold: Fraction, blocking: Blocking
+) -> DataFrame:
+    """The rows that are similar to the ``hub`` of their lead column, if that fills several tiles.
+
+    A column's hub is the most typical row that has it: the one with the fewest rarer n-grams.
+    """
+    crowded = rows.groupBy("lead").agg(_tiles_needed(blocking)).where("tiles > 1")
+    members = lookup(rows, crowded, ["lead"], "semi")
+    oddness = F.col("size") - F.size("columns") + F.array_position("columns", F.col("lead"))
+    hubs = (
+        members.select(F.struct(oddness, "digest").alias("bid"), F.explode(_rare()).alias("lead"))
+        .groupBy("lead")
+        .agg(F.min("bid")["digest"].alias("digest"))
+        .join(crowded, "lead", "semi")
+        .join(rows.drop("lead"), "digest")
+        .join(texts, "digest")
+        .selectExpr("lead", "node AS hub", "size AS hub_size", "columns AS hub_columns")
+    )
+    top, bottom = threshold.as_integer_ratio()
+    overlap = F.size(F.array_intersect("columns", "hub_columns")).cast("long")
+    similar = overlap * (top + bottom) >= (F.col("size") + F.col("hub_size")) * top
+    return lookup(members, hubs, ["lead"]).where(similar).select("digest", "hub")
+
+
+def _rare() -> Column:
+    return F.slice("columns", 1, "prefix")
+
+
+def _tiles(rows: DataFrame, texts: DataFrame, spokes: DataFrame, blocking: Blocking) -> DataFrame:
+    """Rows with one lead column are candidates for each other anyway, so they share tiles."""
+    kin = ["lead", "hub"]
+    places = rows.select("digest", "lead", "size").join(spokes, "digest", "left")
+    places = lookup(places, places.groupBy(*kin).agg(_tiles_needed(blocking)), kin)
+    tile = F.struct("hub", F.xxhash64("lead", F.pmod(F.hash("digest"), "tiles")).alias("number"))
     return (
-        rows.join(places.select("digest", tile, "node", "copies"), "digest")
+        rows.join(places.select("digest", tile.alias("tile")).join(texts, "digest"), "digest")
         .repartition("tile")
         .groupBy("tile")
         .agg(
             F.collect_list(F.struct("node", "copies", "size", "columns")).alias("rows"),
-            F.flatten(F.collect_list(F.slice("columns", 1, "prefix"))).alias("rare"),
+            F.array_distinct(F.flatten(F.collect_list(_rare()))).alias("rare"),
             F.min("size").alias("smallest"),
             F.max("size").alias("largest"),
         )
-        .withColumn("rare", F.array_distinct("rare"))
     )
 
 
 def _tile_pairs(tiles: DataFrame, threshold: Fraction) -> DataFrame:
-    """The blocks off the diagonal of the product that can hold a link."""
-    entries = tiles.select("tile", "smallest", "largest", F.explode("rare").alias("column"))
+    """The blocks off the diagonal of the product that can hold a link that matters.
+
+    The tiles of one hub are a single side, and any other tile is its own. Sides are paired before
+    their tiles are, so that the pairs within a side are never listed.
+    """
+    side = F.struct("tile.hub", F.when(F.col("tile.hub").isNull(), F.col("tile.number")))
+    entries = tiles.select(F.explode("rare"), side, "tile", "smallest", "largest")
+    one = entries.toDF("column", "side", "tile", "smallest", "largest")
+    other = entries.toDF("column", "other_side", "other_tile", "other_smallest", "other_largest")
+    facing = one.join(other.select("column", "other_side").distinct(), "column")
+
     top, bottom = threshold.as_integer_ratio()
-    close_sizes = (F.col("one.largest") * bottom >= F.col("other.smallest") * top) & (
-        F.col("other.largest") * bottom >= F.col("one.smallest") * top
-    )
     return (
-        entries.alias("one")
-        .join(entries.alias("other"), "column")
-        .where((F.col("one.tile") < F.col("other.tile")) & close_sizes)
-        .select("one.tile", F.col("other.tile").alias("other_tile"))
+        facing.where("side < other_side")
+        .join(other, ["column", "other_side"])
+        .where(F.col("largest") * bottom >= F.col("other_smallest") * top)
+        .where(F.col("other_largest") * bottom >= F.col("smallest") * top)
+        .select("tile", "other_tile")
         .distinct()
     )
 
@@ -203,8 +278,7 @@ def _multiplied(tiles: DataFrame, pairs: DataFrame, threshold: Fraction) -> Data
     contents = tiles.select("tile", "rows")
     pairs = lookup(pairs, contents, ["tile"])
     pairs = lookup(pairs, contents.toDF("other_tile", "other_rows"), ["other_tile"])
-    diagonal = contents.where(F.size("rows") > 1)
-    products = diagonal.unionByName(pairs, allowMissingColumns=True)
+    diagonal = contents.where("tile.hub IS NULL AND size(rows) > 1")
 
     def multiply(batches):
         for batch in batches:
@@ -212,7 +286,10 @@ def _multiplied(tiles: DataFrame, pairs: DataFrame, threshold: Fraction) -> Data
             found = [_spanning_links(one.values, other.values, threshold) for one, other in sides]
             yield pa.concat_batches(found)
 
-    return products.mapInArrow(multiply, f"node {_NODE}, root {_NODE}, links long")
+    products = stack([diagonal, pairs]).select("rows", "other_rows")
+    to_hubs = tiles.select(F.explode("rows.node").alias("node"), F.col("tile.hub").alias("root"))
+    links = products.mapInArrow(multiply, f"node {_NODE}, root {_NODE}, links long")
+    return stack([links, to_hubs.dropna()])
 
 
 def _spanning_links(

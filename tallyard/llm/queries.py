@@ -134,7 +134,8 @@ def standard_mix(census: Census) -> Mix:
 
 def jaccard_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near copies, at a similarity of 0.9 on three-word shingles."""
-    return similarity_groups(read_table(spark, data_dir, "documents"), n=3, threshold=0.9)
+    documents = read_table(spark, data_dir, "documents")
+    return similarity_groups(documents, n=3, threshold=0.9, count_links=False)
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,8 +9,9 @@ from itertools import combinations
 import pyarrow as pa
 import pytest
 
-from tallyard.llm import queries
+from tallyard.llm import jaccard_join, queries
 from tallyard.llm.components import smallest_reachable
+from tallyard.llm.frames import scratch_tables
 from tallyard.llm.jaccard_join import Blocking, drop_near_duplicates, similarity_groups
 from tallyard.llm.kernels.incidence import overlaps
 from tests.llm.corpus import bag, documents, odd_rows, prose, split
@@ -30,6 +31,10 @@ def by_comparing(rows, n, percent):
     return Counter((row[0], len(sets[at]), smallest[at], links[at]) for at, row in enumerate(rows))
 
 
+def without_links(groups):
+    return Counter(row[:3] for row in groups.elements())
+
+
 def edited(text, seed, edits):
     words, draw = text.split(), random.Random(seed)
     for _ in range(edits):
@@ -48,12 +53,16 @@ def test_the_sparse_product_counts_overlaps_in_rare_and_common_columns():
 def test_components_of_long_chains_and_stars(spark):
     chain = random.Random(1).sample(range(100, 160), 60)
     edges = [*zip(chain, chain[1:]), *[(9, leaf) for leaf in range(1, 20)], (50, 50), (51, None)]
-    found = dict(smallest_reachable(spark.createDataFrame(edges, "a long, b long")).collect())
+    graph = spark.createDataFrame(edges, "a long, b long")
+    with scratch_tables(spark, "components") as store:
+        found = dict(smallest_reachable(graph, store).collect())
     assert found == dict.fromkeys(range(101, 160), 100) | dict.fromkeys(range(2, 20), 1)
 
 
 def test_the_sample_groups(spark, sample_dir, sample_documents):
-    assert bag(queries.jaccard_groups(spark, sample_dir)) == by_comparing(sample_documents, 3, 90)
+    expected = by_comparing(sample_documents, 3, 90)
+    assert bag(similarity_groups(documents(spark, sample_documents), 3, 0.9)) == expected
+    assert bag(queries.jaccard_groups(spark, sample_dir)) == without_links(expected)
 
 
 def test_odd_rows_short_texts_and_similarities_at_the_threshold(large):
@@ -69,8 +78,24 @@ def test_a_hot_group_and_boilerplate_over_many_blocks_and_tiles(spark, n, percen
     texts = [edited(prose(1, 120), seed, seed % 4) for seed in range(90)]
     texts += [f"{prose(2, 40)} {prose(seed, seed)}" for seed in range(3, 40)]
     rows = list(enumerate(random.Random(2).sample(texts, len(texts))))
-    found = similarity_groups(documents(spark, rows), n, percent / 100, Blocking(4000, 7, 900))
-    assert bag(found) == by_comparing(rows, n, percent)
+    small = Blocking(max_block_bytes=4000, tile_rows=7, tile_entries=900)
+    arguments = documents(spark, rows), n, percent / 100, small
+    expected = by_comparing(rows, n, percent)
+    assert bag(similarity_groups(*arguments)) == expected
+    assert bag(similarity_groups(*arguments, count_links=False)) == without_links(expected)
+
+
+def test_near_copies_of_one_text_are_not_compared_with_each_other(spark, monkeypatch):
+    multiplied, products = jaccard_join._multiplied, []
+
+    def counting(tiles, pairs, threshold):
+        products.append((tiles.count(), pairs.count()))
+        return multiplied(tiles, pairs, threshold)
+
+    monkeypatch.setattr(jaccard_join, "_multiplied", counting)
+    rows = [(number, f"{prose(1, 200)} page{number}") for number in range(3000)]
+    kept = drop_near_duplicates(documents(spark, rows), blocking=Blocking(tile_rows=30))
+    assert bag(kept, "doc_id") == {(0,): 1} and products == [(100, 0)]
 
 
 def test_one_unchanged_row_of_each_group_stays(large):
