@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyard.llm.frames import hashed_sample
+
 
 def labelled_sample(documents: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
     """The ``text`` and ``label`` of the first ``max_examples`` labelled ids in hashed ``order``.
@@ -19,11 +21,7 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, max_examples: int)
         .agg(F.avg("label").alias("label"))
         .where(F.col("label").isin(0, 1))
     )
-    chosen = (
-        agreed.join(documents.select("doc_id").distinct(), "doc_id", "semi")
-        .withColumn("order", F.xxhash64("doc_id"))
-        .orderBy("order", "doc_id")
-        .limit(max_examples)
-    )
+    present = agreed.join(documents.select("doc_id").distinct(), "doc_id", "semi")
+    chosen = hashed_sample(present, F.xxhash64("doc_id"), max_examples)
     texts = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     return texts.groupBy("order", "label").agg(F.min("text").alias("text"))

@@ -1,9 +1,12 @@
 """Approximate nearest neighbours by Euclidean distance, from hash-prefix forests.
 
-The vectors are dealt at random into shards of bounded size and the queries into blocks. A task
+The first bits of a vector's hash strings route it to cells, and the rest are searched within a
+cell. A cell's vectors are dealt into shards of bounded size and its queries into blocks. A task
 builds one shard's forest, asks it for one block's candidates and measures those exactly. Because a
-forest's size is fixed, recall does not fall as the table grows, and no vector or query is copied
-once per tree. In exchange, every query visits every shard.
+forest's size is fixed, its recall does not fall as the table grows.
+
+How many bits can route without losing neighbours depends on how much neighbours stand out, so it is
+measured on a few queries. For a small table, or one without structure, the answer is none.
 """
 
 from __future__ import annotations
@@ -12,14 +15,17 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from tallyard.llm.frames import parts_needed
+from tallyard.llm.frames import hashed_sample, stored
 from tallyard.llm.kernels.arrays import ranges, runs
 from tallyard.llm.kernels.hash_forest import HashForest
+from tallyard.llm.kernels.routing import Routing
+from tallyard.plans.joins import fits_broadcast, lookup
 from tallyard.plans.ordering import top_per_group
 
+_CELL = ["length", "cell"]
 _FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "distance": pa.float64()})
 
 
@@ -27,14 +33,18 @@ _FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "distance": pa
 class ForestSettings:
     """More trees or candidates raise recall and cost; larger shards lower both.
 
-    The defaults keep recall above 0.9 even for vectors with hardly any structure. Embeddings
-    whose neighbours stand out need far fewer trees and allow far larger shards.
+    The defaults keep recall above 0.9 even for vectors with hardly any structure. Unless a
+    ``routing`` is given, it is fitted to the neighbours of ``probes`` queries, of which it must
+    keep ``routing_recall``.
     """
 
     trees: int = 192
     candidates_per_tree: int = 32
     shard_rows: int = 2**14
     block_queries: int = 2**14
+    routing: Routing | None = None
+    routing_recall: float = 0.98
+    probes: int = 128
     seed: int = 0
 
 
@@ -49,21 +59,65 @@ def nearest_neighbours(
     ids repeat, a pair of ids counts once, at its smallest distance. No input gives no rows.
     """
     vectors, queries = _usable(vectors), _usable(queries)
-    shards = parts_needed(vectors, F.lit(1), settings.shard_rows)
-    blocks = parts_needed(queries, F.lit(1), settings.block_queries)
+    routing = settings.routing or _measured_routing(vectors, queries, k, settings)
+    found = _search(vectors, queries, k, settings, routing)
+    if not routing.bits:
+        return found
+    # A query whose cells hold too few vectors ascends above them, to the whole table.
+    found = stored(found, "neighbours")
+    served = found.where(F.col("rank") == k).select("query_id")
+    others = queries.join(served.toDF("vec_id"), "vec_id", "anti")
+    return found.join(served, "query_id").union(_search(vectors, others, k, settings, Routing()))
+
+
+def _measured_routing(
+    vectors: DataFrame, queries: DataFrame, k: int, settings: ForestSettings
+) -> Routing:
+    shards, query_count = vectors.count() / settings.shard_rows, queries.count()
+    if shards <= 1 or query_count <= 2 * settings.probes:
+        return Routing()
+    probes = hashed_sample(queries, F.xxhash64("vec_id"), settings.probes).drop("order")
+    asked = probes.toDF("query_id", "query")
+    found = _search(vectors, probes, k, settings, Routing()).join(asked, "query_id")
+    pairs = vectors.join(F.broadcast(found), "vec_id").where("size(embedding) = size(query)")
+    pairs = pairs.groupBy("rank", "query_id").agg(F.min(F.array("query", "embedding"))).collect()
+    if len({len(pair[2][0]) for pair in pairs}) != 1:
+        return Routing()
+    ends = np.array([pair[2] for pair in sorted(pairs)])
+    query, neighbour = (ends / np.linalg.norm(ends, axis=2, keepdims=True)).transpose(1, 0, 2)
+    near, far = (query * neighbour).sum(axis=1), (query * np.roll(neighbour, 1, 0)).sum(axis=1)
+    blocks = query_count / settings.block_queries
+    return Routing.cheapest(near, far, settings.routing_recall, shards, blocks)
+
+
+def _search(
+    vectors: DataFrame, queries: DataFrame, k: int, settings: ForestSettings, routing: Routing
+) -> DataFrame:
+    route = F.arrow_udf(lambda column: routing.cells(column, settings.seed), "array<long>")
+    cell = F.explode(route("embedding")) if routing.bits else F.lit(0)
+    vectors, queries = (
+        rows.select("*", F.size("embedding").alias("length"), cell.alias("cell"))
+        for rows in (vectors, queries)
+    )
+
+    def parts(rows: DataFrame, per_part: int, name: str) -> DataFrame:
+        return rows.groupBy(*_CELL).agg(F.ceil(F.count("*") / per_part).alias(name))
 
-    def dealt(rows: DataFrame, own: str, own_count: int, other: str, other_count: int):
-        home = F.pmod(F.xxhash64("vec_id", "embedding"), F.lit(own_count)).cast("int")
-        visited = F.explode(F.sequence(F.lit(0), F.lit(other_count - 1)))
-        placed = rows.distinct().withColumns({own: home, "length": F.size("embedding")})
-        return placed.withColumn(other, visited).groupBy("length", "shard", "block")
+    def dealt(rows: DataFrame, own: str, other: str) -> GroupedData:
+        home = F.pmod(F.xxhash64("vec_id", "embedding"), own)
+        visited = F.explode(F.sequence(F.lit(0), F.col(other) - 1))
+        placed = lookup(rows, grid, _CELL).withColumn(own, home).withColumn(other, visited)
+        return placed.toDF(*placed.columns).groupBy(*_CELL, "shard", "block")
 
     def search(shard, block):
         return _search_shard(shard, block, k, settings)
 
+    grid = parts(vectors, settings.shard_rows, "shard")
+    grid = stored(grid.join(parts(queries, settings.block_queries, "block"), _CELL), "cells")
+    grid = F.broadcast(grid) if fits_broadcast(grid) else grid
     found = (
-        dealt(vectors, "shard", shards, "block", blocks)
-        .cogroup(dealt(queries, "block", blocks, "shard", shards))
+        dealt(vectors, "shard", "block")
+        .cogroup(dealt(queries, "block", "shard"))
         .applyInArrow(search, "query_id long, vec_id long, distance double")
         .groupBy("query_id", "vec_id")
         .agg(F.min("distance").alias("distance"))
@@ -76,7 +130,7 @@ def _usable(rows: DataFrame) -> DataFrame:
     finite = F.forall("embedding", lambda value: F.abs(value) < float("inf"))
     not_zero = F.exists("embedding", lambda value: value != 0)
     rows = rows.where(F.col("vec_id").isNotNull() & finite & not_zero)
-    return rows.select(F.col("vec_id").cast("long"), "embedding").toDF("vec_id", "embedding")
+    return rows.select(F.col("vec_id").cast("long"), "embedding").distinct()
 
 
 def _search_shard(shard: pa.Table, block: pa.Table, k: int, settings: ForestSettings) -> pa.Table:

@@ -9,8 +9,9 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tallyard.llm import queries
+from tallyard.llm import neighbours, queries
 from tallyard.llm.kernels.hash_forest import HashForest
+from tallyard.llm.kernels.routing import Routing
 from tallyard.llm.neighbours import ForestSettings, nearest_neighbours
 
 
@@ -55,6 +56,35 @@ def test_many_shards_and_blocks_find_clustered_neighbours(large):
     assert np.mean([row.vec_id in true_neighbours(points, row.query_id) for row in rows]) >= 0.95
 
 
+def test_only_vectors_whose_neighbours_stand_out_are_routed():
+    unrelated = np.zeros(9)
+    assert Routing.cheapest(np.full(9, 0.45), unrelated, 0.98, shards=4, blocks=1) == Routing()
+    routing = Routing.cheapest(np.full(9, 0.9), unrelated, 0.98, shards=60_000, blocks=600)
+    assert routing.groves / 2**routing.bits < 0.01
+
+
+def test_a_measured_routing_keeps_recall_and_serves_a_lonely_query(spark, monkeypatch):
+    random, search, routings = np.random.default_rng(3), neighbours._search, []
+    points = random.standard_normal((200, 16))[np.arange(4000) % 200] * 10
+    points = np.vstack([points + random.standard_normal(points.shape), 40 * np.eye(1, 16)])
+    table = vectors(spark, list(enumerate(points.tolist())))
+
+    def recording(*given):
+        routings.append(given[-1])
+        return search(*given)
+
+    monkeypatch.setattr(neighbours, "_search", recording)
+    settings = ForestSettings(trees=4, shard_rows=25, block_queries=50, probes=20)
+    rows = nearest_neighbours(table, table.where("vec_id > 3800"), 10, settings).collect()
+    assert [routing.bits > 4 for routing in routings] == [False, True, False]
+    assert len(rows) == 2000
+    assert np.mean([row.vec_id in true_neighbours(points, row.query_id) for row in rows]) >= 0.95
+
+    alone = ForestSettings(routing=Routing(bits=24))
+    rows = nearest_neighbours(table, table.where("vec_id = 4000"), 10, alone).orderBy("rank")
+    assert [row.vec_id for row in rows.collect()] == true_neighbours(points, 4000)
+
+
 def test_ties_copies_and_unusable_vectors(large):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [-math.inf, 1.0], [1.0] * 3]
     rows = [(0, [1.0, 1.0]), (None, [1.0, 1.0]), (7, [1.0, 2.0]), (7, [1.0, 2.0]), (7, [1.0, 3.0])]
