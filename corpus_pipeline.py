@@ -6,14 +6,17 @@ A stage takes the session, the documents that the stage before kept, and the fol
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyard.llm import queries
 from tallyard.llm.decontamination import drop_contaminated
-from tallyard.llm.frames import stored
+from tallyard.llm.frames import scratch_tables, stored
 from tallyard.llm.jaccard_join import drop_near_duplicates
 from tallyard.llm.mixing import take_census
 from tallyard.llm.quality import drop_low_quality
+from tallyard.session import build_session
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -44,9 +47,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return queries.standard_mix(take_census(docs)).sample(docs).select("document.*")
 
 
-def export_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def export_tokens(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, token_dir: str | None = None
+) -> DataFrame:
     """Write every row, repeats included, to token files, and return its place and checksum."""
-    return queries.exported_tokens(docs)
+    return queries.exported_tokens(docs, token_dir)
 
 
 STAGES = [
@@ -58,9 +63,28 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``. Each result is stored as Parquet and read by the next."""
-    docs = queries.read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir), name)
-    return docs
+def run(spark: SparkSession, sf_dir: str, token_dir: str | None = None) -> DataFrame:
+    """Apply all stages to ``documents``. Each result is written as Parquet and read by the next.
+
+    The token files go to the new folder ``token_dir``, or else to the cluster's shared folder.
+    An empty table passes through all stages and gives no rows.
+    """
+    docs, (last_name, last_stage) = queries.read_table(spark, sf_dir, "documents"), STAGES[-1]
+    with scratch_tables(spark, "stages") as store:
+        for _, stage in STAGES[:-1]:
+            docs = store(stage(spark, docs, sf_dir))
+        return stored(last_stage(spark, docs, sf_dir, token_dir), last_name)
+
+
+def main() -> None:
+    """Run the pipeline on the folders that the command line names, and print what it wrote."""
+    parser = ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("tables", help="folder of documents, labels and benchmark as Parquet")
+    parser.add_argument("output", help="new folder for the token files")
+    options = parser.parse_args()
+    written = run(build_session(), options.tables, options.output)
+    written.selectExpr("count(*) AS documents", "sum(n_tokens) AS tokens").show()
+
+
+if __name__ == "__main__":
+    main()
