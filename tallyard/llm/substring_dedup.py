@@ -31,8 +31,8 @@ from tallyard.llm.kernels.words import text_portions
 from tallyard.plans.joins import lookup
 
 _PASSAGE = ["anchor", "passage"]
-_PLACES = """document struct<high: long, low: int>, first_word int, n_words int,
-    anchor long, passage long, sites int"""
+_DOCUMENT = "struct<high: long, low: int>"
+_PLACES = f"document {_DOCUMENT}, first_word int, n_words int, anchor long, passage long, sites int"
 
 
 def remove_repeats(
@@ -50,31 +50,36 @@ def remove_repeats(
     """
     if window < 1:
         raise ValueError("A window needs at least one word.")
-    key, intervals = spare_name(documents, "document"), spare_name(documents, "intervals")
-    identity = F.struct(
-        F.xxhash64("doc_id", "text").alias("high"), F.hash("doc_id", "text").alias("low")
-    )
-    keyed = documents.withColumn(key, identity)
-    texts = keyed.select(F.col(key).alias("document"), "text")
-
+    texts = documents.select("doc_id", "text")
     places = _places_of_shared_anchors(texts, window, min(anchor_words, window))
     repeats = _repeats(places, texts, window, shard_words)
     interval = F.struct((F.col("first_word") + F.col("offset")).alias("first_word"), "length")
     found = lookup(places, repeats, _PASSAGE).groupBy("document").agg(F.collect_list(interval))
 
-    marked = lookup(keyed, found.toDF(key, intervals).hint("shuffle_hash"), [key], "left")
+    key, intervals = spare_name(documents, "document"), spare_name(documents, "intervals")
+    marked = _join_documents(documents, found.toDF(key, intervals), key, "left")
     cut = text_udf(without_intervals, f"text string, n_words long, removed {SPANS}")
     result = with_fields(marked, cut("text", intervals)).drop(key, intervals)
     return result.withColumn("n_removed", words_in(F.col("removed")))
 
 
+def _identity() -> Column:
+    return F.struct(F.xxhash64("doc_id", "text"), F.hash("doc_id", "text")).cast(_DOCUMENT)
+
+
+def _join_documents(documents: DataFrame, rows: DataFrame, key: str, how: str) -> DataFrame:
+    """The key is not made a column, so that joins on the same columns share one shuffle of them."""
+    return documents.join(rows.hint("shuffle_hash"), _identity() == F.col(key), how)
+
+
 def _places_of_shared_anchors(texts: DataFrame, window: int, anchor_words: int) -> DataFrame:
     def cut(batches):
         for batch in batches:
             for part in text_portions(batch["text"]):
                 yield anchored_passages(batch[part], window, anchor_words)
 
-    places = stored(texts.mapInArrow(cut, _PLACES), "passages")
+    named = texts.select(_identity().alias("document"), "text")
+    places = stored(named.mapInArrow(cut, _PLACES), "passages")
     sites = places.groupBy("anchor").agg(F.sum("sites").alias("sites"))
     shared = sites.where("sites > 1").select("anchor").hint("shuffle_hash")
     return stored(lookup(places.drop("sites"), shared, ["anchor"], "semi"), "shared-passages")
@@ -100,10 +105,10 @@ def _repeats(places: DataFrame, texts: DataFrame, window: int, shard_words: int)
 def _spelled_out(passages: DataFrame, texts: DataFrame) -> DataFrame:
     """Each passage with its ``words``. A document is split once, however many it supplies."""
     wanted = F.collect_list(F.struct(*_PASSAGE, "copies", "first_word", "n_words"))
-    by_document = passages.groupBy("document").agg(wanted.alias("wanted")).hint("shuffle_hash")
+    by_document = passages.groupBy("document").agg(wanted.alias("wanted"))
     words = F.regexp_extract_all("text", F.lit(r"\S+"), 0)
     return (
-        lookup(texts, by_document, ["document"])
+        _join_documents(texts, by_document, "document", "inner")
         .dropDuplicates(["document"])
         .select(words.alias("words"), "wanted")
         .select("words", F.inline("wanted"))
