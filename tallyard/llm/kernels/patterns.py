@@ -27,7 +27,10 @@ def pattern_spans(text: str) -> Iterator[tuple[str, int, int]]:
 
 
 def plausible(kind: str, value: str) -> bool:
-    """Whether the digits of ``value`` can be those of its kind, however they are set apart."""
+    """Whether ``value`` has the parts or digits of its kind, however they are set apart."""
+    if kind == "email":
+        marks = " ".join(re.findall(r"\b(?:at|dot)\b|\.\b", value.lower()))
+        return "@" in value or marks.count("at") == 1 and not marks.endswith("at")
     numbers = re.findall("[0-9]+", value)
     digits = "".join(numbers)
     if kind == "ip":

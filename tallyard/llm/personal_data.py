@@ -87,8 +87,8 @@ def find_personal_data(documents: DataFrame, tagger: Tagger) -> DataFrame:
 
     A span has a ``kind``, a ``start`` and an exclusive ``end`` in characters, and is ``learned`` if
     only the tagger found it. Pattern spans of different kinds may overlap; a learned one overlaps
-    none, and its digits pass the same checks. A null or empty text has no spans. Every row is
-    judged by itself, without a shuffle.
+    none, and passes the same checks. A null or empty text has no spans. Every row is judged
+    by itself, without a shuffle.
     """
     shared = broadcast_model(documents.sparkSession, tagger)
     find = text_udf(lambda texts: _found(texts, shared.value), _SPANS, _PORTION_BYTES)

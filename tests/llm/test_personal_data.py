@@ -68,12 +68,13 @@ def test_the_linear_patterns_match_as_the_plain_ones(text):
 @pytest.mark.parametrize(
     "kind, good, bad",
     [
+        ("email", ["at@a.b", "a.b [at] c.org", "a AT b dot c"], ["at at at", "met at noon. So"]),
         ("ip", ["255.0.0001.9"], ["256.1.1.1", "1.1.1." + "9" * 5000]),
         ("card", ["4111-1111-1111-1111", "0" * 13], ["4111111111111112", "0" * 12, "0" * 20]),
         ("phone", ["+123456789", "+" + "1" * 15], ["+12345678", "+" + "1" * 16]),
     ],
 )
-def test_checks_on_the_digits(kind, good, bad):
+def test_checks_on_parts_and_digits(kind, good, bad):
     assert [value for value in good + bad if plausible(kind, value)] == good
 
 
