@@ -229,5 +229,6 @@ def _texts_per_feature(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray
     """Per portion of the texts, its distinct hashes and in how many texts each occurs."""
     for part in text_portions(texts):
         numbers, counts, hashes = _spelled(texts[part])
-        own = [np.sort(hashes[:, words], axis=None) for words in np.split(numbers, counts.cumsum())]
+        by_text = map(np.unique, np.split(numbers, counts.cumsum()))
+        own = [np.sort(hashes[:, words], axis=None) for words in by_text]
         yield np.unique(np.concatenate([one[runs(one)[0]] for one in own]), return_counts=True)
