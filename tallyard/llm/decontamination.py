@@ -6,22 +6,20 @@ scanned once, where it lies, so nothing is shuffled.
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Iterator, Sequence
 
-import ahocorasick
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from tallyard.llm.frames import SPANS, stored, text_udf, with_fields, words_in
-from tallyard.llm.kernels.arrays import list_lengths, merged, offsets_of, owners, to_structs
+from tallyard.llm.frames import SPANS, broadcast_model, spare_name, stored, text_udf, words_in
+from tallyard.llm.kernels.arrays import list_lengths, merged, owners, ranges, to_lists, to_structs
+from tallyard.llm.kernels.automaton import STATE_BYTES, WordAutomaton
 from tallyard.llm.kernels.words import ALPHANUMERIC, Words
+from tallyard.plans.joins import lookup, stack
 
-_SPACE_FOR_OTHERS = bytes(value if ALPHANUMERIC[value] else ord(" ") for value in range(256))
-# A trie node takes about this many bytes, and a character makes at most one node per window.
-_NODE_BYTES = 80
+_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
 
 def mark_contamination(
@@ -35,24 +33,37 @@ def mark_contamination(
 
     The benchmark has an ``item_id`` and the text ``fields``, such as a question and an answer.
     A field of fewer words is one window, and one without words matches nothing. Words are runs of
-    ASCII letters, digits and any characters beyond ASCII, with A to Z lower-cased.
+    ASCII letters, digits and any characters beyond ASCII, with A to Z lower-cased, and are known by
+    a 64-bit hash.
 
     Adds ``hits`` (merged spans of the original text), ``item_ids`` (distinct, as sorted strings),
     ``n_words``, ``n_hit`` and ``contaminated``. A null text has no words. An item with a null id
-    is matched but not listed. Every row is judged by itself, also a repeated one.
+    is matched but not listed, and an empty benchmark marks nothing. Every row is judged by itself,
+    also a repeated one.
 
-    A benchmark whose automaton could exceed ``automaton_bytes`` is scanned for in several passes,
-    with the same result.
+    A benchmark whose automaton could exceed ``automaton_bytes``, by default one of about a million
+    words, is cut between items into parts. Each costs a further scan; the result is the same.
     """
     if window < 1:
         raise ValueError("A window needs at least one word.")
-    nothing = {"hits": F.array().cast(SPANS), "item_ids": F.array().cast("array<string>")}
-    marked = documents.withColumns(nothing)
-    part_bytes = automaton_bytes // (_NODE_BYTES * window)
-    for number, items in enumerate(_benchmark_parts(benchmark, fields, part_bytes)):
-        marked = _scanned(stored(marked, "scanned") if number else marked, items, window)
-    n_hit = words_in(F.col("hits"))
-    return marked.withColumns({"n_hit": n_hit, "contaminated": n_hit > 0})
+    spark, found = documents.sparkSession, spare_name(documents, "found")
+    parts = _benchmark_parts(benchmark, fields, automaton_bytes // (STATE_BYTES * (window + 2)))
+    scanners = (_Scanner(items, window) for items in parts)
+    first, others = next(scanners), [_quoting_texts(documents, scanner) for scanner in scanners]
+
+    earlier = F.col(found)
+    marked = _with_earlier_finds(documents, others, found)
+    marked = marked.withColumn("item_ids", F.coalesce(earlier["item_ids"], F.array()))
+    marked = marked.withColumn(found, _scanned(spark, first, earlier["hits"]))
+    hits, item_ids, n_words = (F.col(found)[name] for name in ("hits", "item_ids", "n_words"))
+    added = {
+        "hits": hits,
+        "item_ids": F.sort_array(F.array_union("item_ids", item_ids)),
+        "n_words": n_words,
+        "n_hit": words_in(hits),
+        "contaminated": F.size(hits) > 0,
+    }
+    return marked.withColumns(added).drop(found)
 
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
@@ -62,76 +73,84 @@ def drop_contaminated(documents: DataFrame, benchmark: DataFrame, **options) ->
     return marked.where("NOT contaminated").select("document.*")
 
 
+class _Scanner:
+    """The automaton of some benchmark items, with their words and the items of each window."""
+
+    def __init__(self, items: list[Row], window: int):
+        words = Words.of(pa.array(["", *[item.text for item in items]]), ALPHANUMERIC, lower=True)
+        vocabulary, symbols = np.unique(words.hashes(), return_inverse=True)
+        self._vocabulary = np.insert(vocabulary, 0, 0)
+        first, widths, per_item = words.windows(window)
+        self._automaton = WordAutomaton(symbols + 1, first, widths)
+
+        ids = pa.array([None, *[item.item_id for item in items]], pa.string()).dictionary_encode()
+        item = np.repeat(ids.indices.fill_null(-1).to_numpy(), per_item)
+        named = np.array([self._automaton.finals, item])[:, item >= 0]
+        self._ids, (self._finals, self._items) = ids.dictionary, np.unique(named, axis=1)
+
+    def scan(self, texts: pa.Array, earlier: pa.ListArray) -> pa.StructArray:
+        """The texts' hits, merged with ``earlier`` ones, and the items that they quote."""
+        words = Words.of(texts, ALPHANUMERIC, lower=True)
+        hashes = words.hashes()
+        symbols = np.searchsorted(self._vocabulary, hashes, "right") - 1
+        symbols *= self._vocabulary[symbols] == hashes
+        # A 0 before each text keeps matches from running across texts.
+        last, finals = self._automaton.matches(np.insert(symbols, words.offsets[:-1], 0))
+        text = np.searchsorted(words.offsets + np.arange(len(words.offsets)), last, "right") - 1
+
+        spans = earlier.flatten()
+        known = spans.field("first_word").to_numpy() + words.offsets[owners(list_lengths(earlier))]
+        first = np.append(last - text - self._automaton.depths[finals], known)
+        after = np.append(last - text, known + spans.field("n_words").to_numpy())
+        return to_structs(
+            hits=words.spans(*merged(first, after)),
+            item_ids=self._quoted_items(text, finals, len(texts)),
+            n_words=words.counts,
+        )
+
+    def _quoted_items(self, text: np.ndarray, finals: np.ndarray, texts: int) -> pa.ListArray:
+        text, finals = np.unique([text, finals], axis=1)
+        low, high = (np.searchsorted(self._finals, finals, side) for side in ("left", "right"))
+        pairs = np.repeat(text, high - low), self._items[ranges(low, high - low)]
+        text, items = np.unique(pairs, axis=1)
+        return to_lists(np.searchsorted(text, np.arange(texts + 1)), self._ids.take(items))
+
+
 def _benchmark_parts(
-    benchmark: DataFrame, fields: Sequence[str], part_bytes: int
+    benchmark: DataFrame, fields: Sequence[str], part_words: int
 ) -> Iterator[list[Row]]:
-    texts = benchmark.select(F.col("item_id").cast("string"), F.explode(F.array(*fields)))
-    items, size = [], 0
-    for item in texts.toDF("item_id", "text").dropna(subset="text").toLocalIterator():
-        item_bytes = len(item.text.encode()) + 2
-        if items and size + item_bytes > part_bytes:
+    text = F.explode(F.array(*fields).cast("array<string>")).alias("text")
+    texts = benchmark.select(F.col("item_id").cast("string"), text)
+    counted = texts.withColumn("words", F.regexp_count("text", F.lit(_WORD))).where("words > 0")
+    items, words = [], 0
+    for item in counted.toLocalIterator():
+        if items and words + item.words > part_words:
             yield items
-            items, size = [], 0
+            items, words = [], 0
         items.append(item)
-        size += item_bytes
+        words += item.words
     yield items
 
 
-def _scanned(marked: DataFrame, items: list[Row], window: int) -> DataFrame:
-    automaton = marked.sparkSession.sparkContext.broadcast(_automaton(items, window))
-    scan = text_udf(
-        lambda *columns: _scan(automaton.value, *columns),
-        f"hits {SPANS}, item_ids array<string>, n_words long",
-    )
-    return with_fields(marked, scan("text", "hits", "item_ids"))
-
-
-def _automaton(items: list[Row], window: int) -> ahocorasick.Automaton:
-    """Maps each window, with a space on either side, to its number of words and its items."""
-    words = Words.of(pa.array([item.text for item in items], pa.string()), ALPHANUMERIC, True)
-    normal, spaces = _normalised(words)
-    quoted = defaultdict(set)
-    for item, first, count in zip(items, words.offsets, words.counts):
-        length = min(window, count)
-        for at in range(first, first + count - max(length, 1) + 1):
-            quoted[normal[spaces[at] : spaces[at + length] + 1]].add(item.item_id)
-
-    automaton = ahocorasick.Automaton()
-    for pattern, item_ids in quoted.items():
-        automaton.add_word(pattern, (pattern.count(" ") - 1, tuple(item_ids - {None})))
-    automaton.make_automaton()
-    return automaton
-
-
-def _normalised(words: Words) -> tuple[str, np.ndarray]:
-    """All words between single spaces, one character per byte, and where the spaces stand."""
-    plain = np.frombuffer(words.data.translate(_SPACE_FOR_OTHERS), np.uint8)
-    kept = plain != ord(" ")
-    kept[words.ends] = True
-    return " " + plain[kept].tobytes().decode("latin-1"), offsets_of(words.ends - words.starts + 1)
-
-
-def _scan(
-    automaton: ahocorasick.Automaton, texts: pa.Array, hits: pa.ListArray, item_ids: pa.ListArray
-) -> pa.StructArray:
-    """Add the automaton's matches to the ``hits`` and ``item_ids`` of earlier passes."""
-    words = Words.of(texts, ALPHANUMERIC, lower=True)
-    normal, spaces = _normalised(words)
-    bounds = spaces[words.offsets].tolist()
-    quoted = [set(ids) for ids in item_ids.to_pylist()]
-    matches = []
-    for found, start, end in zip(quoted, bounds, bounds[1:]) if len(automaton) else ():
-        for last, (length, ids) in automaton.iter(normal[start : end + 1]):
-            matches.append((start + last, length))
-            found.update(ids)
-
-    last_space, lengths = np.array(matches, np.int64).reshape(-1, 2).T
-    earlier = hits.flatten()
-    known = earlier.field("first_word").to_numpy() + words.offsets[owners(list_lengths(hits))]
-    first = np.r_[np.searchsorted(spaces, last_space) - lengths, known]
-    after = first + np.r_[lengths, earlier.field("n_words").to_numpy()]
-    return to_structs(
-        hits=words.spans(*merged(first, after)),
-        item_ids=pa.array(map(sorted, quoted), pa.list_(pa.string())),
-        n_words=words.counts,
-    )
+def _scanned(spark: SparkSession, scanner: _Scanner, earlier_hits: Column) -> Column:
+    shared = broadcast_model(spark, scanner)
+    returns = f"hits {SPANS}, item_ids array<string>, n_words long"
+    return text_udf(lambda *columns: shared.value.scan(*columns), returns)("text", earlier_hits)
+
+
+def _quoting_texts(documents: DataFrame, scanner: _Scanner) -> DataFrame:
+    """A digest and the finds of just the texts that quote one part of the benchmark."""
+    found = _scanned(documents.sparkSession, scanner, F.array().cast(SPANS)).alias("found")
+    quoting = documents.select("text", found).where("size(found.hits) > 0")
+    return stored(quoting.select(F.sha2("text", 256).alias("digest"), "found.*"), "quotations")
+
+
+def _with_earlier_finds(documents: DataFrame, finds: list[DataFrame], name: str) -> DataFrame:
+    if not finds:
+        nothing = F.lit(None).cast(f"struct<hits: {SPANS}, item_ids: array<string>>")
+        return documents.withColumn(name, nothing)
+    digest = spare_name(documents, "digest")
+    together = [F.flatten(F.collect_set(part)).alias(part) for part in ("hits", "item_ids")]
+    by_text = stack(finds).groupBy("digest").agg(F.struct(*together)).toDF(digest, name)
+    keyed = documents.withColumn(digest, F.sha2("text", 256))
+    return lookup(keyed, by_text, [digest], "left").drop(digest)

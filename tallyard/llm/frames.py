@@ -37,9 +37,8 @@ def literal_column(name: str) -> Column:
 
 
 def spare_name(rows: DataFrame, name: str) -> str:
-    """A variant of ``name`` that no column of ``rows`` has."""
-    taken = {column.lower() for column in rows.columns}
-    while name in taken:
+    """A variant of ``name`` that no column of ``rows`` has, even with a prefix."""
+    while any(column.lower().endswith(name) for column in rows.columns):
         name += "_"
     return name
 
@@ -55,14 +54,15 @@ def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
 def text_udf(
     kernel: Callable[..., pa.Array], returns: str, portion_bytes: int = PORTION_BYTES
 ) -> Callable[..., Column]:
-    """An Arrow UDF that hands ``kernel`` its first column, the texts, in bounded portions."""
+    """An Arrow UDF that hands ``kernel`` a named text column, and any others, in portions."""
 
     def by_portion(*columns: pa.Array) -> pa.Array:
         parts = text_portions(columns[0], portion_bytes)
         return pa.concat_arrays([kernel(*(column[part] for column in columns)) for part in parts])
 
     # Otherwise a filter on the result is pushed below it, and every text is worked on twice.
-    return F.arrow_udf(by_portion, returns).asNondeterministic()
+    function = F.arrow_udf(by_portion, returns).asNondeterministic()
+    return lambda text, *others: function(F.col(text).cast("string"), *others)
 
 
 def broadcast_model(spark: SparkSession, model: object) -> Broadcast:

@@ -23,10 +23,8 @@ def shingle_sets(texts: pa.Array, n: int) -> list[np.ndarray]:
     sets = []
     for part in text_portions(texts):
         words = Words.of(texts[part], lower=True)
-        width = np.minimum(words.counts, n)
-        counts = np.minimum(words.counts - width + 1, words.counts)
-        first = ranges(words.offsets[:-1], counts)
-        hashes = PhraseHashes(words.hashes()).of(first, np.repeat(width, counts))
+        first, widths, counts = words.windows(n)
+        hashes = PhraseHashes(words.hashes()).of(first, widths)
         for own in np.split(hashes, offsets_of(counts)[1:-1]):
             own.sort()
             sets.append(np.concatenate([own[:1], own[1:][own[1:] != own[:-1]]]))

@@ -77,6 +77,15 @@ class Words:
         """The number of words of each text."""
         return np.diff(self.offsets)
 
+    def windows(self, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The first word and the width of every window, and how many windows each text has.
+
+        A text with fewer words than ``width``, but not none, is one window.
+        """
+        widths = np.minimum(self.counts, width)
+        per_text = np.minimum(self.counts - widths + 1, self.counts)
+        return ranges(self.offsets[:-1], per_text), np.repeat(widths, per_text), per_text
+
     def packed(self, positions: np.ndarray, lengths) -> np.ndarray:
         """Up to eight bytes from each position, as one number."""
         overlapping = np.ndarray(len(self.data) + 1, "<u8", self.data + bytes(8), strides=(1,))

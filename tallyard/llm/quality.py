@@ -47,8 +47,8 @@ class RuleEnsemble:
         return "\n".join([f"{self.intercept:+.2f}", *lines])
 
 
-def statistics(text: Column | str) -> Column:
-    """A struct of the figures that rules may test, over the whole text."""
+def statistics(text: str) -> Column:
+    """A struct of the figures that rules may test, over the whole of the column ``text``."""
     return text_udf(text_statistics, ", ".join(f"{name} double" for name in STATISTICS))(text)
 
 

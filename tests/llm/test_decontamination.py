@@ -5,9 +5,13 @@ from __future__ import annotations
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from tallyard.llm.decontamination import drop_contaminated, mark_contamination
+from tallyard.llm.kernels.automaton import WordAutomaton
 from tests.llm.corpus import bag, documents, odd_rows, prose
 
 
@@ -30,6 +34,23 @@ def by_comparing(text, items, window):
     return len(words), len(hit), tuple(sorted(map(str, quoted - {None})))
 
 
+@settings(max_examples=200, deadline=None, database=None)
+@given(
+    st.lists(st.lists(st.integers(1, 2), min_size=1, max_size=7), min_size=1),
+    st.lists(st.sampled_from([1, 2] * 9 + [0]), min_size=150, max_size=200),
+)
+def test_the_automaton_finds_nested_and_overlapping_patterns(patterns, text):
+    lengths = np.array([*map(len, patterns)])
+    automaton = WordAutomaton(np.concatenate(patterns), lengths.cumsum() - lengths, lengths)
+    expected = {
+        (at + len(pattern) - 1, final)
+        for pattern, final in zip(patterns, automaton.finals)
+        for at in range(len(text))
+        if text[at : at + len(pattern)] == pattern
+    }
+    assert sorted(zip(*automaton.matches(np.array(text)))) == sorted(expected)
+
+
 def test_spans_point_into_the_original_text(spark):
     items = spark.createDataFrame(
         [(1, "What is 2+2, café?", "it is four")], "item_id long, question string, answer string"
@@ -40,7 +61,7 @@ def test_spans_point_into_the_original_text(spark):
     assert quoted == ["WHAT  is\n2 + 2 café", "It is (four"]
 
 
-@pytest.mark.parametrize("automaton_bytes", [2**28, 2**15])
+@pytest.mark.parametrize("automaton_bytes", [2**28, 2**12])
 def test_odd_rows_and_items_in_one_pass_or_several(spark, automaton_bytes):
     items = [(number, prose(number, 12, vocabulary=3)) for number in (2, 9, 10)] + [
         (11, "One"),
