@@ -32,7 +32,9 @@ class TokenLayout:
 
     encoding: str = "dictionary"
     row_group_bytes: int = 2**25
-    page_bytes: int = 2**16
+    page_bytes: int = 2**18
+    # Filters are on the short columns, whose pages would otherwise hold thousands of documents.
+    page_documents: int = 64
 
     def writer_options(self) -> dict[str, object]:
         """The settings of the Parquet writer. Without a dictionary, version 2 packs deltas."""
@@ -45,6 +47,7 @@ class TokenLayout:
             "parquet.dictionary.page.size": 2**22,
             "parquet.block.size": self.row_group_bytes,
             "parquet.page.size": self.page_bytes,
+            "parquet.page.row.count.limit": self.page_documents,
             # A row is a whole document, so sizes are checked after every few rows.
             "parquet.page.size.row.check.min": 4,
             "parquet.page.size.row.check.max": 64,

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections import Counter
 from itertools import accumulate
@@ -19,6 +20,7 @@ from tallyard.llm import queries
 from tallyard.llm.kernels import token_encoder
 from tallyard.llm.token_files import TokenLayout, write_token_files
 from tests.llm.corpus import documents, odd_rows, prose
+from tests.support.sessions import session_with
 
 PIECES = [*"aZé ½^'s\t\n\x0b\x1c\x00\x85 ́Σİ🙂7.", "<|endoftext|>", "long" * 6]
 
@@ -106,6 +108,20 @@ def test_files_have_the_chosen_encoding_row_groups_and_page_indexes(
     assert ids == sorted(ids)
 
 
+def test_a_token_range_reads_few_pages_and_lengths_read_no_ids(spark, tmp_path, capsys):
+    session = session_with(spark, {"spark.sql.adaptive.enabled": "false"})
+    table = documents(session, [(number, prose(number, 100)) for number in range(2000)])
+    layout = TokenLayout(page_bytes=2**12)
+    files = write_token_files(table, str(tmp_path), tokenizer_file(), 2, True, layout=layout)
+
+    piece = files.between(100_000, 100_010)
+    assert sum(row.n_tokens for row in piece.collect()) == 10
+    scan = piece._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() <= 2 * layout.page_documents
+    files.documents().select("doc_id", "start", "n_tokens").explain()
+    assert "ids" not in re.findall(r"FileScan parquet \[(.*?)]", capsys.readouterr().out)[0]
+
+
 def test_an_empty_table_and_clashing_metadata(spark, tmp_path):
     table = documents(spark, [], clashing=True)
     with pytest.raises(ValueError, match="offset"):
