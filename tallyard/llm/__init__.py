@@ -3,7 +3,8 @@
 Each operator is a module of functions from DataFrames to DataFrames or files. They expect
 documents with a ``text`` column and, where documents are named in the result, a ``doc_id``.
 An operator that adds columns keeps all others and replaces any of the same name; its working
-columns never meet the input's.
+columns never meet the input's. An input may be scanned more than once, and must then give the same
+rows.
 """
 
 import sys

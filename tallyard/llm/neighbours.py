@@ -107,6 +107,7 @@ def _search(
         home = F.pmod(F.xxhash64("vec_id", "embedding"), own)
         visited = F.explode(F.sequence(F.lit(0), F.col(other) - 1))
         placed = lookup(rows, grid, _CELL).withColumn(own, home).withColumn(other, visited)
+        # Renaming tells the two sides apart where queries are rows of the same table.
         return placed.toDF(*placed.columns).groupBy(*_CELL, "shard", "block")
 
     def search(shard, block):

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from tallyard.llm.frames import (
     SPANS,
     parts_needed,
+    scratch_tables,
     spare_name,
     stored,
     text_udf,
@@ -54,7 +55,7 @@ def remove_repeats(
     places = _places_of_shared_anchors(texts, window, min(anchor_words, window))
     repeats = _repeats(places, texts, window, shard_words)
     interval = F.struct((F.col("first_word") + F.col("offset")).alias("first_word"), "length")
-    found = lookup(places, repeats, _PASSAGE).groupBy("document").agg(F.collect_list(interval))
+    found = lookup(places, repeats, _PASSAGE).groupBy("document").agg(F.collect_set(interval))
 
     key, intervals = spare_name(documents, "document"), spare_name(documents, "intervals")
     marked = _join_documents(documents, found.toDF(key, intervals), key, "left")
@@ -79,10 +80,11 @@ def _places_of_shared_anchors(texts: DataFrame, window: int, anchor_words: int)
                 yield anchored_passages(batch[part], window, anchor_words)
 
     named = texts.select(_identity().alias("document"), "text")
-    places = stored(named.mapInArrow(cut, _PLACES), "passages")
-    sites = places.groupBy("anchor").agg(F.sum("sites").alias("sites"))
-    shared = sites.where("sites > 1").select("anchor").hint("shuffle_hash")
-    return stored(lookup(places.drop("sites"), shared, ["anchor"], "semi"), "shared-passages")
+    with scratch_tables(texts.sparkSession, "passages") as store:
+        places = store(named.mapInArrow(cut, _PLACES))
+        sites = places.groupBy("anchor").agg(F.sum("sites").alias("sites"))
+        shared = sites.where("sites > 1").select("anchor").hint("shuffle_hash")
+        return stored(lookup(places.drop("sites"), shared, ["anchor"], "semi"), "shared-passages")
 
 
 def _repeats(places: DataFrame, texts: DataFrame, window: int, shard_words: int) -> DataFrame:
