@@ -20,7 +20,7 @@ from tallyard.operators.cleaning import (
 from tallyard.plans.joins import lookup
 from tallyard.plans.reuse import cached
 from tallyard.sources.schemas import BOOLEAN, LOCAL_TIME, SALE_COLUMNS, SALE_TYPES, TEXT, schema_of
-from tallyard.sources.tables import Batch, StoredTable, made_from, no_rows
+from tallyard.sources.tables import MAX_LIVE_FOLDERS, Batch, StoredTable, made_from, no_rows
 from tallyard.sources.warehouse import Warehouse
 
 # Values of ``origin``: how a line came into the table.
@@ -54,6 +54,7 @@ def merge_batch(warehouse: Warehouse, deliveries: DataFrame, batch: Batch) -> No
     if not table.has_applied(batch):
         known = table.read(table.partitions_of(deliveries))
         table.append(unseen_lines(deliveries, known).withColumn("origin", F.lit(FROM_FEED)), batch)
+        table.compact(MAX_LIVE_FOLDERS)
 
 
 def merge_feed(warehouse: Warehouse, feed: DataFrame) -> None:

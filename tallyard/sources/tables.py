@@ -28,6 +28,9 @@ from tallyard.plans.joins import fits_broadcast, lookup
 from tallyard.sources.folders import Folder
 from tallyard.sources.formats import PARQUET, FileFormat
 
+# Jobs that append again and again keep each partition within this many folders.
+MAX_LIVE_FOLDERS = 12
+
 _VERSION_FILES = "[0-9]*.json"
 _PART = "part"
 _NULL_PART = "none"

@@ -19,10 +19,10 @@ from tallyard.sources.schemas import (
     TOTAL_CENTS,
     schema_of,
 )
-from tallyard.sources.tables import Batch, StoredTable
+from tallyard.sources.tables import MAX_LIVE_FOLDERS, Batch, StoredTable
 from tallyard.sources.warehouse import Warehouse
 from tallyard.streaming.runner import LiveView, StreamRunner
-from tallyard.streaming.state import MAX_LIVE_FOLDERS, add_to_totals, with_batch_time
+from tallyard.streaming.state import add_to_totals, with_batch_time
 
 # A trading day takes lines until the end of this many calendar days after it.
 GRACE_DAYS = 2

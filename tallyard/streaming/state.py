@@ -9,10 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyard.operators.cleaning import valid_lines
 from tallyard.sources.schemas import SALE_COLUMNS
-from tallyard.sources.tables import Batch, StoredTable
-
-# However long a stream runs, a partition of its tables lies in no more folders than this.
-MAX_LIVE_FOLDERS = 12
+from tallyard.sources.tables import MAX_LIVE_FOLDERS, Batch, StoredTable
 
 
 def with_batch_time(stream: DataFrame) -> DataFrame:

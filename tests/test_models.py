@@ -20,6 +20,7 @@ from tallyard.models.stock_risk import stock_risk_model
 from tallyard.plans.concurrency import side_by_side
 from tests.support.comparison import DEFINITIONS, assert_same_table, run_sql
 from tests.support.rows import sale, table, tuples
+from tests.support.worked import units
 
 AGED_LINES = f"""(
     SELECT *, date_diff('month', month_start, max(month_start) OVER ()) AS age
@@ -119,6 +120,16 @@ def test_the_demand_model_beats_repeating_the_last_month(runs, data_dir):
     assert cases.product_id.nunique() < 200 or model < baseline
 
 
+def test_the_demand_model_learns_from_quarters_long_ago(spark):
+    def predicted(*early: int):
+        sold = units("P1", *early) + units("P2", *[0] * 30, 4, 5, 6, 7, 8, 9, 1, 1, 1)
+        products = table(spark, "products", [("P1", "Pipe", "Plumbing"), ("P2", "Paint", "Paints")])
+        run = product_demand_model(table(spark, "sales_raw", sold), products)
+        return sorted(tuples(run.predictions.where("product_id = 'P2'")))
+
+    assert predicted(5, 5, 5, 5, 5, 5) != predicted(5, 5, 5, 15, 15, 15)
+
+
 def test_the_lapse_model_ranks_as_well_as_days_since_the_last_purchase(runs, data_dir):
     predictions, warehouse = runs("customer_lapse_model")[data_dir]
     cases = checked_cases(predictions, LAPSE_CASES, data_dir)

@@ -13,8 +13,8 @@ from tallyard.plans.reuse import checkpointed
 from tallyard.sources.folders import Folder, shared_folder
 from tallyard.sources.formats import CSV, CSV_EXPORT, LOSSLESS_CSV
 from tallyard.sources.schemas import BIGINT, INVENTORY, PRODUCTS, SALES, TABLE_SCHEMAS, schema_of
-from tallyard.sources.tables import Batch
-from tallyard.streaming.state import MAX_LIVE_FOLDERS, append_batch
+from tallyard.sources.tables import MAX_LIVE_FOLDERS, Batch
+from tallyard.streaming.state import append_batch
 from tests.support.rows import sale, table, tuples
 
 KEY = ["product_id", "month"]
