@@ -91,7 +91,7 @@ def apply_corrections(
     now, before = pending.read(), applied.read() if number >= 0 else no_rows(table.spark, _DECIDED)
 
     withdrawn = before.join(now, _ID, "anti").select(_ID)
-    with cached(now.subtract(before)) as changed:
+    with cached(lookup(now, before, _DECIDED.names, "anti")) as changed:
         added = replacement_lines(changed).withColumn("corrected", F.lit(True))
         if not withdrawn.isEmpty():
             restored = clean_sales(lookup(raw, withdrawn, _ID, "semi"))

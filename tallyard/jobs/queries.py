@@ -7,7 +7,6 @@ under ``spark.checkpoint.dir``. A table that builds on an export starts over whe
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallyard.jobs import (
     analysis,
