@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyard.llm.kernels.words import PORTION_BYTES, text_portions
+from tallyard.plans.joins import MAX_BROADCAST_BYTES
 from tallyard.sources.folders import new_work_folder, scratch_folder
 
 # Positions count characters from 0, and ``end`` is exclusive.
@@ -92,6 +93,12 @@ def scratch_tables(spark: SparkSession, purpose: str) -> Iterator[Store]:
         yield lambda rows: _written(rows, f"{folder}/{next(numbers)}")
 
 
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Hint a broadcast if ``rows``, nested values included, are measured to be small enough."""
+    size = rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))) + 32)).first()[0] or 0
+    return F.broadcast(rows) if size <= MAX_BROADCAST_BYTES else rows
+
+
 def hashed_sample(rows: DataFrame, hashed: Column, size: int) -> DataFrame:
     """The ``size`` rows with the smallest 64-bit hashes, which are added as ``order``.
 

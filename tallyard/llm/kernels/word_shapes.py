@@ -43,7 +43,7 @@ def shaped_tokens(texts: pa.Array) -> tuple[Words, list[np.ndarray], np.ndarray]
     tokens = Words(data, text_starts, starts, ends, np.searchsorted(starts, text_starts))
 
     lengths, initials = ends - starts, _INITIALS[np.frombuffer(data, np.uint8)[starts]]
-    digits = np.minimum(lengths, 20) * (initials == ord("0"))
+    digits = np.minimum(lengths, 20) * (kinds[starts] == _DIGIT)
     shapes = initials | (digits << 9 | (starts == np.roll(ends, 1)) << 8).view(np.uint64)
     short = np.flatnonzero((lengths <= 3) & (kinds[starts] == _LETTER))
     spelled = tokens.packed(starts[short], lengths[short])

@@ -18,9 +18,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyard.llm.frames import stored, word_count
+from tallyard.llm.frames import broadcast_if_small, stored, word_count
 from tallyard.llm.kernels.arrays import owners, ranges
-from tallyard.plans.joins import MAX_BROADCAST_BYTES, fits_broadcast, lookup
+from tallyard.plans.joins import MAX_BROADCAST_BYTES, lookup
 from tallyard.plans.ordering import with_running_totals
 
 # The tree carries a count per source, so sources must be a short list rather than, say, hosts.
@@ -131,17 +131,16 @@ def plan_mix(
         figures = size, float(targets[source]), blocks, whole, float(rest)
         listed.append((source, number, *figures, *_permutations(blocks, whole + 1, seed, number)))
     sources = spark.createDataFrame(listed, _SOURCES).withColumn("seed", F.lit(seed)).coalesce(1)
-    hinted = F.broadcast if fits_broadcast(sources) else lambda rows: rows
 
-    last_turns = _last_turns(lookup(census.sizes, hinted(sources), ["source"]))
+    last_turns = _last_turns(lookup(census.sizes, broadcast_if_small(sources), ["source"]))
     sources = stored(sources.join(last_turns, "number", "left").repartition(1), "mix-sources")
     quota = F.expr("whole_epochs * blocks + zeroifnull(last_turn.position + 1)")
     quotas = np.array([row[1] for row in sorted(sources.select("number", quota).collect())], int)
 
     shards = max(1, math.ceil(sum(targets.values()) / shard_words))
     draws = _dealt_draws(spark.range(shards), quotas, shards, seed)
-    small = quotas.sum() * _DRAW_BYTES <= MAX_BROADCAST_BYTES
-    return Mix(hinted(sources), F.broadcast(draws) if small else draws.hint("merge"), shards, seed)
+    join = "broadcast" if quotas.sum() * _DRAW_BYTES <= MAX_BROADCAST_BYTES else "merge"
+    return Mix(broadcast_if_small(sources), draws.hint(join), shards, seed)
 
 
 def shard_quotas(

@@ -18,11 +18,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from tallyard.llm.frames import hashed_sample, stored
+from tallyard.llm.frames import broadcast_if_small, hashed_sample, stored
 from tallyard.llm.kernels.arrays import ranges, runs
 from tallyard.llm.kernels.hash_forest import HashForest
 from tallyard.llm.kernels.routing import Routing
-from tallyard.plans.joins import fits_broadcast, lookup
+from tallyard.plans.joins import lookup
 from tallyard.plans.ordering import top_per_group
 
 _CELL = ["length", "cell"]
@@ -114,8 +114,8 @@ def _search(
         return _search_shard(shard, block, k, settings)
 
     grid = parts(vectors, settings.shard_rows, "shard")
-    grid = stored(grid.join(parts(queries, settings.block_queries, "block"), _CELL), "cells")
-    grid = F.broadcast(grid) if fits_broadcast(grid) else grid
+    grid = grid.join(parts(queries, settings.block_queries, "block"), _CELL)
+    grid = broadcast_if_small(stored(grid, "cells"))
     found = (
         dealt(vectors, "shard", "block")
         .cogroup(dealt(queries, "block", "shard"))

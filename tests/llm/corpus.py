@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Names that the operators use for working columns or results, and one that needs quoting.
-CLASHING = """anchor before count digest document draw epoch fields figures file first found hits ids
-    intervals key label leads n_tokens n_words node number offset order part personal_data place
-    SCORE score_figures shard size slot start target _lookup_digest_ a.b""".split()
+CLASHING = """anchor before count digest document draw epoch fields figures file first found hits
+    hub ids intervals key label leads n_tokens n_words node number offset order part personal_data
+    place SCORE score_figures shard size slot start target _lookup_digest_ a.b""".split()
 
 
 def prose(seed: int, words: int, vocabulary: int = 5000) -> str:
