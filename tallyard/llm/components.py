@@ -1,6 +1,6 @@
 """Connected components of a graph that no single machine holds.
 
-Large-star and small-star steps (Kiveris et al., 2014) alternate until every component is a star.
+Small-star and large-star steps (Kiveris et al., 2014) alternate until every component is a star.
 Each step is an aggregation and a join, so a node with very many neighbours is never gathered.
 """
 
@@ -22,7 +22,7 @@ def smallest_reachable(edges: DataFrame, store: Store) -> DataFrame:
     oriented = edges.toDF("a", "b").select(F.greatest("a", "b"), F.least("a", "b"))
     links = oriented.toDF("node", "root").where("node != root")
     while True:
-        links = store(_small_star(_large_star(links)))
+        links = store(_large_star(_small_star(links)).distinct())
         if _only_stars(links):
             return links
 
@@ -41,7 +41,7 @@ def _small_star(links: DataFrame) -> DataFrame:
     """Link each node and its smaller neighbours to the smallest of them."""
     joined = lookup(links, _lowest(links, "node"), ["node"])
     moved = F.when(F.col("root") == F.col("lowest"), F.col("node")).otherwise(F.col("root"))
-    return joined.select(moved, "lowest").toDF("node", "root").distinct()
+    return joined.select(moved, "lowest").toDF("node", "root")
 
 
 def _only_stars(links: DataFrame) -> bool:

@@ -26,7 +26,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyard.llm.components import smallest_reachable
-from tallyard.llm.frames import literal_column, scratch_tables, spare_name, stored
+from tallyard.llm.frames import (
+    Store,
+    broadcast_if_small,
+    literal_column,
+    scratch_tables,
+    spare_name,
+    stored,
+)
 from tallyard.llm.kernels.incidence import (
     count_cells,
     grade_cells,
@@ -39,6 +46,7 @@ from tallyard.plans.joins import lookup, stack
 # Names a distinct text, and sorts by the smallest id that has it, null last.
 _NODE = "struct<nameless: boolean, doc_id: long, digest: binary>"
 _CELL_BYTES = 512
+_KIN = ["lead", "hub"]
 
 
 @dataclass(frozen=True)
@@ -134,20 +142,20 @@ def _grouped_texts(
         raise ValueError("An n-gram needs a word, and the threshold must lie above 0, up to 1.")
     exact = Fraction(threshold).limit_denominator(10**6)
     with scratch_tables(documents.sparkSession, "jaccard") as store:
-        texts = store(_distinct_texts(documents)).select("*", "node.digest")
+        texts = store(_distinct_texts(documents))
         blocks = blocking.blocks(texts.agg(F.sum(F.col("bytes") + 64)).first()[0] or 0)
-        rows = store(_matrix_rows(documents, n, exact, blocks))
+        rows = store(_matrix_rows(documents, texts, n, exact, blocks))
 
-        candidates = rows.where("prefix > 0")
-        spokes = _spokes(candidates, texts, exact, blocking)
-        spokes = spokes.limit(0) if count_links else store(spokes)
-        tiles = store(_tiles(candidates, texts, spokes, blocking))
+        candidates = rows.where("prefix > 0").withColumn("hub", F.lit(None).cast(_NODE))
+        if not count_links:
+            candidates = _with_hubs(candidates, exact, blocking, store)
+        tiles = store(_tiles(candidates, _crowded(candidates, blocking, store)))
         forest = store(_multiplied(tiles, _tile_pairs(tiles, exact), exact))
 
-        links = forest.groupBy("node").agg(F.sum("links").alias("links"))
         roots = smallest_reachable(forest.select("node", "root"), store)
-        sized = texts.join(rows, "digest").select("node", "copies", "size")
-        return stored(sized.join(links, "node", "left").join(roots, "node", "left"), "groups")
+        facts = stack([rows.select("node", "copies", "size"), forest.drop("root"), roots])
+        sums = [F.sum(name).alias(name) for name in ("copies", "size", "links")]
+        return stored(facts.groupBy("node").agg(*sums, F.min("root").alias("root")), "groups")
 
 
 def _distinct_texts(documents: DataFrame) -> DataFrame:
@@ -162,27 +170,32 @@ def _distinct_texts(documents: DataFrame) -> DataFrame:
     )
 
 
-def _matrix_rows(documents: DataFrame, n: int, threshold: Fraction, blocks: int) -> DataFrame:
+def _matrix_rows(
+    documents: DataFrame, texts: DataFrame, n: int, threshold: Fraction, blocks: int
+) -> DataFrame:
     """Each distinct text's size and shared columns. Both passes read one shuffle of the texts."""
-    entries = documents.select(_digest().alias("digest"), F.ifnull("text", F.lit("")).alias("text"))
-    row_block = F.pmod(F.xxhash64("digest"), F.lit(blocks)).alias("row_block")
-    row_blocks = entries.groupBy(row_block).agg(F.collect_set(F.struct("*")).alias("texts"))
+
+    def by_row_block(rows: DataFrame, name: str) -> DataFrame:
+        row_block = F.pmod(F.xxhash64("digest"), F.lit(blocks)).alias("row_block")
+        return rows.groupBy(row_block).agg(F.sort_array(F.collect_set(F.struct("*"))).alias(name))
 
     def count(batches):
         for batch in batches:
-            for number, texts in zip(batch["row_block"], batch["texts"]):
-                cells = count_cells(texts.values.field("text"), n, blocks)
+            for number, block in zip(batch["row_block"], batch["texts"]):
+                cells = count_cells(block.values.field("text"), n, blocks)
                 origin = pa.repeat(number, len(cells["slots"]))
                 yield pa.record_batch({"row_block": origin, **cells})
 
     def reduce(batches):
         for batch in batches:
-            for texts, answers in zip(batch["texts"], batch["answers"]):
+            for block, names, answers in zip(batch["texts"], batch["names"], batch["answers"]):
                 grades = b"".join(answer["grades"] for answer in answers.as_py() or [])
-                rows = reduced_rows(texts.values.field("text"), grades, n, blocks, threshold)
-                yield pa.record_batch({"digest": texts.values.field("digest"), **rows})
+                rows = reduced_rows(block.values.field("text"), grades, n, blocks, threshold)
+                named = {name: names.values.field(name) for name in ("node", "copies")}
+                yield pa.record_batch(named | rows)
 
-    cell = "row_block long, column_block long"
+    entries = documents.select(_digest().alias("digest"), F.ifnull("text", F.lit("")).alias("text"))
+    row_blocks, cell = by_row_block(entries, "texts"), "row_block long, column_block long"
     answers = (
         row_blocks.mapInArrow(count, f"{cell}, slots binary, counts binary")
         .groupBy("column_block")
@@ -191,54 +204,52 @@ def _matrix_rows(documents: DataFrame, n: int, threshold: Fraction, blocks: int)
         .groupBy("row_block")
         .agg(F.sort_array(F.collect_list(F.struct("column_block", "grades"))).alias("answers"))
     )
-    graded = row_blocks.join(answers.hint("shuffle_hash"), "row_block", "left")
-    return graded.mapInArrow(
-        reduce, "digest binary, size long, prefix int, lead long, columns array<long>"
+    names = by_row_block(texts.select("node.digest", "node", "copies"), "names")
+    for side in (names, answers):
+        row_blocks = row_blocks.join(side.hint("shuffle_hash"), "row_block", "left")
+    return row_blocks.mapInArrow(
+        reduce, f"node {_NODE}, copies long, size long, prefix int, lead long, columns array<long>"
     )
 
 
-def _tiles_needed(blocking: Blocking) -> Column:
+def _crowded(rows: DataFrame, blocking: Blocking, store: Store) -> DataFrame:
+    """The lead columns and hubs whose rows need several ``tiles``."""
     fill = F.greatest(F.count("*") / blocking.tile_rows, F.sum("size") / blocking.tile_entries)
-    return F.ceil(fill).alias("tiles")
+    needs = rows.groupBy(*_KIN).agg(F.ceil(fill).alias("tiles"))
+    return broadcast_if_small(store(needs.where("tiles > 1")))
 
 
-def _spokes(
-    rows: DataFrame, texts: DataFrame, threshold: Fraction, blocking: Blocking
-) -> DataFrame:
-    """The rows that are similar to the ``hub`` of their lead column, if that fills several tiles.
+def _with_hubs(rows: DataFrame, threshold: Fraction, blocking: Blocking, store: Store) -> DataFrame:
+    """Set ``hub`` on the rows of a crowded lead column that are similar to that column's hub.
 
     A column's hub is the most typical row that has it: the one with the fewest rarer n-grams.
     """
-    crowded = rows.groupBy("lead").agg(_tiles_needed(blocking)).where("tiles > 1")
-    members = lookup(rows, crowded, ["lead"], "semi")
+    crowded = _crowded(rows, blocking, store)
+    if crowded.isEmpty():
+        return rows
     oddness = F.col("size") - F.size("columns") + F.array_position("columns", F.col("lead"))
-    hubs = (
-        members.select(F.struct(oddness, "digest").alias("bid"), F.explode(_rare()).alias("lead"))
-        .groupBy("lead")
-        .agg(F.min("bid")["digest"].alias("digest"))
-        .join(crowded, "lead", "semi")
-        .join(rows.drop("lead"), "digest")
-        .join(texts, "digest")
-        .selectExpr("lead", "node AS hub", "size AS hub_size", "columns AS hub_columns")
-    )
+    bids = rows.withColumn("bid", F.struct(oddness, "node")).withColumn("lead", F.explode(_rare()))
+    best = lookup(bids, crowded, ["lead"], "semi").groupBy("lead").agg(F.min("bid")["node"])
+    typical = rows.select("node", F.struct("node", "size", "columns").alias("typical"))
+    hubs = store(best.toDF("lead", "node").join(typical, "node").drop("node"))
+
     top, bottom = threshold.as_integer_ratio()
-    overlap = F.size(F.array_intersect("columns", "hub_columns")).cast("long")
-    similar = overlap * (top + bottom) >= (F.col("size") + F.col("hub_size")) * top
-    return lookup(members, hubs, ["lead"]).where(similar).select("digest", "hub")
+    overlap = F.size(F.array_intersect("columns", "typical.columns")).cast("long")
+    similar = overlap * (top + bottom) >= (F.col("size") + F.col("typical.size")) * top
+    compared = lookup(rows, broadcast_if_small(hubs), ["lead"], "left")
+    return store(compared.withColumn("hub", F.when(similar, F.col("typical.node"))).drop("typical"))
 
 
 def _rare() -> Column:
     return F.slice("columns", 1, "prefix")
 
 
-def _tiles(rows: DataFrame, texts: DataFrame, spokes: DataFrame, blocking: Blocking) -> DataFrame:
+def _tiles(rows: DataFrame, crowded: DataFrame) -> DataFrame:
     """Rows with one lead column are candidates for each other anyway, so they share tiles."""
-    kin = ["lead", "hub"]
-    places = rows.select("digest", "lead", "size").join(spokes, "digest", "left")
-    places = lookup(places, places.groupBy(*kin).agg(_tiles_needed(blocking)), kin)
-    tile = F.struct("hub", F.xxhash64("lead", F.pmod(F.hash("digest"), "tiles")).alias("number"))
+    number = F.xxhash64("lead", F.pmod(F.hash("node"), "tiles")).alias("number")
     return (
-        rows.join(places.select("digest", tile.alias("tile")).join(texts, "digest"), "digest")
+        lookup(rows, crowded, _KIN, "left")
+        .withColumn("tile", F.struct("hub", number))
         .repartition("tile")
         .groupBy("tile")
         .agg(
