@@ -81,7 +81,7 @@ class WordwiseEncoder(TokenEncoder):
         entries = self._entries.take(slots, axis=0)
         starts, counts = 1 + np.arange(len(words)) * entries.shape[1], entries[:, 0].astype(int)
 
-        new = np.flatnonzero((self._spellings.take(slots, axis=0) != spellings).any(axis=1))
+        new = np.flatnonzero(~fits | (self._spellings.take(slots, axis=0) != spellings).any(axis=1))
         ids, counts[new] = self._together(words.take(new).to_pylist())
         starts[new] = entries.size + offsets_of(counts[new])[:-1]
         pool = np.concatenate([entries.ravel(), ids], dtype=np.int32, casting="unsafe")

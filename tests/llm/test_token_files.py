@@ -22,7 +22,7 @@ from tallyard.llm.token_files import TokenLayout, write_token_files
 from tests.llm.corpus import documents, odd_rows, prose
 from tests.support.sessions import session_with
 
-PIECES = [*"aZé ½^'s\t\n\x0b\x1c\x00\x85 ́Σİ🙂7.", "<|endoftext|>", "long" * 6]
+PIECES = [*"aZé ½^'s\t\n\x0b\x1c\x85\xa0\u0301Σİ🙂7.", "<|endoftext|>", "long" * 6, "\x00" * 24]
 
 
 def tokenizer_file(name=queries.TOKENIZER_FILE):
