@@ -33,7 +33,7 @@ def shaped_tokens(texts: pa.Array) -> tuple[Words, list[np.ndarray], np.ndarray]
     """The tokens, their features by template, and the number of tokens in each line.
 
     A token is a run of letters, a run of digits or any other single character but a space. Its
-    shape tells its kind, case, number of digits, and whether it touches the token before.
+    shape tells its kind, case, number of digits, and whether a space precedes it.
     """
     data, text_starts = joined_lines(texts)
     kinds = np.frombuffer(data.translate(_KINDS), np.uint8)
@@ -44,7 +44,7 @@ def shaped_tokens(texts: pa.Array) -> tuple[Words, list[np.ndarray], np.ndarray]
 
     lengths, initials = ends - starts, _INITIALS[np.frombuffer(data, np.uint8)[starts]]
     digits = np.minimum(lengths, 20) * (kinds[starts] == _DIGIT)
-    shapes = initials | (digits << 9 | (starts == np.roll(ends, 1)) << 8).view(np.uint64)
+    shapes = initials | (digits << 9 | (kinds[starts - 1] == _SPACE) << 8).view(np.uint64)
     short = np.flatnonzero((lengths <= 3) & (kinds[starts] == _LETTER))
     spelled = tokens.packed(starts[short], lengths[short])
     spelled |= _LOWER_CASE >> (64 - 8 * lengths[short]).view(np.uint64)

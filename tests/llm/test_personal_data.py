@@ -15,6 +15,7 @@ from hypothesis import strategies as st
 from tallyard.llm import queries
 from tallyard.llm.kernels.crf import ChainModel
 from tallyard.llm.kernels.patterns import pattern_spans, plausible
+from tallyard.llm.kernels.word_shapes import shaped_tokens
 from tallyard.llm.personal_data import find_personal_data, fit_tagger, mask_personal_data
 from tests.llm.corpus import documents, odd_rows
 
@@ -93,6 +94,11 @@ def test_viterbi_and_marginals_agree_with_listing_all_paths():
     assert all(map(np.allclose, model.marginals([np.arange(12)], lengths), (chances, pairs)))
 
 
+def test_a_text_s_features_do_not_depend_on_its_neighbours():
+    alone, second = (shaped_tokens(pa.array(texts))[1] for texts in (["ID-1 a"], ["b@", "ID-1 a"]))
+    assert np.array_equal(alone, np.array(second)[:, 3:])
+
+
 def test_held_out_spans_are_found_exactly(tagger):
     held_out = list(examples(1, 300))
     expected = {(row, *span) for row, (_, spans) in enumerate(held_out) for span in spans}
