@@ -9,7 +9,9 @@ import pyarrow as pa
 
 from tallyard.llm.kernels.arrays import list_lengths, to_lists
 
-_MAX_BITS = 24
+_MAX_BITS, _MAX_GROVES = 24, 256
+# A cell with less than this share of a shard's vectors is not worth a forest of its own.
+_LEAST_FILL = 0.1
 _ROWS_AT_ONCE = 1024
 # Asking a shard's forest for one query takes about as long as indexing this many vectors.
 _QUERY_COST = 64
@@ -36,11 +38,12 @@ class Routing:
         A random hyperplane parts two vectors with the chance that their angle is of a half turn.
         """
         near, far = (1 - np.arccos(np.clip(cosines, -1, 1)) / np.pi for cosines in (near, far))
-        costs = {}
+        costs, choices = {}, np.unique(np.geomspace(1, _MAX_GROVES, 40).astype(int))
         for bits in range(_MAX_BITS + 1):
-            choices = np.unique(np.geomspace(1, 256, 40).astype(int))
-            kept = 1 - ((1 - near**bits) ** choices[:, None]).mean(axis=1)
             share = np.mean(far**bits)
+            if bits and shards * share < _LEAST_FILL:
+                break
+            kept = 1 - ((1 - near**bits) ** choices[:, None]).mean(axis=1)
             work = _QUERY_COST * blocks * (1 + shards * share) + shards * (1 + blocks * share)
             costs |= {cls(bits, int(groves)): groves * work for groves in choices[kept >= recall]}
         return min(costs, key=costs.get)

@@ -61,6 +61,7 @@ def test_only_vectors_whose_neighbours_stand_out_are_routed():
     assert Routing.cheapest(np.full(9, 0.45), unrelated, 0.98, shards=4, blocks=1) == Routing()
     routing = Routing.cheapest(np.full(9, 0.9), unrelated, 0.98, shards=60_000, blocks=600)
     assert routing.groves / 2**routing.bits < 0.01
+    assert Routing.cheapest(np.ones(9), unrelated, 0.98, shards=4, blocks=1) == Routing(bits=5)
 
 
 def test_a_measured_routing_keeps_recall_and_serves_a_lonely_query(spark, monkeypatch):
