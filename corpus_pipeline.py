@@ -7,6 +7,7 @@ A stage takes the session, the documents that the stage before kept, and the fol
 from __future__ import annotations
 
 from argparse import ArgumentParser
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -69,11 +70,13 @@ def run(spark: SparkSession, sf_dir: str, token_dir: str | None = None) -> DataF
     The token files go to the new folder ``token_dir``, or else to the cluster's shared folder.
     An empty table passes through all stages and gives no rows.
     """
-    docs, (last_name, last_stage) = queries.read_table(spark, sf_dir, "documents"), STAGES[-1]
+    docs, stages = queries.read_table(spark, sf_dir, "documents"), dict(STAGES)
+    if token_dir:
+        stages["tokens"] = partial(export_tokens, token_dir=token_dir)
     with scratch_tables(spark, "stages") as store:
-        for _, stage in STAGES[:-1]:
+        for stage in stages.values():
             docs = store(stage(spark, docs, sf_dir))
-        return stored(last_stage(spark, docs, sf_dir, token_dir), last_name)
+        return stored(docs, "exported")
 
 
 def main() -> None:
