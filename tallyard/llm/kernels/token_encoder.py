@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from tallyard.llm.kernels.arrays import list_lengths, offsets_of, ranges, to_lists
-from tallyard.llm.kernels.words import Words
+from tallyard.llm.kernels.words import NOT_SPACE, Words, byte_set, joined_lines
 
 _SLOTS = 2**21
 _AT_ONCE = 256
@@ -20,6 +20,10 @@ _WORD_BYTES, _WORD_TOKENS = 24, 7
 _DIVIDERS = "½", " ^ "
 _PROBE = " One,  two\tthree's\n\n4.5 \r\n\x0b\x0csíx ' s ?! 7 "
 
+_MARKS = '.,;:!?)"*#$%&'
+_IS_MARK, _IS_CAPITAL = byte_set(f"[{_MARKS}]".encode()), byte_set(b"[A-Z]")
+_IS_LETTER, _IS_SPACE = np.frombuffer(byte_set(b"[A-Za-z]"), bool), ~np.frombuffer(NOT_SPACE, bool)
+
 
 class TokenEncoder:
     """Encodes with a tokenizer of the ``tokenizers`` library, adding and cutting off nothing."""
@@ -49,6 +53,7 @@ class WordwiseEncoder(TokenEncoder):
 
     The ids of recent words are kept in a table of fixed size, in the slot that their hash names.
     A slot also holds its word's bytes, so a collision costs time but never changes an id.
+    Each further shortcut is taken only if a probe shows that this tokenizer's ids stay the same.
     """
 
     def __init__(self, tokenizer: Tokenizer):
@@ -60,11 +65,15 @@ class WordwiseEncoder(TokenEncoder):
         dividers = [(text, self._one_by_one([text])[0][-1]) for text in _DIVIDERS]
         fitting = [one for one in dividers if np.array_equal(self._divided(words, *one)[0], ids)]
         self._divider = next(iter(fitting), None)
+        added = " ".join(token.content for token in tokenizer.get_added_tokens_decoder().values())
+        probe = [f"{_PROBE} {added} {added.title()} Word{'Word'.join(_MARKS)} WORD{_MARKS}"]
+        variants = probe, _simplified(pa.array(probe)).to_pylist()
+        self._simplifies = np.array_equal(*(self._one_by_one(texts)[0] for texts in variants))
         self._id_type = np.min_scalar_type(max(tokenizer.get_vocab().values()))
         self._spellings = self._entries = None
 
     def _encoded(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        split = pc.ascii_split_whitespace(texts)
+        split = pc.ascii_split_whitespace(_simplified(texts) if self._simplifies else texts)
         coded = split.flatten().dictionary_encode()
         pool, starts, counts = self._looked_up(coded.dictionary)
         word = coded.indices.to_numpy()
@@ -110,6 +119,19 @@ class WordwiseEncoder(TokenEncoder):
         return ids[ids != divider_id], np.diff(np.flatnonzero(ids == divider_id), prepend=-1) - 1
 
 
+def _simplified(texts: pa.Array) -> pa.Array:
+    """Texts with fewer different words: initial capitals are lowered and final marks set apart."""
+    data, starts = joined_lines(texts)
+    chars = np.frombuffer(data, np.uint8).copy()
+    capitals = np.flatnonzero(np.frombuffer(data.translate(_IS_CAPITAL), bool))
+    chars[capitals[_IS_SPACE[chars[capitals - 1]] & _IS_LETTER[chars[capitals + 1]]]] |= 0x20
+    marks = np.flatnonzero(np.frombuffer(data.translate(_IS_MARK), bool))
+    marks = marks[_IS_LETTER[chars[marks - 1]]]
+    offsets = (starts + np.searchsorted(marks, starts)).astype(np.int32)
+    buffers = map(pa.py_buffer, [offsets, np.insert(chars, marks, ord(" "))])
+    return pa.StringArray.from_buffers(len(texts), *buffers)
+
+
 def _cache_keys(words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Each word's slot, its first bytes ended by a line feed, and whether those are all of it."""
     lines = Words.whole_lines(words)

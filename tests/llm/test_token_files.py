@@ -23,6 +23,7 @@ from tests.llm.corpus import documents, odd_rows, prose
 from tests.support.sessions import session_with
 
 PIECES = [*"aZé ½^'s\t\n\x0b\x1c\x85\xa0\u0301Σİ🙂7.", "<|endoftext|>", "long" * 6, "\x00" * 24]
+PIECES += ["<|Endoftext|>", " The", "J\u030c", "!?"]
 
 
 def tokenizer_file(name=queries.TOKENIZER_FILE):
