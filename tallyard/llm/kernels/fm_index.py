@@ -1,7 +1,7 @@
 """An FM-index over many short sequences, searched for thousands of patterns at once.
 
 It follows Ferragina and Manzini (2000). The matching statistics are those of Ohlebusch, Gog and
-Kuegel (2010), and the wavelet tree is laid out level by level as by Claude and Navarro (2012).
+Kuegel (2010).
 """
 
 from __future__ import annotations
@@ -9,37 +9,11 @@ from __future__ import annotations
 import numpy as np
 
 from tallyard.llm.kernels.arrays import offsets_of
+from tallyard.llm.kernels.wavelet_tree import WaveletTree
 
 _FAN_OUT = 32
 
 
-class WaveletTree:
-    """A sequence of symbols as one packed bit vector per bit of the symbols."""
-
-    def __init__(self, symbols: np.ndarray, alphabet: int):
-        self._levels = []
-        for bit in reversed(range((alphabet - 1).bit_length())):
-            ones = symbols & (1 << bit) > 0
-            padded = np.append(ones, np.zeros(64 - len(ones) % 64, bool))
-            bits = np.packbits(padded, bitorder="little").view("<u8")
-            before = offsets_of(np.bitwise_count(bits)).astype(np.int32)
-            self._levels.append((1 << bit, bits, before, len(ones) - int(before[-1])))
-            symbols = np.concatenate([symbols.compress(~ones), symbols.compress(ones)])
-        self._leaves = self._descend(np.arange(alphabet), np.zeros(alphabet, np.int64))
-
-    def rank(self, symbols: np.ndarray, positions: np.ndarray) -> np.ndarray:
-        """How often each symbol occurs before its position."""
-        return self._descend(symbols, positions) - self._leaves[symbols]
-
-    def _descend(self, symbols: np.ndarray, positions: np.ndarray) -> np.ndarray:
-        for mask, bits, before, zeros in self._levels:
-            cell = positions >> 6
-            earlier = (np.uint64(1) << (positions & 63).view(np.uint64)) - np.uint64(1)
-            ones = before.take(cell) + np.bitwise_count(bits.take(cell) & earlier)
-            positions = np.where(symbols & mask, zeros + ones, positions - ones)
-        return positions
-
-
 class _MinimumTree:
     """Finds the next value below a bound. The last value must be below every bound."""
 
@@ -60,8 +34,8 @@ class _MinimumTree:
 class FMIndex:
     """Indexes the sequences ``symbols[offsets[i]:offsets[i + 1]]``, whose symbols are 1 or more.
 
-    Neither the text nor its suffix array is kept: only the Burrows-Wheeler transform, as packed
-    bits, and the common prefix lengths of neighbouring suffixes, a byte or two each.
+    Neither the text nor its suffix array is kept: only the Burrows-Wheeler transform, compressed
+    to its entropy, and the common prefix lengths of neighbouring suffixes, a byte or two each.
     """
 
     def __init__(self, symbols: np.ndarray, offsets: np.ndarray):

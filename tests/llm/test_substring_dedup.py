@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import heapq
 from collections import Counter
 
 import numpy as np
@@ -10,7 +11,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tallyard.llm.kernels.arrays import offsets_of
-from tallyard.llm.kernels.fm_index import FMIndex, WaveletTree
+from tallyard.llm.kernels.fm_index import FMIndex
+from tallyard.llm.kernels.wavelet_tree import WaveletTree, code_lengths
 from tallyard.llm.substring_dedup import remove_repeats
 from tests.llm.corpus import documents, odd_rows, prose, split
 
@@ -40,6 +42,32 @@ def test_the_wavelet_tree_counts_symbols_before_any_position():
     assert WaveletTree(symbols, 37).rank(asked, positions).tolist() == expected
 
 
+@settings(max_examples=60, deadline=None, database=None)
+@given(st.lists(st.sampled_from([0, 1, 2, 5, 64, 300]), min_size=1, max_size=12))
+def test_ranks_hold_for_absent_rare_and_dominant_symbols(counts):
+    symbols = np.random.default_rng(0).permutation(np.repeat(np.arange(len(counts)), counts))
+    asked, positions = np.indices((len(counts), len(symbols) + 1)).reshape(2, -1)
+    expected = np.concatenate([offsets_of(symbols == symbol) for symbol in range(len(counts))])
+    assert WaveletTree(symbols, len(counts)).rank(asked, positions).tolist() == expected.tolist()
+
+
+@settings(max_examples=60, deadline=None, database=None)
+@given(st.lists(st.integers(1, 10**6), min_size=1, max_size=60))
+def test_codes_are_as_short_as_when_one_pair_is_merged_at_a_time(counts):
+    heap, bits = sorted(counts), 0
+    while len(heap) > 1:
+        heapq.heappush(heap, weight := heapq.heappop(heap) + heapq.heappop(heap))
+        bits += weight
+    assert code_lengths(np.array(counts)) @ np.array(counts) == bits
+
+
+def test_the_wavelet_tree_is_within_a_bit_of_the_entropy():
+    symbols = np.unique(np.random.default_rng(0).zipf(1.3, 50_000), return_inverse=True)[1]
+    shares = np.bincount(symbols) / len(symbols)
+    per_symbol = WaveletTree(symbols, len(shares)).bits / len(symbols)
+    assert per_symbol < 1 - shares @ np.log2(shares) < 0.7 * np.log2(len(shares))
+
+
 @settings(max_examples=60, deadline=None, database=None)
 @given(SEQUENCES, SEQUENCES, st.integers(1, 3))
 def test_matching_statistics_are_the_longest_matches(indexed, patterns, least):
