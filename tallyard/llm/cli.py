@@ -10,14 +10,16 @@ from pyspark.sql import DataFrame
 
 from tallyard.llm.decontamination import drop_contaminated
 from tallyard.llm.jaccard_join import drop_near_duplicates
+from tallyard.llm.kernels.window_classifier import WindowClassifier
 from tallyard.llm.mixing import plan_mix, take_census
+from tallyard.llm.model_files import Model, load_model, save_model
 from tallyard.llm.neighbours import nearest_neighbours
-from tallyard.llm.personal_data import fit_tagger, mask_personal_data
-from tallyard.llm.quality import fit_quality_rules, score_quality
+from tallyard.llm.personal_data import Tagger, fit_tagger, mask_personal_data
+from tallyard.llm.quality import RuleEnsemble, fit_quality_rules, score_quality
 from tallyard.llm.sharding import write_shards
 from tallyard.llm.substring_dedup import remove_repeats
 from tallyard.llm.token_files import write_token_files
-from tallyard.llm.toxicity import fit_toxicity_model, score_toxicity
+from tallyard.llm.toxicity import find_toxic_passages, fit_toxicity_model, score_toxicity
 from tallyard.session import build_session
 
 _CONVERSIONS = {"int": int, "float": float}
@@ -41,22 +43,41 @@ def decontaminate(
     kept.write.parquet(output)
 
 
-def mask(documents: DataFrame, labelled_spans: DataFrame, output: str) -> None:
-    """Replace personal data with the name of its kind."""
-    mask_personal_data(documents, fit_tagger(labelled_spans)).write.parquet(output)
+def mask(documents: DataFrame, labelled_spans: DataFrame, output: str, save_as: str = "") -> None:
+    """Train the tagger, and replace personal data with the name of its kind."""
+    _run_model(documents, fit_tagger(labelled_spans), output, save_as)
 
 
-def quality(documents: DataFrame, labels: DataFrame, output: str, label: str = "quality") -> None:
+def quality(
+    documents: DataFrame, labels: DataFrame, output: str, label: str = "quality", save_as: str = ""
+) -> None:
     """Learn and print quality rules, and add each document's quality_score."""
     model = fit_quality_rules(documents, labels.select("doc_id", labels[label].alias("label")))
     print(model)
-    score_quality(documents, model, "quality_score").write.parquet(output)
+    _run_model(documents, model, output, save_as)
 
 
-def toxicity(documents: DataFrame, labels: DataFrame, output: str, label: str = "toxic") -> None:
+def toxicity(
+    documents: DataFrame, labels: DataFrame, output: str, label: str = "toxic", save_as: str = ""
+) -> None:
     """Train the toxicity network, and add each document's toxicity_score."""
     model = fit_toxicity_model(documents, labels.select("doc_id", labels[label].alias("label")))
-    score_toxicity(documents, model, "toxicity_score").write.parquet(output)
+    _run_model(documents, model, output, save_as)
+
+
+def apply(documents: DataFrame, model_file: str, output: str) -> None:
+    """Mask or score with the model that mask, quality or toxicity kept with --save-as."""
+    _run_model(documents, load_model(documents.sparkSession, model_file), output)
+
+
+def toxic_passages(
+    documents: DataFrame, model_file: str, output: str, threshold: float = 0.7
+) -> None:
+    """List the documents that a saved toxicity network flags, with the spans that it objects to."""
+    model = load_model(documents.sparkSession, model_file)
+    if not isinstance(model, WindowClassifier):
+        raise ValueError(f"{model_file} holds no toxicity network.")
+    find_toxic_passages(documents, model, threshold).where("size(spans) > 0").write.parquet(output)
 
 
 def mix(
@@ -87,7 +108,7 @@ def neighbours(vectors: DataFrame, queries: DataFrame, output: str, k: int = 10)
 
 
 _FILTERS = cut_repeats, deduplicate, decontaminate, mask, quality, toxicity
-_COMMANDS = *_FILTERS, mix, shard, tokenize, neighbours
+_COMMANDS = *_FILTERS, apply, toxic_passages, mix, shard, tokenize, neighbours
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -106,6 +127,19 @@ def main(arguments: Sequence[str] | None = None) -> None:
     run(**options | {name: read(options[name]) for name in tables})
 
 
+def _run_model(documents: DataFrame, model: Model, output: str, save_as: str = "") -> None:
+    if save_as:
+        save_model(documents.sparkSession, model, save_as)
+    match model:
+        case Tagger():
+            result = mask_personal_data(documents, model)
+        case RuleEnsemble():
+            result = score_quality(documents, model, "quality_score")
+        case WindowClassifier():
+            result = score_toxicity(documents, model, "toxicity_score")
+    result.write.parquet(output)
+
+
 def _add_argument(command: ArgumentParser, parameter: inspect.Parameter) -> None:
     flag, convert = f"--{parameter.name.replace('_', '-')}", _CONVERSIONS.get(parameter.annotation)
     if parameter.default is parameter.empty:

@@ -10,7 +10,16 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from tallyard.llm.kernels.adam import Adam
-from tallyard.llm.kernels.arrays import GOLDEN, offsets_of, owners, ranges, runs, scramble
+from tallyard.llm.kernels.arrays import (
+    GOLDEN,
+    merged,
+    offsets_of,
+    owners,
+    ranges,
+    runs,
+    scramble,
+    to_structs,
+)
 from tallyard.llm.kernels.gru import Weights, gradients, initial_weights, logits
 from tallyard.llm.kernels.rule_fit import sigmoid
 from tallyard.llm.kernels.words import ALPHANUMERIC, Words, text_portions
@@ -82,7 +91,12 @@ class Encoded:
         return cls(np.concatenate([*words, [0]]), np.concatenate(counts), np.hstack(rows))
 
     def windows(self, texts: np.ndarray, settings: NetworkSettings) -> tuple[np.ndarray, ...]:
-        """A column of words for each window of the chosen texts, and how many each text has.
+        """A column of words for each window of the chosen texts, and how many each text has."""
+        places, per_text = self.places(texts, settings)
+        return self.words[places], per_text
+
+    def places(self, texts: np.ndarray, settings: NetworkSettings) -> tuple[np.ndarray, ...]:
+        """As :meth:`windows`, with each word's position among all words, and -1 for padding.
 
         The last window ends with the text, so every word is in a window.
         """
@@ -93,7 +107,7 @@ class Encoded:
         first = np.minimum(ranges(0, per_text) * settings.stride, spare[text])
         places = first + np.arange(settings.window)[:, None]
         places = np.where(places < counts[text], places + offsets_of(self.counts)[texts][text], -1)
-        return self.words[places], per_text
+        return places, per_text
 
 
 @dataclass(frozen=True)
@@ -137,12 +151,23 @@ class WindowClassifier:
 
     def scores(self, texts: pa.Array) -> np.ndarray:
         """The highest probability among each text's windows, and 0 for a text without words."""
+        return self._judged(texts)[0]
+
+    def passages(self, texts: pa.Array, threshold: float) -> pa.StructArray:
+        """Each text's ``score``, and the merged ``spans`` of its windows that reach a threshold."""
+        scores, chances, places = self._judged(texts)
+        places = places[:, chances >= threshold]
+        spans = Words.of(texts, ALPHANUMERIC).spans(*merged(places[0], places.max(axis=0) + 1))
+        return to_structs(score=scores, spans=spans)
+
+    def _judged(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The probability of each text, that of each window, and the places of its words."""
         encoded = Encoded.of(texts, self.vocabulary)
-        windows, per_text = encoded.windows(np.arange(len(texts)), self.settings)
-        scores = np.zeros(len(texts))
-        chances = sigmoid(self._logits(self._embedded(encoded.rows), windows).astype(float))
+        places, per_text = encoded.places(np.arange(len(texts)), self.settings)
+        scores, vectors = np.zeros(len(texts)), self._embedded(encoded.rows)
+        chances = sigmoid(self._logits(vectors, encoded.words[places]).astype(float))
         np.maximum.at(scores, owners(per_text), chances)
-        return scores
+        return scores, chances, places
 
     def _embedded(self, rows: np.ndarray) -> np.ndarray:
         embeddings = self.weights["embeddings"]

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyard.llm.examples import labelled_sample
-from tallyard.llm.frames import broadcast_model, stored, text_udf
+from tallyard.llm.frames import SPANS, broadcast_model, stored, text_udf, with_fields
 from tallyard.llm.kernels.window_classifier import NetworkSettings, WindowClassifier
 
 
@@ -51,3 +51,17 @@ def score_toxicity(
     shared = broadcast_model(documents.sparkSession, model)
     score = text_udf(lambda texts: pa.array(shared.value.scores(texts)), "double")
     return documents.withColumn(column, score("text"))
+
+
+def find_toxic_passages(
+    documents: DataFrame, model: WindowClassifier, threshold: float = 0.7
+) -> DataFrame:
+    """As :func:`score_toxicity`, and add the ``spans`` of the text that caused a high ``score``.
+
+    They are the windows that score ``threshold`` or more, merged where they overlap, so a long
+    document can be checked without reading all of it. A text without words has none.
+    """
+    shared = broadcast_model(documents.sparkSession, model)
+    returns = f"score double, spans {SPANS}"
+    find = text_udf(lambda texts: shared.value.passages(texts, threshold), returns)
+    return with_fields(documents, find("text"))

@@ -47,6 +47,15 @@ def test_a_command_writes_its_result(spark, inputs, tmp_path, line, column, expe
     assert sorted(row[0] for row in found.elements()) == expected
 
 
+@pytest.mark.parametrize("line, column, expected", COMMANDS[3:6])
+def test_a_saved_model_gives_the_same_result_again(spark, inputs, tmp_path, line, column, expected):
+    file = f"{tmp_path}/model.json"
+    main([*line.format(inputs, tmp_path / "first").split(), "--save-as", file])
+    main(["apply", f"{inputs}/documents", file, f"{tmp_path}/again"])
+    found = bag(spark.read.parquet(f"{tmp_path}/again"), column)
+    assert sorted(row[0] for row in found.elements()) == expected
+
+
 def test_token_files_are_never_written_over(spark, inputs, tmp_path):
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     words = ["tokenize", f"{inputs}/documents", tokenizer, "2", str(tmp_path), "--wordwise"]

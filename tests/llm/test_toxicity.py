@@ -9,9 +9,11 @@ import pyarrow as pa
 import pytest
 
 from tallyard.llm import queries
+from tallyard.llm.cli import main
 from tallyard.llm.kernels import gru
 from tallyard.llm.kernels.window_classifier import NetworkSettings
-from tallyard.llm.toxicity import fit_toxicity_model, score_toxicity
+from tallyard.llm.model_files import load_model, save_model
+from tallyard.llm.toxicity import find_toxic_passages, fit_toxicity_model, score_toxicity
 from tests.llm.corpus import documents, odd_rows, prose
 
 QUICK = NetworkSettings(window=16, stride=12, steps=120)
@@ -61,6 +63,29 @@ def test_an_unseen_spelling_is_caught_at_any_place_of_a_long_text(model):
     assert model.scores(pa.array(texts)).min() > 0.7 > model.scores(pa.array([" ".join(words)]))[0]
 
 
+def test_passages_surround_each_insult_in_the_original_text(spark, model):
+    text = f"İ 梨 {prose(1, 300)} Grumblex, {prose(2, 300)} GRUMBLEY"
+    rows = [*odd_rows(), (1, text), (2, prose(3, 300))]
+    found = find_toxic_passages(documents(spark, rows, clashing=True), model).collect()
+    assert [row.score for row in found] == pytest.approx(
+        model.scores(pa.array([row[1] for row in rows])), abs=1e-6
+    )
+    assert all(bool(row.spans) == (row.score >= 0.7) for row in found)
+    first, last = (text[span.start : span.end].split() for span in found[-2].spans)
+    assert "Grumblex," in first and last[-1] == "GRUMBLEY" and found[-1].spans == []
+    assert [len(first), len(last)] == [span.n_words for span in found[-2].spans] == [28, 16]
+    assert find_toxic_passages(documents(spark, []), model).collect() == []
+
+
+def test_a_saved_network_flags_the_same_documents(spark, model, tmp_path):
+    texts, file = [prose(1, 90), f"{prose(2, 90)} grumblex", None], f"{tmp_path}/model.json"
+    save_model(spark, model, file)
+    assert [*load_model(spark, file).scores(pa.array(texts))] == [*model.scores(pa.array(texts))]
+    documents(spark, enumerate(texts)).write.parquet(f"{tmp_path}/documents")
+    main(["toxic_passages", f"{tmp_path}/documents", file, f"{tmp_path}/flagged"])
+    assert [row.doc_id for row in spark.read.parquet(f"{tmp_path}/flagged").collect()] == [1]
+
+
 def test_odd_rows_score_as_they_do_alone(spark, model):
     rows = score_toxicity(documents(spark, odd_rows(), clashing=True), model).collect()
     alone = [model.scores(pa.array([text], pa.string()))[0] for _, text, _ in odd_rows()]
