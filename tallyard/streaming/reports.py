@@ -14,10 +14,12 @@ from tallyard.operators.reports import (
     monthly_totals,
     product_totals,
 )
+from tallyard.plans.joins import lookup, stack
+from tallyard.plans.reuse import cached
 from tallyard.sources.schemas import BIGINT, SALE_COLUMNS, SALE_TYPES, TEXT, TOTAL_CENTS, schema_of
 from tallyard.sources.tables import Batch
 from tallyard.streaming.runner import LiveView, StreamRunner
-from tallyard.streaming.state import add_to_totals, first_sightings, new_clean_lines
+from tallyard.streaming.state import add_to_totals, append_batch, new_clean_lines, with_batch_time
 
 
 def follow_monthly_revenue(runner: StreamRunner, feed: DataFrame) -> LiveView:
@@ -51,35 +53,73 @@ def follow_city_performance(
 ) -> LiveView:
     """Revenue, and exact distinct transactions and customers of the whole stream, per city.
 
-    Streams have no distinct count. So each line is split into three facts about its city: the line
-    itself, its transaction and its customer. Counting first sightings then counts each once.
+    Streams have no distinct count. So each line is split into three facts: the line itself, its
+    transaction and its customer. Each counts when it is first seen, in the city of its first
+    customer. The rare transaction that spans cities is listed with the others, and counts once in
+    each. Cities are looked up after the stateful step, where Spark can split a hot key's join.
     """
     schema = schema_of(
         city=TEXT, revenue_cents=TOTAL_CENTS, transactions=BIGINT, active_customers=BIGINT
     )
     table = runner.warehouse.table("live/city_performance", schema)
-    located = with_customer(valid_lines(feed).select(*SALE_COLUMNS), customers, "city")
+    spanning = runner.warehouse.table(
+        "live/further_cities", schema_of(transaction_id=TEXT, city=TEXT)
+    )
+
+    def add(facts: DataFrame, batch: Batch) -> None:
+        further = _further_cities(facts, customers)
+        with cached(lookup(further, spanning.read(), further.columns, "left_anti")) as unlisted:
+            first = with_customer(facts.where("is_new"), customers, "city")
+            new_facts = stack([first, unlisted.withColumn("kind", F.lit("transaction"))])
+            # The list changes last, or a replay after a stop would find its own rows there.
+            add_to_totals(table, ["city"], _city_totals(new_facts), batch)
+            if not unlisted.isEmpty():
+                append_batch(spanning, unlisted, batch)
+
+    runner.each_batch("city_performance", _touched_facts(feed), add)
+    return LiveView(table, _with_rounded_revenue)
+
+
+def _touched_facts(feed: DataFrame) -> DataFrame:
+    """The facts that a micro-batch has lines for, each with its first customer and ``is_new``."""
     three_facts = F.array(
         _fact("line", *SALE_COLUMNS),
         _fact("transaction", "transaction_id"),
         _fact("customer", "customer_id"),
     )
-    facts = runner.relay("city_lines", located).select("city", F.inline(three_facts))
-
-    def add(new_facts: DataFrame, batch: Batch) -> None:
-        added = (
-            with_amounts(new_facts)
-            .groupBy("city")
-            .agg(
-                wide_sum("revenue_cents").alias("revenue_cents"),
-                F.count_if(F.col("kind") == "transaction").alias("transactions"),
-                F.count_if(F.col("kind") == "customer").alias("active_customers"),
-            )
-        )
-        add_to_totals(table, ["city"], added, batch)
+    facts = with_batch_time(valid_lines(feed)).select(
+        F.struct("batch_time", "customer_id").alias("sighting"), F.inline(three_facts)
+    )
+    seen = facts.groupBy("kind", *SALE_COLUMNS).agg(
+        F.min("sighting").alias("first"), F.max("sighting.batch_time").alias("last_time")
+    )
+    is_new = F.col("first.batch_time") == F.col("last_time")
+    named = seen.withColumns({"customer_id": F.col("first.customer_id"), "is_new": is_new})
+    return named.drop("first", "last_time")
+
+
+def _further_cities(facts: DataFrame, customers: DataFrame) -> DataFrame:
+    """The cities of each transaction's new lines, but for that of its first customer."""
+    keys = ["transaction_id", "customer_id"]
+    first = facts.where("kind = 'transaction'").select(*keys)
+    others = lookup(facts.where("kind = 'line' AND is_new").select(*keys), first, keys, "left_anti")
+    reached, counted = (
+        with_customer(rows, customers, "city").select("transaction_id", "city")
+        for rows in (others, first)
+    )
+    return reached.subtract(counted)
 
-    runner.each_batch("city_performance", first_sightings(facts), add)
-    return LiveView(table, _with_rounded_revenue)
+
+def _city_totals(facts: DataFrame) -> DataFrame:
+    return (
+        with_amounts(facts)
+        .groupBy("city")
+        .agg(
+            wide_sum("revenue_cents").alias("revenue_cents"),
+            F.count_if(F.col("kind") == "transaction").alias("transactions"),
+            F.count_if(F.col("kind") == "customer").alias("active_customers"),
+        )
+    )
 
 
 def _with_rounded_revenue(totals: DataFrame) -> DataFrame:

@@ -10,7 +10,6 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tallyard.plans.reuse import cached
 from tallyard.session import is_local, using_defaults
-from tallyard.sources.dataset import file_stream
 from tallyard.sources.tables import Batch, StoredTable, no_rows
 from tallyard.sources.warehouse import Warehouse
 
@@ -70,16 +69,6 @@ class StreamRunner:
 
         self._start(name, stream.writeStream.outputMode("update").foreachBatch(run))
 
-    def relay(self, name: str, stream: DataFrame) -> DataFrame:
-        """Run a stateless stream into a folder, and return that folder as a new stream.
-
-        Spark splits the hot keys of a join only in a stream without state. A relay keeps such a
-        join apart from the stateful step that needs its result.
-        """
-        folder = f"{self.warehouse.folder}/relays/{name}"
-        self._start(name, stream.writeStream.format("parquet").option("path", folder))
-        return file_stream(self.warehouse.spark).schema(stream.schema).parquet(folder)
-
     def catch_up(self) -> None:
         """Wait until running streams have stored everything that has arrived."""
         for query in self.queries:

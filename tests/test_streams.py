@@ -115,6 +115,23 @@ def test_a_batch_whose_cached_rows_are_lost_is_recomputed_the_same(spark, wareho
     assert seen == [(new, new) for new in ([("T1",), ("T2",)], [("T3",)], [("T4",)])]
 
 
+def test_a_transaction_counts_once_in_each_city_that_it_reaches(spark, warehouse, tmp_path):
+    cities = {"C1": "Agra", "C2": "Agra", "C3": None, "C4": None}
+    write_tables(tmp_path / "data", {"customers": [(key, "Shop", cities[key]) for key in cities]})
+
+    def deliver_and_run(part: int, *bought: str):
+        lines = [sale(pair[:2], customer_id=pair[3:]) for pair in bought]
+        arrived = [delivery(9 * part + at, "2024-01-15", line) for at, line in enumerate(lines)]
+        data_dir = write_tables(tmp_path / "data", {"sales_feed": arrived}, part)
+        return set(tuples(queries.stream_city_performance(spark, data_dir, warehouse.folder)))
+
+    assert deliver_and_run(0, "T1 C2", "T2 unlisted") == {("Agra", 100, 1, 1)}
+    with stopped_after_write(warehouse, "live/further_cities"):
+        deliver_and_run(1, "T1 C1", "T1 C3", "T2 C1")
+    final = deliver_and_run(2, "T1 C4", "T2 C2", "T1 C2")
+    assert final == {("Agra", 400, 2, 2), (None, 200, 1, 2)}
+
+
 def test_a_late_line_is_rebooked_when_an_earlier_copy_turns_up(spark, warehouse, tmp_path):
     def deliver_and_run(part: int, *deliveries):
         data_dir = write_tables(tmp_path / "data", {"sales_feed": deliveries}, part)
