@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 from itertools import chain
+from string import ascii_lowercase
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.models import BPE
+from tokenizers.pre_tokenizers import ByteLevel, Sequence, WhitespaceSplit
 
 from tallyard.llm.kernels.arrays import list_lengths, offsets_of, ranges, to_lists
 from tallyard.llm.kernels.words import NOT_SPACE, Words, byte_set, joined_lines
@@ -19,6 +22,9 @@ _WORD_BYTES, _WORD_TOKENS = 24, 7
 # spaces is faster, where the tokenizer sets numerals apart anyway.
 _DIVIDERS = "½", " ^ "
 _PROBE = " One,  two\tthree's\n\n4.5 \r\n\x0b\x0csíx ' s ?! 7 "
+_SMALL_LETTERS = ascii_lowercase + "".join(filter(str.islower, map(chr, range(0xDF, 0x100))))
+_PLAIN_WORD = f"^[{_SMALL_LETTERS}]+$"
+_PLAIN_PROBE = [*_SMALL_LETTERS, "the", "dont", "zzzzzz", _SMALL_LETTERS * 5]
 
 _MARKS = '.,;:!?)"*#$%&'
 _IS_MARK, _IS_CAPITAL = byte_set(f"[{_MARKS}]".encode()), byte_set(b"[A-Z]")
@@ -59,18 +65,15 @@ class WordwiseEncoder(TokenEncoder):
     def __init__(self, tokenizer: Tokenizer):
         super().__init__(tokenizer)
         words = _PROBE.split()
-        ids = self._one_by_one(words)[0]
-        if not np.array_equal(self._one_by_one([_PROBE])[0], ids):
+        if not np.array_equal(self._one_by_one([_PROBE])[0], self._one_by_one(words)[0]):
             raise ValueError("This tokenizer's ids depend on the white space between words.")
-        dividers = [(text, self._one_by_one([text])[0][-1]) for text in _DIVIDERS]
-        fitting = [one for one in dividers if np.array_equal(self._divided(words, *one)[0], ids)]
-        self._divider = next(iter(fitting), None)
+        self._any_words = _WordLists(tokenizer, words)
         added = " ".join(token.content for token in tokenizer.get_added_tokens_decoder().values())
         probe = [f"{_PROBE} {added} {added.title()} Word{'Word'.join(_MARKS)} WORD{_MARKS}"]
         variants = probe, _simplified(pa.array(probe)).to_pylist()
         self._simplifies = np.array_equal(*(self._one_by_one(texts)[0] for texts in variants))
         self._id_type = np.min_scalar_type(max(tokenizer.get_vocab().values()))
-        self._spellings = self._entries = None
+        self._spellings = self._entries = self._plain_words = None
 
     def _encoded(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         split = pc.ascii_split_whitespace(_simplified(texts) if self._simplifies else texts)
@@ -86,12 +89,17 @@ class WordwiseEncoder(TokenEncoder):
         if self._entries is None:
             self._spellings = np.zeros((_SLOTS, _WORD_BYTES // 8), np.uint64)
             self._entries = np.zeros((_SLOTS, 1 + _WORD_TOKENS), self._id_type)
+            self._plain_words = _bare_model(self._tokenizer) or self._any_words
         slots, spellings, fits = _cache_keys(words)
         entries = self._entries.take(slots, axis=0)
         starts, counts = 1 + np.arange(len(words)) * entries.shape[1], entries[:, 0].astype(int)
 
         new = np.flatnonzero(~fits | (self._spellings.take(slots, axis=0) != spellings).any(axis=1))
-        ids, counts[new] = self._together(words.take(new).to_pylist())
+        is_plain = np.asarray(pc.match_substring_regex(words.take(new), _PLAIN_WORD))
+        plain, other = new[is_plain], new[~is_plain]
+        plain_ids, counts[plain] = self._plain_words.together(words.take(plain).to_pylist())
+        other_ids, counts[other] = self._any_words.together(words.take(other).to_pylist())
+        new, ids = np.append(plain, other), np.append(plain_ids, other_ids)
         starts[new] = entries.size + offsets_of(counts[new])[:-1]
         pool = np.concatenate([entries.ravel(), ids], dtype=np.int32, casting="unsafe")
 
@@ -103,7 +111,18 @@ class WordwiseEncoder(TokenEncoder):
         self._entries[slots, 1:] = pool.take(starts[new, None] + range(_WORD_TOKENS), mode="clip")
         return pool, starts, counts
 
-    def _together(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+
+class _WordLists(TokenEncoder):
+    """Encodes lists of words in few calls, with a divider that leaves the ``probe`` unchanged."""
+
+    def __init__(self, tokenizer: Tokenizer, probe: list[str]):
+        super().__init__(tokenizer)
+        ids = self._one_by_one(probe)[0]
+        dividers = [(text, last) for text in _DIVIDERS for last in self._one_by_one([text])[0][-1:]]
+        fitting = [one for one in dividers if np.array_equal(self._divided(probe, *one)[0], ids)]
+        self._divider = next(iter(fitting), None)
+
+    def together(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The words' ids and how many each has. Words that hold the divider go one by one."""
         found = [(np.zeros(0, np.int32), np.zeros(0, int))]
         for some in (words[at : at + _AT_ONCE] for at in range(0, len(words), _AT_ONCE)):
@@ -119,6 +138,19 @@ class WordwiseEncoder(TokenEncoder):
         return ids[ids != divider_id], np.diff(np.flatnonzero(ids == divider_id), prepend=-1) - 1
 
 
+def _bare_model(tokenizer: Tokenizer) -> _WordLists | None:
+    """Just the merging of bytes, if no earlier step changes a word of small Latin letters."""
+    added = [token.content.strip() for token in tokenizer.get_added_tokens_decoder().values()]
+    if not isinstance(tokenizer.model, BPE) or any(map(str.isalpha, added)):
+        return None
+    bare = Tokenizer(tokenizer.model)
+    to_bytes = ByteLevel(add_prefix_space=False, use_regex=False)
+    bare.pre_tokenizer = Sequence([WhitespaceSplit(), to_bytes])
+    probe = " ".join(_PLAIN_PROBE)
+    same = bare.encode(probe).ids == tokenizer.encode(probe, add_special_tokens=False).ids
+    return _WordLists(bare, _PLAIN_PROBE) if same else None
+
+
 def _simplified(texts: pa.Array) -> pa.Array:
     """Texts with fewer different words: initial capitals are lowered and final marks set apart."""
     data, starts = joined_lines(texts)

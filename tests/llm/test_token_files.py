@@ -14,7 +14,7 @@ import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, normalizers
 
 from tallyard.llm import queries
 from tallyard.llm.kernels import token_encoder
@@ -55,6 +55,18 @@ def test_words_that_share_a_slot_keep_their_own_ids(encoded, monkeypatch):
         assert crowded.encode(pa.array([text]), 2).to_pylist() == [encoded(text)]
 
 
+@pytest.mark.parametrize("change", ["none", "decomposed accents", "added word"])
+def test_plain_words_skip_only_the_steps_that_leave_them_alone(change):
+    tokenizer, text = Tokenizer.from_file(tokenizer_file()), "plain àßÿí µ a÷b unzzzqly Été"
+    if change == "decomposed accents":
+        tokenizer.normalizer = normalizers.Sequence([normalizers.NFD(), normalizers.Lowercase()])
+    if change == "added word":
+        tokenizer.add_tokens(["zzzq"])
+    assert (token_encoder._bare_model(tokenizer) is None) == (change != "none")
+    ids = token_encoder.WordwiseEncoder(tokenizer).encode(pa.array([text]), 2)
+    assert ids.to_pylist() == [[*tokenizer.encode(text, add_special_tokens=False).ids, 2]]
+
+
 def test_a_tokenizer_that_keeps_spaces_is_not_encoded_by_words():
     tokenizer = Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json"))
     with pytest.raises(ValueError, match="white space"):
