@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import os
 import zlib
+from collections.abc import Iterator
 from itertools import cycle
 
 import pyarrow as pa
@@ -84,8 +85,9 @@ def exported_tokens(
     tokenizer_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
     folder = folder or new_work_folder(documents.sparkSession, "tokens")
     files = write_token_files(documents, folder, tokenizer_file, END_ID, wordwise=True)
-    checksum = F.arrow_udf(_checksums, "long")("ids").alias("ids_crc32")
-    return files.documents().select("doc_id", "start", "n_tokens", checksum)
+    rows = files.documents().select("doc_id", "start", "n_tokens", "ids")
+    # With a column UDF, Spark would also keep a copy of every row's ids until the answer came.
+    return rows.mapInArrow(_with_checksums, rows.drop("ids").schema.add("ids_crc32", "long"))
 
 
 def personal_data_report(documents: DataFrame, labelled: DataFrame) -> DataFrame:
@@ -171,7 +173,8 @@ def _verdicts(scored: DataFrame, held_out: Column) -> DataFrame:
     return scored.select("doc_id", held_out.alias("held_out"), "score", predicted)
 
 
-def _checksums(lists: pa.Array) -> pa.Array:
-    ids, bounds = lists.flatten().to_numpy(), offsets_of(list_lengths(lists))
-    sums = [zlib.crc32(ids[start:end].astype("<u4")) for start, end in zip(bounds, bounds[1:])]
-    return pa.array(sums, pa.int64())
+def _with_checksums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        ids, bounds = batch["ids"].flatten().to_numpy(), offsets_of(list_lengths(batch["ids"]))
+        sums = [zlib.crc32(ids[start:end].astype("<u4")) for start, end in zip(bounds, bounds[1:])]
+        yield batch.drop_columns("ids").append_column("ids_crc32", pa.array(sums, pa.int64()))
