@@ -12,7 +12,8 @@ from tallyard.operators.audits import with_implied_discount
 from tallyard.operators.cleaning import whole_line, with_filled_discount
 from tallyard.operators.lines import listed_ids
 from tallyard.operators.repairs import with_suggested_id
-from tallyard.plans.joins import lookup
+from tallyard.plans.joins import even_lookup
+from tallyard.plans.reuse import checkpointed
 from tallyard.sources.schemas import SALE_COLUMNS
 
 # A quantity that is this many times too large was typed without its decimal point.
@@ -42,7 +43,8 @@ def repair_lines(raw: DataFrame, products: DataFrame, customers: DataFrame) -> D
 
     for key, master in (("product_id", products), ("customer_id", customers)):
         unlisted = raw.select(key).distinct().join(listed_ids(master, key), key, "anti")
-        lines = lookup(lines, with_suggested_id(unlisted, master, key).dropna(), [key], "left")
+        suggestions = checkpointed(with_suggested_id(unlisted, master, key).dropna())
+        lines = even_lookup(lines, suggestions, raw.select(key))
         lines = lines.withColumn(key, F.coalesce("suggested_id", key)).drop("suggested_id")
     lines = with_implied_discount(lines.withColumns({"quantity": _quantity(), "date": _date()}))
     lines = lines.withColumn("discount_pct", F.coalesce("old.discount_pct", "implied_discount_pct"))

@@ -5,11 +5,13 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # The most that is ever broadcast on the strength of :func:`fits_broadcast`.
 MAX_BROADCAST_BYTES = 32 * 2**20
+# How many rows of one key :func:`even_lookup` keeps together.
+ROWS_PER_SLICE = 100_000
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -28,6 +30,29 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     return rows.join(table.withColumnsRenamed(renamed), same_keys, how).drop(*renamed.values())
 
 
+def even_lookup(rows: DataFrame, table: DataFrame, keys: DataFrame) -> DataFrame:
+    """A left :func:`lookup` for a result that is cached, where Spark leaves a hot key in one task.
+
+    ``table`` is broadcast if it measures small enough. Otherwise the different rows of each common
+    key are dealt into slices, and only the few common keys are broadcast. They are counted in
+    ``keys``: the key columns of ``rows``, or of a cheaper source with at least the same rows.
+    """
+    names = keys.columns
+    if fits_broadcast(table):
+        return lookup(rows, F.broadcast(table), names, "left")
+
+    counted = keys.groupBy(*names).agg(F.ceil(F.count("*") / ROWS_PER_SLICE).alias("_slices"))
+    common = F.broadcast(counted.where(F.col("_slices") > 1))
+    slices = F.coalesce("_slices", F.lit(1))
+
+    def sliced(side: DataFrame, number: Column) -> DataFrame:
+        return lookup(side, common, names, "left").withColumn("_slice", number).drop("_slices")
+
+    dealt = sliced(rows, F.pmod(F.xxhash64(*rows.columns), slices))
+    repeated = sliced(table, F.explode(F.sequence(F.lit(0), slices - 1)))
+    return lookup(dealt, repeated, [*names, "_slice"], "left").drop("_slice")
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Measure whether flat ``rows`` are small enough to broadcast, long text included."""
     texts = [F.zeroifnull(F.octet_length(name)) for name, kind in rows.dtypes if kind == "string"]

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import io
 import re
+from collections import Counter
 from concurrent.futures import wait
 from contextlib import redirect_stdout
 
@@ -12,14 +13,15 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tallyard.catalog import QUERIES
-from tallyard.operators import queries
+from tallyard.operators import queries, recovery
 from tallyard.plans import joins
 from tallyard.plans.concurrency import side_by_side
 from tallyard.plans.ordering import numbered_in_file_order, top_per_group, with_running_totals
+from tallyard.plans.reuse import cached
 from tallyard.plans.series import fill_gaps
 from tallyard.sources.formats import CSV, PARQUET
 from tests.support.comparison import assert_same_table
-from tests.support.rows import tuples
+from tests.support.rows import sale, table, tuples
 from tests.support.sessions import AS_IF_LARGE, session_with
 
 OPERATOR_QUERIES = [name for name, query in QUERIES.items() if query.__module__ == queries.__name__]
@@ -111,6 +113,22 @@ def test_a_lookup_splits_a_hot_key_even_between_groupings_on_that_key(spark):
     assert "skew=true" in plan_of(result)
 
 
+@pytest.mark.parametrize("broadcast_bytes", [0, joins.MAX_BROADCAST_BYTES])
+def test_repairs_spread_the_lines_of_common_ids_over_tasks(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", broadcast_bytes)
+    monkeypatch.setattr(joins, "ROWS_PER_SLICE", 10)
+    session = session_with(spark, AS_IF_LARGE | {"spark.sql.shuffle.partitions": "16"})
+    meant = {"C1": "C1", " c1": "C1", "C9": "C9", None: None, "c2": "C2"}
+    typed = ["C1", " c1", "C9", None] * 500 + ["c2"]
+    rows = [sale(f"T{n:04d}", product_id="p1", customer_id=key) for n, key in enumerate(typed)]
+    masters = table(session, "products", [("P1",)]), table(session, "customers", [("C1",), ("C2",)])
+    with cached(recovery.repair_lines(table(session, "sales_raw", rows), *masters)) as repairs:
+        ids = tuples(repairs, "new.transaction_id", "new.product_id", "new.customer_id")
+        per_task = Counter(tuples(repairs.select(F.spark_partition_id())))
+    assert sorted(ids) == [(row["transaction_id"], "P1", meant[row["customer_id"]]) for row in rows]
+    assert max(per_task.values()) < len(rows) / 6
+
+
 def test_long_text_counts_against_a_broadcast(spark):
     rows = spark.range(1000)
     assert joins.fits_broadcast(rows) and joins.fits_broadcast(rows.limit(0))
