@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import SparkSession
 
@@ -24,6 +25,14 @@ _QUERY_DEFAULTS = {
     "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
 }
 
+_SCAN_TASKS = "spark.sql.files.minPartitionNum"
+_SHUFFLE_TASKS = "spark.sql.shuffle.partitions"
+# This one leaves the state partitions of streams alone, but counts only where Spark coalesces.
+_TASKS_BEFORE_COALESCING = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+_COALESCING = ["spark.sql.adaptive.enabled", "spark.sql.adaptive.coalescePartitions.enabled"]
+# Jobs read tables side by side, and a smaller table must not undo what a larger one needs.
+_RAISING_TASKS = Lock()
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -42,6 +51,26 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
 
+def require_tasks(spark: SparkSession, tasks: int) -> None:
+    """Have the session plan its scans and shuffles with at least ``tasks`` tasks.
+
+    Spark gives each core one share of a table, up to 128 MB, and every shuffle a fixed number of
+    partitions, so a task's rows grow with the table. It reads both settings only when a query
+    runs; they therefore stay in the session, and are never lowered. Small files and small shuffle
+    partitions are still combined.
+    """
+    coalesces = all(spark.conf.get(key).lower() == "true" for key in _COALESCING)
+    defaults = {
+        _SCAN_TASKS: spark.conf.get("spark.sql.leafNodeDefaultParallelism", None)
+        or spark.sparkContext.defaultParallelism,
+        _TASKS_BEFORE_COALESCING if coalesces else _SHUFFLE_TASKS: spark.conf.get(_SHUFFLE_TASKS),
+    }
+    with _RAISING_TASKS:
+        for key, default in defaults.items():
+            if tasks > int(spark.conf.get(key, None) or default):
+                spark.conf.set(key, tasks)
+
+
 @contextmanager
 def using_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
     """Apply those of the settings that the session leaves unset, for a ``with`` block."""

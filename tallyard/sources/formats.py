@@ -4,15 +4,21 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
 from tallyard.functions.missing import nan_as_null
+from tallyard.session import require_tasks
 from tallyard.sources.csv_records import csv_records
 from tallyard.sources.schemas import BIGINT, DOUBLE, TEXT, schema_of
 
+# About a million sale lines in each format. A task needs some 300 MB to remove their copies.
+PARQUET_BYTES_PER_TASK = 16 * 2**20
+CSV_BYTES_PER_TASK = 64 * 2**20
+
 # Without pruning, a query on a few columns checks the whole header and whole rows, too.
 _PARSING = {"mode": "FAILFAST", "columnPruning": "false", "escape": '"', "nanValue": "nan"}
 # Spark reads a field that equals the null marker as null, and its default marker is empty text.
@@ -25,8 +31,10 @@ class Parquet:
     """Typed, columnar files: the format of every table that is queried again."""
 
     def read(self, spark: SparkSession, paths: Sequence[str], schema: StructType) -> DataFrame:
-        """The rows of the given files and folders."""
-        return spark.read.schema(schema).parquet(*paths)
+        """The rows of the given files and folders, with enough tasks for their size."""
+        rows = spark.read.schema(schema).parquet(*paths)
+        _size_tasks(rows, PARQUET_BYTES_PER_TASK)
+        return rows
 
     def writer(self, rows: DataFrame) -> DataFrameWriter:
         """A writer that saves ``rows`` in this format."""
@@ -71,7 +79,8 @@ class CsvExport:
     """The same CSV from other programs, in files of any size, each read by many tasks."""
 
     def read(self, spark: SparkSession, paths: Sequence[str], schema: StructType) -> DataFrame:
-        """The rows of the given files and folders."""
+        """The rows of the given files and folders, with enough tasks for their size."""
+        _size_tasks(spark.read.text(list(paths)), CSV_BYTES_PER_TASK)
         return self.parse(csv_records(spark, paths, schema.names), schema)
 
     def parse(self, records: DataFrame, schema: StructType) -> DataFrame:
@@ -95,6 +104,13 @@ def with_plain_numbers(rows: DataFrame) -> DataFrame:
     return rows.withColumns({name: _without_exponent(rows[name]) for name in doubles})
 
 
+def _size_tasks(scan: DataFrame, bytes_per_task: int) -> None:
+    """Spark knows the size of a scan from listing its files, so no rows are read here."""
+    size = int(str(scan._jdf.queryExecution().analyzed().stats().sizeInBytes()))
+    if size > bytes_per_task:
+        require_tasks(scan.sparkSession, ceil(size / bytes_per_task))
+
+
 def _named(schema: StructType, kind: DataType) -> list[str]:
     return [field.name for field in schema if field.dataType == kind]
 
