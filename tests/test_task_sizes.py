@@ -25,6 +25,7 @@ ONE_CORE = {
 }
 CLEANING_QUERIES = [
     "sales_consolidation_run",
+    "sales_rejects",
 ]
 
 
