@@ -26,6 +26,7 @@ ONE_CORE = {
 CLEANING_QUERIES = [
     "sales_consolidation_run",
     "sales_rejects",
+    "sales_clean",
 ]
 
 
