@@ -8,10 +8,12 @@ from concurrent.futures import wait
 import pytest
 from pyspark.sql import functions as F
 
-from tallyard import Dataset
+from tallyard import Dataset, Warehouse
 from tallyard.catalog import QUERIES
+from tallyard.jobs.analysis import run_analysis
 from tallyard.operators.cleaning import clean_sales
 from tallyard.sources import formats
+from tallyard.sources.schemas import SOURCE_TABLES
 from tests.support.odd_tables import odd_tables
 from tests.support.rows import sale, tuples, write_tables
 from tests.support.sessions import session_with
@@ -98,3 +100,14 @@ def test_a_session_with_enough_tasks_keeps_its_settings(spark, export_dir):
 @pytest.mark.parametrize("name", CLEANING_QUERIES)
 def test_queries_scan_and_merge_sales_in_many_tasks(stage_widths, name):
     assert sum(tasks >= FILES for tasks in stage_widths[(name,)].result()) >= 2
+
+
+def test_an_analysis_cleans_one_large_export_in_many_tasks(spark, export_dir, tmp_path):
+    data = Dataset(session_with(spark, ONE_CORE), export_dir)
+    for name in SOURCE_TABLES:
+        formats.CSV.writer(data[name].coalesce(1)).save(f"{tmp_path}/{name}.csv")
+    warehouse = Warehouse(session_with(spark, ONE_CORE), f"{tmp_path}/warehouse")
+    run_analysis(warehouse.spark, str(tmp_path), warehouse.folder)
+    clean = warehouse.sales_clean.read()
+    assert clean.count() == FILES * LINES_PER_FILE
+    assert len(clean.inputFiles()) >= FILES
