@@ -28,6 +28,7 @@ ONE_CORE = {
 CLEANING_QUERIES = [
     "sales_consolidation_run",
     "sales_rejects",
+    "dashboard_build",
     "sales_clean",
     "monthly_revenue_trend",
 ]
