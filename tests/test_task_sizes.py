@@ -29,6 +29,7 @@ CLEANING_QUERIES = [
     "sales_consolidation_run",
     "sales_rejects",
     "dashboard_build",
+    "dashboard_charts",
     "sales_clean",
     "monthly_revenue_trend",
 ]
