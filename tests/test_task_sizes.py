@@ -30,6 +30,7 @@ CLEANING_QUERIES = [
     "sales_rejects",
     "dashboard_build",
     "dashboard_charts",
+    "report_export",
     "sales_clean",
     "monthly_revenue_trend",
 ]
