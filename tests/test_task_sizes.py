@@ -31,6 +31,7 @@ CLEANING_QUERIES = [
     "dashboard_build",
     "dashboard_charts",
     "report_export",
+    "revenue_bridge",
     "sales_clean",
     "monthly_revenue_trend",
 ]
