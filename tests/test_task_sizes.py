@@ -33,6 +33,7 @@ CLEANING_QUERIES = [
     "report_export",
     "revenue_bridge",
     "sales_clean",
+    "sales_clean_incremental",
     "monthly_revenue_trend",
 ]
 
