@@ -34,6 +34,7 @@ CLEANING_QUERIES = [
     "revenue_bridge",
     "sales_clean",
     "sales_clean_incremental",
+    "kpi_summary",
     "monthly_revenue_trend",
 ]
 
