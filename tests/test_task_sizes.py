@@ -37,6 +37,7 @@ CLEANING_QUERIES = [
     "kpi_summary",
     "monthly_revenue_trend",
     "monthly_trend_with_ma",
+    "product_abc_classes",
 ]
 
 
