@@ -38,6 +38,7 @@ CLEANING_QUERIES = [
     "monthly_revenue_trend",
     "monthly_trend_with_ma",
     "product_abc_classes",
+    "top_ten_products",
 ]
 
 
