@@ -39,6 +39,7 @@ CLEANING_QUERIES = [
     "monthly_trend_with_ma",
     "product_abc_classes",
     "top_ten_products",
+    "revenue_forecast_backtest",
 ]
 
 
