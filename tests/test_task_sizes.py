@@ -41,6 +41,7 @@ CLEANING_QUERIES = [
     "top_ten_products",
     "revenue_forecast_backtest",
     "revenue_forecast_next3",
+    "seasonal_profile",
 ]
 
 
