@@ -42,6 +42,7 @@ CLEANING_QUERIES = [
     "revenue_forecast_backtest",
     "revenue_forecast_next3",
     "seasonal_profile",
+    "customer_clusters",
 ]
 
 
