@@ -43,6 +43,7 @@ CLEANING_QUERIES = [
     "revenue_forecast_next3",
     "seasonal_profile",
     "customer_clusters",
+    "customer_segment",
 ]
 
 
