@@ -36,9 +36,13 @@ def store_repaired_sales(
     """Replace ``sales_repaired`` and return it. The raw and the clean table stay as they are.
 
     Every change is listed in ``repair_log``, and the rows that stay unusable in ``beyond_repair``.
-    Copies of a row are listed once.
+    Copies of a row are listed once. The export is scanned once, and only its flawed rows are held
+    in an old and a new version.
     """
-    with cached(recovery.repair_lines(raw, products, customers)) as repairs:
+    with (
+        cached(recovery.different_rows(raw)) as rows,
+        cached(recovery.repair_lines(raw, products, customers)) as repairs,
+    ):
         warehouse.store("repair_log", recovery.repair_log(repairs))
         warehouse.store("beyond_repair", recovery.beyond_repair(repairs))
-        return warehouse.store("sales_repaired", recovery.repaired_sales(repairs))
+        return warehouse.store("sales_repaired", recovery.repaired_sales(repairs, rows))

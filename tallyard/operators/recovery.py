@@ -6,13 +6,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyard.functions.dates import is_iso_day
-from tallyard.functions.missing import is_missing, missing_as_zero
+from tallyard.functions.missing import is_missing
 from tallyard.functions.money import whole_quotient
 from tallyard.operators.audits import with_implied_discount
-from tallyard.operators.cleaning import whole_line, with_filled_discount
+from tallyard.operators.cleaning import valid_lines, whole_line, with_filled_discount
 from tallyard.operators.lines import listed_ids
 from tallyard.operators.repairs import with_suggested_id
-from tallyard.plans.joins import even_lookup
+from tallyard.plans.joins import even_lookup, stack
 from tallyard.plans.reuse import checkpointed
 from tallyard.sources.schemas import SALE_COLUMNS
 
@@ -28,43 +28,62 @@ _DATE_FORMS = [
 ]
 
 
+def different_rows(raw: DataFrame) -> DataFrame:
+    """Each different raw row once. A missing discount is null, or 0 if a copy states that."""
+    stated = with_filled_discount(raw.withColumn("stated", ~is_missing(F.col("discount_pct"))))
+    lines = stated.groupBy(whole_line()).agg(F.bool_or("stated").alias("stated"))
+    given = F.when(F.col("stated"), F.col("discount_pct"))
+    return lines.select("line.*", "stated").withColumn("discount_pct", given).drop("stated")
+
+
 def repair_lines(raw: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
-    """Each different raw row as ``old`` and ``new``. A value without a repair stays.
+    """Each different raw row with a flaw, as ``old`` and ``new``. A value without a repair stays.
 
     A missing, non-positive or hundredfold quantity becomes the one that the costs imply. A missing
     discount becomes the one that the revenue implies, unless a copy of the row states 0. An
     unlisted id becomes the listed one that differs only in case and padding, and a date in another
     known form is rewritten. Amounts never change.
-    """
-    stated = with_filled_discount(raw.withColumn("stated", ~is_missing(F.col("discount_pct"))))
-    lines = stated.groupBy(whole_line()).agg(F.bool_or("stated").alias("stated"))
-    given = F.when(F.col("stated"), F.col("line.discount_pct"))
-    lines = lines.select("line.*", F.col("line").withField("discount_pct", given).alias("old"))
 
+    ``raw`` is read only through :func:`different_rows`, so caching those saves every further scan.
+    """
+    lines = rows = different_rows(raw)
+    flawed, mended = _has_own_flaw(), {"quantity": _quantity(), "date": _date()}
     for key, master in (("product_id", products), ("customer_id", customers)):
-        unlisted = raw.select(key).distinct().join(listed_ids(master, key), key, "anti")
+        unlisted = rows.select(key).distinct().join(listed_ids(master, key), key, "anti")
         suggestions = checkpointed(with_suggested_id(unlisted, master, key).dropna())
-        lines = even_lookup(lines, suggestions, raw.select(key))
-        lines = lines.withColumn(key, F.coalesce("suggested_id", key)).drop("suggested_id")
-    lines = with_implied_discount(lines.withColumns({"quantity": _quantity(), "date": _date()}))
+        lines = even_lookup(lines, suggestions, rows.select(key))
+        lines = lines.withColumnRenamed("suggested_id", f"suggested_{key}")
+        flawed |= F.isnotnull(f"suggested_{key}")
+        mended[key] = F.coalesce(f"suggested_{key}", key)
+
+    # Without a stage of their own, the repairs make the loop over all rows too long to be compiled.
+    lines = lines.where(flawed).repartition(*SALE_COLUMNS)
+    lines = with_implied_discount(lines.withColumn("old", whole_line()).withColumns(mended))
     lines = lines.withColumn("discount_pct", F.coalesce("old.discount_pct", "implied_discount_pct"))
     return lines.select("old", F.struct(*SALE_COLUMNS).alias("new"))
 
 
-def repaired_sales(repairs: DataFrame) -> DataFrame:
-    """The clean lines after :func:`repair_lines`, ``repaired`` unless plain cleaning gives them."""
+def repaired_sales(repairs: DataFrame, rows: DataFrame) -> DataFrame:
+    """The clean lines after :func:`repair_lines`, ``repaired`` unless plain cleaning gives them.
+
+    ``rows`` are all the :func:`different_rows`, flawed or not. A repair takes one of them from its
+    old line and gives it to its new one, and a line that is left with none goes.
+    """
 
-    def version(name: str) -> Column:
-        discount = missing_as_zero(F.col(name)["discount_pct"])
-        line = F.col(name).withField("discount_pct", discount).alias("line")
-        return F.struct(line, F.lit(name == "new").alias("is_new"))
+    def counted(lines: DataFrame, change: int, is_raw: bool) -> DataFrame:
+        marks = F.lit(change).alias("change"), F.lit(is_raw).alias("is_raw")
+        return valid_lines(lines).select(whole_line(), *marks)
 
+    moves = [
+        counted(rows, 1, is_raw=True),
+        counted(repairs.select("old.*"), -1, is_raw=True),
+        counted(repairs.select("new.*"), 1, is_raw=False),
+    ]
     return (
-        repairs.select(F.inline(F.array(version("old"), version("new"))))
-        .where("line.quantity > 0")
+        stack(moves)
         .groupBy("line")
-        .agg(F.bool_or("is_new").alias("kept"), F.bool_and("is_new").alias("repaired"))
-        .where("kept")
+        .agg(F.sum("change").alias("rows_left"), (~F.bool_or("is_raw")).alias("repaired"))
+        .where("rows_left > 0")
         .select("line.*", "repaired")
     )
 
@@ -86,6 +105,12 @@ def beyond_repair(repairs: DataFrame) -> DataFrame:
     return repairs.where(F.zeroifnull("new.quantity") <= 0).select("old.*")
 
 
+def _has_own_flaw() -> Column:
+    quantity = F.col("quantity")
+    bad_quantity = (F.zeroifnull(quantity) <= 0) | (quantity != _quantity())
+    return F.isnull("discount_pct") | bad_quantity | ~is_iso_day(F.col("date"))
+
+
 def _quantity() -> Column:
     cost, unit_cost, quantity = F.col("total_cost"), F.col("unit_cost"), F.col("quantity")
     implied = F.when(F.try_mod(cost, unit_cost) == 0, whole_quotient(cost, unit_cost))
