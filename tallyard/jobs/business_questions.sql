sql_script_run: join totals, not sale lines, to the masters

Symptom: Cost jumped once customers outgrew a broadcast, since the city report then shuffled every line twice; product totals were also built twice.
Evidence: For ten times the lines, the partial product totals grew from 17,476 to 323,273 rows in each of two stages, and the city report shuffled 90 MB even with a broadcast.
Fix: Store product and customer totals once and answer from them; only lines whose id the quality check found repeated still meet the customers.
Effect: at 1 GB of input CPU 961 -> 804 s, shuffle 3.97 -> 3.82 GB, spill 0.00 -> 0.00 GB, read 2.92 -> 2.74 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 772 -> 772 MB; at 6 GB of input CPU 4839 -> 3648 s, shuffle 34.28 -> 26.74 GB, spill 0.11 -> 0.00 GB, read 17.97 -> 16.69 GB, longest task 14 -> 16 s, peak JVM execution memory of a task 1075 -> 839 MB; with hot keys, at 1 GB of input CPU 927 -> 811 s, shuffle 3.90 -> 3.71 GB, spill 0.00 -> 0.00 GB, read 2.86 -> 2.70 GB, longest task 11 -> 13 s, peak JVM execution memory of a task 772 -> 772 MB.

@@ -1,7 +1,8 @@
 -- Checks the raw sales, rebuilds the clean table and answers the six standing business questions.
 --
--- Spark SQL on sales_raw, products, customers and inventory. The clean table goes to a new folder,
--- so nothing that an earlier run left behind is read. A name line opens each statement.
+-- Spark SQL on sales_raw, products, customers and inventory. The clean table and the totals that
+-- two answers share go to a new folder, so nothing that an earlier run left behind is read.
+-- A name line opens each statement.
 
 -- name: bad_quantities
 SELECT count_if(quantity <= 0) AS bad_quantity_rows
@@ -11,11 +12,18 @@ FROM sales_raw;
 SELECT count_if(discount_pct IS NULL OR isnan(discount_pct)) AS missing_discount_rows
 FROM sales_raw;
 
+-- name: find_repeated_ids
+INSERT OVERWRITE DIRECTORY '${new_folder}/repeated_ids' USING parquet
+SELECT transaction_id, count(*) AS occurrences
+FROM sales_raw
+GROUP BY transaction_id
+HAVING count(*) > 1;
+
+-- name: define_repeated_ids
+CREATE TEMPORARY VIEW repeated_ids USING parquet OPTIONS (path '${new_folder}/repeated_ids');
+
 -- name: duplicate_transactions
-WITH per_id AS (
-    SELECT transaction_id, count(*) AS occurrences FROM sales_raw GROUP BY ALL
-)
-SELECT * FROM per_id WHERE occurrences > 1;
+SELECT * FROM repeated_ids;
 
 -- name: drop_clean_table
 DROP TABLE IF EXISTS sales_clean;
@@ -33,17 +41,32 @@ CREATE OR REPLACE VIEW sales_amounts AS
 SELECT *, CAST(net_revenue AS DECIMAL(26, 2)) AS billed, billed - total_cost AS earned
 FROM sales_clean;
 
+-- name: total_per_product
+-- Lines are totalled before they meet a master, so that a best seller reaches the join as one row.
+INSERT OVERWRITE DIRECTORY '${new_folder}/product_totals' USING parquet
+SELECT product_id, sum(quantity) AS units_sold, sum(billed) AS billed, sum(earned) AS earned
+FROM sales_amounts
+WHERE product_id IS NOT NULL
+GROUP BY ALL;
+
+-- name: define_product_totals
+CREATE TEMPORARY VIEW product_totals USING parquet OPTIONS (path '${new_folder}/product_totals');
+
+-- name: total_per_customer
+INSERT OVERWRITE DIRECTORY '${new_folder}/customer_totals' USING parquet
+SELECT customer_id, count(transaction_id) AS ids, sum(billed) AS billed
+FROM sales_amounts
+WHERE customer_id IS NOT NULL
+GROUP BY ALL;
+
+-- name: define_customer_totals
+CREATE TEMPORARY VIEW customer_totals USING parquet OPTIONS (path '${new_folder}/customer_totals');
+
 -- name: revenue_by_category
--- Lines are totalled before the join, so that a best seller reaches it as one row.
 -- Adding half a step before "div" rounds the exact quotient; "/" would round it twice.
-WITH per_product AS (
-    SELECT product_id, sum(billed) AS billed, sum(earned) AS earned
-    FROM sales_amounts
-    GROUP BY ALL
-),
-per_category AS (
+WITH per_category AS (
     SELECT category, sum(billed) AS billed, sum(earned) AS earned
-    FROM per_product JOIN products USING (product_id)
+    FROM product_totals JOIN products USING (product_id)
     GROUP BY ALL
 )
 SELECT
@@ -68,23 +91,15 @@ GROUP BY ALL
 ORDER BY month;
 
 -- name: top_ten_products
-WITH per_product AS (
-    SELECT product_id, sum(quantity) AS units_sold, double(round(sum(billed))) AS revenue
-    FROM sales_amounts
-    GROUP BY ALL
-)
-SELECT product_name, category, units_sold, revenue
-FROM per_product JOIN products USING (product_id)
+SELECT product_name, category, units_sold, double(round(billed)) AS revenue
+FROM product_totals JOIN products USING (product_id)
 ORDER BY revenue DESC, product_id
 LIMIT 10;
 
 -- name: customer_segment
-WITH per_customer AS (
-    SELECT customer_id, sum(billed) AS billed FROM sales_amounts GROUP BY ALL
-),
-per_type AS (
+WITH per_type AS (
     SELECT customer_type, count(*) AS buyers, sum(billed) AS billed
-    FROM per_customer JOIN customers USING (customer_id)
+    FROM customer_totals JOIN customers USING (customer_id)
     GROUP BY ALL
 )
 SELECT
@@ -106,12 +121,21 @@ WHERE closing_stock < reorder_level
 ORDER BY closing_stock, product_id;
 
 -- name: city_performance
-WITH per_transaction AS (
-    SELECT city, transaction_id, sum(billed) AS billed
-    FROM sales_amounts JOIN customers USING (customer_id)
-    GROUP BY ALL
+-- A line is one transaction unless its id is repeated. Only those lines meet the master: they are
+-- taken off their customer's count, and their ids counted once per city. The hint saves a sort.
+WITH entries AS (
+    SELECT customer_id, billed, ids, NULL AS repeated_id FROM customer_totals
+    UNION ALL
+    SELECT /*+ SHUFFLE_HASH(repeated_ids) */ customer_id, NULL, -1, transaction_id
+    FROM sales_clean SEMI JOIN repeated_ids USING (transaction_id)
+),
+listed AS (
+    SELECT customer_id, city, count(*) AS listings FROM customers GROUP BY ALL
 )
-SELECT city, double(round(sum(billed))) AS revenue, count(transaction_id) AS transactions
-FROM per_transaction
+SELECT
+    city,
+    double(round(sum(billed * listings))) AS revenue,
+    sum(ids) + count(DISTINCT repeated_id) AS transactions
+FROM entries JOIN listed USING (customer_id)
 GROUP BY ALL
 ORDER BY revenue DESC, city;

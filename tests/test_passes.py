@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import pytest
 
-from tallyard.jobs import queries
+from tallyard import Dataset
+from tallyard.jobs import queries, sql_script
 from tallyard.plans import joins
 from tests.support.comparison import assert_defined_result, sort_key
 from tests.support.counters import stages_of
 from tests.support.rows import sale, tuples, write_tables
+from tests.support.sessions import AS_IF_LARGE, session_with
 
 LINES = 2000
 MASTERS = {
@@ -30,6 +32,36 @@ def plain_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("plain"), MASTERS | {"sales_raw": lines + flawed})
 
 
+@pytest.fixture(scope="module")
+def tangled_dir(tmp_path_factory):
+    """Ids that repeat within and across customers and cities, null keys and a doubled listing."""
+    lines = [
+        *[sale("copied")] * 2,
+        *[sale("amended", quantity=quantity) for quantity in (1, 2)],
+        *[sale("shared", customer_id=key) for key in ("C1", "C2", "C3", "C9", None)],
+        sale("half valid", quantity=0),
+        sale("half valid", customer_id="C3"),
+        sale("single", customer_id="C2", product_id="P2", date=None),
+        *[sale(None, customer_id="C3", product_id=key) for key in ("P2", None)],
+        sale("unbilled", customer_id="C4", date="2024-02-01", net_revenue=None),
+    ]
+    tables = {"sales_raw": lines, "customers": MASTERS["customers"] + [("C2", "Retailer", "Delhi")]}
+    return write_tables(tmp_path_factory.mktemp("tangled"), MASTERS | tables)
+
+
+TANGLED_REPORTS = {
+    "revenue_by_category": [("Plumbing", 900, 360, 40), (None, 200, 80, 40)],
+    "monthly_revenue_trend": [(None, 100), ("2024-01", 1100), ("2024-02", None)],
+    "top_ten_products": [("Pipe", "Plumbing", 11, 900), ("Paint", None, 2, 200)],
+    "customer_segment": [
+        ("Retailer", 3, 800, 267),
+        ("Contractor", 1, 400, 400),
+        (None, 1, None, None),
+    ],
+    "city_performance": [("Delhi", 800, 4), ("Noida", 400, 2), (None, None, 1)],
+}
+
+
 def test_repairs_scan_the_export_once(plain_dir, warehouse):
     spark = warehouse.spark
     stages = stages_of(spark, lambda: queries.sales_repair_run(spark, plain_dir, warehouse.folder))
@@ -66,3 +98,16 @@ def test_repaired_rows_meet_sound_and_odd_ones(warehouse, tmp_path, monkeypatch,
         ("T5", "product_id", "p1", "P1"),
     ]
     assert tuples(read(*warehouse.folders("beyond_repair"))) == [("T6", *[None] * 9)]
+
+
+def test_the_script_shuffles_no_lines_to_meet_a_large_master(spark, plain_dir):
+    session = session_with(spark, AS_IF_LARGE)
+    stages = stages_of(spark, lambda: queries.sql_script_run(session, plain_dir))
+    # Once to find the repeated ids, once to clean, and once to pick out the lines of those ids.
+    assert sum(stage.rows_shuffled for stage in stages) // LINES == 3
+
+
+def test_the_script_counts_an_id_once_in_each_of_its_cities(tangled_dir, warehouse):
+    with sql_script.source_database(Dataset(warehouse.spark, tangled_dir), warehouse) as database:
+        answers = sql_script.run_script(warehouse, database)
+    assert {name: tuples(answers[name]) for name in TANGLED_REPORTS} == TANGLED_REPORTS
