@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +15,7 @@ from tallyard.jobs.cleaning import store_clean_sales
 from tallyard.jobs.loading import load_source_tables
 from tallyard.operators import reports
 from tallyard.operators.forecasts import revenue_forecast
-from tallyard.operators.quality import data_quality_counts
+from tallyard.operators.quality import data_quality_counts, flagged_transactions
 from tallyard.operators.stock import at_risk_inventory
 from tallyard.operators.trends import monthly_trend_with_ma
 from tallyard.plans.concurrency import side_by_side
@@ -46,8 +48,12 @@ def run_analysis(spark: SparkSession, input_dir: str, output_dir: str) -> DataFr
     """
     warehouse = Warehouse(spark, output_dir)
     load_source_tables(warehouse, input_dir)
-    steps = [report_quality, report_sales, report_stock]
-    side_by_side(spark, lambda step: step(warehouse, Dataset(spark, output_dir)), steps)
+    data = Dataset(spark, output_dir)
+    # The quality counts and the city report share one grouping of the export by transaction id.
+    with cached(flagged_transactions(data["sales_raw"])) as flagged:
+        sales = partial(report_sales, repeated_ids=flagged.where("occurrences > 1"))
+        steps = [report_quality, sales, report_stock]
+        side_by_side(spark, lambda step: step(warehouse, data), steps)
     return report_totals(warehouse)
 
 
@@ -57,22 +63,28 @@ def report_quality(warehouse: Warehouse, data: Dataset) -> None:
     log.info("Raw sales before cleaning: %s", counts.first().asDict())
 
 
-def report_sales(warehouse: Warehouse, data: Dataset) -> None:
+def report_sales(
+    warehouse: Warehouse, data: Dataset, repeated_ids: DataFrame | None = None
+) -> None:
     """Bring the clean table, the five reports made from it, the trend and the forecast up to date.
 
-    Those that were made from the same files as ``data`` has now are left as they are.
+    Those that were made from the same files as ``data`` has now are left as they are. A caller that
+    knows the ``repeated_ids`` of the export saves two scans and a shuffle of the clean lines.
     """
     inputs = side_by_side(data.spark, data.fingerprint, ["sales_raw", "products", "customers"])
     clean = store_clean_sales(warehouse, data["sales_raw"], export_id=inputs[0])
     products, customers = data["products"], data["customers"]
-    with cached(reports.product_totals(clean)) as per_product:
+    with (
+        _report_inputs(clean, repeated_ids) as (for_products, for_months, for_segments, for_cities),
+        cached(reports.product_totals(for_products)) as per_product,
+    ):
         categories = reports.category_totals(per_product, products)
         from_lines = {
             "revenue_by_category": reports.category_report(categories),
-            "monthly_revenue_trend": reports.monthly_revenue_trend(clean),
+            "monthly_revenue_trend": reports.monthly_revenue_trend(for_months),
             "top_ten_products": reports.product_ranking(per_product, products, limit=10),
-            "customer_segment": reports.customer_segment(clean, customers),
-            "city_performance": reports.city_performance(clean, customers),
+            "customer_segment": reports.customer_segment(for_segments, customers),
+            "city_performance": reports.city_performance(for_cities, customers),
         }
         write_reports(warehouse, from_lines, made_from(*inputs))
 
@@ -111,3 +123,18 @@ def report_totals(warehouse: Warehouse) -> DataFrame:
         )
         for name, column in TOTALLED_COLUMNS.items()
     )
+
+
+@contextmanager
+def _report_inputs(clean: DataFrame, repeated_ids: DataFrame | None) -> Iterator[list[DataFrame]]:
+    """What the product, month, segment and city reports start from: shared subtotals, or lines.
+
+    Finding the repeated ids just for this would cost more than the subtotals save.
+    """
+    if repeated_ids is None:
+        yield [clean] * 4
+        return
+    with cached(reports.subtotals(clean)) as shared:
+        per = partial(reports.subtotals_per, shared)
+        for_cities = reports.with_repeats_apart(per("customer_id"), clean, repeated_ids)
+        yield [per("product_id"), per("date"), per("customer_id"), for_cities]

@@ -14,14 +14,19 @@ from tallyard.plans.joins import lookup, stack
 from tallyard.sources.schemas import DOUBLE
 
 
-def data_quality_counts(raw: DataFrame) -> DataFrame:
-    """One row: rows with a quantity of 0 or less, rows without discount, and repeated ids."""
+def flagged_transactions(raw: DataFrame) -> DataFrame:
+    """The ids that add to :func:`data_quality_counts`, each with its own counts."""
     per_id = raw.groupBy("transaction_id").agg(
         F.count_if(F.col("quantity") <= 0).alias("bad_quantity"),
         F.count_if(is_missing(F.col("discount_pct"))).alias("missing_discount"),
         F.count("*").alias("occurrences"),
     )
-    return per_id.agg(
+    return per_id.where("bad_quantity > 0 OR missing_discount > 0 OR occurrences > 1")
+
+
+def data_quality_counts(raw: DataFrame) -> DataFrame:
+    """One row: rows with a quantity of 0 or less, rows without discount, and repeated ids."""
+    return flagged_transactions(raw).agg(
         total("bad_quantity").alias("bad_quantity_rows"),
         total("missing_discount").alias("missing_discount_rows"),
         F.count_if(F.col("occurrences") > 1).alias("duplicate_transaction_ids"),

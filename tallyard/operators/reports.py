@@ -7,7 +7,7 @@ built on it. Labels compare exactly, and null is a label like any other.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyard.functions.dates import month_label
@@ -20,18 +20,71 @@ from tallyard.functions.money import (
     wide_sum,
 )
 from tallyard.operators.lines import AMOUNTS, with_amounts, with_customer, with_month
-from tallyard.plans.joins import stack
+from tallyard.plans.joins import lookup, stack
+
+_SUBTOTAL_KEYS = ("product_id", "customer_id", "date")
+
+
+def subtotals(clean: DataFrame) -> DataFrame:
+    """The lines added up per product, per customer and per date, all in one scan.
+
+    Revenue is a decimal, because a day's may be too large for a bigint. Only products get a
+    quantity and a margin. :func:`subtotals_per` takes the three kinds apart.
+    """
+    # Text of any other length is no day, and free text could make a subtotal of every line.
+    day_like = F.when(F.octet_length("date") == len("yyyy-MM-dd"), F.col("date"))
+    each_key = F.posexplode(F.array(*_SUBTOTAL_KEYS)).alias("key_no", "key")
+    of_product = _is_per("product_id")
+    return (
+        with_amounts(clean.withColumn("date", day_like))
+        .select(each_key, "quantity", *AMOUNTS)
+        .groupBy("key_no", "key")
+        .agg(
+            F.count("*").alias("line_count"),
+            wide_sum("revenue_cents").alias("revenue_cents"),
+            F.sum(F.when(of_product, F.col("quantity"))).alias("quantity"),
+            F.sum(F.when(of_product, F.col("margin_cents"))).alias("margin_cents"),
+        )
+    )
+
+
+def subtotals_per(shared: DataFrame, key: str) -> DataFrame:
+    """The :func:`subtotals` of one key.
+
+    :func:`product_totals`, :func:`customer_segment` and :func:`monthly_totals` each take those of
+    their own key in place of the lines, and give the same result.
+    """
+    return shared.where(_is_per(key)).drop("key_no").withColumnRenamed("key", key)
+
+
+def with_repeats_apart(
+    per_customer: DataFrame, clean: DataFrame, repeated_ids: DataFrame
+) -> DataFrame:
+    """The customers' subtotals in the form that :func:`city_performance` takes.
+
+    A line is one transaction unless its id is null or repeated. Each such line gets a row that
+    names its id and takes 1 off the ``line_count``. ``repeated_ids`` must hold every id that is on
+    several lines, once; further ids do no harm.
+    """
+    # Hashing the few ids of a partition saves sorting its lines.
+    ids = repeated_ids.select("transaction_id", F.lit(True).alias("repeated")).hint("shuffle_hash")
+    repeats = (
+        lookup(clean, ids, ["transaction_id"], "left")
+        .where(F.col("repeated") | F.isnull("transaction_id"))
+        .select("customer_id", "transaction_id", F.lit(-1).alias("line_count"))
+    )
+    return stack([per_customer, repeats])
 
 
 def product_totals(clean: DataFrame) -> DataFrame:
     """Lines, units, revenue and margin per product id, listed or not."""
     return (
-        with_amounts(clean)
+        _as_subtotals(clean)
         .groupBy("product_id")
         .agg(
-            F.count("*").alias("line_count"),
+            total("line_count").alias("line_count"),
             F.sum("quantity").alias("units_sold"),
-            *[F.sum(name).alias(name) for name in AMOUNTS],
+            *[F.sum(name).cast("bigint").alias(name) for name in AMOUNTS],
         )
     )
 
@@ -60,10 +113,11 @@ def revenue_by_category(clean: DataFrame, products: DataFrame) -> DataFrame:
 
 def monthly_totals(clean: DataFrame) -> DataFrame:
     """``line_count`` and ``revenue_cents`` per ``month``; undated lines form the null month."""
+    add = F.sum if _are_subtotals(clean) else wide_sum
     return (
-        with_amounts(with_month(clean))
+        _as_subtotals(with_month(clean))
         .groupBy("month_no")
-        .agg(F.count("*").alias("line_count"), wide_sum("revenue_cents").alias("revenue_cents"))
+        .agg(total("line_count").alias("line_count"), add("revenue_cents").alias("revenue_cents"))
         .select(month_label(F.col("month_no")).alias("month"), "line_count", "revenue_cents")
     )
 
@@ -94,9 +148,9 @@ def customer_segment(clean: DataFrame, customers: DataFrame) -> DataFrame:
     """Buying customers, revenue and revenue per customer for each customer type."""
     cents, buyers = F.col("revenue_cents"), F.col("num_customers")
     per_type = (
-        with_amounts(clean)
+        _as_subtotals(clean)
         .groupBy("customer_id")
-        .agg(F.sum(cents).alias("revenue_cents"))
+        .agg(F.sum(cents).cast("bigint").alias("revenue_cents"))
         .join(customers, "customer_id")
         .groupBy("customer_type")
         .agg(F.count("*").alias("num_customers"), wide_sum(cents).alias("revenue_cents"))
@@ -113,15 +167,19 @@ def city_performance(clean: DataFrame, customers: DataFrame) -> DataFrame:
     """Revenue and distinct transactions per customer city.
 
     Spark counts the distinct ids by shuffling on city and id together, so a large city is spread
-    over all tasks.
+    over all tasks. Given :func:`with_repeats_apart` in place of the lines, it has few to count.
     """
+    cents, transactions = wide_sum("revenue_cents"), F.count_distinct("transaction_id")
+    cities = customers.select("customer_id", "city")
+    if _are_subtotals(clean):
+        # As with lines, a customer who is listed twice adds revenue twice, but transactions once.
+        cities = cities.groupBy(*cities.columns).agg(F.count("*").alias("listings"))
+        cents = F.sum(F.col("revenue_cents") * F.col("listings"))
+        transactions += total("line_count")
     return (
-        with_amounts(with_customer(clean, customers, "city"))
+        _as_subtotals(with_customer(clean, cities, *cities.columns[1:]))
         .groupBy("city")
-        .agg(
-            whole_units(wide_sum("revenue_cents")).alias("revenue"),
-            F.count_distinct("transaction_id").alias("transactions"),
-        )
+        .agg(whole_units(cents).alias("revenue"), transactions.alias("transactions"))
         .orderBy(F.desc("revenue"), "city")
     )
 
@@ -164,6 +222,19 @@ def kpis_from_reports(categories: DataFrame, segments: DataFrame, clean: DataFra
     )
 
 
+def _is_per(key: str) -> Column:
+    return F.col("key_no") == _SUBTOTAL_KEYS.index(key)
+
+
+def _are_subtotals(rows: DataFrame) -> bool:
+    return "net_revenue" not in rows.columns
+
+
+def _as_subtotals(rows: DataFrame) -> DataFrame:
+    """A line is a subtotal of one line."""
+    return rows if _are_subtotals(rows) else with_amounts(rows).withColumn("line_count", F.lit(1))
+
+
 def _kpis(*parts: DataFrame) -> DataFrame:
     """Add up the ``revenue``, ``margin``, ``line_count`` and ``buyers`` that the parts hold."""
     return stack(parts).agg(

@@ -5,12 +5,13 @@ from __future__ import annotations
 import pytest
 
 from tallyard import Dataset
-from tallyard.jobs import queries, sql_script
+from tallyard.jobs import analysis, queries, sql_script
 from tallyard.plans import joins
 from tests.support.comparison import assert_defined_result, sort_key
 from tests.support.counters import stages_of
 from tests.support.rows import sale, tuples, write_tables
 from tests.support.sessions import AS_IF_LARGE, session_with
+from tests.test_jobs import save_exports
 
 LINES = 2000
 MASTERS = {
@@ -111,3 +112,30 @@ def test_the_script_counts_an_id_once_in_each_of_its_cities(tangled_dir, warehou
     with sql_script.source_database(Dataset(warehouse.spark, tangled_dir), warehouse) as database:
         answers = sql_script.run_script(warehouse, database)
     assert {name: tuples(answers[name]) for name in TANGLED_REPORTS} == TANGLED_REPORTS
+
+
+def test_the_analysis_shares_its_passes_over_the_lines(spark, plain_dir, warehouse, tmp_path):
+    exports = save_exports(Dataset(spark, plain_dir), tmp_path)
+    session = session_with(spark, AS_IF_LARGE)
+    stages = stages_of(spark, lambda: analysis.run_analysis(session, exports, warehouse.folder))
+    # Two scans each of the CSV export, the loaded table and the clean table.
+    assert sum(stage.rows_read for stage in stages) // LINES == 6
+    assert sum(stage.rows_shuffled for stage in stages) // LINES == 3
+
+
+@pytest.mark.parametrize("after_checks", [False, True])
+def test_reports_keep_null_keys_and_repeated_ids(tangled_dir, warehouse, tmp_path, after_checks):
+    data = Dataset(warehouse.spark, tangled_dir)
+    if after_checks:
+        analysis.run_analysis(data.spark, save_exports(data, tmp_path), warehouse.folder)
+    else:
+        analysis.report_sales(warehouse, data)
+    written = {name: tuples(warehouse.report(name).read()) for name in TANGLED_REPORTS}
+    assert written == TANGLED_REPORTS
+
+
+def test_a_day_may_bring_more_cents_than_a_bigint_holds(warehouse, tmp_path):
+    lines = [sale("T1", product_id=f"P{n}", customer_id=f"C{n}", net_revenue=6e16) for n in (1, 2)]
+    data = Dataset(warehouse.spark, write_tables(tmp_path, MASTERS | {"sales_raw": lines}))
+    analysis.run_analysis(data.spark, save_exports(data, tmp_path), warehouse.folder)
+    assert tuples(warehouse.report("monthly_revenue_trend").read()) == [("2024-01", 1.2e17)]
